@@ -53,7 +53,7 @@ def seconds_remaining(elapsed: Column, period: Column, *, to_period_end: bool =
 
 
 def elapsed_from_period_clock(period: Column, left_in_period: Column) -> Column:
-    """Elapsed seconds from the scoreboard's countdown; every overtime starts at regulation's end."""
+    """Elapsed seconds from the scoreboard's countdown; any overtime starts at regulation's end."""
     start = F.when(period.between(1, REGULATION_PERIODS), (period - 1) * PERIOD_SECONDS).when(
         period.isNotNull(), REGULATION_SECONDS
     )

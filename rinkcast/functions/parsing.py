@@ -4,8 +4,8 @@ The rules are built as SQL text because they are applied to a hundred columns at
 takes one long text much faster than thousands of Column calls.
 """
 
-_DIGITS = r"r'^[0-9]++\z'"
-_NUMBER = r"r'^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z'"
+_DIGITS = r"r'^[0-9]+\z'"
+_NUMBER_CHARACTERS = r"r'^[0-9eE+. -]+\z'"
 _TRUTH = r"r'(?i)^ *+(?:true|false) *+\z'"
 
 
@@ -14,8 +14,10 @@ def _string(text: str) -> str:
 
 
 def _double(text: str) -> str:
+    # Spark's cast knows the grammar but also takes 'NaN', '1d' and '0x1p1', hence the pattern.
     # The remainder by infinity keeps a finite number and turns an overflow ('1e999') into NaN.
-    return f"if({text} RLIKE {_NUMBER}, nanvl(double({text}) % double('inf'), NULL), NULL)"
+    finite = f"nanvl(try_cast({text} AS double) % double('inf'), NULL)"
+    return f"if({text} RLIKE {_NUMBER_CHARACTERS}, {finite}, NULL)"
 
 
 def _int(text: str) -> str:

@@ -50,6 +50,16 @@ def squared_error(p: Column, label: Column) -> Column:
     return (p - label) * (p - label)
 
 
+def correlation(x: Column, y: Column) -> Column:
+    """Pearson's correlation over the rows that have both, or null if either does not vary there.
+
+    Minimum and maximum tell that exactly, while the computed variance of a constant need not be 0.
+    """
+    x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+
+
 def upper_closed_bin(p: Column, bins: int) -> Column:
     """The bin, from 1, among equal bins that include their upper edge; 0 is in the first."""
     edge = F.rint(p * bins)

@@ -19,6 +19,9 @@ from rinkcast.session import checkpointed, map_concurrently, new_work_folder
 _MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
+# A first guess at the sum of learning rates after which held-out games stop improving.
+_USUAL_STALL = 5
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -146,7 +149,7 @@ def fit_until_stalled(
     Spark ML can neither wait for an improvement nor continue a fit. So a fit that ends too soon
     is repeated with more trees, of which the seed makes the first ones the same as before.
     """
-    n_trees = min(2 * patience, settings.n_trees)
+    n_trees = min(round(_USUAL_STALL / settings.learning_rate) + patience, settings.n_trees)
     while True:
         booster = Booster.fit(fitting, replace(settings, n_trees=n_trees))
         losses = booster.log_loss_curve(validation)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkcast.errors import InputError
+from rinkcast.functions.literals import text_array
 from rinkcast.operators.profiles import per_column
 from rinkcast.schemas import MODEL_INPUTS
 from rinkcast.sources import storage
@@ -43,13 +44,11 @@ class Encoding:
         coded = cls(list(inputs), states)
         if not standardize:
             return coded
-        varies = "min({x}) < max({x})"
-        moments = {
-            "center": f"if({varies}, avg({{x}}), coalesce(min({{x}}), 0))",
-            "spread": f"if({varies}, stddev_pop({{x}}), 1)",
-        }
-        numbers = rows.select(*(coded.number(name).alias(name) for name in inputs))
-        learned = per_column(numbers, inputs, moments).collect()
+        varies = F.min("x") < F.max("x")
+        center = F.when(varies, F.avg("x")).otherwise(F.coalesce(F.min("x"), F.lit(0.0)))
+        spread = F.when(varies, F.stddev_pop("x")).otherwise(1.0)
+        moments = (center.alias("center"), spread.alias("spread"))
+        learned = per_column(coded.encode(rows), inputs, *moments).collect()
         centers = {row.column_name: row.center for row in learned}
         return cls(list(inputs), states, centers, {row.column_name: row.spread for row in learned})
 
@@ -57,8 +56,7 @@ class Encoding:
         """An input as a number, before standardization."""
         if name != CATEGORICAL_INPUT:
             return F.expr(f"coalesce(double(`{name}`), 0D)")
-        known = F.lit(list(self.strength_states)).cast("array<string>")
-        position = F.array_position(known, F.col(name))
+        position = F.array_position(text_array(self.strength_states), F.col(name))
         code = F.when(position > 0, position - 1).otherwise(len(self.strength_states))
         return code.cast("double")
 

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rinkcast.functions.literals import text_array
 from rinkcast.functions.probability import settled, sigmoid
 from rinkcast.models.encoding import CATEGORICAL_INPUT
 from rinkcast.models.linear import LinearModel
@@ -91,7 +92,7 @@ def _largest(rows: DataFrame, keep: Sequence[str], top: int, **outputs: str) ->
     ranked = rows.select(*keep, F.posexplode(F.slice(F.sort_array(F.expr(typed)), 1, top)))
     return ranked.select(
         *keep,
-        F.lit(features).cast("array<string>")[F.col("col.position")].alias("feature"),
+        text_array(features)[F.col("col.position")].alias("feature"),
         *(f"col.{output}" for output in outputs),
         (F.col("pos") + 1).alias("contribution_rank"),
     )

@@ -43,7 +43,8 @@ def margins(trees: Sequence[Node], batch: pa.StructArray) -> pa.Array:
                 total[rows] += node.value
             elif rows.size:
                 is_below = numbers[node.feature].take(rows) < node.threshold
-                pending += [(node.yes, rows.compress(is_below)), (node.no, rows.compress(~is_below))]
+                pending.append((node.yes, rows.compress(is_below)))
+                pending.append((node.no, rows.compress(~is_below)))
     return pa.array(total)
 
 

@@ -64,7 +64,7 @@ class TreeEnsemble:
     def base_margin(self) -> float:
         """The margin when nothing is known of a state: the leaves averaged by their cover."""
         leaves = (leaf for tree in self.trees for leaf in tree_kernels.leaf_paths(tree, {}))
-        return math.fsum(value * math.prod(c.share for c in path.values()) for value, path in leaves)
+        return sum(value * math.prod(c.share for c in path.values()) for value, path in leaves)
 
     def first(self, n_trees: int) -> Self:
         """The model as it was after `n_trees` boosting steps."""
@@ -92,7 +92,8 @@ class TreeEnsemble:
         if not self.features:
             return rows.withColumn("contributions", F.struct())
         shape = ddl(dict.fromkeys(self.features, "double"))
-        return rows.withColumn("contributions", self._in_batches(tree_kernels.shapley_values, shape))
+        values = self._in_batches(tree_kernels.shapley_values, shape)
+        return rows.withColumn("contributions", values)
 
     def importance(self) -> list[dict[str, Any]]:
         """The features by the falling number of splits on them."""

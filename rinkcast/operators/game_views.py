@@ -135,21 +135,15 @@ def chart_series(shots: DataFrame) -> DataFrame:
 
 def goal_markers(shots: DataFrame) -> DataFrame:
     """Every distinct goal with its minute, its side and a label short enough for a chart."""
-    scorer = F.coalesce("shooter_name", "team", F.lit("Goal"))
-    return (
-        shots.where("is_goal")
-        .select(
-            *SHOT,
-            "period",
-            minutes_elapsed(),
-            F.upper("team").eqNullSafe("HOME").alias("is_home"),
-            scorer.alias("scorer"),
-        )
-        .distinct()
-        .withColumn(
-            "marker", F.when(F.length("scorer") <= LONGEST_MARKER, F.col("scorer")).otherwise("GOAL")
-        )
+    goals = shots.where("is_goal").select(
+        *SHOT,
+        "period",
+        minutes_elapsed(),
+        F.upper("team").eqNullSafe("HOME").alias("is_home"),
+        F.coalesce("shooter_name", "team", F.lit("Goal")).alias("scorer"),
     )
+    marker = F.when(F.length("scorer") <= LONGEST_MARKER, F.col("scorer")).otherwise("GOAL")
+    return goals.distinct().withColumn("marker", marker)
 
 
 def game_directory(

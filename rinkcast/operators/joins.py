@@ -1,0 +1,36 @@
+"""Bringing one row per key to a large table whose keys may be hot."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rinkcast.session import checkpointed
+
+MAX_BROADCAST_ROWS_SETTING = "spark.rinkcast.maxBroadcastRows"
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+
+
+def look_up(
+    rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows` with a table that has one row per `key`; null keys match each other.
+
+    Spark splits the hot keys of a join among tasks only if both sides are shuffled for that join.
+    Packing the key keeps it from reusing the shuffle of the aggregation that made `per_key`.
+    """
+    packed = F.struct(*key)
+    lookup = per_key.withColumn("_key", packed).drop(*key)
+    return rows.join(lookup, packed == F.col("_key"), how).drop("_key")
+
+
+def broadcast_if_few(narrow: DataFrame) -> DataFrame:
+    """Store and count a table of a few short columns, and mark it for broadcast if it is small.
+
+    Left to itself, Spark learns the size of an aggregate only after it has shuffled the other side
+    of the join. A larger table stays unmarked and is joined by a shuffle.
+    """
+    conf = narrow.sparkSession.conf
+    limit = int(conf.get(MAX_BROADCAST_ROWS_SETTING, str(DEFAULT_MAX_BROADCAST_ROWS)))
+    stored = checkpointed(narrow)
+    return F.broadcast(stored) if stored.count() <= limit else stored

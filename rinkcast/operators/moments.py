@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rinkcast.functions.clock import REGULATION_SECONDS
 from rinkcast.operators.forecasts import with_win_probability
+from rinkcast.operators.joins import look_up
 from rinkcast.schemas import GAME_KEY, PLAY_ORDER, TARGET
 
 MOMENT = (GAME_KEY, "game_minute")
@@ -54,12 +55,7 @@ def answer_requests(
     """Each distinct request with the snapshot of its moment, or nulls if there is none."""
     asked = requests.select(*MOMENT).dropna().distinct()
     snapshots = _snapshots(nearest_states(asked, states, _SHOWN), predictions, model)
-    # Under a key of its own the join does not reuse an earlier shuffle, which lets Spark split
-    # the requests for a hot moment among tasks.
-    moment = F.struct(*MOMENT)
-    answers = snapshots.withColumn("moment", moment).drop(*MOMENT)
-    questions = requests.select("request_id", *MOMENT).distinct().withColumn("moment", moment)
-    return questions.join(answers, "moment", "left").drop("moment")
+    return look_up(requests.select("request_id", *MOMENT).distinct(), snapshots, MOMENT, "left")
 
 
 def minute_grid(states: DataFrame, predictions: DataFrame, model: str) -> DataFrame:
@@ -106,7 +102,7 @@ def _minute_spans(states: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The states that are nearest to some minute, with the first and last such minute.
 
     A game's spans cover all minutes without overlap; the outer ends are null. Only the first shot
-    of a second can be nearest, so the window sees no more rows of a game than its clock has seconds.
+    of a second can be nearest, so a game has no more rows in the window than seconds on its clock.
     """
     seconds = states.groupBy(GAME_KEY, "time_elapsed").agg(
         F.min("shot_id").alias("shot_id"), *(F.min_by(c, "shot_id").alias(c) for c in columns)

@@ -1,13 +1,14 @@
 """Statistics of many columns from a single pass over a table."""
 
 import fnmatch
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from rinkcast.errors import InputError
+from rinkcast.functions.literals import text_array
 
 PERCENTILES = (1, 25, 50, 75, 99)
 
@@ -24,69 +25,59 @@ def numeric_columns(rows: DataFrame, patterns: Iterable[str] = ("*",)) -> list[s
 
 
 def per_column(
-    rows: DataFrame, columns: Iterable[str], statistics: Mapping[str, str], by: Sequence[str] = ()
+    rows: DataFrame, columns: Iterable[str], *statistics: Column, kind: str = "double"
 ) -> DataFrame:
-    """One row per group and `column_name` with each of the `statistics`.
+    """One row per `column_name` with `n_rows`, `n_filled` and the `statistics`, even for no rows.
 
-    A statistic is a SQL aggregate in which ``{x}`` stands for the column as a double. All of them
-    run in one aggregation, so the table is read once and no row is multiplied.
+    A statistic is an aggregate in which `x` is the column's value, cast to the type `kind`.
     """
-    profiles = []
-    for name in columns:
-        fields = (f"{sql} AS {label}" for label, sql in statistics.items())
-        profile = f"struct('{name}' AS column_name, {', '.join(fields)})"
-        profiles.append(profile.format(x=f"double(`{name}`)"))
-    summary = rows.groupBy(*by).agg(F.expr(f"array({', '.join(profiles)})").alias("profiles"))
-    return summary.select(*by, F.inline("profiles"))
+    names = list(columns)
+    counts = (F.count("is_cell").alias("n_rows"), F.count("x").alias("n_filled"))
+    return _named(_cells(rows, names, kind).groupBy("position").agg(*counts, *statistics), names)
 
 
 def column_statistics(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column its type and nulls, and for a numeric one its mean, deviation and range."""
-    types, numeric = dict(rows.dtypes), set(numeric_columns(rows))
+    types, numeric = dict(rows.dtypes), numeric_columns(rows)
     numbers = rows.selectExpr(
         *(name if name in numeric else f"nvl2({name}, 0, NULL) AS {name}" for name in columns)
     )
-    moments = {
-        "mean_value": "avg({x})",
-        "std_value": "stddev_samp({x})",
-        "min_value": "min({x})",
-        "max_value": "max({x})",
-    }
-    profile = per_column(numbers, columns, {"n": "count(*)", "n_filled": "count({x})", **moments})
-    data_type = F.create_map(*(F.lit(text) for name in columns for text in (name, types[name])))
-    name, null_count = F.col("column_name"), F.col("n") - F.col("n_filled")
-    is_numeric = name.isin(*numeric)
+    moments = {"mean_value": F.avg, "std_value": F.stddev, "min_value": F.min, "max_value": F.max}
+    profile = per_column(numbers, columns, *(of("x").alias(name) for name, of in moments.items()))
+    data_type = F.map_from_arrays(text_array(columns), text_array([types[n] for n in columns]))
+    name, null_count = F.col("column_name"), F.col("n_rows") - F.col("n_filled")
+    is_numeric = name.isin(numeric)
     return profile.select(
         name,
         data_type[name].alias("data_type"),
         null_count.alias("null_count"),
-        F.try_divide(100 * null_count, "n").alias("null_pct"),
+        F.try_divide(100 * null_count, "n_rows").alias("null_pct"),
         *(F.when(is_numeric, F.col(moment)).alias(moment) for moment in moments),
     )
 
 
 def value_profile(rows: DataFrame, patterns: Iterable[str]) -> DataFrame:
     """Nulls, zeros, exact distinct counts and ranges of the numeric columns matching `patterns`."""
-    columns = numeric_columns(rows, patterns)
-    if not columns:
+    names = numeric_columns(rows, patterns)
+    if not names:
         raise InputError("no numeric column matches the patterns")
-    cells = rows.select(*(F.col(name).cast("double") for name in columns))
-    values = cells.unpivot([], columns, "column_name", "x").groupBy("column_name", "x").count()
-    return values.groupBy("column_name").agg(
-        *(
-            F.sum(F.expr(f"if({condition}, count, 0)")).alias(name)
-            for name, condition in (
-                ("n_filled", "x IS NOT NULL"),
-                ("n_null", "x IS NULL"),
-                ("n_zero", "x = 0"),
-                ("n_positive", "x > 0"),
-            )
-        ),
-        F.count("x").alias("n_distinct"),
-        F.min("x").alias("min_value"),
-        F.max("x").alias("max_value"),
-        F.expr("sum(x * count) / sum(count) FILTER (WHERE x IS NOT NULL)").alias("mean_value"),
+    values = _cells(rows, names, "double").groupBy("position", "x")
+    x, times = F.col("x"), F.col("times")
+
+    def cells_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, times).otherwise(0))
+
+    profile = values.agg(F.count("is_cell").alias("times")).groupBy("position").agg(
+        cells_where(x.isNotNull()).alias("n_filled"),
+        cells_where(x.isNull()).alias("n_null"),
+        cells_where(x == 0).alias("n_zero"),
+        cells_where(x > 0).alias("n_positive"),
+        F.count(x).alias("n_distinct"),
+        F.min(x).alias("min_value"),
+        F.max(x).alias("max_value"),
+        F.try_divide(F.sum(x * times), cells_where(x.isNotNull())).alias("mean_value"),
     )
+    return _named(profile, names)
 
 
 def approx_percentiles(
@@ -96,10 +87,38 @@ def approx_percentiles(
     percentiles: Sequence[int] = PERCENTILES,
 ) -> DataFrame:
     """Percentiles from mergeable sketches, each off by at most one value in ten thousand."""
-    shares = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
-    sketch = {"n": "count({x})", "estimates": f"percentile_approx({{x}}, array({shares}), 10000)"}
-    estimates = per_column(rows, columns, sketch, by).select(
-        "*", F.posexplode("estimates").alias("position", "approx_value")
+    shares = F.lit([percentile / 100 for percentile in percentiles])
+    sketches = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(name).alias("n"),
+            F.percentile_approx(F.col(name).cast("double"), shares, 10_000).alias("estimates"),
+        )
+        for name in columns
+    )
+    estimates = (
+        rows.groupBy(*by)
+        .agg(F.array(*sketches).alias("sketches"))
+        .select(*by, F.inline("sketches"))
+        .select("*", F.posexplode("estimates").alias("position", "approx_value"))
     )
     percentile = F.lit(list(percentiles))[F.col("position")]
     return estimates.select(*by, "column_name", percentile.alias("percentile"), "n", "approx_value")
+
+
+def _cells(rows: DataFrame, names: Sequence[str], kind: str) -> DataFrame:
+    """Each row once per column, with its `position` and its value `x`.
+
+    The cells are aggregated in the task that makes them. That is faster than one aggregation over
+    all columns, whose generated code grows too long to be compiled. Each column also gets one null
+    that is no cell, so that it has a group even without rows.
+    """
+    values = ", ".join(f"{kind}(`{name}`)" for name in names)
+    cells = rows.selectExpr("*", f"posexplode(array({values})) AS (position, x)", "true AS is_cell")
+    padding = rows.sparkSession.range(len(names), numPartitions=1).selectExpr("int(id) AS position")
+    return cells.unionByName(padding, allowMissingColumns=True)
+
+
+def _named(profile: DataFrame, names: Sequence[str]) -> DataFrame:
+    column_name = text_array(names)[F.col("position")].alias("column_name")
+    return profile.select(column_name, "*").drop("position")

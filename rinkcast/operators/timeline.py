@@ -12,6 +12,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rinkcast.operators.joins import look_up
 from rinkcast.operators.ordered import scan_in_order
 from rinkcast.schemas import PLAY_ORDER
 
@@ -94,7 +95,7 @@ class Trailing:
         if self.past_only:
             rows = scan_in_order(rows, second, ["shot_id"], totals=self.values)
             results = {name: earlier + F.col(name) for name, earlier in results.items()}
-        return _attach(rows, by_second, second).withColumns(results).drop("_sums")
+        return look_up(rows, by_second, second).withColumns(results).drop("_sums")
 
     def _whole_seconds(self, value: Column, game: Sequence[str]) -> Column:
         by_clock = Window.partitionBy(*game).orderBy(_TIME)
@@ -115,7 +116,7 @@ class WholeGame:
 
     def add_in_slices(self, rows: DataFrame, game: Sequence[str]) -> DataFrame:
         named = (aggregate.alias(name) for name, aggregate in self.aggregates.items())
-        return _attach(rows, rows.groupBy(*game).agg(*named), game)
+        return look_up(rows, rows.groupBy(*game).agg(*named), game)
 
 
 def along_games(
@@ -137,9 +138,8 @@ def along_games(
     if len(hot_games) > _MAX_BROADCAST_GAMES:
         result = _over_slices(rows, game, measures)
     else:
-        keyed = rows.withColumn("_game", F.struct(*game))
-        keys = F.broadcast(rows.sparkSession.createDataFrame(hot_games, keyed[["_game"]].schema))
-        usual, hot = (keyed.join(keys, "_game", how).drop("_game") for how in ("anti", "semi"))
+        keys = F.broadcast(rows.sparkSession.createDataFrame(hot_games, rows.select(*game).schema))
+        usual, hot = (look_up(rows, keys, game, how) for how in ("left_anti", "left_semi"))
         result = _over_whole_games(usual, game, measures, False).unionByName(
             _over_slices(hot, game, measures)
         )
@@ -151,7 +151,7 @@ def _find_hot_games(rows: DataFrame, game: Sequence[str]) -> list:
     limit = int(rows.sparkSession.conf.get(MAX_GAME_ROWS_SETTING, str(DEFAULT_MAX_GAME_ROWS)))
     share = min(1.0, _SAMPLED_ROWS_OF_A_HOT_GAME / limit)
     sizes = rows.select(*game).sample(share, seed=0).groupBy(*game).count()
-    hot = sizes.where(F.col("count") > limit * share).select(F.struct(*game))
+    hot = sizes.where(F.col("count") > limit * share).select(*game)
     return hot.take(_MAX_BROADCAST_GAMES + 1)
 
 
@@ -174,10 +174,3 @@ def _over_slices(rows: DataFrame, game: Sequence[str], measures: Sequence[Measur
     for measure in measures:
         shots = measure.add_in_slices(shots, game)
     return shots
-
-
-def _attach(rows: DataFrame, per_key: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Join one row per key back to its rows, null keys too. Spark splits the join of a hot key."""
-    packed = F.struct(*key)
-    lookup = per_key.withColumn("_key", packed).drop(*key)
-    return rows.withColumn("_key", packed).join(lookup, "_key").drop("_key")

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rinkcast.errors import InputError
-from rinkcast.functions.probability import predicted_label, settled
+from rinkcast.functions.probability import correlation, predicted_label, settled
 from rinkcast.models.inspection import inversion_probes, score_with_each
 from rinkcast.models.trees import TreeEnsemble
 from rinkcast.operators import comparison, forecasts, metrics
 from rinkcast.operators.features import distinct_rows, labelled_rows
+from rinkcast.operators.joins import broadcast_if_few
 from rinkcast.operators.splits import DEFAULT_VALIDATION_SHARE, ordered_split
 from rinkcast.plans.reports import raised, report, text_table, write_records
 from rinkcast.schemas import FEATURE_ROW, GAME_KEY, PREDICTIONS, TARGET
@@ -80,7 +81,7 @@ def compare_models(
         lambda: ordered_split(keys, validation_share),
     )
     subsets = games.selectExpr(GAME_KEY, "comparison_set AS subset").where("subset <> 'train'")
-    compared = labelled_rows(rows, "train").join(subsets, GAME_KEY)
+    compared = labelled_rows(rows, "train").join(broadcast_if_few(subsets), GAME_KEY)
     by = ["model", "subset"]
     scored = score_with_each(compared, {"baseline": first, "tuned": second})
     scored = checkpointed(scored.select(*by, "label", settled(F.col("p")).alias("p")))
@@ -95,27 +96,28 @@ def compare_models(
         spark,
         lambda: sorted(records(table), key=lambda row: (row["subset"], row["model"])),
         lambda: write_table(metrics.roc_curve(scored, by), f"{output}/roc_points"),
-        lambda: write_csv(metrics.reliability_curve(scored, by), f"{output}/calibration_points.csv"),
+        lambda: write_csv(metrics.reliability_curve(scored, by), f"{output}/reliability.csv"),
         lambda: write_csv(metrics.probability_histogram(scored, by), f"{output}/histograms.csv"),
     )
     storage.write_text(spark, f"{output}/comparison.txt", text_table(results, table.columns))
     return write_records(spark, f"{output}/comparison.csv", results, dict(table.dtypes))
 
 
-def check_model_inversion(spark: SparkSession, features: str, models: str, output: str) -> DataFrame:
+def check_model_inversion(
+    spark: SparkSession, features: str, models: str, output: str
+) -> DataFrame:
     """Test that each stored model's home win probability rises with the home side's lead.
 
-    The report adds how the lead correlates with the training label, and how the models judge test
+    The report adds how the lead correlates with the training label, and how the models rate test
     states in which the eventual winner is already two goals up.
     """
     rows, stored = read_features(spark, features), _all_models(spark, models)
     train = rows.where("split = 'train'")
     probes = inversion_probes(train, stored)
-    pairs = train.selectExpr("double(score_differential) AS x", f"double({TARGET}) AS y").dropna()
-    correlation = pairs.selectExpr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))")
+    lead_and_label = train.agg(correlation(F.col("score_differential"), F.col(TARGET).cast("int")))
     decisive = comparison.decisive_states(score_with_each(labelled_rows(rows, "test"), stored))
     results, (lead_correlation,), decisive_results = concurrently(
-        spark, lambda: records(probes), correlation.first, lambda: records(decisive)
+        spark, lambda: records(probes), lead_and_label.first, lambda: records(decisive)
     )
     warnings = {f"{r['model']} is {r['verdict']}": r["verdict"] != "CORRECT" for r in results}
     document = {

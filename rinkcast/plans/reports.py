@@ -19,7 +19,7 @@ TABLE_SUMMARY = "_summary.json"
 def report(spark: SparkSession, location: str, document: Mapping[str, Any]) -> None:
     """Write a JSON report, and log its single values, its `errors` and its `warnings`."""
     storage.write_json(spark, location, document)
-    figures = {name: value for name, value in document.items() if not isinstance(value, list | dict)}
+    figures = {key: value for key, value in document.items() if not isinstance(value, list | dict)}
     log.info("%s %s", location, figures)
     for error in document.get("errors", ()):
         log.error("%s", error)

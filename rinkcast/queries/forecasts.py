@@ -38,7 +38,7 @@ ROC_CURVE_SQL = f"""
         true_positives / nullif(sum(label) OVER whole, 0) AS tpr,
         false_positives / nullif(sum(1 - label) OVER whole, 0) AS fpr
     FROM {sql.MEASURABLE}
-    WINDOW whole AS (PARTITION BY model, split), above AS (PARTITION BY model, split ORDER BY p DESC)
+    WINDOW whole AS (PARTITION BY model, split), above AS (whole ORDER BY p DESC)
     """
 
 

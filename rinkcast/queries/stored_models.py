@@ -116,7 +116,8 @@ CHECK_MODEL_INVERSION_SQL = f"""
         FROM ({sql.tree_scores("probes")})
     )
     SELECT model, score_differential, p AS home_win_prob,
-        CASE curve WHEN list_sort(curve) THEN 'CORRECT' WHEN list_reverse_sort(curve) THEN 'INVERTED'
+        CASE curve WHEN list_sort(curve) THEN 'CORRECT'
+            WHEN list_reverse_sort(curve) THEN 'INVERTED'
             ELSE 'NON_MONOTONIC' END AS verdict
     FROM curves"""
 

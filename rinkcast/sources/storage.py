@@ -1,6 +1,7 @@
 """Small files, such as reports and model settings, on any file system that Spark can reach."""
 
 import json
+import re
 from contextlib import closing
 from typing import Any
 
@@ -12,6 +13,11 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def literal_pattern(location: str) -> str:
+    """The glob pattern that matches only `location`; Spark's readers take paths as patterns."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _resolve(spark, location)
     return file_system.exists(path)

@@ -66,7 +66,7 @@ def track_game_states(
         with cached(_timeline_shots(messages)) as arrived:
             shots = arrived
             if table.exists():
-                shots = arrived.union(_rows_of_games(table.read(), arrived).select(*arrived.columns))
+                shots = _rows_of_games(table.read(), arrived).select(*shots.columns).union(arrived)
             table.patch(states.with_running_state(shots, past_only=True), GAME)
 
     stream = read_stream(spark, feed, SHOT_FEED, pace)

@@ -5,8 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from rinkcast.models import search
+from rinkcast.operators.joins import MAX_BROADCAST_ROWS_SETTING
 from rinkcast.operators.timeline import MAX_GAME_ROWS_SETTING
 from rinkcast.session import build_session
+from tests import made_up
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +33,12 @@ def sample_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def dirty_data(tmp_path_factory) -> str:
+    """A folder with the made-up tables."""
+    return made_up.write_tables(tmp_path_factory.mktemp("tables"))
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""
@@ -54,7 +63,18 @@ def many_slices(settings):
     settings(
         {
             MAX_GAME_ROWS_SETTING: "30",
+            MAX_BROADCAST_ROWS_SETTING: "0",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
         }
     )
+
+
+@pytest.fixture
+def small_search(monkeypatch):
+    """Let searches try models of a few trees, which suit tables of a few games."""
+    few_trees = {"n_trees": search.Range(4, 8)}
+    monkeypatch.setattr(search, "PILOT_TREES", 2)
+    for family, space in list(search.SPACES.items()):
+        monkeypatch.setitem(search.SPACES, family, space | few_trees)
+    return search.SPACES

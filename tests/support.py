@@ -1,16 +1,21 @@
 """Building small tables and comparing results."""
 
+import csv
+import json
 from collections.abc import Iterable, Mapping
+from fnmatch import fnmatchcase
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from rinkcast.schemas import TABLES, Columns
+from rinkcast.sources.export_columns import SOURCE_HEADERS
 
 _ARROW_TYPES = {
     "int": pa.int32(),
@@ -30,6 +35,28 @@ def write_rows(path: Path, rows: Iterable[Mapping], columns: Columns) -> str:
     return str(path)
 
 
+def read_json(path: Path):
+    return json.loads(path.read_text())
+
+
+def read_csv(folder: Path) -> pd.DataFrame:
+    return pd.concat(map(pd.read_csv, sorted(folder.glob("*.csv"))), ignore_index=True)
+
+
+def parse_with_csv_module(deliveries: Iterable[Mapping]) -> pa.Table:
+    """The rows of the season files among `deliveries`, as the standard library reads them."""
+    rows = []
+    for delivery in deliveries:
+        if fnmatchcase(delivery["file_name"], "shots_*.csv"):
+            lines = csv.reader(delivery["content"].removeprefix("\N{BYTE ORDER MARK}").split("\n"))
+            header = [name.lower() for name in next(lines)]
+            for fields in filter(None, lines):
+                values = {name: field or None for name, field in zip(header, fields)}
+                rows.append({**values, "file_name": delivery["file_name"]})
+    schema = pa.schema([(name, pa.string()) for name in ("file_name", *SOURCE_HEADERS)])
+    return pa.Table.from_pylist(rows, schema)
+
+
 def run_sql(statement: str, data_dir: Path | str) -> pa.Table:
     """Run DuckDB SQL over those of the known tables that a folder has."""
     with duckdb.connect() as connection:
