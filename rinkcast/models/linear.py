@@ -1,25 +1,20 @@
 """The logistic win model."""
 
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Any, Self
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkcast.errors import InputError
 from rinkcast.functions.probability import sigmoid
 from rinkcast.models.encoding import Encoding
+from rinkcast.models.logit import MAX_ITERATIONS, fit_logit
 from rinkcast.models.outcome_counts import OutcomeCounts
 from rinkcast.schemas import MODEL_INPUTS
 from rinkcast.sources import storage
-from rinkcast.sources.tables import from_records
 
-LOGISTIC_SETTINGS = {"max_iterations": 1000, "class_weight": "balanced", "l2_penalty": 1.0}
-MAX_NEWTON_STEPS = 30
+LOGISTIC_SETTINGS = {"max_iterations": MAX_ITERATIONS, "classes": "balanced", "l2_penalty": 1.0}
 
 
 @dataclass(frozen=True)
@@ -40,8 +35,8 @@ class LinearModel:
         class_size = F.when(F.col("label") == 1, counts.home_wins).otherwise(counts.away_wins)
         # Weights and penalty are divided by the number of rows, which moves no minimum.
         weighted = encoding.encode(rows).withColumn("weight", 0.5 / class_size)
-        problem = (weighted, encoding.inputs, LOGISTIC_SETTINGS["l2_penalty"] / counts.rows)
-        *slopes, intercept = _by_newton_steps(*problem) or _by_gradient_steps(*problem)
+        penalty = LOGISTIC_SETTINGS["l2_penalty"] / counts.rows
+        *slopes, intercept = fit_logit(weighted, encoding.inputs, penalty)
         return cls(encoding, dict(zip(encoding.inputs, slopes)), intercept)
 
     @classmethod
@@ -88,35 +83,3 @@ class LinearModel:
     def _term_sql(self, name: str) -> str:
         center, spread = self.encoding.centers[name], self.encoding.spreads[name]
         return f"{self.coefficients[name]!r}D * (numbers.`{name}` - {center!r}D) / {spread!r}D"
-
-
-def _by_newton_steps(rows: DataFrame, inputs: Sequence[str], penalty: float) -> list[float] | None:
-    """The coefficients and the intercept, or None in the rare case that the steps overshoot.
-
-    The inputs are nearly collinear, so this takes under ten passes over the rows where gradient
-    steps take a hundred. Spark's penalty for Newton steps changes with each step's weights, so it
-    is given as prior data (Greenland 2007): an undecided row with the small value x in one input
-    costs weight * (x * coefficient)**2 / 8, plus a constant.
-    """
-    columns, x = [*inputs, "intercept"], 0.001
-    undecided = {**dict.fromkeys(columns, 0.0), "label": 0.5, "weight": 4 * penalty / x**2}
-    prior_rows = ({**undecided, name: x} for name in inputs)
-    prior = from_records(rows.sparkSession, prior_rows, dict.fromkeys(undecided, "double"))
-    augmented = rows.withColumn("intercept", F.lit(1.0)).select(*undecided).union(prior.coalesce(1))
-    fitted = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", fitIntercept=False, maxIter=MAX_NEWTON_STEPS
-    ).fit(VectorAssembler(inputCols=columns, outputCol="features").transform(augmented))
-    has_converged = fitted.summary.numIterations < MAX_NEWTON_STEPS
-    return fitted.coefficients.toArray().tolist() if has_converged else None
-
-
-def _by_gradient_steps(rows: DataFrame, inputs: Sequence[str], penalty: float) -> list[float]:
-    """The coefficients and the intercept by L-BFGS, which is slow here but always converges."""
-    fitted = LogisticRegression(
-        weightCol="weight",
-        regParam=penalty,
-        standardization=False,
-        maxIter=LOGISTIC_SETTINGS["max_iterations"] - MAX_NEWTON_STEPS,
-        tol=1e-14,
-    ).fit(VectorAssembler(inputCols=list(inputs), outputCol="features").transform(rows))
-    return [*fitted.coefficients.toArray().tolist(), fitted.intercept]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rinkcast.operators.joins import look_up
 from rinkcast.schemas import SHOT
 
 
@@ -18,6 +19,6 @@ def deciding_corrections(corrections: DataFrame) -> DataFrame:
 
 def apply_corrections(shots: DataFrame, corrections: DataFrame) -> DataFrame:
     """`shots` after each deciding correction has replaced, added or withdrawn its shot."""
-    untouched = shots.join(corrections.select(*SHOT).distinct(), list(SHOT), "left_anti")
+    untouched = look_up(shots, corrections.select(*SHOT).distinct(), SHOT, "left_anti")
     rewritten = deciding_corrections(corrections).where(~F.col("is_deleted"))
     return rewritten.select(*shots.columns).unionByName(untouched)

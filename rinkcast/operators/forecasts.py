@@ -33,8 +33,8 @@ def with_state(forecasts: DataFrame, states: DataFrame, columns: Sequence[str])
 
 
 def with_forecast(states: DataFrame, predictions: DataFrame, model: str) -> DataFrame:
-    """The states for which `model` logged a probability, with it as `p`."""
-    return states.join(_probabilities(predictions, model), list(STATE))
+    """The distinct states for which `model` logged a probability, with it as `p`."""
+    return _once(states).join(_probabilities(predictions, model), list(STATE))
 
 
 def with_win_probability(states: DataFrame, predictions: DataFrame, model: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Running values over groups that are too large for one task, such as a model's forecasts.
 
 A plain window sends each group to a single task. Here the rows are cut into consecutive slices of
-about equal size, each slice is scanned on its own, and only one summary row per slice is put in
+bounded size, each slice is scanned on its own, and only one summary row per slice is put in
 order to carry the earlier slices' values forward.
 """
 
@@ -13,16 +13,18 @@ from pyspark.sql import functions as F
 from rinkcast.session import checkpointed
 
 SLICE = "_slice"
+SLICE_ROWS = 32_768
 _GROUP = "_group"
 
 
 def in_ordered_slices(rows: DataFrame, *order: str) -> DataFrame:
-    """Add `SLICE`, a number that never falls along `order` and splits the rows evenly.
+    """Add `SLICE`, a number that never falls along the unique `order` and that few rows share.
 
     The cuts follow a sample of the data, so they hold up under any skew. They can differ between
     two evaluations, so a plan that uses the result twice has to checkpoint it first.
     """
-    return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return in_order.withColumn(SLICE, F.expr(f"monotonically_increasing_id() div {SLICE_ROWS}"))
 
 
 def scan_in_order(

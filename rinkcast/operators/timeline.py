@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rinkcast.operators.joins import look_up
 from rinkcast.operators.ordered import scan_in_order
 from rinkcast.schemas import PLAY_ORDER
+from rinkcast.sources.tables import from_records, records
 
 MAX_GAME_ROWS_SETTING = "spark.rinkcast.maxGameRows"
 DEFAULT_MAX_GAME_ROWS = 100_000
@@ -138,7 +139,8 @@ def along_games(
     if len(hot_games) > _MAX_BROADCAST_GAMES:
         result = _over_slices(rows, game, measures)
     else:
-        keys = F.broadcast(rows.sparkSession.createDataFrame(hot_games, rows.select(*game).schema))
+        key_columns = dict(rows.select(*game).dtypes)
+        keys = F.broadcast(from_records(rows.sparkSession, hot_games, key_columns))
         usual, hot = (look_up(rows, keys, game, how) for how in ("left_anti", "left_semi"))
         result = _over_whole_games(usual, game, measures, False).unionByName(
             _over_slices(hot, game, measures)
@@ -146,13 +148,13 @@ def along_games(
     return result.repartitionByRange(*game, *PLAY_ORDER) if in_game_order else result
 
 
-def _find_hot_games(rows: DataFrame, game: Sequence[str]) -> list:
+def _find_hot_games(rows: DataFrame, game: Sequence[str]) -> list[dict]:
     """The keys of games with too many rows. A sample suffices, since it only picks the route."""
     limit = int(rows.sparkSession.conf.get(MAX_GAME_ROWS_SETTING, str(DEFAULT_MAX_GAME_ROWS)))
     share = min(1.0, _SAMPLED_ROWS_OF_A_HOT_GAME / limit)
     sizes = rows.select(*game).sample(share, seed=0).groupBy(*game).count()
     hot = sizes.where(F.col("count") > limit * share).select(*game)
-    return hot.take(_MAX_BROADCAST_GAMES + 1)
+    return records(hot.limit(_MAX_BROADCAST_GAMES + 1))
 
 
 def _over_whole_games(

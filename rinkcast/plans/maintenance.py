@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rinkcast.functions.games import game_key
 from rinkcast.operators.corrections import apply_corrections, deciding_corrections
 from rinkcast.operators.coverage import game_key_report
+from rinkcast.operators.joins import look_up
 from rinkcast.operators.states import RUNNING_COLUMNS, TIMELINE_COLUMNS, with_running_state
 from rinkcast.schemas import GAME, GAME_KEY, SHOT, SHOT_CORRECTIONS, SHOTS
 from rinkcast.sources.revisions import RevisedTable
@@ -52,7 +53,7 @@ def refresh_game_states(
         table.replace(_running_states(recorded, recorded, was_rebuilt=False))
     log = read_table(spark, corrections, needs=SHOT_CORRECTIONS)
     games = log.select(*GAME).distinct()
-    corrected = apply_corrections(recorded.join(games, list(GAME), "left_semi"), log)
+    corrected = apply_corrections(look_up(recorded, games, GAME, "left_semi"), log)
     all_keys = recorded.select(*GAME).union(log.select(*GAME))
     table.patch(_running_states(corrected, all_keys, was_rebuilt=True), GAME, cleared=games)
     return table.read()

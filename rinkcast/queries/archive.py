@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rinkcast.operators import coverage
 from rinkcast.operators.profiles import value_profile
 from rinkcast.plans import maintenance
+from rinkcast.queries import sql_parts as sql
 from rinkcast.session import new_work_folder
 from rinkcast.sources.tables import load_table, table_path
 
@@ -16,14 +17,8 @@ def shot_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_profile(load_table(spark, data_dir, "shots"), XG_CLOCK_AND_LOCATION)
 
 
-SHOT_COLUMN_PROFILE_SQL = " UNION ALL ".join(
-    f"""
-    SELECT '{name}' AS column_name, count(x) AS n_filled, count(*) - count(x) AS n_null,
-        count(*) FILTER (x = 0) AS n_zero, count(*) FILTER (x > 0) AS n_positive,
-        count(DISTINCT if(x = 0, 0, x)) AS n_distinct,
-        min(x) AS min_value, max(x) AS max_value, avg(x) AS mean_value
-    FROM (SELECT {name}::double AS x FROM shots)"""
-    for name in ("x_goal", "time_elapsed", "x_coord", "y_coord", "shot_distance", "shot_angle")
+SHOT_COLUMN_PROFILE_SQL = sql.value_profile(
+    "shots", ("x_goal", "time_elapsed", "x_coord", "y_coord", "shot_distance", "shot_angle")
 )
 
 

@@ -45,6 +45,18 @@ def read_as(text: str, kind: str) -> str:
     return f"CASE WHEN {number} = floor({value}) THEN try_cast({value} AS {kind}) END"
 
 
+def value_profile(table: str, columns: tuple[str, ...]) -> str:
+    return " UNION ALL ".join(
+        f"""
+        SELECT '{name}' AS column_name, count(x) AS n_filled, count(*) - count(x) AS n_null,
+            count(*) FILTER (x = 0) AS n_zero, count(*) FILTER (x > 0) AS n_positive,
+            count(DISTINCT if(x = 0, 0, x)) AS n_distinct,
+            min(x) AS min_value, max(x) AS max_value, avg(x) AS mean_value
+        FROM (SELECT {name}::double AS x FROM {table})"""
+        for name in columns
+    )
+
+
 def strength_of(home: str, away: str) -> str:
     return f"""CASE
         WHEN NOT coalesce({home} BETWEEN 3 AND 6 AND {away} BETWEEN 3 AND 6, false) THEN 'UNKNOWN'

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rinkcast.operators import state_checks
 from rinkcast.operators.moments import empirical_win_rates
+from rinkcast.operators.profiles import value_profile
 from rinkcast.plans import validation
 from rinkcast.queries import sql_parts as sql
 from rinkcast.session import new_work_folder
@@ -156,6 +157,17 @@ CUMULATIVE_XG_SANITY_SQL = f"""
     ) GROUP BY game_id_unique"""
 
 
+def running_total_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile both sides' running xG and shots over all games, to see that they were built."""
+    return value_profile(load_table(spark, data_dir, "game_states"), ["cumulative_*"])
+
+
+RUNNING_TOTAL_PROFILE_SQL = sql.value_profile(
+    "game_states",
+    ("cumulative_home_xg", "cumulative_away_xg", "cumulative_home_shots", "cumulative_away_shots"),
+)
+
+
 def empirical_win_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tabulate how often the home side wins from each score at each minute of regulation."""
     return empirical_win_rates(load_table(spark, data_dir, "game_states"))

@@ -69,6 +69,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out rows that are costly to process if their files alone would leave most cores idle."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Any], Any], items: Iterable[Any], at_once: int = 8
 ) -> list[Any]:

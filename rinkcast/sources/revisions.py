@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkcast.errors import InputError
+from rinkcast.operators.joins import look_up
 from rinkcast.sources import storage
 
 _FULL, _PATCH = "full", "patch"
@@ -45,7 +46,7 @@ class RevisedTable:
         if len(folders) > 2:
             latest = patches.groupBy("_key").agg(F.max("_revision").alias("_revision"))
             patches = patches.join(latest, ["_key", "_revision"], "left_semi")
-        untouched = rows.join(replaced, replaced.columns, "left_anti").select(*rows.columns)
+        untouched = look_up(rows, replaced, replaced.columns, "left_anti")
         return untouched.unionByName(patches.where("_is_row").select(*rows.columns))
 
     def replace(self, rows: DataFrame) -> None:

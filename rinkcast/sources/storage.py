@@ -34,6 +34,11 @@ def modified_at(spark: SparkSession, location: str) -> int:
     return file_system.getFileStatus(path).getModificationTime()
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def names_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted names of the entries of `folder` that match a glob pattern."""
     file_system, path = _resolve(spark, folder)

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -52,17 +52,16 @@ def require_columns(rows: DataFrame, needs: Iterable[str], what: str) -> DataFra
 
 def write_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` as Parquet in place of an earlier run, and return them as stored."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(location, partitionBy=list(partition_by) or None)
+    _replacing(rows, location).parquet(location, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(location).selectExpr(*rows.columns)
 
 
 def write_csv(rows: DataFrame, location: str) -> None:
-    rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(location)
+    _replacing(rows, location).options(**CSV_OPTIONS).csv(location)
 
 
 def write_json_lines(rows: DataFrame, location: str) -> None:
-    rows.write.mode("overwrite").json(location, ignoreNullFields=False)
+    _replacing(rows, location).json(location, ignoreNullFields=False)
 
 
 def records(summary: DataFrame) -> list[dict[str, Any]]:
@@ -77,3 +76,14 @@ def from_records(
     schema = StructType.fromDDL(ddl(columns))
     table = pa.Table.from_pylist(list(rows), schema=to_arrow_schema(schema))
     return spark.createDataFrame(table, schema)
+
+
+def _replacing(rows: DataFrame, location: str) -> DataFrameWriter:
+    """A writer that may replace what Spark wrote at `location` before, but nobody else's files."""
+    spark = rows.sparkSession
+    was_written_by_spark = storage.names_matching(spark, location, "{_SUCCESS,_temporary}")
+    if not was_written_by_spark and (
+        storage.is_file(spark, location) or storage.names_matching(spark, location, "*")
+    ):
+        raise InputError(f"{location} holds something else than the output of an earlier run")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

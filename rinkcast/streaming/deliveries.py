@@ -29,7 +29,10 @@ def load_new_files(
     """
 
     def load(files: DataFrame, batch: int) -> None:
-        shots = typed_shots(parse_deliveries(files), keep=["file_name"])
+        # A few rows of deliveries hold millions of lines, so they are dealt out before parsing.
+        n_tasks = max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions())
+        lines = parse_deliveries(files.repartition(n_tasks, "file_name"))
+        shots = typed_shots(lines, keep=["file_name"])
         status = F.when(can_be_placed(), "loaded").otherwise("rejected")
         stored = write_table(
             shots.withColumn("status", status), f"{output}/shots/batch={batch}", ["status"]

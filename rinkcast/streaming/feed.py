@@ -13,11 +13,12 @@ from rinkcast.models.trees import TreeEnsemble
 from rinkcast.operators import states
 from rinkcast.operators.cleaning import with_situation
 from rinkcast.operators.features import with_model_inputs
+from rinkcast.operators.joins import look_up
 from rinkcast.schemas import GAME, PLAY_ORDER, SHOT, SHOT_FEED
 from rinkcast.session import cached
 from rinkcast.sources.revisions import RevisedTable
 from rinkcast.sources.tables import from_records
-from rinkcast.streaming.runner import Pace, keep_current, read_stream, run
+from rinkcast.streaming.runner import Pace, first_arrivals, keep_current, read_stream, run
 
 LATE_AFTER_SECONDS = 300
 
@@ -29,7 +30,7 @@ def ingest_shots(spark: SparkSession, feed: str, output: str, *, pace: Pace = Pa
 
     Returns the accepted shots. The others lie apart, under ``status=rejected``, with their reason.
     """
-    messages = read_stream(spark, feed, SHOT_FEED, pace).dropDuplicates(list(SHOT))
+    messages = first_arrivals(read_stream(spark, feed, SHOT_FEED, pace), SHOT)
     period, own_time = F.col("period"), F.col("time_elapsed")
     time = F.coalesce(own_time, elapsed_from_period_clock(period, F.col("time_remaining_seconds")))
     reason = F.when(period.isNull(), "no_period").when(time.isNull(), "no_clock")
@@ -88,7 +89,7 @@ def track_win_probability(
 ) -> DataFrame:
     """Keep a live board with each game's score, xG lead and home win probability."""
     trees = TreeEnsemble.load(spark, model, model_name)
-    shots = read_stream(spark, feed, SHOT_FEED, pace).where(_HAS_CLOCK).dropDuplicates(list(SHOT))
+    shots = first_arrivals(read_stream(spark, feed, SHOT_FEED, pace).where(_HAS_CLOCK), SHOT)
     situation = F.struct(
         *PLAY_ORDER,
         "period",
@@ -133,7 +134,7 @@ def watch_feed_quality(
         *SHOT, "event_ts", *(is_faulty.alias(name) for name, is_faulty in faults.items())
     )
     # Every message is counted by its time alone, and each shot once more with its id and faults.
-    counted = messages.dropDuplicates(list(SHOT)).unionByName(
+    counted = first_arrivals(messages, SHOT).unionByName(
         messages.select("event_ts"), allowMissingColumns=True
     )
     hours = counted.groupBy(F.window("event_ts", "1 hour")).agg(
@@ -161,4 +162,4 @@ def _rows_of_games(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     bounds = arrived.agg(*(F.array(F.min(key), F.max(key)) for key in GAME)).first()
     for key, (low, high) in zip(GAME, bounds):
         stored = stored.where(F.col(key).between(F.lit(low), F.lit(high)))
-    return stored.join(arrived.select(*GAME).distinct(), list(GAME), "left_semi")
+    return look_up(stored, arrived.select(*GAME).distinct(), GAME, "left_semi")

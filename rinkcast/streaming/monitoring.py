@@ -7,7 +7,7 @@ from rinkcast.functions import probability
 from rinkcast.operators.forecasts import FORECAST, MODEL_AND_SPLIT, labelled
 from rinkcast.operators.metrics import RELIABILITY_BINS
 from rinkcast.schemas import PREDICTIONS
-from rinkcast.streaming.runner import Pace, keep_current, read_stream
+from rinkcast.streaming.runner import Pace, first_arrivals, keep_current, read_stream
 
 
 def monitor_calibration(
@@ -19,10 +19,8 @@ def monitor_calibration(
     """
     stream = read_stream(spark, predictions, PREDICTIONS, pace)
     p, label = F.col("p"), F.col("label")
-    forecasts = (
-        labelled(stream)
-        .dropDuplicates(list(FORECAST))
-        .withColumn("bin_no", probability.upper_closed_bin(p, RELIABILITY_BINS))
+    forecasts = first_arrivals(labelled(stream), FORECAST).withColumn(
+        "bin_no", probability.upper_closed_bin(p, RELIABILITY_BINS)
     )
     bin_gaps = (
         F.abs(F.sum(F.when(F.col("bin_no") == bin_no, label - p).otherwise(0.0)))

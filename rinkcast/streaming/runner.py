@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -24,6 +25,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -53,6 +55,21 @@ def read_stream(spark: SparkSession, location: str, columns: Columns, pace: Pace
     return reader.option("maxBytesPerTrigger", pace.max_bytes).parquet(location)
 
 
+def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each `key` of a stream once, however far apart its copies arrive.
+
+    Spark sends all copies of a key to one task before it drops them. So they are first thinned out
+    where they are read, and a flood of copies of one message never gets there.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, ddl(dict(stream.dtypes))).dropDuplicates(list(key))
+
+
 def run(spark: SparkSession, writer: DataStreamWriter, output: str, pace: Pace) -> None:
     """Run a stream at its pace, from the checkpoint in `output`."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}

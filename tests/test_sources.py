@@ -8,7 +8,7 @@ from rinkcast.errors import InputError
 from rinkcast.sources import feature_files
 from rinkcast.sources.revisions import RevisedTable
 from rinkcast.sources.season_files import parse_deliveries, read_season_folder
-from rinkcast.sources.tables import load_table, read_table
+from rinkcast.sources.tables import load_table, read_table, write_table
 from tests import made_up
 from tests.support import assert_same_rows, parse_with_csv_module
 
@@ -72,6 +72,14 @@ def test_features_without_a_label_are_refused(spark, dirty_data, tmp_path):
         feature_files.read_features(spark, path)
 
 
+def test_a_folder_with_other_files_is_never_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for location in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(InputError, match="earlier run"):
+            write_table(spark.range(1), str(location))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def frame(spark, *rows):
     return spark.createDataFrame(rows, "game int, note string")
 

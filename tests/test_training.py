@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rinkcast.errors import InputError
-from rinkcast.models import linear
+from rinkcast.models import logit
 from rinkcast.models.boosting import (
     Booster,
     BoostingSettings,
@@ -81,9 +81,9 @@ def auc_of_the_score_alone() -> float:
 @pytest.mark.parametrize(
     ("label", "newton_steps"),
     [
-        (lambda row: row[TARGET], linear.MAX_NEWTON_STEPS),
-        (lambda row: row["period"] > 1, linear.MAX_NEWTON_STEPS),
-        (lambda row: (row["game_id"], row["shot_id"]) == (1, 3), linear.MAX_NEWTON_STEPS),
+        (lambda row: row[TARGET], logit.MAX_NEWTON_STEPS),
+        (lambda row: row["period"] > 1, logit.MAX_NEWTON_STEPS),
+        (lambda row: (row["game_id"], row["shot_id"]) == (1, 3), logit.MAX_NEWTON_STEPS),
         (lambda row: row[TARGET], 1),
     ],
     ids=["as played", "separable", "one home win", "by gradient steps"],
@@ -91,7 +91,7 @@ def auc_of_the_score_alone() -> float:
 def test_the_logistic_model_is_the_exact_minimizer(
     spark, tmp_path, monkeypatch, label, newton_steps
 ):
-    monkeypatch.setattr(linear, "MAX_NEWTON_STEPS", newton_steps)
+    monkeypatch.setattr(logit, "MAX_NEWTON_STEPS", newton_steps)
     features = changed_features(tmp_path, lambda row: row | {TARGET: label(row)})
     found = by_key(training.train_logistic_model(spark, features, str(tmp_path)), *STATE)
     rows = pd.read_parquet(features).drop_duplicates(list(FEATURE_ROW))
