@@ -29,7 +29,7 @@ from rinkcast.sources.tables import from_records, require_columns, write_table
 log = logging.getLogger(__name__)
 
 # A model travels to every task, so its size is checked when it is loaded.
-MAX_NODES = 4_000_000
+MAX_NODES = 2_500_000
 
 # Up to here a model is compiled into a SQL expression; a larger one is scored in Arrow batches.
 MAX_COMPILED_NODES = 2_500

@@ -54,11 +54,16 @@ def momentum(quantity: str, minutes: int, *, past_only: bool = False) -> Trailin
 
 
 def build_game_states(
-    shots: DataFrame, *, to_period_end: bool = False, in_game_order: bool = False
+    shots: DataFrame,
+    *,
+    to_period_end: bool = False,
+    blank_unknown_xg: bool = False,
+    in_game_order: bool = False,
 ) -> DataFrame:
     """The full state at every distinct shot.
 
-    Cleaned shots keep their label. Other shots take the earliest result noted in their game.
+    Cleaned shots keep their label. Other shots take the earliest result noted in their game. A shot
+    without xG adds 0 to the totals; with `blank_unknown_xg`, its own state shows no xG totals.
     """
     is_labelled = TARGET in shots.columns
     measures: list[Measure] = [totals(), *(momentum("shots", m) for m in MOMENTUM_MINUTES)]
@@ -68,6 +73,9 @@ def build_game_states(
     states = along_games(inputs, GAME, *measures, in_game_order=in_game_order)
     if not is_labelled:
         states = states.withColumn(TARGET, flag_of(F.col("_result")))
+    if blank_unknown_xg:
+        xg_totals, is_known = (f"cumulative_{side}_xg" for side in SIDES), F.isnotnull("x_goal")
+        states = states.withColumns({name: F.when(is_known, F.col(name)) for name in xg_totals})
     states = with_differentials(with_situation(states, to_period_end=to_period_end))
     states = states.withColumn("score_differential", home_lead("{}_team_goals"))
     if in_game_order:

@@ -59,6 +59,8 @@ def is_csv(path: str) -> bool:
 
 def read_as_stored(spark: SparkSession, path: str) -> DataFrame:
     """One feature file before it is typed: CSV as text, Parquet with its own types."""
+    if storage.total_bytes(spark, path) == 0:
+        return spark.range(0).select()
     return spark.read.options(**CSV_OPTIONS).csv(path) if is_csv(path) else spark.read.parquet(path)
 
 

@@ -34,8 +34,9 @@ def modified_at(spark: SparkSession, location: str) -> int:
     return file_system.getFileStatus(path).getModificationTime()
 
 
-def total_bytes(spark: SparkSession, folder: str) -> int:
-    file_system, path = _resolve(spark, folder)
+def total_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of everything in a folder."""
+    file_system, path = _resolve(spark, location)
     return file_system.getContentSummary(path).getLength()
 
 

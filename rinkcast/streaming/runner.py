@@ -4,6 +4,7 @@ A job keeps its checkpoint beside its tables, in its output folder, so starting
 same folder continues where it stopped.
 """
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -28,6 +29,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Streams of one session start one at a time, since each borrows its settings for that moment.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -73,7 +77,7 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
 def run(spark: SparkSession, writer: DataStreamWriter, output: str, pace: Pace) -> None:
     """Run a stream at its pace, from the checkpoint in `output`."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with _state_on_disk(spark):
+    with _STARTING, _state_on_disk(spark):
         query = writer.trigger(**trigger).start(checkpointLocation=f"{output}/checkpoint")
     try:
         query.awaitTermination()

@@ -1,15 +1,15 @@
 """One local Spark session for all tests, and the folder of sample tables."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from rinkcast.models import search
-from rinkcast.operators.joins import MAX_BROADCAST_ROWS_SETTING
-from rinkcast.operators.timeline import MAX_GAME_ROWS_SETTING
 from rinkcast.session import build_session
 from tests import made_up
+from tests.support import AS_IF_LARGE, changed_settings
 
 
 @pytest.fixture(scope="session")
@@ -42,32 +42,14 @@ def dirty_data(tmp_path_factory) -> str:
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""
-    changed = []
-
-    def change(values: dict[str, str]) -> None:
-        for name, value in values.items():
-            changed.append((name, spark.conf.get(name, None)))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, earlier in reversed(changed):
-        if earlier is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, earlier)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(changed_settings(spark, values))
 
 
 @pytest.fixture
 def many_slices(settings):
-    """Treat small tables as large ones are treated: in many slices, and with hot games."""
-    settings(
-        {
-            MAX_GAME_ROWS_SETTING: "30",
-            MAX_BROADCAST_ROWS_SETTING: "0",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    """Treat small tables as large ones are treated."""
+    settings(AS_IF_LARGE)
 
 
 @pytest.fixture

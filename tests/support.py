@@ -2,7 +2,8 @@
 
 import csv
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from fnmatch import fnmatchcase
 from pathlib import Path
 
@@ -12,11 +13,21 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from rinkcast.operators.joins import MAX_BROADCAST_ROWS_SETTING
+from rinkcast.operators.timeline import MAX_GAME_ROWS_SETTING
 from rinkcast.schemas import TABLES, Columns
 from rinkcast.sources.export_columns import SOURCE_HEADERS
 
+# Under these settings small tables have many slices and hot games, and nothing is broadcast.
+AS_IF_LARGE = {
+    MAX_GAME_ROWS_SETTING: "30",
+    MAX_BROADCAST_ROWS_SETTING: "0",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 _ARROW_TYPES = {
     "int": pa.int32(),
     "bigint": pa.int64(),
@@ -27,6 +38,21 @@ _ARROW_TYPES = {
 }
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def write_rows(path: Path, rows: Iterable[Mapping], columns: Columns) -> str:
     """Write dictionaries as one Parquet file; absent keys become null."""
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns.items()])

@@ -14,6 +14,7 @@ def evaluate(spark, schema, cases, expression):
     return {tuple(row[:-1]): row.result for row in rows}
 
 
+# The corrupted values are made up for this test.
 @pytest.mark.parametrize(
     ("kind", "expected"),
     [

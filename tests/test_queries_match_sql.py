@@ -1,21 +1,44 @@
 """Every query that SQL can state gives the same rows as its DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rinkcast.queries.catalog import QUERIES, sql_of
-from tests.support import assert_same_rows, run_sql
+from tests.support import AS_IF_LARGE, assert_same_rows, changed_settings, run_sql
 
 STATED_IN_SQL = [name for name in QUERIES if sql_of(name)]
 
 
+def run_selected_queries(request, spark, data_dir):
+    """Run the queries of the selected tests side by side, since one alone leaves cores idle."""
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name])
+            for name in (test.callspec.params["name"] for test in tests)
+        }
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample_data):
+    return run_selected_queries(request, spark, str(sample_data / "sf0.01"))
+
+
+@pytest.fixture(scope="module")
+def dirty_results(request, spark, dirty_data):
+    # The made-up feed runs through the hour that this time zone skips in spring.
+    with changed_settings(spark, AS_IF_LARGE | {"spark.sql.session.timeZone": "America/New_York"}):
+        return run_selected_queries(request, spark, dirty_data)
+
+
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_sample_tables(spark, sample_data, name):
-    data_dir = str(sample_data / "sf0.01")
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(sql_of(name), data_dir))
+def test_on_sample_tables(sample_results, sample_data, name):
+    assert_same_rows(sample_results[name].result(), run_sql(sql_of(name), sample_data / "sf0.01"))
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_dirty_tables_with_hot_games(spark, dirty_data, many_slices, name):
+def test_on_dirty_tables_with_hot_games(dirty_results, dirty_data, name):
     expected = run_sql(sql_of(name), dirty_data)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, dirty_data), expected)
+    assert_same_rows(dirty_results[name].result(), expected)

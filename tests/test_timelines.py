@@ -55,6 +55,11 @@ def test_states_of_a_short_game(short_game, either_route):
     assert column(built, "target_home_win") == [True] * 7 + [False]
 
 
+def test_unknown_xg_can_blank_its_own_state_only(short_game):
+    built = by_key(states.build_game_states(short_game, blank_unknown_xg=True), "shot_id")
+    assert column(built, "xg_differential")[:4] == [0.5, None, 0.25, 0.375]
+
+
 def test_past_only_momentum_ignores_later_shots_of_the_same_second(short_game, either_route):
     shots = by_key(states.past_momentum(short_game, "shots"), "shot_id")
     xg = by_key(states.past_momentum(short_game, "xg"), "shot_id")
