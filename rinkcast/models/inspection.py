@@ -10,7 +10,9 @@ from rinkcast.functions.probability import settled, sigmoid
 from rinkcast.models.encoding import CATEGORICAL_INPUT
 from rinkcast.models.linear import LinearModel
 from rinkcast.models.trees import TreeEnsemble
-from rinkcast.schemas import MODEL_INPUTS
+from rinkcast.operators import moments
+from rinkcast.operators.features import INPUT_SOURCES, with_model_inputs
+from rinkcast.schemas import MODEL_INPUTS, PLAY_ORDER
 
 TOP_CONTRIBUTIONS = 10
 PROBED_LEADS = (-2, -1, 0, 1, 2)
@@ -48,6 +50,20 @@ def explain_trees(
     )
 
 
+def explain_moments(requests: DataFrame, states: DataFrame, model: TreeEnsemble) -> DataFrame:
+    """Per requested game minute the probability in its nearest state, and the top features."""
+    described = [name for name in INPUT_SOURCES if name not in PLAY_ORDER]
+    found = moments.nearest_states(moments.requested_moments(requests), states, described)
+    keep = (*moments.MOMENT, "n_requests", "shot_id")
+    return explain_trees(with_model_inputs(found), model, keep).select(
+        *keep,
+        sigmoid(F.col("margin")).alias("home_win_prob"),
+        "feature",
+        "contribution",
+        "contribution_rank",
+    )
+
+
 def inversion_probes(rows: DataFrame, models: Mapping[str, TreeEnsemble]) -> DataFrame:
     """Each model's probability in the average situation of `rows`, as only the lead changes.
 

@@ -132,9 +132,9 @@ class TreeEnsemble:
         rows = nodes.take(MAX_NODES + 1)
         if len(rows) > MAX_NODES:
             raise InputError(f"the models at {location} have over {MAX_NODES} nodes")
-        saved = f"{location}/{_ENCODING_FILE}"
-        has_encoding = not storage.is_file(spark, location) and storage.exists(spark, saved)
-        encoding = Encoding.load(spark, saved) if has_encoding else Encoding()
+        encoding = Encoding()
+        if storage.has_entry(spark, location, _ENCODING_FILE):
+            encoding = Encoding.load(spark, f"{location}/{_ENCODING_FILE}")
         return {model: cls(trees, encoding) for model, trees in _trees_by_model(rows).items()}
 
     def _in_batches(self, kernel: Callable, result_type: str) -> Column:

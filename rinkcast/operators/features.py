@@ -5,12 +5,17 @@ from pyspark.sql import functions as F
 
 from rinkcast.functions.clock import REGULATION_SECONDS
 from rinkcast.operators.states import with_differentials
-from rinkcast.schemas import FEATURE_ROWS, STATE, TARGET
+from rinkcast.schemas import FEATURE_ROWS, GAME_STATES, MODEL_INPUTS, STATE, TARGET
 
 DEFAULT_SPLIT_SEASON = 2024
 LATE_GAME_SECONDS = 300
 CLOSE_GAME_GOALS = 1
 
+# The columns of a state that the model inputs are made from.
+INPUT_SOURCES = tuple(
+    name for name in GAME_STATES if name in MODEL_INPUTS or name.startswith("cumulative_")
+)
+
 
 def with_context(states: DataFrame) -> DataFrame:
     """Add where in the game a state lies and whether the game is close."""

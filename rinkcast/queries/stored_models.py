@@ -1,18 +1,15 @@
 """Queries that score with, inspect and explain the stored models."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rinkcast.functions.probability import sigmoid
 from rinkcast.models import inspection
 from rinkcast.models.linear import LinearModel
 from rinkcast.models.trees import TreeEnsemble, split_importance
-from rinkcast.operators import moments
-from rinkcast.operators.features import distinct_rows, with_model_inputs
+from rinkcast.operators.features import distinct_rows
 from rinkcast.plans import calibration, evaluation, publishing
 from rinkcast.queries import sql_parts as sql
 from rinkcast.queries.features import CALIBRATION_HOLDOUT_SPLIT_SQL, ORDERED_VALIDATION_SPLIT_SQL
-from rinkcast.schemas import FEATURE_ROW, GAME_KEY, GAME_STATES, PLAY_ORDER
+from rinkcast.schemas import FEATURE_ROW
 from rinkcast.session import new_work_folder
 from rinkcast.sources.tables import load_table, table_path
 
@@ -163,18 +160,8 @@ def tree_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_requested_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every game minute that viewers asked about a probability and its ten main causes."""
-    asked = moments.requested_moments(load_table(spark, data_dir, "moment_requests"))
-    described = [name for name in GAME_STATES if name not in (GAME_KEY, *PLAY_ORDER)]
-    found = moments.nearest_states(asked, load_table(spark, data_dir, "game_states"), described)
-    keep = (*moments.MOMENT, "n_requests", "shot_id")
-    model = _tuned_model(spark, data_dir)
-    return inspection.explain_trees(with_model_inputs(found), model, keep).select(
-        *keep,
-        sigmoid(F.col("margin")).alias("home_win_prob"),
-        "feature",
-        "contribution",
-        "contribution_rank",
-    )
+    inputs = (load_table(spark, data_dir, name) for name in ("moment_requests", "game_states"))
+    return inspection.explain_moments(*inputs, _tuned_model(spark, data_dir))
 
 
 def _features_and_models(data_dir: str) -> tuple[str, str]:

@@ -13,6 +13,13 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def _entries(spark: SparkSession, folder: str, pattern: str):
+    file_system, path = _resolve(spark, folder)
+    if not file_system.isDirectory(path):
+        return []
+    return file_system.listStatus(path, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+
+
 def literal_pattern(location: str) -> str:
     """The glob pattern that matches only `location`; Spark's readers take paths as patterns."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
@@ -42,11 +49,12 @@ def total_bytes(spark: SparkSession, location: str) -> int:
 
 def names_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted names of the entries of `folder` that match a glob pattern."""
-    file_system, path = _resolve(spark, folder)
-    if not file_system.isDirectory(path):
-        return []
-    matches = file_system.listStatus(path, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
-    return sorted(status.getPath().getName() for status in matches)
+    return sorted(entry.getPath().getName() for entry in _entries(spark, folder, pattern))
+
+
+def has_entry(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether `folder` is a folder with an entry that matches a glob pattern."""
+    return len(_entries(spark, folder, pattern)) > 0
 
 
 def read_first_line(spark: SparkSession, location: str) -> str:

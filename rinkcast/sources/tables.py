@@ -21,6 +21,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# What a write leaves in its folder, even one that was stopped: markers, files and partitions.
+_WRITTEN_BY_SPARK = "{_SUCCESS,_temporary,part-*,*=*}"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table `name`."""
@@ -81,9 +84,7 @@ def from_records(
 def _replacing(rows: DataFrame, location: str) -> DataFrameWriter:
     """A writer that may replace what Spark wrote at `location` before, but nobody else's files."""
     spark = rows.sparkSession
-    was_written_by_spark = storage.names_matching(spark, location, "{_SUCCESS,_temporary}")
-    if not was_written_by_spark and (
-        storage.is_file(spark, location) or storage.names_matching(spark, location, "*")
-    ):
+    is_taken = storage.is_file(spark, location) or storage.has_entry(spark, location, "*")
+    if is_taken and not storage.has_entry(spark, location, _WRITTEN_BY_SPARK):
         raise InputError(f"{location} holds something else than the output of an earlier run")
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
