@@ -58,6 +58,7 @@ JOBS: Sequence[Callable] = (
     evaluation.check_model_inversion,
     evaluation.report_model_metrics,
     publishing.publish_win_probabilities,
+    publishing.publish_dashboard,
     phases.raw_shots_to_features,
     phases.run_all_phases,
     phases.run_phase,

@@ -7,11 +7,12 @@ calibrated, explained and published.
 import logging
 import math
 import sys
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 from itertools import count
+from statistics import fmean
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -51,14 +52,22 @@ class TreeEnsemble:
         return cls([Node(cover=1.0)])
 
     @cached_property
-    def split_counts(self) -> Counter[str]:
-        nodes = (node for tree in self.trees for node in _nodes_of(tree))
-        return Counter(node.feature for node in nodes if node.feature is not None)
+    def splits(self) -> dict[str, list[Node]]:
+        """The splits on each feature."""
+        by_feature = defaultdict(list)
+        for node in (node for tree in self.trees for node in _nodes_of(tree)):
+            if node.feature is not None:
+                by_feature[node.feature].append(node)
+        return dict(by_feature)
 
     @property
     def features(self) -> list[str]:
         """The inputs that the trees split on, by name."""
-        return sorted(self.split_counts)
+        return sorted(self.splits)
+
+    @property
+    def n_nodes(self) -> int:
+        return len(self.trees) + 2 * sum(map(len, self.splits.values()))
 
     @property
     def base_margin(self) -> float:
@@ -73,7 +82,7 @@ class TreeEnsemble:
     def with_margin(self, rows: DataFrame, column: str = "margin") -> DataFrame:
         """`rows` with the log-odds as `column`. Inputs are matched by name and left unchanged."""
         require_columns(rows, self.features, "the table to score")
-        if self.features and len(self.trees) + 2 * self.split_counts.total() > MAX_COMPILED_NODES:
+        if self.features and self.n_nodes > MAX_COMPILED_NODES:
             return rows.withColumn(column, self._in_batches(tree_kernels.margins, "double"))
         numbers = {f"_{name}": self.encoding.number(name) for name in self.features}
         return rows.withColumns(numbers).withColumn(column, _compiled(self.trees)).drop(*numbers)
@@ -96,9 +105,17 @@ class TreeEnsemble:
         return rows.withColumn("contributions", values)
 
     def importance(self) -> list[dict[str, Any]]:
-        """The features by the falling number of splits on them."""
-        ranked = sorted(self.split_counts.items(), key=lambda item: (-item[1], item[0]))
-        return [{"feature": name, "importance": float(splits)} for name, splits in ranked]
+        """The features by the falling number of splits on them, with mean gain and cover."""
+        entries = (
+            {
+                "feature": feature,
+                "importance": float(len(nodes)),
+                "mean_gain": fmean([node.gain for node in nodes if node.gain is not None] or [0]),
+                "mean_cover": fmean(node.cover for node in nodes),
+            }
+            for feature, nodes in self.splits.items()
+        )
+        return sorted(entries, key=lambda entry: (-entry["importance"], entry["feature"]))
 
     def save(self, spark: SparkSession, location: str, name: str = "model") -> None:
         ids = count()

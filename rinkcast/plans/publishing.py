@@ -1,4 +1,6 @@
-"""The job that scores stored states for the dashboard."""
+"""Jobs that build the tables which the dashboard reads."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -7,10 +9,13 @@ from rinkcast.errors import InputError
 from rinkcast.functions.clock import minutes_elapsed
 from rinkcast.functions.probability import COIN_FLIP
 from rinkcast.models.calibration import CalibratedScorer
+from rinkcast.models.inspection import explain_trees
 from rinkcast.models.trees import TreeEnsemble
-from rinkcast.operators.features import with_model_inputs
+from rinkcast.operators import clubs, game_views, moments
+from rinkcast.operators.features import INPUT_SOURCES, with_model_inputs
 from rinkcast.plans.reports import TABLE_SUMMARY, raised, report
-from rinkcast.schemas import GAME_KEY, GAME_STATES, PLAY_ORDER, STATE
+from rinkcast.schemas import GAME_KEY, GAME_STATES, PLAY_ORDER, SHOTS, STATE
+from rinkcast.session import map_concurrently
 from rinkcast.sources.tables import read_table, write_table
 
 
@@ -57,6 +62,55 @@ def publish_win_probabilities(
     return table
 
 
+def publish_dashboard(
+    spark: SparkSession,
+    states: str,
+    shots: str,
+    model: str,
+    output: str,
+    *,
+    model_name: str | None = None,
+) -> DataFrame:
+    """Publish everything that the dashboard shows, for all games, and list the tables written.
+
+    Showing a game is then a filter on each table, and no model runs while a viewer waits.
+    """
+    published = publish_win_probabilities(
+        spark, states, model, f"{output}/win_probabilities", model_name=model_name
+    )
+    stored, attempts = read_table(spark, states), read_table(spark, shots, needs=SHOTS)
+    logged = published.selectExpr(*STATE, "'published' AS model", "home_win_prob AS p")
+    shown = (stored, logged, "published")
+    minutes = write_table(moments.minute_grid(*shown), f"{output}/minutes")
+    views = {
+        "seasons": game_views.season_directory(stored),
+        "clubs": clubs.club_directory(stored),
+        "games": game_views.game_directory(stored),
+        "scorecards": game_views.scorecards(*shown),
+        "turning_points": game_views.turning_points(*shown),
+        "charts": game_views.chart_series(attempts),
+        "goals": game_views.goal_markers(attempts),
+        "explanations": _explanations(stored, minutes, _find_scorer(spark, model, model_name)),
+    }
+    written = map_concurrently(spark, lambda v: write_table(views[v], f"{output}/{v}"), views)
+    tables = {"win_probabilities": published, "minutes": minutes, **dict(zip(views, written))}
+    sizes = (
+        table.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"))
+        for name, table in tables.items()
+    )
+    return reduce(DataFrame.union, sizes)
+
+
+def _explanations(
+    states: DataFrame, minutes: DataFrame, scorer: CalibratedScorer | TreeEnsemble | None
+) -> DataFrame:
+    """The top features of each state that a minute leads to; of an ensemble, its first model's."""
+    trees = scorer.members[0][0] if isinstance(scorer, CalibratedScorer) else scorer
+    distinct = states.select(*STATE, *INPUT_SOURCES).dropDuplicates(list(STATE))
+    shown = distinct.join(minutes, list(STATE), "left_semi")
+    return explain_trees(with_model_inputs(shown), trees or TreeEnsemble.coin_flip(), keep=STATE)
+
+
 def _find_scorer(
     spark: SparkSession, location: str, name: str | None
 ) -> CalibratedScorer | TreeEnsemble | None:

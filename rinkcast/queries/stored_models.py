@@ -45,6 +45,13 @@ PUBLISH_WIN_PROBABILITIES_SQL = f"""
     FROM ({sql.tree_scores("inputs")}) WHERE model = 'tuned'"""
 
 
+def publish_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every table that the dashboard shows, scored and explained by the tuned model."""
+    inputs = (table_path(data_dir, name) for name in ("game_states", "shots", "model_nodes"))
+    output = new_work_folder(spark, "dashboard")
+    return publishing.publish_dashboard(spark, *inputs, output, model_name=TUNED)
+
+
 def compare_baseline_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the baseline and the tuned model side by side on held-out games."""
     features, models = _features_and_models(data_dir)

@@ -1,5 +1,7 @@
 """Streams give the batch result, whatever the arrival order and however often they are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
 
@@ -45,7 +47,9 @@ class Stream:
     def deliver(self, *parts: int) -> None:
         rows = getattr(made_up, self.table)()
         for part in parts:
-            write_rows(self.source / f"{part}.parquet", rows[part::3], TABLES[self.table])
+            # Linked in once it is whole, so that a running stream never sees half a file.
+            whole = write_rows(self.folder / f"{part}.parquet", rows[part::3], TABLES[self.table])
+            (self.source / f"{part}.parquet").hardlink_to(whole)
 
     def assert_caught_up(self) -> None:
         assert_same_rows(self.run(), run_sql(self.statement, self.folder))
@@ -88,6 +92,22 @@ def test_a_stop_between_write_and_commit_doubles_nothing(
     stream.assert_caught_up()
 
 
+def test_with_an_interval_a_job_runs_until_it_is_stopped(spark, tmp_path):
+    stream = Stream(spark, "shots", tmp_path)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream.run, pace=Pace(interval="100 milliseconds"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            for part in range(2):
+                stream.deliver(part)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_rows(running.result(), run_sql(stream.statement, tmp_path))
+
+
 def test_rejected_shots_are_kept_with_their_reason(spark, tmp_path, dirty_data):
     feed.ingest_shots(spark, table_path(dirty_data, "shot_feed"), str(tmp_path))
     stored = spark.read.parquet(str(tmp_path / "shots")).where("status = 'rejected'")

@@ -151,7 +151,7 @@ def test_stored_trees_score_as_the_fitted_ones_and_keep_the_leaf_limit(spark, fe
     booster = Booster.fit(matrix, replace(FEW_TREES, max_depth=7, max_leaves=6, min_leaf_rows=1))
     model = booster.ensemble()
     assert_same_rows(model.score(rows).select("label", "p"), booster.forecasts(matrix))
-    assert all(1 < TreeEnsemble([tree]).split_counts.total() + 1 <= 6 for tree in model.trees)
+    assert all(1 < (TreeEnsemble([tree]).n_nodes + 1) / 2 <= 6 for tree in model.trees)
     early = model.first(3).score(rows).toPandas()
     assert booster.log_loss_curve(matrix)[2] == pytest.approx(mean_log_loss(early.p, early.label))
 

@@ -12,6 +12,7 @@ from rinkcast.models.trees import TreeEnsemble
 from rinkcast.operators.features import labelled_rows
 from rinkcast.operators.splits import fit_and_validation
 from rinkcast.plans import tuning
+from rinkcast.queries import training as queries
 from rinkcast.schemas import NUMERIC_INPUTS
 from rinkcast.sources.feature_files import read_features
 from rinkcast.sources.tables import table_path
@@ -94,3 +95,9 @@ def test_a_failed_trial_does_not_stop_the_search(spark, features, tmp_path, smal
 def test_unusable_options_are_refused(spark, features, tmp_path, options):
     with pytest.raises(InputError):
         tuning.tune_boosted_trees(spark, features, str(tmp_path), **options)
+
+
+def test_the_named_query_lists_every_trial_with_its_settings(spark, dirty_data, small_search):
+    trials = queries.tune_boosted_trees(spark, dirty_data).toPandas()
+    assert sorted(trials.trial_number) == [0, 1, 2, 3, 4] and trials.notna().all(axis=None)
+    assert trials.learning_rate.between(0.001, 0.3).all() and trials.max_depth.between(3, 10).all()
