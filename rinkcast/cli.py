@@ -42,6 +42,7 @@ JOBS: Sequence[Callable] = (
     validation.validate_feature_files,
     validation.diagnose_features,
     validation.check_training_readiness,
+    training.encode_features,
     training.train_logistic_model,
     training.train_boosted_trees,
     training.train_with_early_stop,

@@ -1,12 +1,28 @@
 """The errors that jobs raise, and those that they survive."""
 
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+log = logging.getLogger(__name__)
+
 
 class InputError(ValueError):
     """A table, column, model or setting that a job needs is missing or unusable."""
 
 
-# How the fit of one model can fail without saying anything about the fits beside it.
-FIT_ERRORS = (Py4JJavaError, PySparkException, ValueError, ArithmeticError)
+@contextmanager
+def surviving_failure_of(what: str) -> Iterator[None]:
+    """Log a failed fit and go on, since it says nothing about the fits beside it.
+
+    A cancellation is no failure of the fit, and still ends the whole job.
+    """
+    try:
+        yield
+    except (Py4JJavaError, PySparkException, ValueError, ArithmeticError) as error:
+        if "SPARK_JOB_CANCELLED" in str(error):
+            raise
+        log.exception("%s failed", what)

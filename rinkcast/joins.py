@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkcast.session import checkpointed
+from rinkcast.frames import checkpointed
 
 MAX_BROADCAST_ROWS_SETTING = "spark.rinkcast.maxBroadcastRows"
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000

@@ -8,12 +8,13 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
+from rinkcast.frames import checkpointed
 from rinkcast.models.encoding import Encoding
 from rinkcast.models.outcome_counts import OutcomeCounts
 from rinkcast.models.tree_kernels import Node
 from rinkcast.models.trees import TreeEnsemble
 from rinkcast.schemas import STATE
-from rinkcast.session import checkpointed, map_concurrently, new_work_folder
+from rinkcast.session import map_concurrently, new_work_folder
 
 # Boosting runs one Spark job per tree level, so tasks must be neither tiny nor huge.
 _MIN_ROWS_PER_TASK = 20_000

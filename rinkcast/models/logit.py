@@ -9,7 +9,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkcast.sources.tables import from_records
+from rinkcast.frames import from_records
 
 MAX_ITERATIONS = 1000
 MAX_NEWTON_STEPS = 30

@@ -19,13 +19,14 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rinkcast.errors import InputError
+from rinkcast.frames import from_records
 from rinkcast.functions.probability import sigmoid
 from rinkcast.models import tree_kernels
 from rinkcast.models.encoding import Encoding
 from rinkcast.models.tree_kernels import Node
 from rinkcast.schemas import MODEL_NODES, ddl
 from rinkcast.sources import storage
-from rinkcast.sources.tables import from_records, require_columns, write_table
+from rinkcast.sources.tables import require_columns, write_table
 
 log = logging.getLogger(__name__)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rinkcast.operators.joins import look_up
+from rinkcast.joins import look_up
 from rinkcast.schemas import SHOT
 
 

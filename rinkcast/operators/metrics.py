@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rinkcast.frames import checkpointed
 from rinkcast.functions import probability
 from rinkcast.operators.ordered import SLICE, in_ordered_slices, scan_in_order
-from rinkcast.session import checkpointed
 
 RELIABILITY_BINS = 10
 HISTOGRAM_BINS = 30

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkcast.functions.clock import REGULATION_SECONDS
+from rinkcast.joins import look_up
 from rinkcast.operators.forecasts import with_win_probability
-from rinkcast.operators.joins import look_up
 from rinkcast.schemas import GAME_KEY, PLAY_ORDER, TARGET
 
 MOMENT = (GAME_KEY, "game_minute")

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rinkcast.session import checkpointed
+from rinkcast.frames import checkpointed
 
 SLICE = "_slice"
 SLICE_ROWS = 32_768

@@ -12,10 +12,10 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rinkcast.operators.joins import look_up
+from rinkcast.frames import from_records, records
+from rinkcast.joins import look_up
 from rinkcast.operators.ordered import scan_in_order
 from rinkcast.schemas import PLAY_ORDER
-from rinkcast.sources.tables import from_records, records
 
 MAX_GAME_ROWS_SETTING = "spark.rinkcast.maxGameRows"
 DEFAULT_MAX_GAME_ROWS = 100_000

@@ -4,26 +4,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rinkcast.errors import InputError
+from rinkcast.frames import checkpointed, from_records, records
 from rinkcast.functions.probability import correlation, predicted_label, settled
+from rinkcast.joins import broadcast_if_few
 from rinkcast.models.inspection import inversion_probes, score_with_each
 from rinkcast.models.trees import TreeEnsemble
 from rinkcast.operators import comparison, forecasts, metrics
 from rinkcast.operators.features import distinct_rows, labelled_rows
-from rinkcast.operators.joins import broadcast_if_few
 from rinkcast.operators.splits import DEFAULT_VALIDATION_SHARE, ordered_split
 from rinkcast.plans.reports import raised, report, text_table, write_records
 from rinkcast.schemas import FEATURE_ROW, GAME_KEY, PREDICTIONS, TARGET
-from rinkcast.session import checkpointed, concurrently
+from rinkcast.session import concurrently
 from rinkcast.sources import storage
 from rinkcast.sources.feature_files import read_features
-from rinkcast.sources.tables import (
-    from_records,
-    read_table,
-    records,
-    write_csv,
-    write_json_lines,
-    write_table,
-)
+from rinkcast.sources.tables import read_table, write_csv, write_json_lines, write_table
 
 COMPARED_METRICS = (
     "roc_auc",

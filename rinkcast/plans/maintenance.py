@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkcast.functions.games import game_key
+from rinkcast.joins import look_up
 from rinkcast.operators.corrections import apply_corrections, deciding_corrections
 from rinkcast.operators.coverage import game_key_report
-from rinkcast.operators.joins import look_up
 from rinkcast.operators.states import RUNNING_COLUMNS, TIMELINE_COLUMNS, with_running_state
 from rinkcast.schemas import GAME, GAME_KEY, SHOT, SHOT_CORRECTIONS, SHOTS
 from rinkcast.sources.revisions import RevisedTable

@@ -1,11 +1,10 @@
 """Jobs that build the tables which the dashboard reads."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rinkcast.errors import InputError
+from rinkcast.frames import union_all
 from rinkcast.functions.clock import minutes_elapsed
 from rinkcast.functions.probability import COIN_FLIP
 from rinkcast.models.calibration import CalibratedScorer
@@ -98,7 +97,7 @@ def publish_dashboard(
         table.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"))
         for name, table in tables.items()
     )
-    return reduce(DataFrame.union, sizes)
+    return union_all(sizes)
 
 
 def _explanations(

@@ -6,9 +6,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rinkcast.frames import from_records
 from rinkcast.schemas import Columns
 from rinkcast.sources import storage
-from rinkcast.sources.tables import from_records, write_csv
+from rinkcast.sources.tables import write_csv
 
 log = logging.getLogger("rinkcast")
 

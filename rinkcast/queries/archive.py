@@ -1,5 +1,7 @@
 """Queries that check whether the archive of shots is complete and sound."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkcast.operators import coverage
@@ -12,9 +14,11 @@ from rinkcast.sources.tables import load_table, table_path
 XG_CLOCK_AND_LOCATION = ("x_goal", "*xg*", "*time*", "*_coord", "*distance", "*angle")
 
 
-def shot_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def shot_column_profile(
+    spark: SparkSession, data_dir: str, patterns: Sequence[str] = XG_CLOCK_AND_LOCATION
+) -> DataFrame:
     """Profile the xG, clock and location columns, to catch empty or all-zero inputs early."""
-    return value_profile(load_table(spark, data_dir, "shots"), XG_CLOCK_AND_LOCATION)
+    return value_profile(load_table(spark, data_dir, "shots"), patterns)
 
 
 SHOT_COLUMN_PROFILE_SQL = sql.value_profile(

@@ -150,9 +150,17 @@ GOAL_MARKERS_SQL = f"""
     FROM {sql.DISTINCT_SHOTS} WHERE is_goal"""
 
 
-def game_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List all games with season, playoff flag, clubs and a label for the game selector."""
-    return game_views.game_directory(load_table(spark, data_dir, "game_states"))
+def game_directory(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    season: int | None = None,
+    playoffs: bool | None = None,
+    club: str | None = None,
+) -> DataFrame:
+    """List the games for the selector, all of them or those of a season, its playoffs or a club."""
+    states = load_table(spark, data_dir, "game_states")
+    return game_views.game_directory(states, season=season, playoffs=playoffs, club=club)
 
 
 GAME_DIRECTORY_SQL = f"""

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rinkcast.models.encoding import Encoding
 from rinkcast.operators import feature_checks, profiles, splits
-from rinkcast.operators.features import distinct_rows, labelled_rows
-from rinkcast.plans import preparation, validation
+from rinkcast.operators.features import labelled_rows
+from rinkcast.plans import preparation, training, validation
 from rinkcast.queries import sql_parts as sql
 from rinkcast.schemas import FEATURE_ROW, FEATURE_ROWS, MODEL_INPUTS, NUMERIC_INPUTS, TARGET
 from rinkcast.session import new_work_folder
@@ -192,10 +191,8 @@ CALIBRATION_HOLDOUT_SPLIT_SQL = """
 
 def encode_and_scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and standardize all rows with what the training rows alone teach, and save that."""
-    features = load_table(spark, data_dir, "feature_rows")
-    encoding = Encoding.fit(distinct_rows(features, "train"), standardize=True)
-    encoding.save(spark, f"{new_work_folder(spark, 'encoding')}/encoding.json")
-    return encoding.encode(distinct_rows(features)).selectExpr(*FEATURE_ROW, TARGET, *MODEL_INPUTS)
+    features = table_path(data_dir, "feature_rows")
+    return training.encode_features(spark, features, new_work_folder(spark, "encoding"))
 
 
 _AS_NUMBERS = ", ".join(f"coalesce({name}::double, 0) AS {name}" for name in MODEL_INPUTS)

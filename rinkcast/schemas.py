@@ -1,6 +1,6 @@
 """The declared shape of every table: its column names in order, with their Spark SQL types."""
 
-from rinkcast.sources.export_columns import SOURCE_COLUMNS, SOURCE_HEADERS
+from rinkcast.export_columns import SOURCE_COLUMNS, SOURCE_HEADERS
 
 Columns = dict[str, str]
 

@@ -4,12 +4,13 @@ A feature location is a folder with ``features_train`` and ``features_test`` in
 one file. One file names the split of each row in a `split` column, or else is all training rows.
 """
 
-from functools import reduce
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkcast.errors import InputError
+from rinkcast.frames import union_all
 from rinkcast.functions.games import game_key
 from rinkcast.functions.parsing import read_as_sql
 from rinkcast.schemas import FEATURE_ROWS, GAME, GAME_KEY, TARGET, mistyped_columns
@@ -82,13 +83,17 @@ def with_declared_schema(stored: DataFrame, split: str) -> DataFrame:
     return rows
 
 
-def read_present_features(spark: SparkSession, location: str) -> DataFrame:
-    """The feature files at `location` as one table, with whatever columns they have."""
+def read_present_features(
+    spark: SparkSession, location: str, needs: Collection[str] = ()
+) -> DataFrame:
+    """The feature files at `location` as one table; each must have the columns in `needs`."""
     files = find_feature_files(spark, location)
     if not files:
         raise InputError(f"no feature files at {location}")
-    typed = [with_declared_schema(read_as_stored(spark, path), files[path]) for path in files]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), typed)
+    return union_all(
+        require_columns(with_declared_schema(read_as_stored(spark, path), split), needs, path)
+        for path, split in files.items()
+    )
 
 
 def read_features(spark: SparkSession, location: str, *splits: str) -> DataFrame:
@@ -96,7 +101,7 @@ def read_features(spark: SparkSession, location: str, *splits: str) -> DataFrame
 
     A missing file is skipped unless its split is among `splits`, which must all have rows.
     """
-    rows = require_columns(read_present_features(spark, location), FEATURE_ROWS, location)
+    rows = read_present_features(spark, location, needs=FEATURE_ROWS)
     for split in splits:
         if rows.where(F.col("split") == split).isEmpty():
             raise InputError(f"no {split} features at {location}")

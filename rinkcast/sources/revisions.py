@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkcast.errors import InputError
-from rinkcast.operators.joins import look_up
+from rinkcast.joins import look_up
 from rinkcast.sources import storage
 
 _FULL, _PATCH = "full", "patch"

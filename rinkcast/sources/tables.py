@@ -1,15 +1,11 @@
 """Reading and writing tables."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from typing import Any
+from collections.abc import Iterable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from rinkcast.errors import InputError
-from rinkcast.schemas import TABLES, Columns, ddl
+from rinkcast.schemas import TABLES, ddl
 from rinkcast.sources import storage
 from rinkcast.sources.revisions import RevisedTable
 
@@ -67,20 +63,6 @@ def write_json_lines(rows: DataFrame, location: str) -> None:
     _replacing(rows, location).json(location, ignoreNullFields=False)
 
 
-def records(summary: DataFrame) -> list[dict[str, Any]]:
-    """The rows of a summary whose size does not grow with the data, for a report."""
-    return [row.asDict(recursive=True) for row in summary.collect()]
-
-
-def from_records(
-    spark: SparkSession, rows: Iterable[Mapping[str, Any]], columns: Columns
-) -> DataFrame:
-    """A frame of a few dictionaries. Absent keys become null and other keys are ignored."""
-    schema = StructType.fromDDL(ddl(columns))
-    table = pa.Table.from_pylist(list(rows), schema=to_arrow_schema(schema))
-    return spark.createDataFrame(table, schema)
-
-
 def _replacing(rows: DataFrame, location: str) -> DataFrameWriter:
     """A writer that may replace what Spark wrote at `location` before, but nobody else's files."""
     spark = rows.sparkSession

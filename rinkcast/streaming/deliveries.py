@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rinkcast.frames import from_records
 from rinkcast.operators.cleaning import can_be_placed, typed_shots
 from rinkcast.schemas import SHOT_FILES, ddl
 from rinkcast.sources import storage
 from rinkcast.sources.season_files import parse_deliveries, season_deliveries
-from rinkcast.sources.tables import from_records, write_table
+from rinkcast.sources.tables import write_table
 from rinkcast.streaming.runner import Pace, read_stream, run
 
 LEDGER = {

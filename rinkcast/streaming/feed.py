@@ -6,18 +6,17 @@ Arrival order, batch sizes and restarts do not change what any of them stores.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rinkcast.frames import cached, from_records
 from rinkcast.functions.clock import elapsed_from_period_clock
 from rinkcast.functions.games import home_lead
 from rinkcast.functions.strength import has_impossible_skaters, too_many_unknown
+from rinkcast.joins import look_up
 from rinkcast.models.trees import TreeEnsemble
 from rinkcast.operators import states
 from rinkcast.operators.cleaning import with_situation
 from rinkcast.operators.features import with_model_inputs
-from rinkcast.operators.joins import look_up
 from rinkcast.schemas import GAME, PLAY_ORDER, SHOT, SHOT_FEED
-from rinkcast.session import cached
 from rinkcast.sources.revisions import RevisedTable
-from rinkcast.sources.tables import from_records
 from rinkcast.streaming.runner import Pace, first_arrivals, keep_current, read_stream, run
 
 LATE_AFTER_SECONDS = 300

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from rinkcast.errors import InputError
+from rinkcast.frames import from_records
 from rinkcast.schemas import Columns, ddl
 from rinkcast.sources import storage
 from rinkcast.sources.revisions import RevisedTable
-from rinkcast.sources.tables import from_records
 
 # A repeat or a late shot may come at any time, so no watermark may expire the keys seen so far.
 # RocksDB keeps them on disk instead of the heap, and its changelog checkpoints only what is new.
@@ -52,7 +52,7 @@ def read_stream(spark: SparkSession, location: str, columns: Columns, pace: Pace
         raise InputError(f"nothing to stream at {location}")
     if storage.is_file(spark, location):
         # A file source takes a single file only as a pattern.
-        location = f"{location[:-1]}[{location[-1]}]"
+        location = f"{storage.literal_pattern(location[:-1])}[{location[-1]}]"
     reader = spark.readStream.schema(ddl(columns))
     if pace.max_files:
         return reader.option("maxFilesPerTrigger", pace.max_files).parquet(location)

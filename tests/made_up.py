@@ -12,8 +12,8 @@ from itertools import count
 from pathlib import Path
 from random import Random
 
+from rinkcast.export_columns import SOURCE_COLUMNS, SOURCE_HEADERS
 from rinkcast.schemas import MODEL_INPUTS, SHOT_FEED, SHOTS, TABLES
-from rinkcast.sources.export_columns import SOURCE_COLUMNS, SOURCE_HEADERS
 from tests.support import write_rows
 
 CLUBS = ("AAA", "BBB", "CCC", "A.A", "aaa")

@@ -15,10 +15,10 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from rinkcast.operators.joins import MAX_BROADCAST_ROWS_SETTING
+from rinkcast.export_columns import SOURCE_HEADERS
+from rinkcast.joins import MAX_BROADCAST_ROWS_SETTING
 from rinkcast.operators.timeline import MAX_GAME_ROWS_SETTING
 from rinkcast.schemas import TABLES, Columns
-from rinkcast.sources.export_columns import SOURCE_HEADERS
 
 # Under these settings small tables have many slices and hot games, and nothing is broadcast.
 AS_IF_LARGE = {

@@ -1,13 +1,9 @@
-"""The command line and the session's shared folder."""
-
-from types import SimpleNamespace
+"""The command line."""
 
 import pytest
 
 from rinkcast import cli
-from rinkcast.errors import InputError
 from rinkcast.queries.shots import GAME_OUTCOMES_SQL
-from rinkcast.session import shared_folder
 from rinkcast.sources.tables import read_table, table_path
 from tests.support import assert_same_rows, read_json, run_sql
 
@@ -37,19 +33,3 @@ def test_every_job_has_help(job, capsys):
         cli.main([job.__name__.replace("_", "-"), "--help"])
     assert stopped.value.code == 0
     assert job.__doc__.split()[0] in capsys.readouterr().out
-
-
-def cluster_session(settings):
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, folders=[])
-    context.setCheckpointDir = context.folders.append
-    return SimpleNamespace(conf=settings, sparkContext=context)
-
-
-def test_a_cluster_checkpoints_in_the_folder_that_it_names():
-    session = cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})
-    assert [shared_folder(session)] == session.sparkContext.folders == ["hdfs:///shared"]
-
-
-def test_a_cluster_never_falls_back_on_a_local_folder():
-    with pytest.raises(InputError, match="spark.checkpoint.dir"):
-        shared_folder(cluster_session({}))

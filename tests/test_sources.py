@@ -65,11 +65,12 @@ def test_a_plain_file_gets_its_label_split_and_game_key(spark, dirty_data, tmp_p
     assert_same_rows(feature_files.read_features(spark, str(tmp_path / "plain.parquet")), train)
 
 
-def test_features_without_a_label_are_refused(spark, dirty_data, tmp_path):
-    path = str(tmp_path / "unlabelled.parquet")
-    load_table(spark, dirty_data, "feature_rows").drop("target_home_win").write.parquet(path)
-    with pytest.raises(InputError, match="target_home_win"):
-        feature_files.read_features(spark, path)
+def test_features_are_refused_if_one_file_lacks_the_label(spark, dirty_data, tmp_path):
+    rows = load_table(spark, dirty_data, "feature_rows").drop("split")
+    rows.write.parquet(str(tmp_path / "features_train.parquet"))
+    rows.drop("target_home_win").write.parquet(str(tmp_path / "features_test.parquet"))
+    with pytest.raises(InputError, match="features_test.parquet lacks the columns target_home_win"):
+        feature_files.read_features(spark, str(tmp_path))
 
 
 def test_a_folder_with_other_files_is_never_overwritten(spark, tmp_path):

@@ -5,11 +5,12 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from rinkcast.frames import from_records
 from rinkcast.operators import states
 from rinkcast.operators.ordered import scan_in_order
 from rinkcast.operators.timeline import MAX_GAME_ROWS_SETTING, Previous, Running, along_games
 from rinkcast.schemas import GAME, SHOTS
-from rinkcast.sources.tables import from_records, load_table
+from rinkcast.sources.tables import load_table
 from tests.support import assert_same_rows, by_key
 
 
