@@ -32,8 +32,8 @@ def xg_by(side: str) -> Column:
 
 
 def home_lead(template: str) -> Column:
-    """Home minus away for a pair of columns such as ``"{}_team_goals"``."""
-    return F.col(template.format("home")) - F.col(template.format("away"))
+    """Home minus away for a pair of columns such as ``"{}_team_goals"``; null on overflow."""
+    return F.try_subtract(template.format("home"), template.format("away"))
 
 
 def timed_flag(flag: str) -> Column:

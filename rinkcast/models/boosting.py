@@ -159,7 +159,7 @@ def fit_until_stalled(
         if stop <= n_trees:
             fit_losses = booster.log_loss_curve(fitting)
             return LearningCurve(fit_losses[:stop], losses[:stop], booster.ensemble().first(best))
-        n_trees = min(2 * best + patience, settings.n_trees)
+        n_trees = min(4 * n_trees, settings.n_trees)
 
 
 def best_before_stall(losses: list[float], patience: int) -> int:

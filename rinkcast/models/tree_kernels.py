@@ -11,6 +11,9 @@ from pyspark import cloudpickle
 # Shipped with each task, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Eleven points on -1..1 are exact up to degree 21, enough for a path over all 22 model inputs.
+_POINTS, _WEIGHTS = np.polynomial.legendre.leggauss(11)
+
 
 class Node(NamedTuple):
     """A leaf with a `value`, or a split that sends a `feature` below `threshold` to `yes`."""
@@ -87,15 +90,9 @@ def _path_weights(shares: Sequence[float]) -> list[np.ndarray]:
     quadrature integrates exactly.
     """
     depth = len(shares)
-    points, weights = _quadrature(depth // 2 + 1)
     lift = (np.arange(1 << depth)[:, None] >> np.arange(depth) & 1) - np.array(shares)
-    factors = np.array(shares)[:, None] + lift[:, :, None] * points
-    return [lift[:, i] * (np.delete(factors, i, 1).prod(1) @ weights) for i in range(depth)]
-
-
-def _quadrature(n_points: int) -> tuple[np.ndarray, np.ndarray]:
-    points, weights = np.polynomial.legendre.leggauss(n_points)
-    return (points + 1) / 2, weights / 2
+    factors = np.array(shares)[:, None] + lift[:, :, None] * (_POINTS + 1) / 2
+    return [lift[:, i] * (np.delete(factors, i, 1).prod(1) @ _WEIGHTS) / 2 for i in range(depth)]
 
 
 def _fields(batch: pa.StructArray) -> dict[str, np.ndarray]:

@@ -1,6 +1,6 @@
 """Pieces of DuckDB SQL that the statements of several queries share.
 
-They state each rule in its plainest form, and share no logic with the Spark code that they check.
+They state each rule in its plainest form, with no regard for scale, and never run on Spark.
 Functions take the name of a relation and return a SELECT over it.
 """
 

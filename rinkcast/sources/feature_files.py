@@ -1,10 +1,11 @@
 """The train and test feature files, as CSV or Parquet.
 
 A feature location is a folder with ``features_train`` and ``features_test`` in either format, or
-one file. One file names the split of each row in a `split` column, or else is all training rows.
+one file. Without a `split` column, a file's rows train unless it is named ``features_test``.
 """
 
 from collections.abc import Collection
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +45,8 @@ def find_feature_files(spark: SparkSession, location: str) -> dict[str, str]:
     Where a split was exported in both formats, the later export counts.
     """
     if location.rstrip("/").endswith(tuple(f".{suffix}" for suffix in FORMATS)):
-        return {location: "train"} if storage.exists(spark, location) else {}
+        split = "test" if PurePosixPath(location).stem == "features_test" else "train"
+        return {location: split} if storage.exists(spark, location) else {}
     found = {}
     for split in SPLITS:
         candidates = [f"{location}/features_{split}.{suffix}" for suffix in FORMATS]

@@ -57,6 +57,12 @@ def has_entry(spark: SparkSession, folder: str, pattern: str) -> bool:
     return len(_entries(spark, folder, pattern)) > 0
 
 
+def count_matching(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many paths below `folder` match a glob pattern, which may span several levels."""
+    file_system, path = _resolve(spark, f"{literal_pattern(folder)}/{pattern}")
+    return len(file_system.globStatus(path))
+
+
 def read_first_line(spark: SparkSession, location: str) -> str:
     """The first line of a text file of any size."""
     java = spark._jvm.java

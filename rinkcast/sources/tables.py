@@ -1,6 +1,7 @@
 """Reading and writing tables."""
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -17,8 +18,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# What a write leaves in its folder, even one that was stopped: markers, files and partitions.
-_WRITTEN_BY_SPARK = "{_SUCCESS,_temporary,part-*,*=*}"
+# The data files that this library writes are named so, which tells them from anybody else's.
+_OWN_FILE_PREFIX = "part-rinkcast"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -64,9 +65,20 @@ def write_json_lines(rows: DataFrame, location: str) -> None:
 
 
 def _replacing(rows: DataFrame, location: str) -> DataFrameWriter:
-    """A writer that may replace what Spark wrote at `location` before, but nobody else's files."""
-    spark = rows.sparkSession
-    is_taken = storage.is_file(spark, location) or storage.has_entry(spark, location, "*")
-    if is_taken and not storage.has_entry(spark, location, _WRITTEN_BY_SPARK):
-        raise InputError(f"{location} holds something else than the output of an earlier run")
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    """A writer that may replace what this library wrote at `location`, but nothing else."""
+    if _holds_foreign_files(rows.sparkSession, location):
+        raise InputError(f"{location} holds something other than the output of an earlier run")
+    options = {"mapreduce.output.basename": _OWN_FILE_PREFIX, "partitionOverwriteMode": "static"}
+    return rows.write.mode("overwrite").options(**options)
+
+
+def _holds_foreign_files(spark: SparkSession, location: str) -> bool:
+    if not storage.exists(spark, location):
+        return False
+    count = partial(storage.count_matching, spark, location)
+    data = f"{_OWN_FILE_PREFIX}-*"
+    return (
+        storage.is_file(spark, location)
+        or count("*") > count(f"{{{data},*=*,_SUCCESS,_temporary,_*.json}}")
+        or count("*=*/*") > count(f"*=*/{data}")
+    )

@@ -65,6 +65,12 @@ def test_a_plain_file_gets_its_label_split_and_game_key(spark, dirty_data, tmp_p
     assert_same_rows(feature_files.read_features(spark, str(tmp_path / "plain.parquet")), train)
 
 
+def test_the_test_file_alone_is_never_taken_for_training_rows(spark, dirty_data, tmp_path):
+    path = str(tmp_path / "features_test.parquet")
+    load_table(spark, dirty_data, "feature_rows").drop("split").write.parquet(path)
+    assert feature_files.read_features(spark, path).where("split <> 'test'").isEmpty()
+
+
 def test_features_are_refused_if_one_file_lacks_the_label(spark, dirty_data, tmp_path):
     rows = load_table(spark, dirty_data, "feature_rows").drop("split")
     rows.write.parquet(str(tmp_path / "features_train.parquet"))
@@ -73,12 +79,20 @@ def test_features_are_refused_if_one_file_lacks_the_label(spark, dirty_data, tmp
         feature_files.read_features(spark, str(tmp_path))
 
 
-def test_a_folder_with_other_files_is_never_overwritten(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep")
-    for location in (tmp_path, tmp_path / "notes.txt"):
+@pytest.mark.parametrize("partition_by", [(), ["game"]])
+def test_only_the_librarys_own_output_is_ever_replaced(spark, tmp_path, partition_by):
+    own, foreign = tmp_path / "own", tmp_path / "foreign"
+    for note in ("earlier", "later"):
+        stored = write_table(frame(spark, (1, note)), str(own), partition_by)
+    assert stored.collect() == [(1, "later")]
+
+    (own / "notes.txt").write_text("keep")
+    frame(spark, (2, "keep")).write.parquet(str(foreign), partitionBy=partition_by or None)
+    for location in (own, own / "notes.txt", foreign, tmp_path):
         with pytest.raises(InputError, match="earlier run"):
             write_table(spark.range(1), str(location))
-    assert (tmp_path / "notes.txt").read_text() == "keep"
+    assert (own / "notes.txt").read_text() == "keep"
+    assert spark.read.parquet(str(foreign)).count() == 1
 
 
 def frame(spark, *rows):
