@@ -29,7 +29,12 @@ def build_session(
     builder = SparkSession.builder.appName("rinkcast")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if context.master.startswith("local") and spark.conf.get(partitions, None) is None:
+        # On one machine, Spark's default would give every stream 200 state stores to commit.
+        spark.conf.set(partitions, context.defaultParallelism)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
