@@ -53,7 +53,8 @@ def require_columns(rows: DataFrame, needs: Iterable[str], what: str) -> DataFra
 def write_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` as Parquet in place of an earlier run, and return them as stored."""
     _replacing(rows, location).parquet(location, partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location).selectExpr(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(location)
+    return stored.selectExpr(*(f"`{name.replace('`', '``')}`" for name in rows.columns))
 
 
 def write_csv(rows: DataFrame, location: str) -> None:
