@@ -101,7 +101,7 @@ def _revealing_spans(docs: DataFrame, exposed: DataFrame, limits: DisclosureLimi
     subjects = broadcast_if_few(_subjects(exposed, limits.min_texts))
     recurring = exposed.select("text_digest", "text").join(subjects, "text_digest", "left_semi")
     texts = checkpointed(recurring.distinct())
-    meetings = texts.select("text_digest", _clues(limits)).join(subjects, "text_digest")
+    meetings = texts.join(subjects, "text_digest").select(*subjects.columns, _clues(limits))
     revealing = broadcast_if_few(_revealing_clues(docs, meetings, limits))
     risks = meetings.join(revealing, ["subject", "clue"], "left_semi")
     risks = broadcast_if_few(risks.select("text_digest", "clue", F.lit(True)).distinct())
