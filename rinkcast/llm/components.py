@@ -1,37 +1,44 @@
 """Connected components of a graph that is given as links between 64-bit nodes."""
 
+import math
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkcast.frames import checkpointed
 from rinkcast.joins import broadcast_if_few
 
+LINKS_PER_TASK = 500_000
+
+# Multiplying by a power of this odd number shuffles the 64-bit values reversibly.
+_SHUFFLER = 0x9E3779B97F4A7C15
+
 
 def spanning_links(links: np.ndarray) -> np.ndarray:
     """Replace a two-row array of links by one link from each node to its component's smallest."""
-    nodes, ends = np.unique(links, return_inverse=True)
-    ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(roots[roots], roots):
-            roots = roots[roots]
-        ends = roots[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    return np.stack([nodes, nodes[roots]])[:, roots != np.arange(len(nodes))]
+    stars = _smallest_reachable(links)
+    return stars[:, stars[0] != stars[1]]
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For each `node` that the links (`a`, `b`) tie to another, a `root` shared by its component.
 
-    Every round merges each node into the neighbour that comes first in a fresh pseudo-random order
-    (Bögeholz, Brand and Todor, 2020). The graph shrinks by a constant factor whatever its shape, so
-    chains too take a logarithmic number of rounds. No task needs all the links of one node.
+    In every round, tasks take about `links_per_task` links each and tell their nodes the first node
+    that they can reach, in a fresh pseudo-random order. Each node merges into the first that it
+    hears of. As in randomised contraction (Bögeholz, Brand and Todor, 2020), the graph shrinks by a
+    constant factor whatever its shape, and no task needs all the links of one node.
     """
     links = _distinct_links(links)
     rounds: list[DataFrame] = []
-    while not links.isEmpty():
-        roots = broadcast_if_few(_first_neighbours(links, seed=len(rounds)))
+    while n_links := links.count():
+        contract = partial(_contract, round_no=len(rounds) + 1, at_once=links_per_task)
+        shares = links.coalesce(math.ceil(n_links / links_per_task))
+        offers = shares.mapInArrow(contract, "node long, root long, place long").groupBy("node")
+        roots = broadcast_if_few(offers.agg(F.min_by("root", "place").alias("root")))
         rounds.append(roots)
         moved = links.join(roots.toDF("a", "root_a"), "a").join(roots.toDF("b", "root_b"), "b")
         links = _distinct_links(moved.selectExpr("root_a AS a", "root_b AS b"))
@@ -48,9 +55,34 @@ def _distinct_links(links: DataFrame) -> DataFrame:
     return checkpointed(ordered.where("a <> b").distinct())
 
 
-def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    """Per node, the first among itself and its neighbours in the order that `seed` picks."""
-    place_a, place_b, place = (F.xxhash64(F.lit(seed), node) for node in ("a", "b", "first"))
-    first = F.when(place_a < place_b, F.col("a")).otherwise(F.col("b"))
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
-    return ends.groupBy("node").agg(F.min_by("first", place).alias("root"))
+def _smallest_reachable(links: np.ndarray) -> np.ndarray:
+    """The nodes of a two-row array of links, above the smallest node that each can reach."""
+    nodes, ends = np.unique(links, return_inverse=True)
+    ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(roots[roots], roots):
+            roots = roots[roots]
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return np.stack([nodes, nodes[roots]])
+
+
+def _contract(
+    batches: Iterator[pa.RecordBatch], round_no: int, at_once: int
+) -> Iterator[pa.RecordBatch]:
+    shuffle, restore = (np.uint64(pow(_SHUFFLER, power, 2**64)) for power in (round_no, -round_no))
+    for links in _gathered(batches, at_once):
+        places = _smallest_reachable((links.view(np.uint64) * shuffle).view(np.int64))
+        nodes, roots = (places.view(np.uint64) * restore).view(np.int64)
+        yield pa.record_batch({"node": nodes, "root": roots, "place": places[1]})
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], at_once: int) -> Iterator[np.ndarray]:
+    links = np.empty((2, 0), np.int64)
+    for batch in batches:
+        links = np.hstack([links, np.stack([end.to_numpy() for end in batch.columns])])
+        while links.shape[1] > at_once:
+            yield links[:, :at_once]
+            links = links[:, at_once:]
+    yield links

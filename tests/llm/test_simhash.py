@@ -67,11 +67,12 @@ def test_a_dense_group_is_tiled_and_not_expanded_into_all_pairs(spark, settings,
     assert groups_of(linked(spark, dense | sparse, 4, (250, 300))) == groups_of(pairs)
 
 
-def test_components_of_a_long_chain_a_star_and_loops(spark):
+@pytest.mark.parametrize("links_per_task", [5, 1000])
+def test_components_of_a_long_chain_a_star_and_loops(spark, links_per_task):
     links = [(n, n + 1) for n in range(200)] + [(-1, -n) for n in range(2, 200)] + [(900, 901)] * 2
     rows = [{"a": a, "b": b} for a, b in [*links, (500, 500)]]
     graph = from_records(spark, rows, {"a": "bigint", "b": "bigint"})
-    found = connected_components(graph).collect()
+    found = connected_components(graph, links_per_task).collect()
     assert len(found) == 402 and len({row.root for row in found}) == 3
     assert groups_of(found) == groups_of(links)
 
