@@ -19,6 +19,7 @@ from rinkcast.session import map_concurrently, new_work_folder
 # Boosting runs one Spark job per tree level, so tasks must be neither tiny nor huge.
 _MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 2_000_000
+_USUAL_TASKS = 64
 
 # A first guess at the sum of learning rates after which held-out games stop improving.
 _USUAL_STALL = 5
@@ -37,14 +38,12 @@ class BoostingSettings:
     seed: int = 42
 
     def estimator(self) -> GBTClassifier:
-        # Spark has no limit on leaves, but a tree cannot have more than k of them if each must
-        # hold over 1 / (k + 1) of the rows.
-        leaf_share = 1 / (self.max_leaves + 0.5) if self.max_leaves else 0.0
+        # Spark has no limit on leaves, so they are bounded by the depth at which all of them fit.
+        fitting_depth = self.max_leaves.bit_length() - 1 if self.max_leaves else self.max_depth
         return GBTClassifier(
             maxIter=self.n_trees,
             stepSize=self.learning_rate,
-            maxDepth=self.max_depth,
-            minWeightFractionPerNode=leaf_share,
+            maxDepth=min(self.max_depth, fitting_depth),
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
             minInstancesPerNode=self.min_leaf_rows,
@@ -70,10 +69,9 @@ class Matrix:
 
     @classmethod
     def of(cls, rows: DataFrame, encoding: Encoding) -> Self:
-        """Rows are laid out by their key, so that a seed picks the same ones on every run."""
+        """The layout follows from the rows alone, so a seed picks the same ones on any cluster."""
         counts = OutcomeCounts.of(rows)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        busy_tasks = min(cores, counts.rows // _MIN_ROWS_PER_TASK)
+        busy_tasks = min(_USUAL_TASKS, counts.rows // _MIN_ROWS_PER_TASK)
         n_tasks = max(1, busy_tasks, math.ceil(counts.rows / _MAX_ROWS_PER_TASK))
         laid_out = encoding.assemble(rows, *STATE).repartition(n_tasks, *STATE)
         vectors = laid_out.sortWithinPartitions(*STATE).drop(*STATE)
@@ -84,6 +82,12 @@ class Matrix:
         """The matrices of the fitting and the validation rows, under one encoding."""
         return map_concurrently(fit.sparkSession, lambda r: cls.of(r, encoding), (fit, validation))
 
+    def numbers(self) -> DataFrame:
+        """The `label` and each encoded input under its name."""
+        values = self.vectors.select("label", vector_to_array("features").alias("numbers"))
+        named = (f"numbers[{at}] AS `{name}`" for at, name in enumerate(self.encoding.inputs))
+        return values.selectExpr("label", *named)
+
 
 @dataclass(frozen=True)
 class Booster:
@@ -159,7 +163,7 @@ def fit_until_stalled(
         if stop <= n_trees:
             fit_losses = booster.log_loss_curve(fitting)
             return LearningCurve(fit_losses[:stop], losses[:stop], booster.ensemble().first(best))
-        n_trees = min(4 * n_trees, settings.n_trees)
+        n_trees = min(2 * stop if best == n_trees else stop + patience, settings.n_trees)
 
 
 def best_before_stall(losses: list[float], patience: int) -> int:

@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from rinkcast.errors import InputError
-from rinkcast.models import logit
+from rinkcast.models import boosting, logit
 from rinkcast.models.boosting import (
+    FAMILIES,
     Booster,
     BoostingSettings,
     Matrix,
     best_before_stall,
+    fit_ensemble,
     fit_until_stalled,
 )
 from rinkcast.models.calibration import CalibratedScorer
@@ -156,6 +158,39 @@ def test_stored_trees_score_as_the_fitted_ones_and_keep_the_leaf_limit(spark, fe
     assert booster.log_loss_curve(matrix)[2] == pytest.approx(mean_log_loss(early.p, early.label))
 
 
+def test_leaf_limited_trees_can_split_off_a_rare_situation(spark, features):
+    is_rare = F.pmod(F.hash(*STATE), F.lit(50)) == 0
+    rows = labelled_rows(read_features(spark, features), "train").withColumns(
+        {"is_empty_net": is_rare, TARGET: is_rare, "label": is_rare.cast("int")}
+    )
+    model = fit_ensemble(rows, replace(FAMILIES["boosted_leaves"], n_trees=1, min_leaf_rows=2))
+    assert model.trees[0].feature == "is_empty_net"
+
+
+def test_the_default_settings_of_both_families(spark):
+    for family, depth in (("boosted_depth", 6), ("boosted_leaves", 4)):
+        fit = FAMILIES[family].estimator()
+        assert (fit.getMaxIter(), fit.getStepSize(), fit.getMaxDepth()) == (500, 0.05, depth)
+        assert (fit.getSubsamplingRate(), fit.getFeatureSubsetStrategy()) == (0.8, "0.8")
+        assert (fit.getSeed(), fit.getMinWeightFractionPerNode()) == (42, 0)
+
+
+def test_the_number_of_cores_does_not_change_the_trees(spark, features, monkeypatch):
+    monkeypatch.setattr(boosting, "_MIN_ROWS_PER_TASK", len(LABELLED) // 10)
+    rows, models = labelled_rows(read_features(spark, features), "train"), []
+    for cores in (2, 4):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        model = fit_ensemble(rows, replace(FEW_TREES, n_trees=2))
+        models.append([(tree.feature, tree.threshold, tree.cover) for tree in model.trees])
+    assert models[0] == models[1]
+
+
+def test_all_three_baselines_hold_up_on_test_games(spark, features, tmp_path):
+    rows = training.train_baseline_models(spark, features, str(tmp_path), n_trees=10).collect()
+    assert len(rows) == 3 and sum(row.is_best for row in rows) == 1
+    assert all(row.roc_auc > 0.7 for row in rows)
+
+
 def test_early_stop_saves_the_model_of_the_best_step(spark, features, tmp_path):
     settings = replace(FEW_TREES, n_trees=60, learning_rate=0.5)
     result = training.train_with_early_stop(
