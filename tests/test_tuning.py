@@ -1,5 +1,6 @@
 """The search for boosting settings."""
 
+import inspect
 import statistics
 
 import numpy as np
@@ -11,7 +12,7 @@ from rinkcast.models.search import Range, propose
 from rinkcast.models.trees import TreeEnsemble
 from rinkcast.operators.features import labelled_rows
 from rinkcast.operators.splits import fit_and_validation
-from rinkcast.plans import tuning
+from rinkcast.plans import phases, tuning
 from rinkcast.queries import training as queries
 from rinkcast.schemas import NUMERIC_INPUTS
 from rinkcast.sources.feature_files import read_features
@@ -33,13 +34,35 @@ def test_positions_cover_each_range_exactly(space):
         assert allowed.high >= values[-1] == pytest.approx(allowed.high)
 
 
+@pytest.mark.parametrize("space", search.SPACES.values(), ids=list(search.SPACES))
+def test_the_first_trials_lie_in_both_halves_of_the_tree_and_depth_ranges(space):
+    opening = dict(zip(space, search.opening_positions(space, np.random.default_rng(42)).T))
+    for name in ("n_trees", "max_depth"):
+        allowed = space[name]
+        values = [allowed.at(position) for position in opening[name]]
+        assert min(values) < (allowed.low + allowed.high) / 2 < max(values)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        queries.tune_boosted_trees,
+        queries.adaptive_parameter_search,
+        tuning.tune_boosted_trees,
+        phases.run_all_phases,
+    ],
+)
+def test_searches_run_a_hundred_trials_by_default(job):
+    assert inspect.signature(job).parameters["n_trials"].default == 100
+
+
 def test_proposals_come_closer_to_an_optimum_than_random_ones():
-    optimum, reach = np.array([0.2, 0.7, 0.9, 0.4]), np.ones(4)
+    optimum = np.array([0.2, 0.7, 0.9, 0.4])
 
     def closest(seed, *, learns):
         random, tried = np.random.default_rng(seed), []
         for _ in range(50):
-            tried.append(propose(tried if learns else [], reach, random))
+            tried.append(propose(tried if learns else [], len(optimum), random))
             tried.sort(key=lambda position: np.linalg.norm(position - optimum))
         assert 0 <= np.min(tried) and np.max(tried) <= 1
         return np.linalg.norm(tried[0] - optimum)
@@ -78,7 +101,8 @@ def test_later_trials_below_the_median_are_pruned(spark, features, tmp_path, sma
         assert is_pruned.equals(later.pilot_value > statistics.median(first.pilot_value))
         assert is_pruned.equals(later.log_loss.isna())
         assert trials.trial_rank[trials.log_loss.idxmin()] == 1
-        assert (tmp_path / family / "model").exists()
+        saved = TreeEnsemble.load(spark, str(tmp_path / family / "model"))
+        assert len(saved.trees) == trials.best_round[trials.log_loss.idxmin()]
 
 
 def test_a_failed_trial_does_not_stop_the_search(spark, features, tmp_path, small_search):
@@ -98,6 +122,6 @@ def test_unusable_options_are_refused(spark, features, tmp_path, options):
 
 
 def test_the_named_query_lists_every_trial_with_its_settings(spark, dirty_data, small_search):
-    trials = queries.tune_boosted_trees(spark, dirty_data).toPandas()
+    trials = queries.tune_boosted_trees(spark, dirty_data, n_trials=5).toPandas()
     assert sorted(trials.trial_number) == [0, 1, 2, 3, 4] and trials.notna().all(axis=None)
     assert trials.learning_rate.between(0.001, 0.3).all() and trials.max_depth.between(3, 10).all()
