@@ -24,13 +24,14 @@ def look_up(
     return rows.join(lookup, packed == F.col("_key"), how).drop("_key")
 
 
-def broadcast_if_few(narrow: DataFrame) -> DataFrame:
+def broadcast_if_few(narrow: DataFrame, width: int = 1) -> DataFrame:
     """Store and count a table of a few short columns, and mark it for broadcast if it is small.
 
     Left to itself, Spark learns the size of an aggregate only after it has shuffled the other side
-    of the join. A larger table stays unmarked and is joined by a shuffle.
+    of the join. A larger table stays unmarked and is joined by a shuffle. Each row of a wider table
+    counts `width` times.
     """
     conf = narrow.sparkSession.conf
     limit = int(conf.get(MAX_BROADCAST_ROWS_SETTING, str(DEFAULT_MAX_BROADCAST_ROWS)))
     stored = checkpointed(narrow)
-    return F.broadcast(stored) if stored.count() <= limit else stored
+    return F.broadcast(stored) if stored.count() * width <= limit else stored

@@ -63,13 +63,17 @@ def count_matching(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(file_system.globStatus(path))
 
 
-def read_first_line(spark: SparkSession, location: str) -> str:
-    """The first line of a text file of any size."""
-    java = spark._jvm.java
+def qualified(spark: SparkSession, location: str) -> str:
+    """`location` with the scheme and host of the file system on which Spark would look for it."""
     file_system, path = _resolve(spark, location)
-    characters = java.io.InputStreamReader(file_system.open(path), "UTF-8")
-    with closing(java.io.BufferedReader(characters)) as lines:
-        return lines.readLine() or ""
+    return file_system.makeQualified(path).toUri().toString()
+
+
+def rename(spark: SparkSession, location: str, target: str) -> None:
+    """Give a file or folder a name that is not yet taken."""
+    file_system, path = _resolve(spark, location)
+    if exists(spark, target) or not file_system.rename(path, _resolve(spark, target)[1]):
+        raise OSError(f"cannot rename {location} to {target}")
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:

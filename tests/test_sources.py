@@ -18,13 +18,19 @@ def test_deliveries_are_parsed_as_the_csv_module_parses_them(spark, dirty_data):
     assert_same_rows(parsed, parse_with_csv_module(made_up.shot_files()))
 
 
-@pytest.mark.parametrize("large_file_bytes", [100, 10**6], ids=["split", "whole"])
-def test_a_folder_gives_the_same_rows_as_its_deliveries(spark, tmp_path, large_file_bytes):
-    files = made_up.shot_files()
+@pytest.mark.parametrize("task_bytes", ["700", "1m"], ids=["split", "whole"])
+def test_a_folder_gives_the_same_rows_as_its_deliveries(spark, tmp_path, settings, task_bytes):
+    settings({"spark.sql.files.maxPartitionBytes": task_bytes})
+    awkward = 'time,shotID\r\n   \r\n\r\n"1,""5""",2\r\n' * 60
+    files = [
+        *made_up.shot_files(),
+        {"file_name": "shots_marked.csv", "content": "\N{BYTE ORDER MARK}" + awkward},
+        {"file_name": "shots_empty_first_line.csv", "content": "\n" + awkward},
+    ]
     files[0]["file_name"] = "shots_with space+[brackets]%20.csv"
     for file in files:
         (tmp_path / file["file_name"]).write_bytes(file["content"].encode())
-    loaded = read_season_folder(spark, str(tmp_path), large_file_bytes)
+    loaded = read_season_folder(spark, str(tmp_path))
     assert_same_rows(loaded, parse_with_csv_module(files))
 
 
@@ -32,7 +38,7 @@ def test_a_large_file_is_split_among_tasks(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "2000"})
     lines = ["time,shotID", *(f"{2 * i},{i}" for i in range(2000))]
     (tmp_path / "shots_2024.csv").write_text("\n".join(lines))
-    loaded = read_season_folder(spark, str(tmp_path), large_file_bytes=1000)
+    loaded = read_season_folder(spark, str(tmp_path))
     rows = loaded.select("shotid", "time", F.spark_partition_id().alias("task")).collect()
     assert sorted((int(r.shotid), int(r.time)) for r in rows) == [(i, 2 * i) for i in range(2000)]
     assert len({row.task for row in rows}) > 4
