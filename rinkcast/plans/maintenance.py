@@ -1,29 +1,44 @@
 """Jobs that change stored tables.
 
-Each keeps a working copy as a `RevisedTable`, which it fills from the shots on its first run. A
-run that stops midway leaves the copy as it was, and running again gives the same table.
+Each fills its working copy from the shots on its first run. A run that stops midway loses no rows,
+and running again gives the same table.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rinkcast.frames import checkpointed
 from rinkcast.functions.games import game_key
 from rinkcast.joins import look_up
 from rinkcast.operators.corrections import apply_corrections, deciding_corrections
 from rinkcast.operators.coverage import game_key_report
 from rinkcast.operators.states import RUNNING_COLUMNS, TIMELINE_COLUMNS, with_running_state
 from rinkcast.schemas import GAME, GAME_KEY, SHOT, SHOT_CORRECTIONS, SHOTS
+from rinkcast.sources import storage
 from rinkcast.sources.revisions import RevisedTable
-from rinkcast.sources.tables import read_table
+from rinkcast.sources.tables import read_table, write_table
 
 
 def repair_game_keys(spark: SparkSession, shots: str, working_copy: str) -> DataFrame:
-    """Give stored shots a game key that is unique across seasons, and verify the repair."""
-    table = RevisedTable(spark, working_copy)
-    if not table.exists():
-        table.replace(read_table(spark, shots, needs=GAME))
-    table.replace(table.read().withColumn(GAME_KEY, game_key()))
-    return game_key_report(table.read())
+    """Give stored shots a game key that is unique across seasons, and verify the repair.
+
+    The keyed rows are written as plain Parquet beside the working copy, and then take its name.
+    The earlier copy is kept as ``NAME.before-repair-N``.
+    """
+    copy = working_copy.rstrip("/")
+    staged = f"{copy}.repaired"
+    has_copy = storage.exists(spark, copy)
+    stopped_between_renames = not has_copy and storage.exists(spark, f"{staged}/_SUCCESS")
+    if not stopped_between_renames:
+        stored = read_table(spark, _latest(spark, shots, copy), needs=GAME)
+        write_table(stored.withColumn(GAME_KEY, game_key()), staged)
+    if has_copy:
+        backups = (f"{copy}.before-repair-{number}" for number in count(1))
+        storage.rename(spark, copy, next(n for n in backups if not storage.exists(spark, n)))
+    storage.rename(spark, staged, copy)
+    return checkpointed(game_key_report(read_table(spark, copy)))
 
 
 def merge_shot_corrections(
@@ -35,8 +50,9 @@ def merge_shot_corrections(
     """
     table = RevisedTable(spark, working_copy)
     if not table.exists():
-        recorded = read_table(spark, shots, needs=SHOTS).selectExpr(*SHOTS).distinct()
-        table.replace(recorded.withColumn("correction_id", F.lit(None).cast("bigint")))
+        stored = read_table(spark, _latest(spark, shots, working_copy), needs=SHOTS)
+        applied = "correction_id" if "correction_id" in stored.columns else "bigint(NULL)"
+        table.replace(stored.selectExpr(*SHOTS, f"{applied} AS correction_id").distinct())
     log = read_table(spark, corrections, needs=SHOT_CORRECTIONS)
     standing = deciding_corrections(log).where("NOT is_deleted").selectExpr(*SHOTS, "correction_id")
     table.patch(standing, SHOT, cleared=log.where("is_deleted").select(*SHOT).distinct())
@@ -59,6 +75,13 @@ def refresh_game_states(
     return table.read()
 
 
+def _latest(spark: SparkSession, shots: str, working_copy: str) -> str:
+    """The working copy once it holds a table, and before that the shots."""
+    has_files = storage.has_entry(spark, working_copy, "*.parquet")
+    is_plain = has_files or storage.is_file(spark, working_copy)
+    return working_copy if is_plain or RevisedTable(spark, working_copy).exists() else shots
+
+
 def _running_states(shots: DataFrame, sized_by: DataFrame, *, was_rebuilt: bool) -> DataFrame:
     return with_running_state(shots, sized_by=sized_by).select(
         *SHOT, "time_elapsed", *RUNNING_COLUMNS, F.lit(was_rebuilt).alias("was_rebuilt")

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from rinkcast.errors import InputError
-from rinkcast.schemas import TABLES, ddl
+from rinkcast.schemas import TABLES, Columns, ddl
 from rinkcast.sources import storage
 from rinkcast.sources.revisions import RevisedTable
 
@@ -28,17 +28,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the known tables of a data folder, read with its declared schema."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
+    """One of the known tables of a data folder, plain or revised, with its declared columns."""
+    return _stored(spark, table_path(data_dir, name), TABLES[name])
 
 
 def read_table(spark: SparkSession, location: str, needs: Iterable[str] = ()) -> DataFrame:
     """The Parquet or revised table at `location`, which must have the columns in `needs`."""
     if not storage.exists(spark, location):
         raise InputError(f"no table at {location}")
-    revised = RevisedTable(spark, location)
-    rows = revised.read() if revised.exists() else spark.read.parquet(location)
-    return require_columns(rows, needs, location)
+    return require_columns(_stored(spark, location), needs, location)
 
 
 def require_columns(rows: DataFrame, needs: Iterable[str], what: str) -> DataFrame:
@@ -65,6 +63,13 @@ def write_json_lines(rows: DataFrame, location: str) -> None:
     _replacing(rows, location).json(location, ignoreNullFields=False)
 
 
+def _stored(spark: SparkSession, location: str, declared: Columns | None = None) -> DataFrame:
+    revised = RevisedTable(spark, location)
+    if revised.exists():
+        return revised.read().select(*declared or ["*"])
+    return (spark.read.schema(ddl(declared)) if declared else spark.read).parquet(location)
+
+
 def _replacing(rows: DataFrame, location: str) -> DataFrameWriter:
     """A writer that may replace what this library wrote at `location`, but nothing else."""
     if _holds_foreign_files(rows.sparkSession, location):
