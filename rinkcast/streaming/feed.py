@@ -6,7 +6,7 @@ Arrival order, batch sizes and restarts do not change what any of them stores.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkcast.frames import cached, from_records
+from rinkcast.frames import cached, from_records, union_all
 from rinkcast.functions.clock import elapsed_from_period_clock
 from rinkcast.functions.games import home_lead
 from rinkcast.functions.strength import has_impossible_skaters, too_many_unknown
@@ -16,10 +16,13 @@ from rinkcast.operators import states
 from rinkcast.operators.cleaning import with_situation
 from rinkcast.operators.features import with_model_inputs
 from rinkcast.schemas import GAME, PLAY_ORDER, SHOT, SHOT_FEED
+from rinkcast.session import map_concurrently
+from rinkcast.sources import storage
 from rinkcast.sources.revisions import RevisedTable
 from rinkcast.streaming.runner import Pace, first_arrivals, keep_current, read_stream, run
 
 LATE_AFTER_SECONDS = 300
+GAMES_PER_PART = 100_000
 
 _HAS_CLOCK = "period IS NOT NULL AND time_elapsed IS NOT NULL"
 
@@ -58,23 +61,31 @@ def track_game_states(
 
     A late shot revises all later states of its game. So a batch rebuilds the games it touches from
     their stored shots and its own, and the stored table is all the state that the job has.
+    It is kept in parts by season and range of games, and only the parts that a batch touches are
+    read, patched and compacted.
     """
     location = f"{output}/table"
+    part = F.expr(f"concat_ws('-', 'games', season, game_id div {GAMES_PER_PART})")
 
-    def rebuild_touched_games(messages: DataFrame, _: int) -> None:
-        table = RevisedTable(messages.sparkSession, location)
+    def rebuild_games(name: str, arrived: DataFrame) -> None:
+        table, shots = RevisedTable(arrived.sparkSession, f"{location}/{name}"), arrived
+        if table.exists():
+            shots = _rows_of_games(table.read(), arrived).select(*shots.columns).union(arrived)
+        table.patch(states.with_running_state(shots, past_only=True), GAME)
+
+    def rebuild_touched_parts(messages: DataFrame, _: int) -> None:
         with cached(_timeline_shots(messages)) as arrived:
-            shots = arrived
-            if table.exists():
-                shots = _rows_of_games(table.read(), arrived).select(*shots.columns).union(arrived)
-            table.patch(states.with_running_state(shots, past_only=True), GAME)
+            touched = [name for (name,) in arrived.select(part).distinct().collect()]
+            map_concurrently(spark, lambda n: rebuild_games(n, arrived.where(part == n)), touched)
 
     stream = read_stream(spark, feed, SHOT_FEED, pace)
-    run(spark, stream.writeStream.foreachBatch(rebuild_touched_games), output, pace)
-    table = RevisedTable(spark, location)
-    if not table.exists():
-        rebuild_touched_games(from_records(spark, [], SHOT_FEED), 0)
-    return table.read().select(*SHOT, "time_elapsed", "score_differential", *states.RUNNING_COLUMNS)
+    run(spark, stream.writeStream.foreachBatch(rebuild_touched_parts), output, pace)
+    names = storage.names_matching(spark, location, "games*")
+    parts = [RevisedTable(spark, f"{location}/{name}").read() for name in names]
+    if not parts:
+        parts = [states.with_running_state(_timeline_shots(from_records(spark, [], SHOT_FEED)))]
+    shown = (*SHOT, "time_elapsed", "score_differential", *states.RUNNING_COLUMNS)
+    return union_all(parts).select(*shown)
 
 
 def track_win_probability(

@@ -92,6 +92,25 @@ def test_a_stop_between_write_and_commit_doubles_nothing(
     stream.assert_caught_up()
 
 
+def test_a_batch_neither_reads_nor_rewrites_the_seasons_that_it_does_not_touch(
+    spark, tmp_path, monkeypatch
+):
+    stream, used = Stream(spark, "states", tmp_path), []
+    stream.deliver(0)
+    stream.run()
+    later = [row | {"season": 2030} for row in made_up.shot_feed()[:40]]
+    write_rows(stream.source / "later.parquet", later, TABLES["shot_feed"])
+    patch = RevisedTable.patch
+
+    def noting_patch(table, rows, key):
+        used.extend([table.location, *(name for name in rows.inputFiles() if "games" in name)])
+        patch(table, rows, key)
+
+    monkeypatch.setattr(RevisedTable, "patch", noting_patch)
+    stream.assert_caught_up()
+    assert used and all("games-2030" in location for location in used)
+
+
 def test_with_an_interval_a_job_runs_until_it_is_stopped(spark, tmp_path):
     stream = Stream(spark, "shots", tmp_path)
     with ThreadPoolExecutor(1) as pool:
