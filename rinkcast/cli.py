@@ -18,6 +18,7 @@ from rinkcast.plans import (
     phases,
     preparation,
     publishing,
+    release,
     training,
     tuning,
     validation,
@@ -57,9 +58,11 @@ JOBS: Sequence[Callable] = (
     evaluation.score_feature_files,
     evaluation.compare_models,
     evaluation.check_model_inversion,
+    evaluation.measure_feature_importance,
     evaluation.report_model_metrics,
     publishing.publish_win_probabilities,
     publishing.publish_dashboard,
+    release.release_best_model,
     phases.raw_shots_to_features,
     phases.run_all_phases,
     phases.run_phase,

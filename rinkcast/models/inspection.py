@@ -1,24 +1,31 @@
 """Asking models questions: what they forecast, what moves them, and whether they make sense."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkcast.functions.literals import text_array
 from rinkcast.functions.probability import settled, sigmoid
 from rinkcast.models.encoding import CATEGORICAL_INPUT
 from rinkcast.models.linear import LinearModel
+from rinkcast.models.stored import WinModel
+from rinkcast.models.tree_kernels import branch_sums, branchings
 from rinkcast.models.trees import TreeEnsemble
 from rinkcast.operators import moments
 from rinkcast.operators.features import INPUT_SOURCES, with_model_inputs
-from rinkcast.schemas import MODEL_INPUTS, PLAY_ORDER
+from rinkcast.schemas import MODEL_INPUTS, PLAY_ORDER, ddl
 
 TOP_CONTRIBUTIONS = 10
 PROBED_LEADS = (-2, -1, 0, 1, 2)
 
+# What features can be ranked by, with the column that holds it.
+IMPORTANCE_MEASURES = {"count": "n_nodes", "gain": "mean_gain", "cover": "mean_cover"}
 
-def score_with_each(rows: DataFrame, models: Mapping[str, TreeEnsemble]) -> DataFrame:
+
+def score_with_each(rows: DataFrame, models: Mapping[str, WinModel]) -> DataFrame:
     """One row per input row and `model`, with its `margin` and probability `p`, in one pass."""
     scored, answers = rows, []
     for position, (name, model) in enumerate(models.items()):
@@ -90,6 +97,55 @@ def inversion_probes(rows: DataFrame, models: Mapping[str, TreeEnsemble]) -> Dat
     )
 
 
+def measured_importance(rows: DataFrame, models: Mapping[str, TreeEnsemble]) -> DataFrame:
+    """Per model, split and feature, the gain and cover that its nodes have on labelled `rows`.
+
+    Tasks reduce their rows to four sums per node, so only those are shuffled.
+    """
+    trees = {name: model.trees for name, model in models.items() if model.features}
+    features = {name: [n.feature for t in trees[name] for n in branchings(t)] for name in trees}
+    sums = ("g_yes", "h_yes", "g_no", "h_no")
+
+    def sum_by_node(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for split in batch["split"].unique().drop_null():
+                inputs = batch.filter(pc.equal(batch["split"], split)).columns[1:]
+                for (name, own), numbers in zip(features.items(), inputs):
+                    keys = {"model": pa.repeat(name, len(own)), "split": pa.repeat(split, len(own))}
+                    nodes = {"node": pa.array(range(len(own))), "feature": own}
+                    totals = dict(zip(sums, branch_sums(trees[name], numbers).T))
+                    yield pa.record_batch(keys | nodes | totals)
+
+    def inputs_of(model: TreeEnsemble) -> Column:
+        return F.struct("label", *(model.encoding.number(n).alias(n) for n in model.features))
+
+    def worth(gradient: Column, hessian: Column) -> Column:
+        return gradient * gradient / (hessian + 1)
+
+    inputs = (inputs_of(models[name]).alias(f"inputs_{at}") for at, name in enumerate(trees))
+    columns = {"model": "string", "split": "string", "node": "bigint", "feature": "string"}
+    g_yes, h_yes, g_no, h_no = map(F.sum, sums)
+    gain = worth(g_yes, h_yes) + worth(g_no, h_no) - worth(g_yes + g_no, h_yes + h_no)
+    per_feature = (
+        rows.select("split", *inputs)
+        .mapInArrow(sum_by_node, ddl(columns | dict.fromkeys(sums, "double")))
+        .groupBy(*columns)
+        .agg(gain.alias("gain"), (h_yes + h_no).alias("cover"))
+        .groupBy("model", "split", "feature")
+        .agg(
+            F.count("*").alias("n_nodes"),
+            *(F.round(F.avg(name), 6).alias(f"mean_{name}") for name in ("gain", "cover")),
+        )
+    )
+    compared = Window.partitionBy("model", "split")
+    return per_feature.withColumns(
+        {
+            f"{measure}_rank": F.row_number().over(compared.orderBy(F.desc(column), "feature"))
+            for measure, column in IMPORTANCE_MEASURES.items()
+        }
+    )
+
+
 def _largest(rows: DataFrame, keep: Sequence[str], top: int, **outputs: str) -> DataFrame:
     """Rank the fields of the struct `contributions` within each row, which needs no shuffle.
 

@@ -52,11 +52,15 @@ class LinearModel:
         )
         return cls(encoding, {row.feature: row.coefficient for row in rows})
 
-    def score(self, rows: DataFrame, column: str = "p") -> DataFrame:
-        """`rows` with the home win probability as `column`."""
+    def with_margin(self, rows: DataFrame, column: str = "margin") -> DataFrame:
+        """`rows` with the log-odds as `column`."""
         terms = " + ".join(self._term_sql(name) for name in self.coefficients)
         margin = F.expr(terms) + self.intercept
-        return self._with_numbers(rows).withColumn(column, sigmoid(margin)).drop("numbers")
+        return self._with_numbers(rows).withColumn(column, margin).drop("numbers")
+
+    def score(self, rows: DataFrame, column: str = "p") -> DataFrame:
+        """`rows` with the home win probability as `column`."""
+        return self.with_margin(rows, column).withColumn(column, sigmoid(F.col(column)))
 
     def with_contributions(self, rows: DataFrame) -> DataFrame:
         """`rows` with the structs `numbers` and `contributions`, which have a field per feature."""
@@ -71,6 +75,10 @@ class LinearModel:
     def save(self, spark: SparkSession, location: str) -> None:
         storage.write_json(spark, f"{location}/linear_model.json", asdict(self))
 
+    @classmethod
+    def is_saved_at(cls, spark: SparkSession, location: str) -> bool:
+        return storage.has_entry(spark, location, "linear_model.json")
+
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> Self:
         saved = storage.read_json(spark, f"{location}/linear_model.json")

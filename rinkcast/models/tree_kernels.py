@@ -5,6 +5,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 
@@ -54,19 +55,52 @@ def margins(trees: Sequence[Node], batch: pa.StructArray) -> pa.Array:
 def shapley_values(trees: Sequence[Node], batch: pa.StructArray) -> pa.StructArray:
     """Each feature's exact Shapley value for each row.
 
-    A leaf's share depends only on which conditions of its path a row meets, so it is looked up.
+    A leaf's share depends only on which conditions of its path a row meets. It is worked out once
+    for each pattern that occurs, so a deep path costs no more than the rows of the batch.
     """
     numbers = _fields(batch)
     values = {feature: np.zeros(len(batch)) for feature in numbers}
     for leaf_value, path in (leaf for tree in trees for leaf in leaf_paths(tree, {})):
-        met = 0
+        met = np.zeros(len(batch), np.intp)
         for bit, (feature, (low, high, _)) in enumerate(path.items()):
-            met = met + ((low <= numbers[feature]) & (numbers[feature] < high)) * (1 << bit)
-        for feature, weights in zip(path, _path_weights([c.share for c in path.values()])):
-            values[feature] += (leaf_value * weights).take(met)
+            met += ((low <= numbers[feature]) & (numbers[feature] < high)) * (1 << bit)
+        pattern_of_row, patterns = pd.factorize(met)
+        shares = np.array([condition.share for condition in path.values()])
+        for feature, weights in zip(path, leaf_value * _path_weights(shares, patterns)):
+            values[feature] += weights.take(pattern_of_row)
     return pa.StructArray.from_arrays(list(values.values()), list(values))
 
 
+def branch_sums(trees: Sequence[Node], batch: pa.StructArray) -> np.ndarray:
+    """Per node of `branchings`, the gradient and hessian sums of the rows going yes, then no.
+
+    Each tree sees the probabilities that the trees before it give. `batch` includes the `label`.
+    """
+    numbers, margin, sums = _fields(batch), np.zeros(len(batch)), []
+    for tree in trees:
+        p = 1 / (1 + np.exp(-margin))
+        terms = np.column_stack([numbers["label"] - p, p * (1 - p)])
+        pending = [(tree, np.arange(len(batch)))]
+        while pending:
+            node, rows = pending.pop()
+            if node.feature is None:
+                margin[rows] += node.value
+                continue
+            is_below = numbers[node.feature].take(rows) < node.threshold
+            yes, no = rows.compress(is_below), rows.compress(~is_below)
+            sums.append([*terms[yes].sum(axis=0), *terms[no].sum(axis=0)])
+            pending += [(node.no, no), (node.yes, yes)]
+    return np.array(sums).reshape(-1, 4)
+
+
+def branchings(node: Node) -> Iterator[Node]:
+    """The splits of a tree, each before its yes side and that before its no side."""
+    if node.feature is not None:
+        yield node
+        yield from branchings(node.yes)
+        yield from branchings(node.no)
+
+
 def leaf_paths(
     node: Node, path: Mapping[str, _Condition]
 ) -> Iterator[tuple[float, Mapping[str, _Condition]]]:
@@ -82,17 +116,16 @@ def leaf_paths(
     yield from leaf_paths(node.no, {**path, node.feature: above})
 
 
-def _path_weights(shares: Sequence[float]) -> list[np.ndarray]:
-    """Per feature of a path, its Shapley value of a unit leaf for every pattern of met conditions.
+def _path_weights(shares: np.ndarray, patterns: np.ndarray) -> np.ndarray:
+    """Per feature of a path, its Shapley value of a unit leaf for each pattern of met conditions.
 
     By Owen's multilinear extension this is (met - share) times the integral over t in 0..1 of the
     product of the other features' share + t * (met - share), a polynomial that Gauss-Legendre
     quadrature integrates exactly.
     """
-    depth = len(shares)
-    lift = (np.arange(1 << depth)[:, None] >> np.arange(depth) & 1) - np.array(shares)
-    factors = np.array(shares)[:, None] + lift[:, :, None] * (_POINTS + 1) / 2
-    return [lift[:, i] * (np.delete(factors, i, 1).prod(1) @ _WEIGHTS) / 2 for i in range(depth)]
+    lift = (patterns >> np.arange(len(shares))[:, None] & 1) - shares[:, None]
+    factors = shares[:, None, None] + lift[:, :, None] * (_POINTS + 1) / 2
+    return lift * (factors.prod(axis=0) / factors @ _WEIGHTS) / 2
 
 
 def _fields(batch: pa.StructArray) -> dict[str, np.ndarray]:

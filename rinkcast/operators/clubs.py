@@ -15,16 +15,20 @@ from rinkcast.schemas import GAME_KEY, SHOT
 CLUB_CODES = ("home_team_code", "away_team_code")
 
 
-def club_directory(states: DataFrame) -> DataFrame:
-    """Per season, playoffs apart, every club with the games that it played on either side."""
+def club_games(states: DataFrame) -> DataFrame:
+    """One row per club and game that it played, `at_home` or `away`."""
     part = ("season", "is_playoff_game")
     games = states.select(*part, GAME_KEY, *CLUB_CODES).dropna(subset=part).distinct()
-    appearances = (
+    return (
         _for_both_clubs(games)
         .groupBy(*part, "team_code", GAME_KEY)
         .agg(F.bool_or("is_home").alias("at_home"), F.bool_or(~F.col("is_home")).alias("away"))
     )
-    return appearances.groupBy(*part, "team_code").agg(
+
+
+def club_directory(states: DataFrame) -> DataFrame:
+    """Per season, playoffs apart, every club with the games that it played on either side."""
+    return club_games(states).groupBy("season", "is_playoff_game", "team_code").agg(
         F.count("*").alias("n_games"),
         F.count_if("at_home").alias("home_games"),
         F.count_if("away").alias("away_games"),

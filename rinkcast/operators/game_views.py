@@ -113,20 +113,17 @@ def scorecards(states: DataFrame, predictions: DataFrame, model: str) -> DataFra
     )
 
 
+def chart_points(states: DataFrame) -> DataFrame:
+    """One row per built state with the xG lead split by side, and momentum."""
+    return states.withColumns(_chart_values()).select(*STATE, "season", *_chart_values())
+
+
 def chart_series(shots: DataFrame) -> DataFrame:
     """Per game, arrays with one element per shot: the xG lead split by side, and momentum."""
-    lead, zero = F.round(home_lead("cumulative_{}_xg"), 6), F.lit(0.0)
-    series = {
-        "minutes_elapsed": minutes_elapsed(),
-        "home_xg_lead": F.greatest("lead", zero),
-        "away_xg_lead": F.least("lead", zero),
-        "home_shots_5min": F.col("shots_last_5min_home"),
-        "away_shots_5min": F.col("shots_last_5min_away"),
-    }
+    series = _chart_values()
     point = F.struct(*PLAY_ORDER, *(value.alias(name) for name, value in series.items()))
     return (
         with_running_state(shots.select(*TIMELINE_COLUMNS))
-        .withColumn("lead", lead)
         .groupBy(*GAME)
         .agg(F.sort_array(F.collect_list(point)).alias("points"))
         .select(*GAME, *(f"points.{name}" for name in series))
@@ -186,5 +183,16 @@ def season_directory(states: DataFrame) -> DataFrame:
     )
 
 
+def _chart_values() -> dict[str, Column]:
+    lead, zero = F.round(home_lead("cumulative_{}_xg"), 6), F.lit(0.0)
+    return {
+        "minutes_elapsed": minutes_elapsed(),
+        "home_xg_lead": F.greatest(lead, zero),
+        "away_xg_lead": F.least(lead, zero),
+        "home_shots_5min": F.col("shots_last_5min_home"),
+        "away_shots_5min": F.col("shots_last_5min_away"),
+    }
+
+
 def _club(side: str, fallback: str) -> Column:
     return F.coalesce(f"{side}_team_code", F.lit(fallback))

@@ -7,7 +7,13 @@ from rinkcast.errors import InputError
 from rinkcast.frames import checkpointed, from_records, records
 from rinkcast.functions.probability import correlation, predicted_label, settled
 from rinkcast.joins import broadcast_if_few
-from rinkcast.models.inspection import inversion_probes, score_with_each
+from rinkcast.models.inspection import (
+    IMPORTANCE_MEASURES,
+    inversion_probes,
+    measured_importance,
+    score_with_each,
+)
+from rinkcast.models.stored import load_model
 from rinkcast.models.trees import TreeEnsemble
 from rinkcast.operators import comparison, forecasts, metrics
 from rinkcast.operators.features import distinct_rows, labelled_rows
@@ -70,8 +76,8 @@ def compare_models(
     keys = labelled_rows(rows.select(*FEATURE_ROW, TARGET), "train")
     first, second, games = concurrently(
         spark,
-        lambda: TreeEnsemble.load(spark, baseline, baseline_name),
-        lambda: TreeEnsemble.load(spark, tuned, tuned_name),
+        lambda: load_model(spark, baseline, baseline_name),
+        lambda: load_model(spark, tuned, tuned_name),
         lambda: ordered_split(keys, validation_share),
     )
     subsets = games.selectExpr(GAME_KEY, "comparison_set AS subset").where("subset <> 'train'")
@@ -97,6 +103,23 @@ def compare_models(
     return write_records(spark, f"{output}/comparison.csv", results, dict(table.dtypes))
 
 
+def measure_feature_importance(
+    spark: SparkSession, features: str, models: str, output: str, *, by: str = "gain", top: int = 20
+) -> DataFrame:
+    """Measure what each tree model's features contribute on each feature file.
+
+    Reports the `top` features `by` count, gain or cover.
+    """
+    if by not in IMPORTANCE_MEASURES:
+        raise InputError(f"features are ranked by one of {', '.join(IMPORTANCE_MEASURES)}")
+    rows = distinct_rows(read_features(spark, features).where(F.col(TARGET).isNotNull()))
+    measured = measured_importance(rows, _all_models(spark, models))
+    table = write_table(measured, f"{output}/importance")
+    leading = table.where(F.col(f"{by}_rank") <= top).orderBy("model", "split", f"{by}_rank")
+    report(spark, f"{output}/top_features.json", {"ranked_by": by, "features": records(leading)})
+    return table
+
+
 def check_model_inversion(
     spark: SparkSession, features: str, models: str, output: str
 ) -> DataFrame:

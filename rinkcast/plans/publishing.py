@@ -6,15 +6,19 @@ from pyspark.sql import functions as F
 from rinkcast.errors import InputError
 from rinkcast.frames import union_all
 from rinkcast.functions.clock import minutes_elapsed
+from rinkcast.functions.games import game_key
 from rinkcast.functions.probability import COIN_FLIP
+from rinkcast.joins import broadcast_if_few, look_up
 from rinkcast.models.calibration import CalibratedScorer
-from rinkcast.models.inspection import explain_trees
+from rinkcast.models.inspection import explain_linear, explain_trees
+from rinkcast.models.stored import WinModel, find_model
 from rinkcast.models.trees import TreeEnsemble
 from rinkcast.operators import clubs, game_views, moments
 from rinkcast.operators.features import INPUT_SOURCES, with_model_inputs
+from rinkcast.plans.preparation import build_game_states
 from rinkcast.plans.reports import TABLE_SUMMARY, raised, report
 from rinkcast.schemas import GAME_KEY, GAME_STATES, PLAY_ORDER, SHOTS, STATE
-from rinkcast.session import map_concurrently
+from rinkcast.session import map_concurrently, new_work_folder
 from rinkcast.sources.tables import read_table, write_table
 
 
@@ -23,7 +27,7 @@ def publish_win_probabilities(
 ) -> DataFrame:
     """Score every stored state and publish the result, partitioned by season.
 
-    `model` is a node table or a calibrated scorer. Without a model the job warns and publishes
+    `model` is any saved model or calibrated scorer. Without a model the job warns and publishes
     even chances, so that the dashboard's other charts still work.
     """
     stored = read_table(spark, states, needs=GAME_STATES).selectExpr(*GAME_STATES)
@@ -62,36 +66,40 @@ def publish_win_probabilities(
 
 
 def publish_dashboard(
-    spark: SparkSession,
-    states: str,
-    shots: str,
-    model: str,
-    output: str,
-    *,
-    model_name: str | None = None,
+    spark: SparkSession, shots: str, model: str, output: str, *, model_name: str | None = None
 ) -> DataFrame:
     """Publish everything that the dashboard shows, for all games, and list the tables written.
 
+    All tables derive from `shots`, are partitioned by season and name games by `game_id_unique`.
     Showing a game is then a filter on each table, and no model runs while a viewer waits.
     """
+    scorer, work = _find_scorer(spark, model, model_name), new_work_folder(spark, "dashboard")
+    states = build_game_states(spark, shots, f"{work}/states", set_aside=f"{work}/set_aside")
     published = publish_win_probabilities(
-        spark, states, model, f"{output}/win_probabilities", model_name=model_name
+        spark, f"{work}/states", model, f"{output}/win_probabilities", model_name=model_name
     )
-    stored, attempts = read_table(spark, states), read_table(spark, shots, needs=SHOTS)
     logged = published.selectExpr(*STATE, "'published' AS model", "home_win_prob AS p")
-    shown = (stored, logged, "published")
-    minutes = write_table(moments.minute_grid(*shown), f"{output}/minutes")
+    shown = (states, logged, "published")
+    seasons = broadcast_if_few(states.groupBy(GAME_KEY).agg(F.min("season").alias("season")))
+
+    def publish(name: str, view: DataFrame) -> DataFrame:
+        dated = view if "season" in view.columns else look_up(view, seasons, [GAME_KEY])
+        return write_table(dated, f"{output}/{name}", partition_by=["season"])
+
+    minutes = publish("minutes", moments.minute_grid(*shown))
+    goals = game_views.goal_markers(read_table(spark, shots, needs=SHOTS))
     views = {
-        "seasons": game_views.season_directory(stored),
-        "clubs": clubs.club_directory(stored),
-        "games": game_views.game_directory(stored),
+        "seasons": game_views.season_directory(states),
+        "clubs": clubs.club_games(states),
+        "games": game_views.game_directory(states),
+        "states": game_views.state_table(*shown),
         "scorecards": game_views.scorecards(*shown),
         "turning_points": game_views.turning_points(*shown),
-        "charts": game_views.chart_series(attempts),
-        "goals": game_views.goal_markers(attempts),
-        "explanations": _explanations(stored, minutes, _find_scorer(spark, model, model_name)),
+        "charts": game_views.chart_points(states),
+        "goals": goals.withColumn(GAME_KEY, game_key()).join(states, list(STATE), "left_semi"),
+        "explanations": _explanations(states, minutes, scorer or TreeEnsemble.coin_flip()),
     }
-    written = map_concurrently(spark, lambda v: write_table(views[v], f"{output}/{v}"), views)
+    written = map_concurrently(spark, lambda name: publish(name, views[name]), views)
     tables = {"win_probabilities": published, "minutes": minutes, **dict(zip(views, written))}
     sizes = (
         table.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"))
@@ -101,21 +109,23 @@ def publish_dashboard(
 
 
 def _explanations(
-    states: DataFrame, minutes: DataFrame, scorer: CalibratedScorer | TreeEnsemble | None
+    states: DataFrame, minutes: DataFrame, scorer: CalibratedScorer | WinModel
 ) -> DataFrame:
-    """The top features of each state that a minute leads to; of an ensemble, its first model's."""
-    trees = scorer.members[0][0] if isinstance(scorer, CalibratedScorer) else scorer
-    distinct = states.select(*STATE, *INPUT_SOURCES).dropDuplicates(list(STATE))
-    shown = distinct.join(minutes, list(STATE), "left_semi")
-    return explain_trees(with_model_inputs(shown), trees or TreeEnsemble.coin_flip(), keep=STATE)
+    """The top features of each state that a minute leads to, for each `member` of the scorer."""
+    is_ensemble = isinstance(scorer, CalibratedScorer)
+    models = [model for model, _ in scorer.members] if is_ensemble else [scorer]
+    shown = states.select(*STATE, *INPUT_SOURCES).join(minutes, list(STATE), "left_semi")
+
+    def explained(member: int, model: WinModel) -> DataFrame:
+        explain = explain_trees if isinstance(model, TreeEnsemble) else explain_linear
+        return explain(with_model_inputs(shown), model, STATE).withColumn("member", F.lit(member))
+
+    return union_all(explained(*numbered) for numbered in enumerate(models))
 
 
 def _find_scorer(
     spark: SparkSession, location: str, name: str | None
-) -> CalibratedScorer | TreeEnsemble | None:
+) -> CalibratedScorer | WinModel | None:
     if CalibratedScorer.is_saved_at(spark, location):
         return CalibratedScorer.load(spark, location)
-    models = TreeEnsemble.load_all(spark, location, name)
-    if len(models) > 1:
-        raise InputError(f"name one of the models at {location}: {', '.join(models)}")
-    return next(iter(models.values()), None)
+    return find_model(spark, location, name)

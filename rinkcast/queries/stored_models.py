@@ -5,11 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from rinkcast.models import inspection
 from rinkcast.models.linear import LinearModel
 from rinkcast.models.trees import TreeEnsemble, split_importance
-from rinkcast.operators.features import distinct_rows
-from rinkcast.plans import calibration, evaluation, publishing
+from rinkcast.operators.features import distinct_rows, with_model_inputs
+from rinkcast.operators.outcomes import label_shots
+from rinkcast.operators.players import probability_added
+from rinkcast.operators.states import build_game_states
+from rinkcast.plans import calibration, evaluation, publishing, release
 from rinkcast.queries import sql_parts as sql
 from rinkcast.queries.features import CALIBRATION_HOLDOUT_SPLIT_SQL, ORDERED_VALIDATION_SPLIT_SQL
-from rinkcast.schemas import FEATURE_ROW
+from rinkcast.queries.shots import BUILD_GAME_STATES_SQL
+from rinkcast.schemas import FEATURE_ROW, GAME_STATES
 from rinkcast.session import new_work_folder
 from rinkcast.sources.tables import load_table, table_path
 
@@ -47,11 +51,85 @@ PUBLISH_WIN_PROBABILITIES_SQL = f"""
 
 def publish_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every table that the dashboard shows, scored and explained by the tuned model."""
-    inputs = (table_path(data_dir, name) for name in ("game_states", "shots", "model_nodes"))
+    inputs = (table_path(data_dir, name) for name in ("shots", "model_nodes"))
     output = new_work_folder(spark, "dashboard")
     return publishing.publish_dashboard(spark, *inputs, output, model_name=TUNED)
 
 
+def player_win_probability_added(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each season's shooters by the win probability that their shots added for their side."""
+    shots = load_table(spark, data_dir, "shots")
+    model = TreeEnsemble.load(spark, table_path(data_dir, "model_nodes"), TUNED)
+    states = build_game_states(label_shots(shots))
+    return probability_added(model.score(with_model_inputs(states)), shots)
+
+
+SCORED_SHOTS_SQL = f"""
+    WITH built AS (SELECT {", ".join(GAME_STATES)} FROM ({BUILD_GAME_STATES_SQL})),
+    inputs AS MATERIALIZED ({sql.model_inputs("built")})
+    FROM ({sql.tree_scores("inputs")}) WHERE model = 'tuned'"""
+
+PLAYER_WIN_PROBABILITY_ADDED_SQL = f"""
+    WITH changes AS (
+        SELECT season, game_id, shot_id, coalesce(
+            lead(p) OVER (PARTITION BY season, game_id ORDER BY time_elapsed, shot_id),
+            target_home_win::int, p) - p AS change
+        FROM ({SCORED_SHOTS_SQL})
+    ), without_shootout AS (
+        SELECT season, game_id FROM shots
+        GROUP BY ALL HAVING max(period) < 5 OR bool_or(is_playoff_game)
+    ), shooters AS (
+        SELECT season, shooter_player_id, count(DISTINCT game_id) AS n_games, count(*) AS n_shots,
+            count(*) FILTER (is_goal) AS n_goals,
+            round(sum(if(team = 'HOME', change, -change)), 6) AS probability_added
+        FROM {sql.DISTINCT_SHOTS} JOIN changes USING (season, game_id, shot_id)
+        JOIN without_shootout USING (season, game_id)
+        WHERE team IN ('HOME', 'AWAY') AND shooter_player_id IS NOT NULL GROUP BY ALL
+    )
+    SELECT *, (row_number() OVER (
+        PARTITION BY season ORDER BY probability_added DESC, shooter_player_id))::int AS season_rank
+    FROM shooters"""
+
+
+def measured_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each tree model's features by split count, gain and cover on each feature file."""
+    inputs, output = _features_and_models(data_dir), new_work_folder(spark, "importance")
+    return evaluation.measure_feature_importance(spark, *inputs, output)
+
+
+MEASURED_FEATURE_IMPORTANCE_SQL = f"""
+    WITH RECURSIVE walk AS (
+        SELECT r.*, n.node_id FROM {_FEATURE_ROWS} r, model_nodes n
+        WHERE n.node_depth = 0 AND label IS NOT NULL
+        UNION ALL
+        SELECT w.* REPLACE (
+            if({sql.input_named("n.feature")} < n.threshold, n.yes_id, n.no_id) AS node_id)
+        FROM walk w JOIN model_nodes n ON n.node_id = w.node_id WHERE n.feature IS NOT NULL
+    ), visits AS (
+        SELECT split, node_id, label, 1 / (1 + exp(-coalesce(sum(leaf_value) OVER (
+            PARTITION BY model, split, game_id_unique, shot_id ORDER BY tree_no, node_depth
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0))) AS p
+        FROM walk JOIN model_nodes USING (node_id)
+    ), reached AS (
+        SELECT split, node_id, sum(p * (1 - p)) AS h, pow(sum(label - p), 2) / (h + 1) AS worth
+        FROM visits GROUP BY split, node_id
+    ), features AS (
+        SELECT model, s.split, feature, count(*) AS n_nodes,
+            round(avg(coalesce(y.worth, 0) + coalesce(o.worth, 0) - coalesce(r.worth, 0)), 6)
+                AS mean_gain,
+            round(avg(coalesce(r.h, 0)), 6) AS mean_cover
+        FROM model_nodes n CROSS JOIN (SELECT DISTINCT split FROM reached) s
+        LEFT JOIN reached r ON r.split = s.split AND r.node_id = n.node_id
+        LEFT JOIN reached y ON y.split = s.split AND y.node_id = n.yes_id
+        LEFT JOIN reached o ON o.split = s.split AND o.node_id = n.no_id
+        WHERE feature IS NOT NULL GROUP BY ALL
+    )
+    SELECT *, (row_number() OVER (w ORDER BY n_nodes DESC, feature))::int AS count_rank,
+        (row_number() OVER (w ORDER BY mean_gain DESC, feature))::int AS gain_rank,
+        (row_number() OVER (w ORDER BY mean_cover DESC, feature))::int AS cover_rank
+    FROM features WINDOW w AS (PARTITION BY model, split)"""
+
+
 def compare_baseline_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the baseline and the tuned model side by side on held-out games."""
     features, models = _features_and_models(data_dir)
@@ -102,6 +180,51 @@ CALIBRATE_AND_REPORT_SQL = f"""
     JOIN ({sql.calibration_errors("methods", "method")}) USING (method, n)"""
 
 
+def release_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibrate and compare the stored models alike, and publish every state from the best."""
+    features, nodes = _features_and_models(data_dir)
+    terms, states = (table_path(data_dir, name) for name in ("model_terms", "game_states"))
+    candidates = f"{BASELINE}={nodes},{TUNED}={nodes},linear={terms}"
+    output = new_work_folder(spark, "release")
+    return release.release_best_model(spark, candidates, features, states, output, fallback=TUNED)
+
+
+def _candidate_scores(rows: str, kept: str) -> str:
+    term = f"coefficient * ({sql.input_named('feature')} - center) / spread"
+    return f"""
+        SELECT {kept}, model, round(p, 6) AS p FROM ({sql.tree_scores(rows)})
+        WHERE model IN ('baseline', 'tuned')
+        UNION ALL SELECT {kept}, 'linear', round(1 / (1 + exp(-sum({term}))), 6)
+        FROM {rows}, model_terms GROUP BY {kept}"""
+
+
+RELEASE_BEST_MODEL_SQL = f"""
+    WITH tested AS MATERIALIZED (
+        SELECT f.*, holdout_set FROM {_FEATURE_ROWS} f
+        JOIN ({CALIBRATION_HOLDOUT_SPLIT_SQL}) USING (game_id_unique)
+        WHERE split = 'test' AND label IS NOT NULL
+    ), inputs AS MATERIALIZED ({sql.model_inputs(sql.DISTINCT_STATES)}), scored AS MATERIALIZED (
+        ({_candidate_scores("tested", "game_id_unique, shot_id, holdout_set, label")})
+        UNION ALL BY NAME ({_candidate_scores("inputs", "game_id_unique, shot_id, season")})
+    ), fitting AS (FROM scored WHERE holdout_set = 'calibration'), calibrated AS MATERIALIZED (
+        FROM ({sql.isotonic("fitting", "scored")})
+        WHERE (SELECT count(DISTINCT label) FROM fitting) = 2
+        UNION ALL SELECT *, p FROM scored WHERE (SELECT count(DISTINCT label) FROM fitting) < 2
+    ), best AS (
+        SELECT model, round({sql.log_loss("round(calibrated_p, 6)")}, 9) AS loss
+        FROM calibrated WHERE holdout_set = 'final' GROUP BY model ORDER BY loss, model LIMIT 1
+    ), choice AS (
+        SELECT coalesce(min(model), 'tuned') AS released_model, min(loss) AS final_log_loss
+        FROM best
+    )
+    SELECT game_id_unique, shot_id, season,
+        max(calibrated_p) FILTER (model = 'baseline') AS baseline_p,
+        max(calibrated_p) FILTER (model = 'tuned') AS tuned_p,
+        max(calibrated_p) FILTER (model = 'linear') AS linear_p, released_model, final_log_loss,
+        max(calibrated_p) FILTER (model = released_model) AS home_win_prob
+    FROM calibrated, choice WHERE holdout_set IS NULL GROUP BY ALL"""
+
+
 def check_model_inversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test that each model's probability rises with the lead in an average situation."""
     inputs, output = _features_and_models(data_dir), new_work_folder(spark, "inversion")
