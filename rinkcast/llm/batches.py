@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -13,6 +13,17 @@ from pyspark.sql.types import StructType
 from rinkcast.llm.documents import with_fields
 
 CHUNK_BYTES = 1 << 20
+BATCH_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python `BATCH_BYTES` at a time, unless the session sets a size.
+
+    A task holds several copies of its batch outside the heap, and Spark's own limit is 64 MB.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 def chunk_bounds(weights: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
@@ -39,6 +50,7 @@ def with_computed(
 
     Only `source` leaves the JVM. A value is never cut, so a very long one is a chunk of its own.
     """
+    bound_batches(rows.sparkSession)
     schema = StructType.fromDDL(columns)
     arrow_type = to_arrow_type(schema)
 
@@ -47,5 +59,6 @@ def with_computed(
         for batch in batches:
             for start, end in chunk_bounds(lengths_of(batch), chunk_bytes):
                 yield pa.array(compute(batch[start:end]), arrow_type)
+        pa.default_memory_pool().release_unused()
 
     return with_fields(rows, computed(source), schema.names)

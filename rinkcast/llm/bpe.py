@@ -12,16 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkcast.errors import InputError
-from rinkcast.llm.batches import with_computed
+from rinkcast.llm.batches import BATCH_BYTES, with_computed
 from rinkcast.llm.documents import text_or_empty
 from rinkcast.llm.pair_merges import PairMerger
 
 # The pieces that tokens never cross: contractions, words, numbers, punctuation and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Equal pieces of a chunk are merged once, so larger chunks save work.
-_CHUNK_BYTES = 4 << 20
-
 
 class Tokenizer:
     """A vocabulary of ranked byte strings with its split pattern. It has no special tokens."""
@@ -73,7 +70,8 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer, decode: bool = False
         return pa.StructArray.from_arrays(fields.values(), list(fields))
 
     columns = "token_ids array<int>" + (", decoded binary" if decode else "")
-    return with_computed(docs, text_or_empty(), encode, columns, _CHUNK_BYTES)
+    # Equal pieces of a chunk are merged once, so it pays to take a batch whole.
+    return with_computed(docs, text_or_empty(), encode, columns, BATCH_BYTES)
 
 
 def decode_tokens(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkcast.errors import InputError
-from rinkcast.llm.batches import CHUNK_BYTES, chunk_bounds, lengths_of, with_computed
+from rinkcast.llm.batches import CHUNK_BYTES, bound_batches, chunk_bounds, lengths_of, with_computed
 from rinkcast.llm.documents import text_or_empty
 
 UNDETERMINED = "und"
@@ -75,6 +75,7 @@ def train_profiles(docs: DataFrame, size: int = LANGUAGE_PROFILE_SIZE) -> Langua
     Rows without `lang` or letters teach nothing, repeated rows count each time, and equally
     frequent n-grams rank by length, then alphabetically. Over `MAX_LANGUAGES` are refused.
     """
+    bound_batches(docs.sparkSession)
     labelled = docs.select("lang", "text").dropna()
     counts = labelled.mapInArrow(_count_by_language, "lang string, ngram long, n long")
     totals = counts.groupBy("lang", "ngram").agg(F.sum("n").alias("n"))
