@@ -11,6 +11,7 @@ from rinkcast.errors import InputError
 from rinkcast.joins import broadcast_if_few, look_up
 from rinkcast.llm.arrays import let, running
 from rinkcast.llm.documents import text_or_empty
+from rinkcast.operators.ordered import scan_in_order
 
 TURNS_PER_PART = 256
 
@@ -54,28 +55,29 @@ class ChatTemplate:
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """Rows of `conv_id`, `part`, the `formatted` text and its `loss_spans`, after one shuffle.
+    """Rows of `conv_id`, `part`, the `formatted` text and its `loss_spans`.
 
     Adjacent turns of one role merge into one message. The spans (code points from 0, end exclusive)
-    cover each text of the trained role and no marker. Every `turns_per_part` turn numbers begin a
-    new self-contained part, so no task gathers an endless conversation. The parts in ascending
-    order, put end to end, are the whole conversation.
+    cover each whole text of the trained role and no marker. A conversation of up to
+    `turns_per_part` rows, however they are numbered, is part 0 and is shuffled once. A longer one
+    is cut into self-contained parts of that many rows, so no task gathers an endless conversation.
+    The parts in ascending order, put end to end, are the whole conversation.
 
     Null roles and texts count as empty. Rows with equal turn numbers, repeated rows too, all stay,
-    ordered by role and text. A null turn comes last in part 0, and the rows without `conv_id` form
-    one conversation. Other columns are ignored.
+    ordered by role, and within a part by text. Null turns come last, and the rows without `conv_id`
+    form one conversation. Other columns are ignored, and an empty table gives no rows.
     """
+    if turns_per_part < 1:
+        raise InputError("a part needs room for at least one turn")
     turn = F.struct(
         F.isnull("turn").alias("is_unnumbered"),
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         text_or_empty().alias("text"),
     )
-    part = F.coalesce(F.expr(f"turn div {turns_per_part:d}"), F.lit(0)).alias("part")
-    parts = turns.select("conv_id", part, turn.alias("turn")).groupBy("conv_id", "part")
-    ordered = parts.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    pieces = _pieces(_messages(F.col("turns")), template)
-    return ordered.select("conv_id", "part", F.inline(F.array(let(pieces, _concatenated))))
+    parts = _gather_parts(turns.select("conv_id", turn.alias("turn")), turns_per_part)
+    pieces = _pieces(_messages(F.sort_array("turns")), template)
+    return parts.select("conv_id", "part", F.inline(F.array(let(pieces, _concatenated))))
 
 
 def read_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:
@@ -136,6 +138,39 @@ def audit_formatted(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -
     )
 
 
+def _gather_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Per `conv_id` and `part`, its `turns` in any order."""
+
+    def undivided(short: DataFrame) -> DataFrame:
+        gathered = short.groupBy("conv_id").agg(F.collect_list("turn").alias("turns"))
+        return gathered.selectExpr("conv_id", "0L AS part", "turns")
+
+    sizes = rows.groupBy("conv_id").count()
+    long_ones = broadcast_if_few(sizes.where(F.col("count") > turns_per_part).select("conv_id"))
+    if long_ones.isEmpty():
+        return undivided(rows)
+    short, long = (look_up(rows, long_ones, ["conv_id"], how) for how in ("left_anti", "left_semi"))
+    return undivided(short).union(_cut_into_parts(long, turns_per_part))
+
+
+def _cut_into_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Count off the rows of long conversations, by a running total that many tasks share.
+
+    The copies of a row travel as one, and are repeated only in the parts that they fall into. The
+    digest stands for the text in the order, since Spark samples the keys of a range partitioning.
+    """
+    distinct = rows.groupBy("conv_id", "turn").agg(F.count("*").alias("copies"))
+    keyed = distinct.withColumn("place", F.col("turn").withField("text", F.md5("turn.text")))
+    counted = scan_in_order(keyed, ["conv_id"], ["place"], totals={"so_far": F.col("copies")})
+    room = f"{turns_per_part:d}"
+    spanned = F.expr(f"sequence((so_far - copies) div {room}, (so_far - 1) div {room})")
+    in_part = f"least(so_far, (part + 1) * {room}) - greatest(so_far - copies, part * {room})"
+    runs = F.collect_list(F.struct("turn", F.expr(in_part).cast("int").alias("copies")))
+    turns = F.flatten(F.transform(runs, lambda run: F.array_repeat(run.turn, run.copies)))
+    placed = counted.withColumn("part", F.explode(spanned))
+    return placed.groupBy("conv_id", "part").agg(turns.alias("turns"))
+
+
 def _messages(turns: Column) -> Column:
     """Fold ordered turns into messages of a `role` and the `texts` that it said in a row."""
 

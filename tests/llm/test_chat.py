@@ -80,6 +80,26 @@ def test_an_endless_conversation_comes_in_bounded_parts(spark):
     assert read == [list(map(str, range(25)))[at : at + 10] for at in (0, 10, 20)]
 
 
+def test_turns_merge_however_far_apart_their_numbers_are(spark):
+    rows = [(1, -5000, "user", "a"), (1, 2**40, "user", "b"), (1, None, "assistant", "c")]
+    (part,) = chat.format_conversations(turns(spark, rows)).collect()
+    assert (part.part, part.formatted) == (0, "<s>user[TEXT]a[MORE]b</s><s>assistant[TEXT]c</s>")
+
+
+def test_floods_of_copies_ties_and_null_keys_come_in_bounded_parts_too(spark, many_slices):
+    ties = [f"tie {n}" for n in range(17)]
+    rows = [(None, 0, "user", "again")] * 25 + [(None, None, "assistant", text) for text in ties]
+    rows += [(2, turn, "user", "fits") for turn in range(10)]
+    parts = chat.format_conversations(turns(spark, rows), turns_per_part=10)
+    read = parts.withColumn("texts", chat.read_turns(F.col("formatted")).text)
+    texts = {key: part["texts"] for key, part in by_key(read, "conv_id", "part").items()}
+
+    assert texts.pop((2, 0)) == ["fits"] * 10
+    assert [len(texts[None, part]) for part in range(len(texts))] == [10, 10, 10, 10, 2]
+    whole = [text for part in range(len(texts)) for text in texts[None, part]]
+    assert whole[:25] == ["again"] * 25 and sorted(whole[25:]) == sorted(ties)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert chat.audit_formatted(chat.format_conversations(turns(spark, []))).collect() == []
 
