@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkcast.frames import checkpointed
+from rinkcast.joins import broadcast_if_few, look_up
 from rinkcast.llm.batches import with_computed
 from rinkcast.llm.documents import text_or_empty
 from rinkcast.llm.lookups import join_with_hot_keys
@@ -91,15 +92,7 @@ def host_of(source: Column) -> Column:
 
 def check_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Per row: `doc_id`, `host`, the `COUNTS`, a flag for each rule, and `failed` if any is set."""
-    measured = with_computed(
-        docs.select("doc_id", host_of(F.col("source")).alias("host"), "text"),
-        text_or_empty().cast("binary"),
-        lambda texts: [count_text(text) for text in texts.to_pylist()],
-        ", ".join(f"{name} long" for name in (*COUNTS, "n_lines")),
-    )
-    failures = rules.failures()
-    failed = reduce(operator.or_, failures.values())
-    return measured.drop("text").withColumns({**failures, "failed": failed})
+    return _checked(docs.select("doc_id", host_of(F.col("source")).alias("host"), "text"), rules)
 
 
 def fit_beta_prior(hosts: DataFrame) -> BetaPrior:
@@ -149,3 +142,28 @@ def apply_host_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     )
     judged = join_with_hot_keys(checked, verdicts, "host", "host_docs")
     return judged.withColumn("kept", ~F.col("failed") & ~F.col("host_rejected"))
+
+
+def keep_passing(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """The rows that `apply_host_rules` marks as kept, unchanged and with all their columns.
+
+    The texts of accepted hosts are measured a second time, which spares them a join by id.
+    """
+    hosts = judge_hosts(check_documents(docs, rules), rules)
+    rejected = broadcast_if_few(hosts.where("host_rejected").select("host"))
+    rows = docs.select(F.struct("*").alias("row"), host_of(F.col("source")).alias("host"), "text")
+    trusted = look_up(rows, rejected, ["host"], "left_anti")
+    return _checked(trusted, rules).where("NOT failed").select("row.*")
+
+
+def _checked(rows: DataFrame, rules: Rules) -> DataFrame:
+    """`rows` with the counts and the flags of their `text` in its place."""
+    measured = with_computed(
+        rows,
+        text_or_empty().cast("binary"),
+        lambda texts: [count_text(text) for text in texts.to_pylist()],
+        ", ".join(f"{name} long" for name in (*COUNTS, "n_lines")),
+    )
+    failures = rules.failures()
+    failed = reduce(operator.or_, failures.values())
+    return measured.drop("text").withColumns({**failures, "failed": failed})

@@ -94,5 +94,17 @@ def test_the_query_on_odd_rows_and_at_the_limits(spark, tmp_path):
     assert {row.doc_id for row in rows if row.kept} & set(range(4)) == {1, 2}
 
 
+def test_filtering_keeps_the_passing_rows_of_accepted_hosts_unchanged(spark):
+    good = made_up.numbered(map(made_up.prose, range(30)), source="good.example")
+    passing = [*good, good[0], {"text": made_up.prose(30)}]
+    spam = made_up.numbered(["buy"] * 30 + [made_up.prose(31)], source="http://spam.example/a")
+    failing = made_up.numbered([None, "", "too short"], source="good.example")
+    wide = made_up.with_clashing_columns(made_up.frame(spark, passing + spam + failing), "failed")
+    kept = quality_rules.keep_passing(wide)
+    assert kept.dtypes == wide.dtypes
+    assert Counter(kept.collect()) == Counter(wide.take(len(passing)))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert quality_rules.apply_host_rules(made_up.frame(spark, [])).collect() == []
+    assert quality_rules.keep_passing(made_up.frame(spark, [])).collect() == []
