@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rinkcast.functions.clock import seconds_remaining
 from rinkcast.functions.games import flag_of, home_lead, shots_by, timed_flag, xg_by
 from rinkcast.functions.strength import skaters, strength_state
 from rinkcast.operators.cleaning import with_situation
-from rinkcast.operators.timeline import Measure, Running, Trailing, WholeGame, along_games
+from rinkcast.operators.timeline import Measure, Previous, Running, Trailing, WholeGame, along_games
 from rinkcast.schemas import BUILT_STATES, GAME, PLAY_ORDER, SHOT, SHOTS, SIDES, TARGET
 
 MOMENTUM_MINUTES = (2, 5)
@@ -32,6 +33,9 @@ STATE_INPUTS = tuple(
     if name in BUILT_STATES or name in TIMELINE_COLUMNS or name.endswith("_skaters_on_ice")
 )
 
+# The fields of `game_faults`: what can be wrong with the clock of a game.
+GAME_FAULTS = ("falling_time", "missing_periods", "rising_time_remaining")
+
 _QUANTITIES = {"shots": shots_by, "xg": xg_by}
 
 
@@ -59,18 +63,28 @@ def build_game_states(
     to_period_end: bool = False,
     blank_unknown_xg: bool = False,
     in_game_order: bool = False,
+    with_faults: bool = False,
 ) -> DataFrame:
     """The full state at every distinct shot.
 
     Cleaned shots keep their label. Other shots take the earliest result noted in their game. A shot
     without xG adds 0 to the totals; with `blank_unknown_xg`, its own state shows no xG totals.
+    `with_faults` adds `game_faults` under the same shuffle and sort: the `GAME_FAULTS` on the first
+    state of each game, and null on the others.
     """
     is_labelled = TARGET in shots.columns
     measures: list[Measure] = [totals(), *(momentum("shots", m) for m in MOMENTUM_MINUTES)]
     if not is_labelled:
         measures.insert(1, WholeGame({"_result": F.min(timed_flag("home_team_won"))}))
     inputs = shots.selectExpr(*STATE_INPUTS, TARGET if is_labelled else "home_team_won")
-    states = along_games(inputs, GAME, *measures, in_game_order=in_game_order)
+    shown = [F.col(name).cast(kind) for name, kind in BUILT_STATES.items()]
+    if with_faults:
+        earlier, verdicts, faults = _clock_audit(to_period_end)
+        measures.insert(1, earlier)
+        states = along_games(inputs, GAME, *measures, then=[verdicts], in_game_order=in_game_order)
+        shown.append(faults)
+    else:
+        states = along_games(inputs, GAME, *measures, in_game_order=in_game_order)
     if not is_labelled:
         states = states.withColumn(TARGET, flag_of(F.col("_result")))
     if blank_unknown_xg:
@@ -80,7 +94,7 @@ def build_game_states(
     states = states.withColumn("score_differential", home_lead("{}_team_goals"))
     if in_game_order:
         states = states.sortWithinPartitions(*GAME, *PLAY_ORDER)
-    return states.selectExpr(*(f"{kind}({name}) AS {name}" for name, kind in BUILT_STATES.items()))
+    return states.select(shown)
 
 
 def with_differentials(states: DataFrame) -> DataFrame:
@@ -121,3 +135,21 @@ def strength_perspectives(shots: DataFrame) -> DataFrame:
     return shots.select(*SHOT, home, away).distinct().select(
         *SHOT, *(strength_state(home, away, view).alias(name) for name, view in views.items())
     )
+
+
+def _clock_audit(to_period_end: bool) -> tuple[Previous, WholeGame, Column]:
+    """What a state needs of the one before it, what its game then gathers, and `game_faults`."""
+    time, period = F.col("time_elapsed"), F.col("period")
+    remaining = seconds_remaining(time, period, to_period_end=to_period_end)
+    # The time falls somewhere in recording order exactly if the id falls somewhere in play order.
+    timed_shot = F.when(time.isNotNull(), F.col("shot_id"))
+    earlier = {"_follows": F.lit(True), "_shot_before": timed_shot, "_remaining_before": remaining}
+    verdicts = {
+        "_time_falls": F.max(timed_shot < F.col("_shot_before")),
+        "_periods": F.collect_set(F.when(period >= 1, period)),
+        "_remaining_rises": F.max(remaining > F.col("_remaining_before")),
+    }
+    tests = ("_time_falls", "size(_periods) < array_max(_periods)", "_remaining_rises")
+    flags = (F.expr(f"({test}) IS TRUE").alias(name) for name, test in zip(GAME_FAULTS, tests))
+    faults = F.when(F.isnull("_follows"), F.struct(*flags)).alias("game_faults")
+    return Previous(earlier), WholeGame(verdicts), faults

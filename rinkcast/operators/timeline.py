@@ -7,6 +7,7 @@ on which no task ever holds a whole game. Both routes give the same rows.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window
@@ -124,6 +125,7 @@ def along_games(
     rows: DataFrame,
     game: Sequence[str],
     *measures: Measure,
+    then: Sequence[Measure] = (),
     sized_by: DataFrame | None = None,
     in_game_order: bool = False,
 ) -> DataFrame:
@@ -131,19 +133,20 @@ def along_games(
 
     Hot games are looked for at once, in the key columns of `rows`. If those are costly to compute,
     pass the table they came from as `sized_by`. With `in_game_order`, partitions hold consecutive
-    games, which suits a sorted write.
+    games, which suits a sorted write. The measures in `then` may read the columns of the others.
     """
+    steps = [measures, then] if then else [measures]
     hot_games = _find_hot_games(rows if sized_by is None else sized_by, game)
     if not hot_games:
-        return _over_whole_games(rows, game, measures, in_game_order)
+        return _over_whole_games(rows, game, steps, in_game_order)
     if len(hot_games) > _MAX_BROADCAST_GAMES:
-        result = _over_slices(rows, game, measures)
+        result = _over_slices(rows, game, steps)
     else:
         key_columns = dict(rows.select(*game).dtypes)
         keys = F.broadcast(from_records(rows.sparkSession, hot_games, key_columns))
         usual, hot = (look_up(rows, keys, game, how) for how in ("left_anti", "left_semi"))
-        result = _over_whole_games(usual, game, measures, False).unionByName(
-            _over_slices(hot, game, measures)
+        result = _over_whole_games(usual, game, steps, False).unionByName(
+            _over_slices(hot, game, steps)
         )
     return result.repartitionByRange(*game, *PLAY_ORDER) if in_game_order else result
 
@@ -158,7 +161,7 @@ def _find_hot_games(rows: DataFrame, game: Sequence[str]) -> list[dict]:
 
 
 def _over_whole_games(
-    rows: DataFrame, game: Sequence[str], measures: Sequence[Measure], in_game_order: bool
+    rows: DataFrame, game: Sequence[str], steps: Sequence[Sequence[Measure]], in_game_order: bool
 ) -> DataFrame:
     if in_game_order:
         rows = rows.repartitionByRange(*game)
@@ -166,13 +169,17 @@ def _over_whole_games(
     shot_before = F.lag("shot_id").over(Window.partitionBy(*game).orderBy(*PLAY_ORDER))
     flagged = rows.withColumn("_is_copy", shot_before == F.col("shot_id"))
     shots = flagged.where("_is_copy IS NOT TRUE").drop("_is_copy")
-    return shots.withColumns(
-        {name: column for measure in measures for name, column in measure.windows(game).items()}
-    )
+    for step in steps:
+        shots = shots.withColumns(
+            {name: column for measure in step for name, column in measure.windows(game).items()}
+        )
+    return shots
 
 
-def _over_slices(rows: DataFrame, game: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
+def _over_slices(
+    rows: DataFrame, game: Sequence[str], steps: Sequence[Sequence[Measure]]
+) -> DataFrame:
     shots = rows.dropDuplicates([*game, "shot_id"])
-    for measure in measures:
+    for measure in chain.from_iterable(steps):
         shots = measure.add_in_slices(shots, game)
     return shots
