@@ -15,6 +15,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Eleven points on -1..1 are exact up to degree 21, enough for a path over all 22 model inputs.
 _POINTS, _WEIGHTS = np.polynomial.legendre.leggauss(11)
 
+# A task keeps 128 MB of Shapley values between batches, and works out any others again.
+MAX_KEPT_VALUES = 1 << 24
+
 
 class Node(NamedTuple):
     """A leaf with a `value`, or a split that sends a `feature` below `threshold` to `yes`."""
@@ -36,11 +39,31 @@ class _Condition(NamedTuple):
     share: float = 1.0
 
 
-def margins(trees: Sequence[Node], batch: pa.StructArray) -> pa.Array:
+class _Leaf:
+    """A leaf that remembers its Shapley values for the patterns of met conditions seen so far."""
+
+    def __init__(self, value: float, path: Mapping[str, _Condition]) -> None:
+        self.value, self.path = value, path
+        self._patterns, self._values = np.empty(0, np.intp), np.empty((len(path), 0))
+
+    def shapley_values(self, met: np.ndarray, room: int) -> np.ndarray:
+        """Per feature of the path, its value for each pattern in `met`; up to `room` are kept."""
+        n_known, values = len(self._patterns), self._values
+        places, patterns = pd.factorize(np.concatenate([self._patterns, met]))
+        if len(patterns) > n_known:
+            shares = np.array([condition.share for condition in self.path.values()])
+            values = np.hstack([values, self.value * _path_weights(shares, patterns[n_known:])])
+            if values.size <= room:
+                self._patterns, self._values = patterns, values
+        return values.take(places[n_known:], axis=1)
+
+
+def margins(trees: Sequence[Node], batches: Iterator[pa.StructArray]) -> Iterator[pa.Array]:
     """The sum of the leaves that each row reaches."""
-    numbers, total = _fields(batch), np.zeros(len(batch))
-    for tree in trees:
-        pending = [(tree, np.arange(len(batch)))]
+    for batch in batches:
+        numbers, total = _fields(batch), np.zeros(len(batch))
+        every_row = np.arange(len(batch))
+        pending = [(tree, every_row) for tree in reversed(trees)]
         while pending:
             node, rows = pending.pop()
             if node.feature is None:
@@ -49,26 +72,29 @@ def margins(trees: Sequence[Node], batch: pa.StructArray) -> pa.Array:
                 is_below = numbers[node.feature].take(rows) < node.threshold
                 pending.append((node.yes, rows.compress(is_below)))
                 pending.append((node.no, rows.compress(~is_below)))
-    return pa.array(total)
+        yield pa.array(total)
 
 
-def shapley_values(trees: Sequence[Node], batch: pa.StructArray) -> pa.StructArray:
+def shapley_values(
+    trees: Sequence[Node], batches: Iterator[pa.StructArray]
+) -> Iterator[pa.StructArray]:
     """Each feature's exact Shapley value for each row.
 
-    A leaf's share depends only on which conditions of its path a row meets. It is worked out once
-    for each pattern that occurs, so a deep path costs no more than the rows of the batch.
+    A leaf's share depends only on which conditions of its path a row meets. A task works it out
+    once for each pattern that occurs, so a deep path costs no more than the rows that it sees.
     """
-    numbers = _fields(batch)
-    values = {feature: np.zeros(len(batch)) for feature in numbers}
-    for leaf_value, path in (leaf for tree in trees for leaf in leaf_paths(tree, {})):
-        met = np.zeros(len(batch), np.intp)
-        for bit, (feature, (low, high, _)) in enumerate(path.items()):
-            met += ((low <= numbers[feature]) & (numbers[feature] < high)) * (1 << bit)
-        pattern_of_row, patterns = pd.factorize(met)
-        shares = np.array([condition.share for condition in path.values()])
-        for feature, weights in zip(path, leaf_value * _path_weights(shares, patterns)):
-            values[feature] += weights.take(pattern_of_row)
-    return pa.StructArray.from_arrays(list(values.values()), list(values))
+    leaves = [_Leaf(*leaf) for tree in trees for leaf in leaf_paths(tree, {})]
+    for batch in batches:
+        numbers = _fields(batch)
+        totals = {feature: np.zeros(len(batch)) for feature in numbers}
+        for leaf in leaves:
+            met = np.zeros(len(batch), np.intp)
+            for bit, (feature, (low, high, _)) in enumerate(leaf.path.items()):
+                met += ((low <= numbers[feature]) & (numbers[feature] < high)) * (1 << bit)
+            values = leaf.shapley_values(met, MAX_KEPT_VALUES // len(leaves))
+            for feature, own_values in zip(leaf.path, values):
+                totals[feature] += own_values
+        yield pa.StructArray.from_arrays(list(totals.values()), list(totals))
 
 
 def branch_sums(trees: Sequence[Node], batch: pa.StructArray) -> np.ndarray:

@@ -15,6 +15,7 @@ from itertools import count
 from statistics import fmean
 from typing import Any, Self
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -158,7 +159,12 @@ class TreeEnsemble:
     def _in_batches(self, kernel: Callable, result_type: str) -> Column:
         trees = self.trees
         numbers = F.struct(*(self.encoding.number(name).alias(name) for name in self.features))
-        return F.arrow_udf(lambda batch: kernel(trees, batch), result_type)(numbers)
+
+        @F.arrow_udf(result_type)
+        def applied(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return kernel(trees, batches)
+
+        return applied(numbers)
 
 
 def split_importance(nodes: DataFrame, models: Sequence[str]) -> DataFrame:

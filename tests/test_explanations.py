@@ -1,11 +1,13 @@
 """Shapley values against their definition, a sum over all coalitions of features."""
 
 import math
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from rinkcast.models import trees
+from rinkcast.models import tree_kernels, trees
 from rinkcast.models.inspection import explain_trees, inversion_probes
 from rinkcast.models.tree_kernels import Node
 from rinkcast.models.trees import TreeEnsemble
@@ -68,6 +70,22 @@ def test_tree_contributions_are_the_exact_shapley_values(spark, dirty_data):
         assert found[key][0][-2:] == pytest.approx((base_margin, margin))
 
 
+@pytest.mark.parametrize(("room", "times_per_leaf"), [(1000, 2), (0, 3)])
+def test_a_task_works_out_a_pattern_again_only_if_it_has_no_room(monkeypatch, room, times_per_leaf):
+    inner = Node(6, 0.0, "b", 0.5, None, Node(2, 1.0), Node(4, -2.0))
+    model = [Node(10, 0.0, "a", 0.5, None, inner, Node(4, 3.0))]
+    rows = pa.array([{"a": a, "b": b} for a in (0.0, 1.0) for b in (0.0, 1.0)])
+    batches = [rows[2:], rows, rows[1:]]
+    expected = [next(tree_kernels.shapley_values(model, [batch])) for batch in batches]
+
+    weigh = Mock(wraps=tree_kernels._path_weights)
+    monkeypatch.setattr(tree_kernels, "_path_weights", weigh)
+    monkeypatch.setattr(tree_kernels, "MAX_KEPT_VALUES", room)
+    for found, alone in zip(tree_kernels.shapley_values(model, batches), expected, strict=True):
+        assert found.to_pylist() == [pytest.approx(row) for row in alone.to_pylist()]
+    assert weigh.call_count == 3 * times_per_leaf
+
+
 def test_requested_moments_are_explained_by_their_nearest_state(spark, dirty_data):
     asked = """(
         SELECT game_id_unique, game_minute, count(DISTINCT request_id) AS n_requests
