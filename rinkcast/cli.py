@@ -67,6 +67,7 @@ JOBS: Sequence[Callable] = (
     phases.run_all_phases,
     phases.run_phase,
     deliveries.load_new_files,
+    deliveries.publish_delivered_games,
     feed.ingest_shots,
     feed.track_game_states,
     feed.track_win_probability,

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rinkcast.export_columns import SOURCE_HEADERS
 from rinkcast.operators.states import RUNNING_COLUMNS
 from rinkcast.queries import sql_parts as sql
 from rinkcast.queries.forecasts import CALIBRATION_ERRORS_SQL, MODEL_METRICS_SQL
+from rinkcast.queries.raw import RAW_SHOTS_TO_FEATURES_SQL
 from rinkcast.queries.stored_models import TUNED
 from rinkcast.session import new_work_folder
 from rinkcast.sources.tables import table_path
@@ -33,6 +35,24 @@ STREAM_LOAD_NEW_FILES_SQL = f"""
     FROM {sql.SEASON_FILES} LEFT JOIN {sql.SEASON_LINES} USING (file_name) GROUP BY 1, 2"""
 
 
+def stream_publish_delivered_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the win probabilities published as season files arrive, redoing only touched games."""
+    inputs = (table_path(data_dir, name) for name in ("shot_files", "model_nodes"))
+    output = new_work_folder(spark, "delivered-games")
+    return deliveries.publish_delivered_games(spark, *inputs, output, model_name=TUNED)
+
+
+_FIELDS = ", ".join(f"""fields[list_position(header, '{h}')] AS "{h}" """ for h in SOURCE_HEADERS)
+
+STREAM_PUBLISH_DELIVERED_GAMES_SQL = f"""
+    WITH raw_shots AS MATERIALIZED (SELECT {_FIELDS} FROM {sql.SEASON_LINES}),
+        inputs AS MATERIALIZED ({RAW_SHOTS_TO_FEATURES_SQL})
+    SELECT game_id_unique, shot_id, season, period, time_elapsed, score_differential,
+        strength_state, round(xg_differential, 6) AS xg_differential, shot_differential,
+        target_home_win, p AS home_win_prob
+    FROM ({sql.tree_scores("inputs")}) WHERE model = 'tuned'"""
+
+
 def stream_ingest_shots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the live feed exactly once, filling elapsed time from the period clock."""
     messages = table_path(data_dir, "shot_feed")

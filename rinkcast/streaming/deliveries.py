@@ -1,12 +1,19 @@
-"""Loading season files as they are delivered."""
+"""Loading season files as they are delivered, and publishing the games in them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkcast.frames import from_records
-from rinkcast.operators.cleaning import can_be_placed, typed_shots
-from rinkcast.schemas import SHOT_FILES, ddl
+from rinkcast.frames import checkpointed, from_records, union_all
+from rinkcast.functions.games import GAME_IDS_PER_SEASON, game_key
+from rinkcast.joins import broadcast_if_few, look_up
+from rinkcast.models.trees import TreeEnsemble
+from rinkcast.operators import cleaning
+from rinkcast.operators.features import with_model_inputs
+from rinkcast.operators.states import build_game_states
+from rinkcast.schemas import GAME_KEY, SHOT_FILES, TARGET, ddl
+from rinkcast.session import map_concurrently
 from rinkcast.sources import storage
+from rinkcast.sources.revisions import RevisedTable
 from rinkcast.sources.season_files import parse_deliveries, season_deliveries
 from rinkcast.sources.tables import write_table
 from rinkcast.streaming.runner import Pace, read_stream, run
@@ -19,6 +26,20 @@ LEDGER = {
     "rows_rejected": "bigint",
 }
 
+PUBLISHED_STATES = {
+    GAME_KEY: "bigint",
+    "shot_id": "bigint",
+    "season": "int",
+    "period": "int",
+    "time_elapsed": "int",
+    "score_differential": "int",
+    "strength_state": "string",
+    "xg_differential": "double",
+    "shot_differential": "int",
+    TARGET: "boolean",
+    "home_win_prob": "double",
+}
+
 
 def load_new_files(
     spark: SparkSession, deliveries: str, output: str, *, pace: Pace = Pace()
@@ -30,11 +51,8 @@ def load_new_files(
     """
 
     def load(files: DataFrame, batch: int) -> None:
-        # A few rows of deliveries hold millions of lines, so they are dealt out before parsing.
-        n_tasks = max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions())
-        lines = parse_deliveries(files.repartition(n_tasks, "file_name"))
-        shots = typed_shots(lines, keep=["file_name"])
-        status = F.when(can_be_placed(), "loaded").otherwise("rejected")
+        shots = _typed_lines(files)
+        status = F.when(cleaning.can_be_placed(), "loaded").otherwise("rejected")
         stored = write_table(
             shots.withColumn("status", status), f"{output}/shots/batch={batch}", ["status"]
         )
@@ -47,6 +65,69 @@ def load_new_files(
     return spark.read.schema(ddl(LEDGER)).parquet(f"{output}/ledger").select(*LEDGER)
 
 
+def publish_delivered_games(
+    spark: SparkSession,
+    deliveries: str,
+    model: str,
+    output: str,
+    *,
+    model_name: str | None = None,
+    pace: Pace = Pace(),
+) -> DataFrame:
+    """Keep the win probability at every delivered shot published, redoing only touched games.
+
+    A game can span files, so a later one can revise its rows, change its label or withdraw it as a
+    shootout. Each batch therefore stores its typed rows under ``shots`` and rebuilds its games from
+    all that is stored of them. Both ``shots`` and ``published`` are kept in parts by range of game
+    keys, and a batch opens only its own parts. Shots without a key or with a disputed one are kept
+    under ``set_aside``, with their reason. A batch that is repeated after a stop changes nothing.
+    """
+    trees = TreeEnsemble.load(spark, model, model_name)
+    published = f"{output}/published"
+    part = F.expr(f"concat_ws('-', 'games', {GAME_KEY} div {GAME_IDS_PER_SEASON})")
+
+    def publish(files: DataFrame, batch: int) -> None:
+        session = files.sparkSession
+        placed = _typed_lines(files).where(cleaning.can_be_placed())
+        keyed = placed.withColumn(GAME_KEY, game_key()).withColumn("part", part)
+        arrived = write_table(keyed, f"{output}/shots/batch={batch}", ["part"])
+        games = broadcast_if_few(arrived.select(GAME_KEY).distinct())
+        touched = [name for (name,) in games.select(part).distinct().collect()]
+        if not touched:
+            return
+        stored = session.read.schema(arrived.schema).parquet(f"{output}/shots")
+        shots = look_up(stored.where(F.col("part").isin(touched)), games, [GAME_KEY], "left_semi")
+        cleaned = cleaning.clean_placed_shots(shots)
+        ambiguous = checkpointed(cleaning.ambiguous_shots(cleaned))
+        scored = checkpointed(_scored_states(cleaning.unambiguous_shots(cleaned, ambiguous), trees))
+
+        def replace_games(name: str) -> None:
+            table = RevisedTable(session, f"{published}/{name}")
+            table.patch(scored.where(part == name), [GAME_KEY], cleared=games.where(part == name))
+
+        RevisedTable(session, f"{output}/set_aside").patch(ambiguous, [GAME_KEY], cleared=games)
+        map_concurrently(spark, replace_games, touched)
+
+    stream = read_stream(spark, deliveries, SHOT_FILES, pace)
+    run(spark, stream.writeStream.foreachBatch(publish), output, pace)
+    names = storage.names_matching(spark, published, "games*")
+    parts = [RevisedTable(spark, f"{published}/{name}").read() for name in names]
+    return union_all(parts) if parts else from_records(spark, [], PUBLISHED_STATES)
+
+
+def _typed_lines(files: DataFrame) -> DataFrame:
+    # A few rows of deliveries hold millions of lines, so they are dealt out before parsing.
+    n_tasks = max(files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions())
+    lines = parse_deliveries(files.repartition(n_tasks, "file_name"))
+    return cleaning.typed_shots(lines, keep=["file_name"])
+
+
+def _scored_states(shots: DataFrame, trees: TreeEnsemble) -> DataFrame:
+    scored = trees.score(with_model_inputs(build_game_states(shots)), "home_win_prob")
+    rounded = scored.withColumn("xg_differential", F.round("xg_differential", 6))
+    return rounded.select(*PUBLISHED_STATES)
+
+
 def _ledger(files: DataFrame, stored: DataFrame) -> DataFrame:
     counts = stored.groupBy("file_name").agg(
         F.count("*").alias("rows_read"),

@@ -4,6 +4,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,6 +20,11 @@ from tests.support import assert_same_rows, run_sql, write_rows
 
 JOBS = {
     "files": (deliveries.load_new_files, "shot_files", streams.STREAM_LOAD_NEW_FILES_SQL),
+    "games": (
+        deliveries.publish_delivered_games,
+        "shot_files",
+        streams.STREAM_PUBLISH_DELIVERED_GAMES_SQL,
+    ),
     "shots": (feed.ingest_shots, "shot_feed", streams.STREAM_INGEST_SHOTS_SQL),
     "states": (feed.track_game_states, "shot_feed", streams.STREAM_GAME_STATES_SQL),
     "board": (feed.track_win_probability, "shot_feed", streams.STREAM_LIVE_WIN_PROBABILITY_SQL),
@@ -38,7 +44,7 @@ class Stream:
         job, self.table, self.statement = JOBS[name]
         self.folder, self.source = folder, folder / f"{self.table}.parquet"
         self.source.mkdir()
-        if job is feed.track_win_probability:
+        if job in (feed.track_win_probability, deliveries.publish_delivered_games):
             nodes = write_rows(folder / "model_nodes.parquet", made_up.model_nodes(), MODEL_NODES)
             job = partial(job, model=nodes, model_name="tuned")
         output, pace = str(folder / "output"), Pace(max_files=1)
@@ -111,6 +117,30 @@ def test_a_batch_neither_reads_nor_rewrites_the_seasons_that_it_does_not_touch(
     assert used and all("games-2030" in location for location in used)
 
 
+def test_a_later_file_revises_relabels_or_withdraws_only_its_games(spark, tmp_path, monkeypatch):
+    stream, output = Stream(spark, "games", tmp_path), tmp_path / "output"
+
+    def deliver(name: str, *lines: str) -> None:
+        content = "\n".join(["season,game_id,shotID,period,time,homeTeamWon", *lines])
+        delivery = {"file_name": f"shots_{name}.csv", "content": content}
+        write_rows(stream.source / f"{name}.parquet", [delivery], TABLES["shot_files"])
+
+    deliver("first", "2023,1,1,1,50,1", "2024,1,1,1,50,1", "2024,2,1,1,50,1", "2024,3,1,1,50,1")
+    assert stream.run().count() == 4
+    resent, earlier_result = "2024,1,1,1,50,1", "2024,1,2,1,10,0"
+    shootout, disputed = "2024,2,2,5,3900,1", "2024,3,1,1,51,1"
+    deliver("second", resent, earlier_result, shootout, disputed)
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped"):
+        patched.setattr(deliveries, "map_concurrently", Mock(side_effect=RuntimeError("stopped")))
+        stream.run()
+
+    published = stream.run().select("game_id_unique", "shot_id", "target_home_win").collect()
+    assert sorted(published) == [(202300001, 1, True), (202400001, 1, False), (202400001, 2, False)]
+    aside = RevisedTable(spark, str(output / "set_aside")).read().select("time_elapsed", "reason")
+    assert sorted(aside.collect()) == [(50, "conflicting_rows"), (51, "conflicting_rows")]
+    assert len(list((output / "published" / "games-2023").iterdir())) == 1
+
+
 def test_with_an_interval_a_job_runs_until_it_is_stopped(spark, tmp_path):
     stream = Stream(spark, "shots", tmp_path)
     with ThreadPoolExecutor(1) as pool:
