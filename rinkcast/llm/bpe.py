@@ -61,7 +61,9 @@ class Tokenizer:
 def encode_documents(docs: DataFrame, tokenizer: Tokenizer, decode: bool = False) -> DataFrame:
     """Add the `token_ids` of each whole text, without a shuffle; none if it is null or empty.
 
-    With `decode`, the same task also adds `decoded`, the bytes that the ids spell.
+    With `decode`, the same task also adds `decoded`, the bytes that the ids spell. Of equally
+    ranked pairs the leftmost merges first. Repeated rows all stay, as do other columns unless they
+    have a result's name, and an empty table gives no rows.
     """
 
     def encode(texts: pa.Array) -> pa.StructArray:

@@ -121,7 +121,8 @@ def flag_contaminated(
     """Add `contaminated`, `n_items`, and the `first_word` and `end_word` of all overlaps, or null.
 
     Every row stays and is judged by its own text, also if its id is null or repeated. An empty
-    benchmark contaminates nothing.
+    benchmark contaminates nothing, and no documents give no rows. Other columns stay unless they
+    have a result's name.
     """
     per_document = find_overlaps(docs, benchmark, rule).groupBy("document").agg(
         F.count("*").alias("n_items"),

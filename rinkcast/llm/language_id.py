@@ -95,7 +95,8 @@ def identify_languages(
     """Add `lang_pred` and `lang_score` (0 to 1) from each whole text, without a shuffle.
 
     A text that is null or has no letter is `und` with score 0, as is every text if no language was
-    learned. Equally near languages are decided alphabetically.
+    learned. Equally near languages are decided alphabetically, and repeated rows alike. Other
+    columns stay unless they have a result's name, and an empty table gives no rows.
     """
     return with_computed(
         docs,

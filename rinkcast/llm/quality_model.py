@@ -111,7 +111,8 @@ def train_quality_model(
 def score_quality(docs: DataFrame, model: Forest) -> DataFrame:
     """Add `quality_score`, the chance from 0 to 1 that the text is good, without a shuffle.
 
-    Every row is scored on its whole text, repeated rows alike. A null text counts as empty.
+    Every row is scored on its whole text, repeated rows alike. A null text counts as empty. Other
+    columns stay, an earlier `quality_score` is replaced, and an empty table gives no rows.
     """
 
     def score(texts: pa.Array) -> list[tuple]:

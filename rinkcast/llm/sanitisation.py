@@ -49,7 +49,8 @@ def sanitise(docs: DataFrame, limits: DisclosureLimits = DisclosureLimits()) ->
 
     Every row stays. Texts without an identifier, null and empty ones too, have no spans, are not
     changed and are never shuffled. Equal texts get equal results and ids play no part. Copies count
-    in the probabilities, but only once towards `min_texts`.
+    in the probabilities, but only once towards `min_texts`. Other columns stay unless they have a
+    result's name, and an empty table gives no rows.
     """
     found = _with_spans(docs, limits)
     row, spans = F.col("row"), F.col("spans")

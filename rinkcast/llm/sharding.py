@@ -30,6 +30,7 @@ def assign_shards(
 
     `size` must be positive. Null keys come first. Rows with equal keys, however many, are ordered
     by size and then as they were read, and each has its own slot. An empty table gives no rows.
+    Other columns stay, but an earlier `shard` or `slot` is replaced.
     """
     if not 1 <= n_shards <= MAX_SHARDS:
         raise InputError(f"the number of shards must be from 1 to {MAX_SHARDS}")

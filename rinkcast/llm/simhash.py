@@ -57,6 +57,7 @@ def group_near_duplicates(
     the document with the smallest id, or of several such the one with the smallest text digest, and
     its exact repeats. Texts without words have fingerprint 0 and are linked like any other. Only
     `doc_id` and `text` are read. Equal fingerprints are searched once, however many there are.
+    An empty table gives no rows.
     """
     printed = with_fingerprints(docs.select("doc_id", "text"), shingle_words)
     rows = checkpointed(printed.select("doc_id", document_key(), "fingerprint"))
