@@ -50,6 +50,7 @@ JOBS: Sequence[Callable] = (
     training.train_baseline_models,
     training.season_backtest,
     tuning.tune_boosted_trees,
+    tuning.tune_leaf_limited_trees,
     tuning.tune_all_families,
     calibration.calibrate_and_report,
     calibration.calibrate_forecasts,

@@ -1,6 +1,7 @@
 """Gradient-boosted trees, fitted by Spark ML."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
@@ -8,11 +9,13 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
+from rinkcast.errors import InputError
 from rinkcast.frames import checkpointed
 from rinkcast.models.encoding import Encoding
 from rinkcast.models.outcome_counts import OutcomeCounts
 from rinkcast.models.tree_kernels import Node
 from rinkcast.models.trees import TreeEnsemble
+from rinkcast.operators.metrics import binary_metrics
 from rinkcast.schemas import STATE
 from rinkcast.session import map_concurrently, new_work_folder
 
@@ -109,6 +112,14 @@ class Booster:
         """The mean log loss after each tree. Spark's own loss is twice the usual one."""
         return [loss / 2 for loss in self.fitted.evaluateEachIteration(matrix.vectors)]
 
+    def roc_auc_curve(self, matrix: Matrix) -> list[float]:
+        """The exact ROC AUC after each tree. Rows with equal scores are shuffled as one count."""
+        rounds = binary_metrics(self.ensemble().score_each_round(matrix.numbers()), ["round"])
+        curve = [auc for _, auc in sorted(rounds.select("round", "roc_auc").collect())]
+        if not curve or None in curve:
+            raise InputError("the ROC AUC needs rows of both outcomes")
+        return curve
+
     def ensemble(self) -> TreeEnsemble:
         """The same model as nodes, which Spark ML shows only in the files that it saves."""
         spark, encoding = self.matrix.vectors.sparkSession, self.matrix.encoding
@@ -149,7 +160,21 @@ class LearningCurve(NamedTuple):
 def fit_until_stalled(
     fitting: Matrix, validation: Matrix, settings: BoostingSettings, patience: int
 ) -> LearningCurve:
-    """Add trees until `patience` of them in a row bring no new lowest validation loss.
+    """Add trees until `patience` of them in a row bring no new lowest validation log loss."""
+    booster, losses = grow_until_stalled(
+        fitting, settings, patience, lambda fitted: fitted.log_loss_curve(validation)
+    )
+    best = booster.ensemble().first(best_before_stall(losses, patience))
+    return LearningCurve(booster.log_loss_curve(fitting)[: len(losses)], losses, best)
+
+
+def grow_until_stalled(
+    fitting: Matrix,
+    settings: BoostingSettings,
+    patience: int,
+    losses_of: Callable[[Booster], list[float]],
+) -> tuple[Booster, list[float]]:
+    """A fit with enough trees to see any loss stall, and that loss after each tree up to the stop.
 
     Spark ML can neither wait for an improvement nor continue a fit. So a fit that ends too soon
     is repeated with more trees, of which the seed makes the first ones the same as before.
@@ -157,12 +182,11 @@ def fit_until_stalled(
     n_trees = min(round(_USUAL_STALL / settings.learning_rate) + patience, settings.n_trees)
     while True:
         booster = Booster.fit(fitting, replace(settings, n_trees=n_trees))
-        losses = booster.log_loss_curve(validation)
+        losses = losses_of(booster)
         best = best_before_stall(losses, patience)
         stop = min(best + patience, settings.n_trees)
         if stop <= n_trees:
-            fit_losses = booster.log_loss_curve(fitting)
-            return LearningCurve(fit_losses[:stop], losses[:stop], booster.ensemble().first(best))
+            return booster, losses[:stop]
         n_trees = min(2 * stop if best == n_trees else stop + patience, settings.n_trees)
 
 

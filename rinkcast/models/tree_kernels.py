@@ -18,6 +18,8 @@ _POINTS, _WEIGHTS = np.polynomial.legendre.leggauss(11)
 # A task keeps 128 MB of Shapley values between batches, and works out any others again.
 MAX_KEPT_VALUES = 1 << 24
 
+_STAGED_ROWS = 1024
+
 
 class Node(NamedTuple):
     """A leaf with a `value`, or a split that sends a `feature` below `threshold` to `yes`."""
@@ -62,19 +64,23 @@ def margins(trees: Sequence[Node], batches: Iterator[pa.StructArray]) -> Iterato
     """The sum of the leaves that each row reaches."""
     for batch in batches:
         numbers, total = _fields(batch), np.zeros(len(batch))
-        every_row = np.arange(len(batch))
-        pending = [(tree, every_row) for tree in reversed(trees)]
-        while pending:
-            node, rows = pending.pop()
-            if node.feature is None:
-                total[rows] += node.value
-            elif rows.size:
-                is_below = numbers[node.feature].take(rows) < node.threshold
-                pending.append((node.yes, rows.compress(is_below)))
-                pending.append((node.no, rows.compress(~is_below)))
+        for tree in trees:
+            _add_leaves(tree, numbers, total)
         yield pa.array(total)
 
 
+def staged_margins(trees: Sequence[Node], batches: Iterator[pa.StructArray]) -> Iterator[pa.Array]:
+    """For each row, the list of its margins after the first tree, the first two, and so on."""
+    for batch in batches:
+        for start in range(0, len(batch), _STAGED_ROWS):
+            rows = batch[start : start + _STAGED_ROWS]
+            numbers, steps = _fields(rows), np.zeros((len(trees), len(rows)))
+            for tree, step in zip(trees, steps):
+                _add_leaves(tree, numbers, step)
+            offsets = np.arange(len(rows) + 1, dtype=np.int32) * len(trees)
+            yield pa.ListArray.from_arrays(offsets, steps.cumsum(axis=0).T.ravel())
+
+
 def shapley_values(
     trees: Sequence[Node], batches: Iterator[pa.StructArray]
 ) -> Iterator[pa.StructArray]:
@@ -142,6 +148,18 @@ def leaf_paths(
     yield from leaf_paths(node.no, {**path, node.feature: above})
 
 
+def _add_leaves(tree: Node, numbers: Mapping[str, np.ndarray], total: np.ndarray) -> None:
+    pending = [(tree, np.arange(len(total)))]
+    while pending:
+        node, rows = pending.pop()
+        if node.feature is None:
+            total[rows] += node.value
+        elif rows.size:
+            is_below = numbers[node.feature].take(rows) < node.threshold
+            pending.append((node.yes, rows.compress(is_below)))
+            pending.append((node.no, rows.compress(~is_below)))
+
+
 def _path_weights(shares: np.ndarray, patterns: np.ndarray) -> np.ndarray:
     """Per feature of a path, its Shapley value of a unit leaf for each pattern of met conditions.
 

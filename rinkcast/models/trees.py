@@ -11,7 +11,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
-from itertools import count
+from itertools import accumulate, count
 from statistics import fmean
 from typing import Any, Self
 
@@ -93,6 +93,16 @@ class TreeEnsemble:
         """`rows` with the home win probability as `column`."""
         return self.with_margin(rows, column).withColumn(column, sigmoid(F.col(column)))
 
+    def score_each_round(self, rows: DataFrame) -> DataFrame:
+        """Each of `rows` once per `round`, from 1, with its probability `p` by so many trees."""
+        require_columns(rows, self.features, "the table to score")
+        if self.features:
+            margins = self._in_batches(tree_kernels.staged_margins, "array<double>")
+        else:
+            margins = F.lit(list(accumulate(tree.value for tree in self.trees)))
+        staged = rows.drop("round", "p").select("*", F.posexplode(margins).alias("round", "p"))
+        return staged.withColumns({"round": F.col("round") + 1, "p": sigmoid(F.col("p"))})
+
     def with_contributions(self, rows: DataFrame) -> DataFrame:
         """`rows` with the struct `contributions`: each feature's exact Shapley value in log-odds.
 

@@ -5,10 +5,12 @@ import statistics
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rinkcast.errors import InputError
 from rinkcast.models import search
 from rinkcast.models.search import Range, propose
+from rinkcast.models.tree_kernels import Node
 from rinkcast.models.trees import TreeEnsemble
 from rinkcast.operators.features import labelled_rows
 from rinkcast.operators.splits import fit_and_validation
@@ -47,6 +49,7 @@ def test_the_first_trials_lie_in_both_halves_of_the_tree_and_depth_ranges(space)
     "job",
     [
         queries.tune_boosted_trees,
+        queries.tune_leaf_limited_trees,
         queries.adaptive_parameter_search,
         tuning.tune_boosted_trees,
         phases.run_all_phases,
@@ -125,3 +128,43 @@ def test_the_named_query_lists_every_trial_with_its_settings(spark, dirty_data,
     trials = queries.tune_boosted_trees(spark, dirty_data, n_trials=5).toPandas()
     assert sorted(trials.trial_number) == [0, 1, 2, 3, 4] and trials.notna().all(axis=None)
     assert trials.learning_rate.between(0.001, 0.3).all() and trials.max_depth.between(3, 10).all()
+
+
+@pytest.mark.parametrize("splits", [True, False])
+def test_each_round_is_scored_by_the_trees_so_far(spark, splits):
+    split = Node(2.0, 0.0, "period", 2.0, 1.0, Node(1.0, -1.0), Node(1.0, 3.0))
+    model = TreeEnsemble([Node(2.0, 0.5), split if splits else Node(2.0, 3.0), Node(2.0, -2.0)])
+    rows = spark.range(0, 2500, 1, 1).selectExpr("id", "int(id % 3) AS period")
+    scored = model.score_each_round(rows).toPandas().sort_values(["id", "round"])
+    second = np.where(splits & (np.arange(2500) % 3 < 2), -0.5, 3.5)
+    margins = np.column_stack([np.full(2500, 0.5), second, second - 2]).ravel()
+    assert list(scored["round"]) == [1, 2, 3] * 2500
+    assert np.allclose(scored.p, 1 / (1 + np.exp(-margins)))
+
+
+def test_leaf_limited_trials_stop_when_their_auc_stalls(
+    spark, features, tmp_path, small_search, monkeypatch
+):
+    monkeypatch.setattr(search, "PATIENCE", 2)
+    trials = tuning.tune_leaf_limited_trees(spark, features, str(tmp_path), n_trials=5).collect()
+    for trial in trials:
+        curve = trial.validation_curve
+        assert (trial.roc_auc, trial.best_round) == (max(curve), np.argmax(curve) + 1)
+        assert len(curve) == min(trial.best_round + 2, trial.n_trees)
+    assert any(len(trial.validation_curve) < trial.n_trees for trial in trials)
+
+    best = min(trials, key=lambda trial: (-trial.roc_auc, trial.trial_number))
+    model = TreeEnsemble.load(spark, str(tmp_path / "model"))
+    assert (best.trial_rank, best.best_round) == (1, len(model.trees))
+    _, held_out = fit_and_validation(labelled_rows(read_features(spark, features), "train"))
+    scored = model.first(1).score(model.score(held_out), "first_p").toPandas()
+    assert pairwise_auc(scored.first_p, scored.label) == pytest.approx(best.validation_curve[0])
+    assert pairwise_auc(scored.p, scored.label) == pytest.approx(best.roc_auc)
+
+
+def test_rows_of_one_outcome_give_trials_without_an_auc(spark, features, tmp_path, small_search):
+    won = spark.read.parquet(features).withColumn("target_home_win", F.lit(True))
+    won.write.parquet(table_path(str(tmp_path), "feature_rows"))
+    trials = queries.tune_leaf_limited_trees(spark, str(tmp_path), n_trials=5).toPandas()
+    assert trials[["validation_aucs", "best_round", "roc_auc"]].isna().all(axis=None)
+    assert list(trials.sort_values("trial_number").trial_rank) == [1, 2, 3, 4, 5]
