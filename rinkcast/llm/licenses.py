@@ -134,7 +134,8 @@ def scan_licenses(
 
     The category is the most restrictive one found. Null and empty texts have no matches and no
     category. Whole texts are scanned in sections of bounded size, each row on its own and without
-    a shuffle; only the index of the templates travels to the executors.
+    a shuffle; only the index of the templates travels to the executors. Repeated rows all stay, as
+    do other columns unless they have a result's name, and an empty table gives no rows.
     """
     scanner = LicenseScanner(templates, settings)
     scanned = with_computed(
