@@ -1,5 +1,7 @@
 """Near-duplicate detection by SimHash (Charikar, 2002) over shingles of words."""
 
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice, repeat
 
 import numpy as np
@@ -20,6 +22,11 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 HASH_SEED = 42
 
+# A word takes over 100 bytes while it votes, so a long text is read about so much at a time.
+SECTION_BYTES = 1 << 16
+
+_WORD_END = re.compile(rb"\s|\Z")
+
 
 def simhash(text: bytes, shingle_words: int) -> int:
     """The signed 64-bit value with the bits that over half of the shingles' XXH64 hashes have.
@@ -27,12 +34,15 @@ def simhash(text: bytes, shingle_words: int) -> int:
     Only A to Z are lower-cased, and only ASCII white space ends words. Repeated shingles vote each
     time. A text of too few words is one shingle, and one without words gives 0.
     """
-    words = text.lower().split()
-    shifted = (islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
-    shingles = map(b" ".join, zip(*shifted))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return np.packbits(votes > len(hashes) // 2).view(np.int64).item()
+    votes, n_shingles, words = np.zeros(64, np.int64), 0, []
+    for section in _sections(text):
+        words += section.lower().split()
+        n_whole = max(len(words) - shingle_words + 1, 0)
+        votes += _votes(zip(*(islice(words, skip, None) for skip in range(shingle_words))))
+        n_shingles, words = n_shingles + n_whole, words[n_whole:]
+    if words and not n_shingles:
+        votes, n_shingles = _votes([words]), 1
+    return np.packbits(votes > n_shingles // 2).view(np.int64).item()
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -96,3 +106,19 @@ def drop_near_duplicates(
     packed = repeats.select(document_key(), F.struct("*").alias("row"))
     once = packed.groupBy("document").agg(F.min_by("row", F.col("row").cast("string")).alias("row"))
     return single.union(once.select("row.*"))
+
+
+def _sections(text: bytes) -> Iterator[bytes]:
+    """The whole text in consecutive stretches, cut only between words."""
+    start = 0
+    while start < len(text):
+        end = _WORD_END.search(text, start + SECTION_BYTES).end()
+        yield text[start:end]
+        start = end
+
+
+def _votes(shingles: Iterable[Sequence[bytes]]) -> np.ndarray:
+    """For each of the 64 bits, how many of the shingles' hashes have it."""
+    spelled = map(b" ".join, shingles)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, spelled, repeat(HASH_SEED)), np.uint64)
+    return np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)

@@ -45,6 +45,15 @@ def linked(spark, values: set[int], *settings) -> list[tuple[int, int]]:
     return [tuple(link) for link in anchors.link_fingerprints(rows, *settings).collect()]
 
 
+@pytest.mark.parametrize("section_bytes", [1, 3, 17, 1 << 16])
+def test_a_fingerprint_does_not_depend_on_where_the_text_is_cut(monkeypatch, section_bytes):
+    monkeypatch.setattr(simhash, "SECTION_BYTES", section_bytes)
+    draw = random.Random(section_bytes)
+    texts = ["".join(draw.choices("aBé\x1c \n\x0b", k=length)) for length in range(120)]
+    for text in [*texts, " " * 40, "a" + " " * 40 + "b", made_up.prose(4, 15_000)]:
+        assert simhash.simhash(text.encode(), 4) % 2**64 == plain_fingerprint(text)
+
+
 @pytest.mark.parametrize("distance", [0, 1, 3, 4])
 def test_anchors_find_pairs_however_their_differing_bits_are_spread(spark, distance):
     draw, values = random.Random(distance), set()
