@@ -23,6 +23,9 @@ TEXT_PROFILE_SIZE = 300
 MAX_LANGUAGES = 500
 MIN_SCORE = 0.2
 
+# Counting takes about 80 bytes a character, so a longer text is counted in halves.
+SECTION_CHARS = 1 << 16
+
 # An n-gram of up to three characters is packed into one integer.
 _CHARACTER_BITS = 21
 _WORD_EDGE = ord(" ")
@@ -31,13 +34,8 @@ _IS_LETTER = np.strings.isalpha(np.arange(sys.maxunicode + 1, dtype=np.uint32).v
 
 def count_ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The ascending distinct 1- to 3-grams of the lower-cased words, edges included, and counts."""
-    codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4").astype(np.int64)
-    letters = _IS_LETTER[codes]
-    codes[~letters] = _WORD_EDGE
-    pairs = codes[:-1] << _CHARACTER_BITS | codes[1:]
-    triples = pairs[:-1] << _CHARACTER_BITS | codes[2:]
-    ngrams = [codes[letters], pairs[letters[:-1] | letters[1:]], triples[letters[1:-1]]]
-    return np.unique(np.concatenate(ngrams), return_counts=True)
+    padded = f" {text.lower()}  "
+    return _count_section(padded, 0, len(padded) - 2)
 
 
 @dataclass(frozen=True)
@@ -125,6 +123,24 @@ def keep_known_languages(
     return judged.where(is_known).select("row.*")
 
 
+def _count_section(padded: str, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """Count the middle, the first two and all three characters of each triple that begins here."""
+    if end - start > SECTION_CHARS:
+        middle = (start + end) // 2
+        halves = _count_section(padded, start, middle), _count_section(padded, middle, end)
+        found, counts = map(np.concatenate, zip(*halves))
+        distinct, places = np.unique(found, return_inverse=True)
+        return distinct, np.bincount(places, counts).astype(np.int64)
+    codes = np.frombuffer(padded[start : end + 2].encode("utf-32-le"), "<u4").astype(np.int64)
+    letters = _IS_LETTER[codes]
+    codes[~letters] = _WORD_EDGE
+    pairs = codes[:-2] << _CHARACTER_BITS | codes[1:-1]
+    triples = pairs << _CHARACTER_BITS | codes[2:]
+    in_word = letters[1:-1]
+    ngrams = [codes[1:-1][in_word], pairs[letters[:-2] | in_word], triples[in_word]]
+    return np.unique(np.concatenate(ngrams), return_counts=True)
+
+
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, end in chunk_bounds(lengths_of(batch["text"]), CHUNK_BYTES):

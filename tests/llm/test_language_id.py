@@ -92,3 +92,14 @@ def test_too_many_languages_are_refused(spark, monkeypatch):
     monkeypatch.setattr(language_id, "MAX_LANGUAGES", 2)
     with pytest.raises(InputError, match="more than 2"):
         language_id.train_profiles(made_up.frame(spark, corpus(3)), size=10)
+
+
+@pytest.mark.parametrize("section_chars", [1, 2, 7])
+def test_counts_do_not_depend_on_where_the_text_is_cut(monkeypatch, section_chars):
+    def counted() -> list:
+        texts = ["", "a", "12 ... 34", "İ ΟΔΟΣ  x", "言葉の間に空白がない" * 3, made_up.prose(1)]
+        return [[part.tolist() for part in language_id.count_ngrams(text)] for text in texts]
+
+    in_one_piece = counted()
+    monkeypatch.setattr(language_id, "SECTION_CHARS", section_chars)
+    assert counted() == in_one_piece
