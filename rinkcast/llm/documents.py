@@ -16,7 +16,7 @@ WORD = r"[\p{L}\p{M}\p{N}]+"
 
 _NEEDED_COLUMNS = {
     "documents": ("doc_id", "text"),
-    "labels": ("doc_id", "quality"),
+    "labels": ("doc_id",),
     "benchmark": ("item_id", "text"),
     "conversations": ("conv_id", "turn", "role", "text"),
 }

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rinkcast.llm.batches import with_computed
 from rinkcast.llm.documents import text_or_empty
 from rinkcast.llm.histogram_trees import Forest, TreeSettings, fit_forest
+from rinkcast.sources.tables import require_columns
 
 MAX_TRAINING_ROWS = 100_000
 
@@ -92,6 +93,7 @@ def train_quality_model(
     Labels other than 0 and 1, and those without an id or a document, are ignored. Several labels of
     one id are averaged, and a repeated id counts once. Without labels every score is 0.5.
     """
+    require_columns(labels, ["doc_id", "quality"], "the table of labels")
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
     per_id = usable.groupBy("doc_id").agg(F.avg("quality").alias("label"))
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(per_id.count() + 1))
@@ -111,8 +113,9 @@ def train_quality_model(
 def score_quality(docs: DataFrame, model: Forest) -> DataFrame:
     """Add `quality_score`, the chance from 0 to 1 that the text is good, without a shuffle.
 
-    Every row is scored on its whole text, repeated rows alike. A null text counts as empty. Other
-    columns stay, an earlier `quality_score` is replaced, and an empty table gives no rows.
+    Every row is scored on its whole text, repeated rows alike; a task needs about 32 bytes per byte
+    of its longest text. A null text counts as empty. Other columns stay, an earlier `quality_score`
+    is replaced, and an empty table gives no rows.
     """
 
     def score(texts: pa.Array) -> list[tuple]:

@@ -12,9 +12,13 @@ from rinkcast.llm.decontamination import flag_contaminated
 from rinkcast.llm.documents import id_fold, load_corpus_table, text_or_empty
 from rinkcast.llm.identifiers import KINDS
 from rinkcast.llm.licenses import scan_licenses
+from rinkcast.llm.merkle import Manifest
+from rinkcast.llm.periodic_runs import detect_runs, summarise_runs
 from rinkcast.llm.simhash import group_near_duplicates
+from rinkcast.llm.toxicity import score_toxicity, train_toxicity_model
 
 N_SHARDS = 8
+TOXIC_FROM = 0.7
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -131,3 +135,28 @@ def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         "license_category",
         "license_matches",
     )
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's leaf in the Merkle manifest, with the proof that leads to the root."""
+    return Manifest.of(_documents(spark, data_dir)).proofs()
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity and offending sentences; a held-out third teaches nothing."""
+    docs, labels = _documents(spark, data_dir), load_corpus_table(spark, data_dir, "labels")
+    held_out = id_fold(3).eqNullSafe(1)
+    model = train_toxicity_model(docs, labels.where(~held_out))
+    score = F.col("toxicity_score")
+    return score_toxicity(spread(docs.select("doc_id", "text")), model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        score.alias("score"),
+        (score >= TOXIC_FROM).cast("int").alias("predicted"),
+        "toxic_sentences",
+    )
+
+
+def repeated_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of periodic runs and the strongest of them."""
+    return summarise_runs(detect_runs(spread(_documents(spark, data_dir))))

@@ -18,7 +18,7 @@ TABLES = {
         "source": "string",
         "n_chars": "bigint",
     },
-    "labels": {"doc_id": "bigint", "quality": "int"},
+    "labels": {"doc_id": "bigint", "quality": "int", "toxic": "int"},
     "benchmark": {"item_id": "bigint", "text": "string"},
     "conversations": {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"},
 }
