@@ -7,6 +7,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -41,6 +42,14 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """A text that changes with the content of `rows`, but not with their order."""
+    # Spark's hash passes over a null, so it would not tell in which column that stands.
+    cells = (cell for name in rows.columns for cell in (F.col(name), F.isnull(name)))
+    n_rows, total = rows.agg(F.count("*"), F.sum(F.xxhash64(*cells).cast("decimal(28, 0)"))).first()
+    return f"{n_rows} rows hashing to {total}"
+
+
 def records(summary: DataFrame) -> list[dict[str, Any]]:
     """The rows of a summary whose size does not grow with the data."""
     return [row.asDict(recursive=True) for row in summary.collect()]

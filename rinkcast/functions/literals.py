@@ -10,3 +10,8 @@ from pyspark.sql import functions as F
 def text_array(texts: Iterable[str]) -> Column:
     """A constant array of strings, sent to Spark in one call instead of one per element."""
     return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
+def double_array_sql(numbers: Iterable[float]) -> str:
+    """SQL for a constant array of one or more doubles; Spark parses it as a single literal."""
+    return f"CAST(split('{','.join(map(repr, numbers))}', ',') AS array<double>)"

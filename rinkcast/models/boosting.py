@@ -1,64 +1,61 @@
-"""Gradient-boosted trees, fitted by Spark ML."""
+"""Gradient-boosted trees under log loss, in a fit that can be stopped and continued.
+
+Every row's margin, the log-odds by the trees so far, is stored beside it. Spark ML grows candidate
+trees on the residuals, and one aggregation per round measures a candidate's splits and leaves.
+"""
 
 import math
-from collections.abc import Callable
-from dataclasses import dataclass, replace
-from typing import NamedTuple, Self
+from collections import deque
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import accumulate
+from typing import Self
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+import numpy as np
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rinkcast.errors import InputError
-from rinkcast.frames import checkpointed
+from rinkcast.frames import checkpointed, fingerprint
+from rinkcast.functions.literals import double_array_sql
+from rinkcast.functions.probability import sigmoid
 from rinkcast.models.encoding import Encoding
 from rinkcast.models.outcome_counts import OutcomeCounts
+from rinkcast.models.tree_choice import (
+    BoostingSettings,
+    Candidate,
+    Totals,
+    candidates_of,
+    choose_tree,
+)
 from rinkcast.models.tree_kernels import Node
 from rinkcast.models.trees import TreeEnsemble
-from rinkcast.operators.metrics import binary_metrics
 from rinkcast.schemas import STATE
-from rinkcast.session import map_concurrently, new_work_folder
+from rinkcast.session import map_concurrently
 
-# Boosting runs one Spark job per tree level, so tasks must be neither tiny nor huge.
+# A fit runs many short Spark jobs, so tasks must be neither tiny nor huge.
 _MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 2_000_000
 _USUAL_TASKS = 64
 
-# A first guess at the sum of learning rates after which held-out games stop improving.
-_USUAL_STALL = 5
-
+# Candidates that are grown together travel to every task, and each widens the stored rows.
+_MAX_CANDIDATES = 25
+_MAX_CANDIDATE_LEAVES = 1 << 15
 
-@dataclass(frozen=True)
-class BoostingSettings:
-    n_trees: int = 500
-    learning_rate: float = 0.05
-    max_depth: int = 6
-    max_leaves: int | None = None
-    row_share: float = 0.8
-    feature_share: float = 0.8
-    min_leaf_rows: int = 4
-    min_gain: float = 0.0
-    seed: int = 42
-
-    def estimator(self) -> GBTClassifier:
-        # Spark has no limit on leaves, so they are bounded by the depth at which all of them fit.
-        fitting_depth = self.max_leaves.bit_length() - 1 if self.max_leaves else self.max_depth
-        return GBTClassifier(
-            maxIter=self.n_trees,
-            stepSize=self.learning_rate,
-            maxDepth=min(self.max_depth, fitting_depth),
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(float(self.feature_share)),
-            minInstancesPerNode=self.min_leaf_rows,
-            minInfoGain=self.min_gain,
-            seed=self.seed,
-        )
+# The sum of learning rates after which a fit has settled, and its rounds move the margins less.
+_SETTLED = 5
 
+# Spark ML divides a row's residual by its weight, which is 0 where the model is certain.
+_LEAST_WEIGHT = 1e-6
 
 # The two families of boosted trees with their default settings.
 FAMILIES = {
     "boosted_depth": BoostingSettings(),
-    "boosted_leaves": BoostingSettings(max_depth=7, max_leaves=31, min_leaf_rows=20),
+    "boosted_leaves": BoostingSettings(
+        max_depth=7, max_leaves=31, min_leaf_rows=20, min_leaf_weight=0.001, l2_penalty=0.0
+    ),
 }
 
 
@@ -74,9 +71,7 @@ class Matrix:
     def of(cls, rows: DataFrame, encoding: Encoding) -> Self:
         """The layout follows from the rows alone, so a seed picks the same ones on any cluster."""
         counts = OutcomeCounts.of(rows)
-        busy_tasks = min(_USUAL_TASKS, counts.rows // _MIN_ROWS_PER_TASK)
-        n_tasks = max(1, busy_tasks, math.ceil(counts.rows / _MAX_ROWS_PER_TASK))
-        laid_out = encoding.assemble(rows, *STATE).repartition(n_tasks, *STATE)
+        laid_out = encoding.assemble(rows, *STATE).repartition(_tasks_for(counts), *STATE)
         vectors = laid_out.sortWithinPartitions(*STATE).drop(*STATE)
         return cls(checkpointed(vectors), encoding, counts)
 
@@ -85,117 +80,128 @@ class Matrix:
         """The matrices of the fitting and the validation rows, under one encoding."""
         return map_concurrently(fit.sparkSession, lambda r: cls.of(r, encoding), (fit, validation))
 
-    def numbers(self) -> DataFrame:
-        """The `label` and each encoded input under its name."""
-        values = self.vectors.select("label", vector_to_array("features").alias("numbers"))
-        named = (f"numbers[{at}] AS `{name}`" for at, name in enumerate(self.encoding.inputs))
-        return values.selectExpr("label", *named)
+    def fingerprint(self) -> str:
+        """A text that tells this matrix from one of other rows or inputs."""
+        content = self.vectors.select("label", vector_to_array("features").alias("numbers"))
+        return f"{', '.join(self.encoding.inputs)} in {fingerprint(content)}"
+
+    def with_margin(self, trees: Sequence[Node]) -> DataFrame:
+        """The `label`, the `features` and the `margin` that `trees` give each row."""
+        model = TreeEnsemble(trees, self.encoding)
+        return self.vectors.withColumn("margin", model.margin_of_vector("features"))
 
 
-@dataclass(frozen=True)
 class Booster:
-    """A model as Spark ML fitted it, for measuring; `ensemble` gives the form that is stored."""
+    """A fit that adds one tree per round to the trees of `start`, as many as it is asked for.
 
-    fitted: GBTClassificationModel
-    matrix: Matrix
+    Spark ML needs one pass per level however many trees it grows at once. So it grows the
+    candidates of several rounds together, each on its own draw of rows and features.
 
-    @classmethod
-    def fit(cls, matrix: Matrix, settings: BoostingSettings) -> Self:
-        return cls(settings.estimator().fit(matrix.vectors), matrix)
-
-    def forecasts(self, matrix: Matrix) -> DataFrame:
-        """The `label` and the probability `p` of each row."""
-        p = vector_to_array("probability")[1]
-        return self.fitted.transform(matrix.vectors).select("label", p.alias("p"))
-
-    def log_loss_curve(self, matrix: Matrix) -> list[float]:
-        """The mean log loss after each tree. Spark's own loss is twice the usual one."""
-        return [loss / 2 for loss in self.fitted.evaluateEachIteration(matrix.vectors)]
-
-    def roc_auc_curve(self, matrix: Matrix) -> list[float]:
-        """The exact ROC AUC after each tree. Rows with equal scores are shuffled as one count."""
-        rounds = binary_metrics(self.ensemble().score_each_round(matrix.numbers()), ["round"])
-        curve = [auc for _, auc in sorted(rounds.select("round", "roc_auc").collect())]
-        if not curve or None in curve:
-            raise InputError("the ROC AUC needs rows of both outcomes")
-        return curve
-
-    def ensemble(self) -> TreeEnsemble:
-        """The same model as nodes, which Spark ML shows only in the files that it saves."""
-        spark, encoding = self.matrix.vectors.sparkSession, self.matrix.encoding
-        folder = new_work_folder(spark, "booster")
-        self.fitted.save(folder)
-        stored = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect()
-        by_id = {(row.treeID, row.id): row for row in stored}
-
-        def linked(tree_no: int, node_id: int, weight: float) -> Node:
-            row = by_id[tree_no, node_id]
-            cover = max(float(row.rawCount), 1.0)
-            if row.leftChild < 0:
-                # Spark's trees add up to half the log-odds.
-                return Node(cover, 2 * weight * row.prediction)
-            # Spark goes left at or below its threshold, a node table only below it.
-            threshold = math.nextafter(row.split.leftCategoriesOrThreshold[0], math.inf)
-            yes, no = (linked(tree_no, child, weight) for child in (row.leftChild, row.rightChild))
-            feature = encoding.inputs[row.split.featureIndex]
-            return Node(cover, 0.0, feature, threshold, row.gain * cover, yes, no)
-
-        weights = enumerate(self.fitted.treeWeights)
-        return TreeEnsemble([linked(tree_no, 0, weight) for tree_no, weight in weights], encoding)
+    The trees depend on the rows and the settings, but not on `n_trees` or on where the fit paused.
+    A fit that lost its process goes on from the trees that it had `grown`.
+    """
+
+    def __init__(
+        self,
+        matrix: Matrix,
+        settings: BoostingSettings,
+        start: Sequence[Node] = (),
+        grown: Sequence[Node] = (),
+    ) -> None:
+        settings.check()
+        if not matrix.counts.rows:
+            raise InputError("there are no rows to fit trees on")
+        self.matrix, self.settings, self.start = matrix, settings, list(start)
+        # Candidates are not stored, so the rounds that used the last ones are done again.
+        kept = 0
+        while kept + self._candidates_after(kept) <= len(grown):
+            kept += self._candidates_after(kept)
+        self.trees = list(grown[:kept])
+        self._rows = matrix.with_margin([*start, *self.trees])
+        self._candidates: deque[tuple[int, Candidate]] = deque()
+        # What the rounds since the margins were stored add, for each leaf of their candidates.
+        self._added: list[float] = []
+
+    def grow_to(self, n_trees: int) -> Self:
+        """Add rounds until there are `n_trees` of them."""
+        while len(self.trees) < n_trees:
+            if not self._candidates:
+                self._grow_candidates()
+            self._add_tree(*self._candidates.popleft())
+        return self
+
+    def ensemble(self, n_trees: int | None = None) -> TreeEnsemble:
+        """The starting trees with those of the first `n_trees` rounds, or of all so far."""
+        return TreeEnsemble([*self.start, *self.trees[:n_trees]], self.matrix.encoding)
+
+    def margins(self) -> DataFrame:
+        """The `label`, the `features` and the current `margin` of every fitting row."""
+        return self._rows.selectExpr("label", "features", f"{self._margin_sql()} AS margin")
+
+    def _candidates_after(self, n_rounds: int) -> int:
+        """How many candidates are grown together after so many rounds."""
+        settings, n_rows = self.settings, self.matrix.counts.rows
+        wanted = settings.refresh_after * max(1 / settings.learning_rate, n_rounds / _SETTLED)
+        most_leaves = min(2**settings.max_depth, math.ceil(n_rows / settings.min_leaf_rows))
+        return max(1, min(round(wanted), _MAX_CANDIDATES, _MAX_CANDIDATE_LEAVES // most_leaves))
+
+    def _grow_candidates(self) -> None:
+        """Store each row with its current margin and its leaf in each of the next candidates.
+
+        Weighted least squares on residual / weight ranks splits as Newton's method does. The
+        leaves of all candidates are numbered in one sequence.
+        """
+        settings, rows, p = self.settings, self.margins(), sigmoid(F.col("margin"))
+        weight = F.greatest(p * (1 - p), F.lit(_LEAST_WEIGHT))
+        # No row weighs more than a quarter, so a leaf needs at least this share of the weight.
+        least_share = 4 * settings.min_leaf_weight * settings.row_share / self.matrix.counts.rows
+        seeds = np.random.default_rng([settings.seed % 2**64, len(self.start) + len(self.trees)])
+        forest = RandomForestRegressor(
+            labelCol="step",
+            weightCol="weight",
+            leafCol="leaves",
+            numTrees=self._candidates_after(len(self.trees)),
+            maxDepth=settings.max_depth,
+            bootstrap=False,
+            subsamplingRate=settings.row_share,
+            featureSubsetStrategy=str(float(settings.feature_share)),
+            minInstancesPerNode=settings.min_leaf_rows,
+            minWeightFractionPerNode=min(least_share, 0.25),
+            seed=int(seeds.integers(2**31)),
+        ).fit(rows.withColumns({"weight": weight, "step": (F.col("label") - p) / weight}))
+        candidates = candidates_of(forest, self.matrix.encoding.inputs)
+        firsts = F.expr(double_array_sql(accumulate((c.end for c in candidates[:-1]), initial=0)))
+        leaves = F.zip_with(vector_to_array("leaves"), firsts, lambda a, b: (a + b).cast("int"))
+        stored = checkpointed(forest.transform(rows).select(*rows.columns, leaves.alias("leaves")))
+        # This moves no row, but spares a matrix of one partition the shuffle of every round.
+        self._rows = stored.coalesce(_tasks_for(self.matrix.counts))
+        self._candidates, self._added = deque(enumerate(candidates)), []
+
+    def _add_tree(self, position: int, candidate: Candidate) -> None:
+        p = f"1 / (1 + exp(-{self._margin_sql()})) AS p"
+        scored = self._rows.selectExpr("label", f"leaves[{position}] AS leaf", p)
+        sums = F.expr("array(count(*), sum(label - p), sum(p * (1 - p))) AS totals")
+        totals = np.zeros((candidate.end, len(Totals._fields)))
+        for leaf, own in scored.groupBy("leaf").agg(sums).collect():
+            totals[leaf - len(self._added)] = own
+        tree, added = choose_tree(candidate, totals, self.settings)
+        self.trees.append(tree)
+        self._added += added
+
+    def _margin_sql(self) -> str:
+        """The current margin. As a loop over a constant it needs no new code for each round."""
+        if not self._added:
+            return "margin"
+        added = f"coalesce(get({double_array_sql(self._added)}, leaf), 0D)"
+        return f"aggregate(leaves, margin, (total, leaf) -> total + {added})"
 
 
 def fit_ensemble(rows: DataFrame, settings: BoostingSettings) -> TreeEnsemble:
     """Boosted trees over all model inputs of labelled rows."""
-    return Booster.fit(Matrix.of(rows, Encoding.fit(rows)), settings).ensemble()
+    booster = Booster(Matrix.of(rows, Encoding.fit(rows)), settings)
+    return booster.grow_to(settings.n_trees).ensemble()
 
 
-class LearningCurve(NamedTuple):
-    """The losses after each tree up to the stop, and the model at the best number of trees."""
-
-    fit_losses: list[float]
-    validation_losses: list[float]
-    best: TreeEnsemble
-
-
-def fit_until_stalled(
-    fitting: Matrix, validation: Matrix, settings: BoostingSettings, patience: int
-) -> LearningCurve:
-    """Add trees until `patience` of them in a row bring no new lowest validation log loss."""
-    booster, losses = grow_until_stalled(
-        fitting, settings, patience, lambda fitted: fitted.log_loss_curve(validation)
-    )
-    best = booster.ensemble().first(best_before_stall(losses, patience))
-    return LearningCurve(booster.log_loss_curve(fitting)[: len(losses)], losses, best)
-
-
-def grow_until_stalled(
-    fitting: Matrix,
-    settings: BoostingSettings,
-    patience: int,
-    losses_of: Callable[[Booster], list[float]],
-) -> tuple[Booster, list[float]]:
-    """A fit with enough trees to see any loss stall, and that loss after each tree up to the stop.
-
-    Spark ML can neither wait for an improvement nor continue a fit. So a fit that ends too soon
-    is repeated with more trees, of which the seed makes the first ones the same as before.
-    """
-    n_trees = min(round(_USUAL_STALL / settings.learning_rate) + patience, settings.n_trees)
-    while True:
-        booster = Booster.fit(fitting, replace(settings, n_trees=n_trees))
-        losses = losses_of(booster)
-        best = best_before_stall(losses, patience)
-        stop = min(best + patience, settings.n_trees)
-        if stop <= n_trees:
-            return booster, losses[:stop]
-        n_trees = min(2 * stop if best == n_trees else stop + patience, settings.n_trees)
-
-
-def best_before_stall(losses: list[float], patience: int) -> int:
-    """The number of trees at the lowest loss before `patience` trees passed without a new low."""
-    best = 0
-    for position, loss in enumerate(losses):
-        if position - best > patience:
-            break
-        if loss < losses[best]:
-            best = position
-    return best + 1
+def _tasks_for(counts: OutcomeCounts) -> int:
+    busy_tasks = min(_USUAL_TASKS, counts.rows // _MIN_ROWS_PER_TASK)
+    return max(1, busy_tasks, math.ceil(counts.rows / _MAX_ROWS_PER_TASK))

@@ -16,11 +16,13 @@ from statistics import fmean
 from typing import Any, Self
 
 import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rinkcast.errors import InputError
 from rinkcast.frames import from_records
+from rinkcast.functions.literals import double_array_sql
 from rinkcast.functions.probability import sigmoid
 from rinkcast.models import tree_kernels
 from rinkcast.models.encoding import Encoding
@@ -85,7 +87,8 @@ class TreeEnsemble:
         """`rows` with the log-odds as `column`. Inputs are matched by name and left unchanged."""
         require_columns(rows, self.features, "the table to score")
         if self.features and self.n_nodes > MAX_COMPILED_NODES:
-            return rows.withColumn(column, self._in_batches(tree_kernels.margins, "double"))
+            margin = self._in_batches(tree_kernels.margins, "double", self._numbers())
+            return rows.withColumn(column, margin)
         numbers = {f"_{name}": self.encoding.number(name) for name in self.features}
         return rows.withColumns(numbers).withColumn(column, _compiled(self.trees)).drop(*numbers)
 
@@ -96,13 +99,20 @@ class TreeEnsemble:
     def score_each_round(self, rows: DataFrame) -> DataFrame:
         """Each of `rows` once per `round`, from 1, with its probability `p` by so many trees."""
         require_columns(rows, self.features, "the table to score")
-        if self.features:
-            margins = self._in_batches(tree_kernels.staged_margins, "array<double>")
-        else:
-            margins = F.lit(list(accumulate(tree.value for tree in self.trees)))
+        margins = self._staged_margins(self._numbers())
         staged = rows.drop("round", "p").select("*", F.posexplode(margins).alias("round", "p"))
         return staged.withColumns({"round": F.col("round") + 1, "p": sigmoid(F.col("p"))})
 
+    def margin_of_vector(self, vector: str) -> Column:
+        """The log-odds of inputs that `Encoding.assemble` has put into a vector."""
+        if not self.features:
+            return F.lit(float(sum(tree.value for tree in self.trees)))
+        return self._in_batches(tree_kernels.margins, "double", self._numbers(vector))
+
+    def staged_margins_of_vector(self, vector: str) -> Column:
+        """The array of `margin_of_vector` by the first tree, by the first two, and so on."""
+        return self._staged_margins(self._numbers(vector))
+
     def with_contributions(self, rows: DataFrame) -> DataFrame:
         """`rows` with the struct `contributions`: each feature's exact Shapley value in log-odds.
 
@@ -113,7 +123,7 @@ class TreeEnsemble:
         if not self.features:
             return rows.withColumn("contributions", F.struct())
         shape = ddl(dict.fromkeys(self.features, "double"))
-        values = self._in_batches(tree_kernels.shapley_values, shape)
+        values = self._in_batches(tree_kernels.shapley_values, shape, self._numbers())
         return rows.withColumn("contributions", values)
 
     def importance(self) -> list[dict[str, Any]]:
@@ -166,9 +176,20 @@ class TreeEnsemble:
             encoding = Encoding.load(spark, f"{location}/{_ENCODING_FILE}")
         return {model: cls(trees, encoding) for model, trees in _trees_by_model(rows).items()}
 
-    def _in_batches(self, kernel: Callable, result_type: str) -> Column:
+    def _numbers(self, vector: str | None = None) -> Column:
+        """The struct of the `features` as numbers, from their own columns or from a vector."""
+        if vector is None:
+            return F.struct(*(self.encoding.number(name).alias(name) for name in self.features))
+        values, at = vector_to_array(vector), list(self.encoding.inputs).index
+        return F.struct(*(values[at(name)].alias(name) for name in self.features))
+
+    def _staged_margins(self, numbers: Column) -> Column:
+        if not self.features:
+            return F.expr(double_array_sql(accumulate(tree.value for tree in self.trees)))
+        return self._in_batches(tree_kernels.staged_margins, "array<double>", numbers)
+
+    def _in_batches(self, kernel: Callable, result_type: str, numbers: Column) -> Column:
         trees = self.trees
-        numbers = F.struct(*(self.encoding.number(name).alias(name) for name in self.features))
 
         @F.arrow_udf(result_type)
         def applied(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from rinkcast.models import search
+from rinkcast.models import search, search_space
 from rinkcast.session import build_session
 from tests import made_up
 from tests.support import AS_IF_LARGE, changed_settings
@@ -57,8 +57,8 @@ def many_slices(settings):
 @pytest.fixture
 def small_search(monkeypatch):
     """Let searches try models of a few trees, which suit tables of a few games."""
-    few_trees = {"n_trees": search.Range(4, 8)}
-    monkeypatch.setattr(search, "PILOT_TREES", 2)
-    for family, space in list(search.SPACES.items()):
-        monkeypatch.setitem(search.SPACES, family, space | few_trees)
-    return search.SPACES
+    few_trees = {"n_trees": search_space.Range(4, 8)}
+    monkeypatch.setattr(search, "RUNGS", (2, 3, 5))
+    for family, space in list(search_space.SPACES.items()):
+        monkeypatch.setitem(search_space.SPACES, family, space | few_trees)
+    return search_space.SPACES

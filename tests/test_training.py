@@ -9,17 +9,11 @@ from pyspark.sql import functions as F
 
 from rinkcast.errors import InputError
 from rinkcast.models import boosting, logit
-from rinkcast.models.boosting import (
-    FAMILIES,
-    Booster,
-    BoostingSettings,
-    Matrix,
-    best_before_stall,
-    fit_ensemble,
-    fit_until_stalled,
-)
+from rinkcast.models.boosting import FAMILIES, Booster, Matrix, fit_ensemble
 from rinkcast.models.calibration import CalibratedScorer
 from rinkcast.models.encoding import Encoding
+from rinkcast.models.stopping import LearningCurve, StoppingFit, best_before_stall
+from rinkcast.models.tree_choice import BoostingSettings
 from rinkcast.models.trees import TreeEnsemble
 from rinkcast.operators.features import distinct_rows, labelled_rows
 from rinkcast.plans import calibration, training
@@ -54,7 +48,7 @@ def changed_features(tmp_path, change):
     return write_rows(tmp_path / "changed.parquet", filter(None, rows), FEATURE_ROWS)
 
 
-def exact_logistic(fit: pd.DataFrame, target: pd.DataFrame) -> np.ndarray:
+def exact_logistic(fit: pd.DataFrame, target: pd.DataFrame, strength: float = 1.0) -> np.ndarray:
     """The probabilities of the `target` rows at the exact minimum, found by Newton's method."""
     codes = {state: code for code, state in enumerate(sorted(set(fit.strength_state)))}
 
@@ -67,7 +61,7 @@ def exact_logistic(fit: pd.DataFrame, target: pd.DataFrame) -> np.ndarray:
     x, new = (np.c_[(numbers(r) - center) / spread, np.ones(len(r))] for r in (fit, target))
     y = fit[TARGET].to_numpy(float)
     weights = len(y) / 2 / np.where(y == 1, y.sum(), (1 - y).sum())
-    penalty, beta = np.diag([1.0] * len(MODEL_INPUTS) + [0.0]), np.zeros(x.shape[1])
+    penalty, beta = np.diag([strength] * len(MODEL_INPUTS) + [0.0]), np.zeros(x.shape[1])
     for _ in range(100):
         p = 1 / (1 + np.exp(-x @ beta))
         curvature = x.T @ (x * (weights * p * (1 - p))[:, None]) + penalty
@@ -150,12 +144,14 @@ def test_test_rows_and_row_order_do_not_change_the_trees(spark, features, tmp_pa
 def test_stored_trees_score_as_the_fitted_ones_and_keep_the_leaf_limit(spark, features):
     rows = labelled_rows(read_features(spark, features), "train")
     matrix = Matrix.of(rows, Encoding.fit(rows))
-    booster = Booster.fit(matrix, replace(FEW_TREES, max_depth=7, max_leaves=6, min_leaf_rows=1))
-    model = booster.ensemble()
-    assert_same_rows(model.score(rows).select("label", "p"), booster.forecasts(matrix))
+    booster = Booster(matrix, replace(FEW_TREES, max_depth=7, max_leaves=6, min_leaf_rows=1))
+    model = booster.grow_to(FEW_TREES.n_trees).ensemble()
+    stored, fitted = model.with_margin(rows), booster.margins()
+    assert_same_rows(stored.select("label", "margin"), fitted.select("label", "margin"))
     assert all(1 < (TreeEnsemble([tree]).n_nodes + 1) / 2 <= 6 for tree in model.trees)
     early = model.first(3).score(rows).toPandas()
-    assert booster.log_loss_curve(matrix)[2] == pytest.approx(mean_log_loss(early.p, early.label))
+    losses = LearningCurve(matrix).extend(model.trees[:2]).extend(model.trees).values
+    assert losses[2] == pytest.approx(mean_log_loss(early.p, early.label))
 
 
 def test_leaf_limited_trees_can_split_off_a_rare_situation(spark, features):
@@ -167,12 +163,12 @@ def test_leaf_limited_trees_can_split_off_a_rare_situation(spark, features):
     assert model.trees[0].feature == "is_empty_net"
 
 
-def test_the_default_settings_of_both_families(spark):
-    for family, depth in (("boosted_depth", 6), ("boosted_leaves", 4)):
-        fit = FAMILIES[family].estimator()
-        assert (fit.getMaxIter(), fit.getStepSize(), fit.getMaxDepth()) == (500, 0.05, depth)
-        assert (fit.getSubsamplingRate(), fit.getFeatureSubsetStrategy()) == (0.8, "0.8")
-        assert (fit.getSeed(), fit.getMinWeightFractionPerNode()) == (42, 0)
+def test_the_default_settings_of_both_families():
+    for family, limits in (("boosted_depth", (6, None)), ("boosted_leaves", (7, 31))):
+        fit = FAMILIES[family]
+        assert (fit.n_trees, fit.learning_rate) == (500, 0.05)
+        assert (fit.max_depth, fit.max_leaves) == limits
+        assert (fit.row_share, fit.feature_share, fit.seed) == (0.8, 0.8, 42)
 
 
 def test_the_number_of_cores_does_not_change_the_trees(spark, features, monkeypatch):
@@ -215,8 +211,8 @@ def test_a_fit_that_keeps_improving_runs_to_its_last_tree(spark, features):
     rows = labelled_rows(read_features(spark, features), "train")
     matrix = Matrix.of(rows, Encoding.fit(rows))
     settings = replace(FEW_TREES, n_trees=16, learning_rate=0.5, max_depth=2, row_share=1.0)
-    curve = fit_until_stalled(matrix, matrix, settings, patience=2)
-    assert len(curve.validation_losses) == len(curve.best.trees) == 16
+    fit = StoppingFit(Booster(matrix, settings), matrix, patience=2).run()
+    assert len(fit.curve.values) == len(fit.best_model().trees) == 16
 
 
 @pytest.mark.parametrize(

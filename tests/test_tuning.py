@@ -2,14 +2,15 @@
 
 import inspect
 import statistics
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from rinkcast.errors import InputError
-from rinkcast.models import search
-from rinkcast.models.search import Range, propose
+from rinkcast.models import boosting, search
+from rinkcast.models.search_space import SPACES, Range, opening_positions, propose
 from rinkcast.models.tree_kernels import Node
 from rinkcast.models.trees import TreeEnsemble
 from rinkcast.operators.features import labelled_rows
@@ -19,7 +20,7 @@ from rinkcast.queries import training as queries
 from rinkcast.schemas import NUMERIC_INPUTS
 from rinkcast.sources.feature_files import read_features
 from rinkcast.sources.tables import table_path
-from tests.support import pairwise_auc, read_csv, read_json
+from tests.support import assert_same_rows, pairwise_auc, read_csv, read_json
 
 
 @pytest.fixture
@@ -27,7 +28,7 @@ def features(dirty_data):
     return table_path(dirty_data, "feature_rows")
 
 
-@pytest.mark.parametrize("space", search.SPACES.values(), ids=list(search.SPACES))
+@pytest.mark.parametrize("space", SPACES.values(), ids=list(SPACES))
 def test_positions_cover_each_range_exactly(space):
     for allowed in space.values():
         values = [allowed.at(position / 50) for position in range(51)]
@@ -36,15 +37,23 @@ def test_positions_cover_each_range_exactly(space):
         assert allowed.high >= values[-1] == pytest.approx(allowed.high)
 
 
-@pytest.mark.parametrize("space", search.SPACES.values(), ids=list(search.SPACES))
+@pytest.mark.parametrize("space", SPACES.values(), ids=list(SPACES))
 def test_the_first_trials_lie_in_both_halves_of_the_tree_and_depth_ranges(space):
-    opening = dict(zip(space, search.opening_positions(space, np.random.default_rng(42)).T))
+    opening = dict(zip(space, opening_positions(space, np.random.default_rng(42)).T))
     for name in ("n_trees", "max_depth"):
         allowed = space[name]
         values = [allowed.at(position) for position in opening[name]]
         assert min(values) < (allowed.low + allowed.high) / 2 < max(values)
 
 
+@pytest.mark.parametrize("space", SPACES.values(), ids=list(SPACES))
+def test_over_several_seeds_the_first_trials_fill_every_quarter_of_every_two_ranges(space):
+    drawn = np.vstack([opening_positions(space, np.random.default_rng(seed)) for seed in range(40)])
+    halves = np.hstack([drawn < 0.5, drawn >= 0.5]).astype(int)
+    of_two_ranges = ~np.tile(np.eye(len(space), dtype=bool), (2, 2))
+    assert (halves.T @ halves)[of_two_ranges].min() > len(drawn) / 6
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -92,20 +101,58 @@ def test_the_saved_model_is_that_of_the_best_trial(spark, features, tmp_path, sm
     assert len(read_csv(tmp_path / "trials.csv")) == 5
 
 
-def test_later_trials_below_the_median_are_pruned(spark, features, tmp_path, small_search):
-    result = tuning.tune_all_families(spark, features, str(tmp_path), goal="log_loss", n_trials=10)
-    all_trials = result.toPandas().sort_values("trial_number")
-    assert set(all_trials.trial_state) == {"COMPLETE", "PRUNED"}
-    for family in search.SPACES:
-        trials = all_trials[all_trials.family == family]
-        first, later = trials[:5], trials[5:]
-        is_pruned = later.trial_state == "PRUNED"
-        assert set(first.trial_state) == {"COMPLETE"}
-        assert is_pruned.equals(later.pilot_value > statistics.median(first.pilot_value))
-        assert is_pruned.equals(later.log_loss.isna())
-        assert trials.trial_rank[trials.log_loss.idxmin()] == 1
+def assert_pruned_by_the_median(trials: list, spared: int) -> None:
+    """Every decision at every rung, worked out again from the log losses in the table."""
+    for trial in trials:
+        known = [other for other in trials if other.trial_number // 5 <= trial.trial_number // 5]
+        for rung, value in enumerate(trial.rung_values):
+            field = ([*other.rung_values[rung:], other.log_loss][0] for other in known)
+            median = statistics.median(loss for loss in field if loss is not None)
+            ends_here = trial.trial_state == "PRUNED" and trial.n_rounds == search.RUNGS[rung]
+            assert ends_here == (value > median and trial.trial_number >= spared)
+        assert (trial.trial_state == "PRUNED") == (trial.log_loss is None)
+
+
+def test_trials_below_the_median_are_pruned_at_every_rung(spark, features, tmp_path, small_search):
+    options = {"goal": "log_loss", "n_trials": 7}
+    with patch.object(boosting, "choose_tree", wraps=boosting.choose_tree) as choosing:
+        table = tuning.tune_all_families(spark, features, str(tmp_path), **options).collect()
+    assert len(choosing.mock_calls) == sum(trial.n_rounds for trial in table)
+    for family in SPACES:
+        trials = [trial for trial in table if trial.family == family]
+        assert_pruned_by_the_median(trials, spared=0)
+        assert len({trial.n_rounds for trial in trials if trial.trial_state == "PRUNED"}) > 1
+        assert {trial.trial_number for trial in trials if trial.is_proposed} == {5, 6}
+        best = min((trial for trial in trials if trial.log_loss), key=lambda trial: trial.log_loss)
         saved = TreeEnsemble.load(spark, str(tmp_path / family / "model"))
-        assert len(saved.trees) == trials.best_round[trials.log_loss.idxmin()]
+        assert (best.trial_rank, best.best_round) == (1, len(saved.trees))
+
+
+def test_a_stopped_search_resumes_repeats_nothing_and_gives_the_same_table(
+    spark, features, tmp_path, small_search, monkeypatch
+):
+    monkeypatch.setattr(search, "RUNGS", (3,))
+    fit, stretches, stop_at = search._TrialFit._fit, [], None
+
+    def noting_fit(own, pause_at, model):
+        if (own.trial.number, pause_at) == stop_at:
+            raise RuntimeError("stopped")
+        stretches.append((own.trial.number, pause_at or 0))
+        return fit(own, pause_at, model)
+
+    def run(folder: str):
+        output = str(tmp_path / folder)
+        return tuning.tune_boosted_trees(spark, features, output, goal="log_loss", n_trials=7)
+
+    monkeypatch.setattr(search._TrialFit, "_fit", noting_fit)
+    unbroken = run("unbroken")
+    needed, stretches, stop_at = sorted(stretches), [], (2, None)
+    with pytest.raises(RuntimeError, match="stopped"):
+        run("stopped")
+    stop_at = None
+    assert_same_rows(run("stopped"), unbroken)
+    assert sorted(stretches) == needed
+    assert_pruned_by_the_median(unbroken.collect(), spared=5)
 
 
 def test_a_failed_trial_does_not_stop_the_search(spark, features, tmp_path, small_search):
@@ -142,11 +189,9 @@ def test_each_round_is_scored_by_the_trees_so_far(spark, splits):
     assert np.allclose(scored.p, 1 / (1 + np.exp(-margins)))
 
 
-def test_leaf_limited_trials_stop_when_their_auc_stalls(
-    spark, features, tmp_path, small_search, monkeypatch
-):
-    monkeypatch.setattr(search, "PATIENCE", 2)
-    trials = tuning.tune_leaf_limited_trees(spark, features, str(tmp_path), n_trials=5).collect()
+def test_leaf_limited_trials_stop_when_their_auc_stalls(spark, features, tmp_path, small_search):
+    table = tuning.tune_leaf_limited_trees(spark, features, str(tmp_path), n_trials=5, patience=2)
+    trials = table.collect()
     for trial in trials:
         curve = trial.validation_curve
         assert (trial.roc_auc, trial.best_round) == (max(curve), np.argmax(curve) + 1)
