@@ -26,6 +26,7 @@ def test_a_folder_gives_the_same_rows_as_its_deliveries(spark, tmp_path, setting
         *made_up.shot_files(),
         {"file_name": "shots_marked.csv", "content": "\N{BYTE ORDER MARK}" + awkward},
         {"file_name": "shots_empty_first_line.csv", "content": "\n" + awkward},
+        {"file_name": "shots_quoted.csv", "content": '"a,""b""","Time","shotID"\r\n1,2,3\n'},
     ]
     files[0]["file_name"] = "shots_with space+[brackets]%20.csv"
     for file in files:
