@@ -41,6 +41,11 @@ def modified_at(spark: SparkSession, location: str) -> int:
     return file_system.getFileStatus(path).getModificationTime()
 
 
+def set_modified_at(spark: SparkSession, location: str, milliseconds: int) -> None:
+    file_system, path = _resolve(spark, location)
+    file_system.setTimes(path, milliseconds, -1)
+
+
 def total_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of everything in a folder."""
     file_system, path = _resolve(spark, location)
@@ -69,6 +74,12 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().toString()
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """`location` as `qualified` gives it, but without percent-encoding."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def rename(spark: SparkSession, location: str, target: str) -> None:
     """Give a file or folder a name that is not yet taken."""
     file_system, path = _resolve(spark, location)
