@@ -26,17 +26,23 @@ class LinearModel:
     intercept: float = 0.0
 
     @classmethod
-    def fit(cls, rows: DataFrame, counts: OutcomeCounts) -> Self:
+    def fit(
+        cls,
+        rows: DataFrame,
+        counts: OutcomeCounts,
+        penalty: float = LOGISTIC_SETTINGS["l2_penalty"],
+        encoding: Encoding | None = None,
+    ) -> Self:
         """Fit on labelled rows that hold both outcomes, each outcome weighing the same in total.
 
-        The model minimizes the summed weighted log loss plus half the squared coefficients.
+        The model minimizes the summed weighted log loss plus `penalty` times half the squared
+        coefficients. Several fits on the same rows can share the standardizing `encoding` of those.
         """
-        encoding = Encoding.fit(rows, standardize=True)
+        encoding = encoding or Encoding.fit(rows, standardize=True)
         class_size = F.when(F.col("label") == 1, counts.home_wins).otherwise(counts.away_wins)
         # Weights and penalty are divided by the number of rows, which moves no minimum.
         weighted = encoding.encode(rows).withColumn("weight", 0.5 / class_size)
-        penalty = LOGISTIC_SETTINGS["l2_penalty"] / counts.rows
-        *slopes, intercept = fit_logit(weighted, encoding.inputs, penalty)
+        *slopes, intercept = fit_logit(weighted, encoding.inputs, penalty / counts.rows)
         return cls(encoding, dict(zip(encoding.inputs, slopes)), intercept)
 
     @classmethod

@@ -15,7 +15,8 @@ from rinkcast.models.calibration import (
 )
 from rinkcast.models.inspection import score_with_each
 from rinkcast.models.outcome_counts import OutcomeCounts
-from rinkcast.models.stored import WinModel, load_model
+from rinkcast.models.serving import scoring_pipeline
+from rinkcast.models.stored import WinModel, find_model, load_model
 from rinkcast.operators.features import labelled_rows, with_model_inputs
 from rinkcast.operators.metrics import binary_metrics
 from rinkcast.operators.splits import holdout_split
@@ -23,6 +24,7 @@ from rinkcast.plans.calibration import LOGGED_DECIMALS
 from rinkcast.plans.reports import report
 from rinkcast.schemas import GAME_KEY, GAME_STATES, STATE, TARGET
 from rinkcast.session import map_concurrently
+from rinkcast.sources import storage
 from rinkcast.sources.feature_files import read_features
 from rinkcast.sources.tables import read_table, write_table
 
@@ -44,10 +46,47 @@ def release_best_model(
     test games fit each isotonic calibration, and the lowest log loss on the others wins. Without
     such games, `fallback` or else the first candidate is released.
     """
+    stored = read_table(spark, states, needs=GAME_STATES).selectExpr(*GAME_STATES)
+    scorers, released, loss = _choose(spark, candidates, features, output, fallback)
+    scorers[released].save(spark, f"{output}/scorer")
+    scorers[released] = CalibratedScorer.load(spark, f"{output}/scorer")
+    published = with_model_inputs(stored.distinct())
+    for name, scorer in scorers.items():
+        published = scorer.score(published, f"{name}_p").drop("raw_ps", "calibrated_ps")
+    table = published.select(
+        *STATE,
+        "season",
+        *(f"{name}_p" for name in scorers),
+        F.lit(released).alias("released_model"),
+        F.lit(loss).cast("double").alias("final_log_loss"),
+        F.col(f"{released}_p").alias("home_win_prob"),
+    )
+    return write_table(table, f"{output}/win_probabilities", partition_by=["season"])
+
+
+def release_pipeline(
+    spark: SparkSession, candidates: str, features: str, output: str, *, fallback: str | None = None
+) -> None:
+    """Choose as `release_best_model` does, and save the winner as one Spark ML pipeline.
+
+    That lies at ``pipeline``. It derives the model inputs, scores and calibrates, for stored states
+    and for streams alike.
+    """
+    location = f"{output}/pipeline"
+    if storage.exists(spark, location) and not storage.has_entry(spark, location, "metadata"):
+        raise InputError(f"{location} holds something other than the output of an earlier run")
+    scorers, released, _ = _choose(spark, candidates, features, output, fallback)
+    pipeline = scoring_pipeline(*scorers[released].members[0], released, LOGGED_DECIMALS)
+    pipeline.write().session(spark).overwrite().save(location)
+
+
+def _choose(
+    spark: SparkSession, candidates: str, features: str, output: str, fallback: str | None
+) -> tuple[dict[str, CalibratedScorer], str, float | None]:
+    """Every candidate with its calibration, and the name and the log loss of the best."""
     models = _load_candidates(spark, candidates)
     if fallback not in (None, *models):
         raise InputError(f"the fallback {fallback} is not among the candidates")
-    stored = read_table(spark, states, needs=GAME_STATES).selectExpr(*GAME_STATES)
     with cached(labelled_rows(read_features(spark, features), "test")) as test:
         scored = score_with_each(test.join(holdout_split(test), GAME_KEY), models)
         logged = F.round("p", LOGGED_DECIMALS).alias("p")
@@ -67,32 +106,22 @@ def release_best_model(
     ]
     loss, released = min(losses, default=(None, fallback or next(iter(models))))
     report(spark, f"{output}/candidates.json", {"released_model": released, "metrics": measured})
-
     scorers = {
-        name: CalibratedScorer([(model, calibrations[name])], LOGGED_DECIMALS)
+        name: CalibratedScorer([(model, calibrations[name])], LOGGED_DECIMALS, name)
         for name, model in models.items()
     }
-    scorers[released].save(spark, f"{output}/scorer")
-    scorers[released] = CalibratedScorer.load(spark, f"{output}/scorer")
-    published = with_model_inputs(stored.distinct())
-    for name, scorer in scorers.items():
-        published = scorer.score(published, f"{name}_p").drop("raw_ps", "calibrated_ps")
-    table = published.select(
-        *STATE,
-        "season",
-        *(f"{name}_p" for name in scorers),
-        F.lit(released).alias("released_model"),
-        F.lit(loss).cast("double").alias("final_log_loss"),
-        F.col(f"{released}_p").alias("home_win_prob"),
-    )
-    return write_table(table, f"{output}/win_probabilities", partition_by=["season"])
+    return scorers, released, loss
 
 
 def _load_candidates(spark: SparkSession, candidates: str) -> dict[str, WinModel]:
     entries = [entry.partition("=") for entry in candidates.split(",")]
     if not all(name.isidentifier() and location for name, _, location in entries):
         raise InputError("list the candidates as NAME=LOCATION, separated by commas")
-    return {name: load_model(spark, location, name) for name, _, location in entries}
+    # A name picks among the models of a node table, but a trained model is alone in its folder.
+    return {
+        name: find_model(spark, location, name) or load_model(spark, location)
+        for name, _, location in entries
+    }
 
 
 def _metrics(calibrated: DataFrame) -> list[dict]:
