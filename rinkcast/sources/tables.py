@@ -55,6 +55,12 @@ def write_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()
     return stored.selectExpr(*(f"`{name.replace('`', '``')}`" for name in rows.columns))
 
 
+def replace_partitions(rows: DataFrame, location: str, partition_by: Sequence[str]) -> None:
+    """Write `rows` in place of the partitions that they fall into, and leave all others alone."""
+    options = {"mapreduce.output.basename": _OWN_FILE_PREFIX, "partitionOverwriteMode": "dynamic"}
+    rows.write.mode("overwrite").options(**options).partitionBy(*partition_by).parquet(location)
+
+
 def write_csv(rows: DataFrame, location: str) -> None:
     _replacing(rows, location).options(**CSV_OPTIONS).csv(location)
 

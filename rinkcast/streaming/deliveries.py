@@ -1,18 +1,19 @@
 """Loading season files as they are delivered, and publishing the games in them."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkcast.frames import checkpointed, from_records, union_all
-from rinkcast.functions.games import GAME_IDS_PER_SEASON, game_key
-from rinkcast.joins import broadcast_if_few, look_up
-from rinkcast.models.trees import TreeEnsemble
+from rinkcast.export_columns import SOURCE_COLUMNS
+from rinkcast.frames import checkpointed, from_records
+from rinkcast.functions.games import game_key
+from rinkcast.joins import broadcast_if_few
+from rinkcast.models.serving import load_scorer
 from rinkcast.operators import cleaning
-from rinkcast.operators.features import with_model_inputs
 from rinkcast.operators.states import build_game_states
 from rinkcast.schemas import GAME_KEY, SHOT_FILES, TARGET, ddl
-from rinkcast.session import map_concurrently
 from rinkcast.sources import storage
+from rinkcast.sources.parted import PartedTable
 from rinkcast.sources.revisions import RevisedTable
 from rinkcast.sources.season_files import parse_deliveries, season_deliveries
 from rinkcast.sources.tables import write_table
@@ -40,6 +41,12 @@ PUBLISHED_STATES = {
     "home_win_prob": "double",
 }
 
+_STORED_SHOTS = {
+    "file_name": "string",
+    **{column.name: column.type for column in SOURCE_COLUMNS},
+    GAME_KEY: "bigint",
+}
+
 
 def load_new_files(
     spark: SparkSession, deliveries: str, output: str, *, pace: Pace = Pace()
@@ -76,43 +83,33 @@ def publish_delivered_games(
 ) -> DataFrame:
     """Keep the win probability at every delivered shot published, redoing only touched games.
 
-    A game can span files, so a later one can revise its rows, change its label or withdraw it as a
-    shootout. Each batch therefore stores its typed rows under ``shots`` and rebuilds its games from
-    all that is stored of them. Both ``shots`` and ``published`` are kept in parts by range of game
-    keys, and a batch opens only its own parts. Shots without a key or with a disputed one are kept
-    under ``set_aside``, with their reason. A batch that is repeated after a stop changes nothing.
+    `model` is a released pipeline, a calibrated scorer or a bare model. A game can span files, so a
+    later one can revise its rows, change its label or withdraw it as a shootout. Each batch
+    therefore adds its typed rows to ``shots`` and rebuilds its games from all that is stored of
+    them. Shots without a key or with a disputed one are kept under ``set_aside``, with their
+    reason. A batch that is repeated after a stop changes nothing.
     """
-    trees = TreeEnsemble.load(spark, model, model_name)
-    published = f"{output}/published"
-    part = F.expr(f"concat_ws('-', 'games', {GAME_KEY} div {GAME_IDS_PER_SEASON})")
+    scorer = load_scorer(spark, model, model_name)
+    shots = PartedTable(f"{output}/shots", _STORED_SHOTS, [GAME_KEY])
+    published = PartedTable(f"{output}/published", PUBLISHED_STATES, [GAME_KEY])
 
     def publish(files: DataFrame, batch: int) -> None:
-        session = files.sparkSession
         placed = _typed_lines(files).where(cleaning.can_be_placed())
-        keyed = placed.withColumn(GAME_KEY, game_key()).withColumn("part", part)
-        arrived = write_table(keyed, f"{output}/shots/batch={batch}", ["part"])
+        arrived = checkpointed(placed.withColumn(GAME_KEY, game_key()))
         games = broadcast_if_few(arrived.select(GAME_KEY).distinct())
-        touched = [name for (name,) in games.select(part).distinct().collect()]
-        if not touched:
+        if games.isEmpty():
             return
-        stored = session.read.schema(arrived.schema).parquet(f"{output}/shots")
-        shots = look_up(stored.where(F.col("part").isin(touched)), games, [GAME_KEY], "left_semi")
-        cleaned = cleaning.clean_placed_shots(shots)
+        shots.replace_games(batch, games, arrived.unionByName)
+        cleaned = cleaning.clean_placed_shots(shots.rows_of(games))
         ambiguous = checkpointed(cleaning.ambiguous_shots(cleaned))
-        scored = checkpointed(_scored_states(cleaning.unambiguous_shots(cleaned, ambiguous), trees))
-
-        def replace_games(name: str) -> None:
-            table = RevisedTable(session, f"{published}/{name}")
-            table.patch(scored.where(part == name), [GAME_KEY], cleared=games.where(part == name))
-
-        RevisedTable(session, f"{output}/set_aside").patch(ambiguous, [GAME_KEY], cleared=games)
-        map_concurrently(spark, replace_games, touched)
+        set_aside = RevisedTable(files.sparkSession, f"{output}/set_aside")
+        set_aside.patch(ambiguous, [GAME_KEY], cleared=games)
+        usable = cleaning.unambiguous_shots(cleaned, ambiguous)
+        published.replace_games(batch, games, lambda _: _scored_states(usable, scorer))
 
     stream = read_stream(spark, deliveries, SHOT_FILES, pace)
     run(spark, stream.writeStream.foreachBatch(publish), output, pace)
-    names = storage.names_matching(spark, published, "games*")
-    parts = [RevisedTable(spark, f"{published}/{name}").read() for name in names]
-    return union_all(parts) if parts else from_records(spark, [], PUBLISHED_STATES)
+    return published.read(spark)
 
 
 def _typed_lines(files: DataFrame) -> DataFrame:
@@ -122,10 +119,9 @@ def _typed_lines(files: DataFrame) -> DataFrame:
     return cleaning.typed_shots(lines, keep=["file_name"])
 
 
-def _scored_states(shots: DataFrame, trees: TreeEnsemble) -> DataFrame:
-    scored = trees.score(with_model_inputs(build_game_states(shots)), "home_win_prob")
-    rounded = scored.withColumn("xg_differential", F.round("xg_differential", 6))
-    return rounded.select(*PUBLISHED_STATES)
+def _scored_states(shots: DataFrame, scorer: PipelineModel) -> DataFrame:
+    scored = scorer.transform(build_game_states(shots))
+    return scored.withColumn("xg_differential", F.round("xg_differential", 6))
 
 
 def _ledger(files: DataFrame, stored: DataFrame) -> DataFrame:

@@ -3,28 +3,37 @@
 Arrival order, batch sizes and restarts do not change what any of them stores.
 """
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkcast.frames import cached, from_records, union_all
+from rinkcast.frames import cached
 from rinkcast.functions.clock import elapsed_from_period_clock
 from rinkcast.functions.games import home_lead
 from rinkcast.functions.strength import has_impossible_skaters, too_many_unknown
-from rinkcast.joins import look_up
-from rinkcast.models.trees import TreeEnsemble
+from rinkcast.models.serving import load_scorer, model_name_of
 from rinkcast.operators import states
-from rinkcast.operators.cleaning import with_situation
-from rinkcast.operators.features import with_model_inputs
-from rinkcast.schemas import GAME, PLAY_ORDER, SHOT, SHOT_FEED
-from rinkcast.session import map_concurrently
-from rinkcast.sources import storage
-from rinkcast.sources.revisions import RevisedTable
+from rinkcast.operators.timeline import Running, along_games
+from rinkcast.schemas import BUILT_STATES, GAME, PLAY_ORDER, SHOT, SHOT_FEED, Columns
+from rinkcast.sources.parted import PartedTable
 from rinkcast.streaming.runner import Pace, first_arrivals, keep_current, read_stream, run
 
 LATE_AFTER_SECONDS = 300
-GAMES_PER_PART = 100_000
+
+# What serving adds to a shot.
+SERVED = {
+    "point_no": "int",
+    "xg_differential": "double",
+    "shot_differential": "int",
+    "released_model": "string",
+    "raw_p": "double",
+    "home_win_prob": "double",
+}
 
 _HAS_CLOCK = "period IS NOT NULL AND time_elapsed IS NOT NULL"
+_SITUATION = ("period", "is_playoff_game", "home_skaters_on_ice", "away_skaters_on_ice")
 
 
 def ingest_shots(spark: SparkSession, feed: str, output: str, *, pace: Pace = Pace()) -> DataFrame:
@@ -61,31 +70,41 @@ def track_game_states(
 
     A late shot revises all later states of its game. So a batch rebuilds the games it touches from
     their stored shots and its own, and the stored table is all the state that the job has.
-    It is kept in parts by season and range of games, and only the parts that a batch touches are
-    read, patched and compacted.
     """
-    location = f"{output}/table"
-    part = F.expr(f"concat_ws('-', 'games', season, game_id div {GAMES_PER_PART})")
+    build = partial(states.with_running_state, past_only=True)
+    built = {name: BUILT_STATES[name] for name in states.RUNNING_COLUMNS}
+    table = _keep_games_built(spark, feed, states.TIMELINE_COLUMNS, build, built, output, pace)
+    return table.select(*SHOT, "time_elapsed", "score_differential", *built)
 
-    def rebuild_games(name: str, arrived: DataFrame) -> None:
-        table, shots = RevisedTable(arrived.sparkSession, f"{location}/{name}"), arrived
-        if table.exists():
-            shots = _rows_of_games(table.read(), arrived).select(*shots.columns).union(arrived)
-        table.patch(states.with_running_state(shots, past_only=True), GAME)
 
-    def rebuild_touched_parts(messages: DataFrame, _: int) -> None:
-        with cached(_timeline_shots(messages)) as arrived:
-            touched = [name for (name,) in arrived.select(part).distinct().collect()]
-            map_concurrently(spark, lambda n: rebuild_games(n, arrived.where(part == n)), touched)
+def serve_win_probabilities(
+    spark: SparkSession,
+    feed: str,
+    scorer: str,
+    output: str,
+    *,
+    model_name: str | None = None,
+    pace: Pace = Pace(),
+) -> DataFrame:
+    """Keep every game's whole series of win probabilities published, by a saved scorer.
 
-    stream = read_stream(spark, feed, SHOT_FEED, pace)
-    run(spark, stream.writeStream.foreachBatch(rebuild_touched_parts), output, pace)
-    names = storage.names_matching(spark, location, "games*")
-    parts = [RevisedTable(spark, f"{location}/{name}").read() for name in names]
-    if not parts:
-        parts = [states.with_running_state(_timeline_shots(from_records(spark, [], SHOT_FEED)))]
-    shown = (*SHOT, "time_elapsed", "score_differential", *states.RUNNING_COLUMNS)
-    return union_all(parts).select(*shown)
+    `scorer` is a released pipeline, a calibrated scorer or a bare model. A late shot takes its
+    place in the series, and the points after it are scored again.
+    """
+    pipeline = load_scorer(spark, scorer, model_name)
+    running = Running({**states.totals().values, "point_no": F.lit(1)})
+    shown = {
+        "xg_differential": F.round("xg_differential", 6),
+        "released_model": F.lit(model_name_of(pipeline)),
+    }
+
+    def build(shots: DataFrame) -> DataFrame:
+        return pipeline.transform(along_games(shots, GAME, running)).withColumns(shown)
+
+    kept = (*states.TIMELINE_COLUMNS, *_SITUATION)
+    table = _keep_games_built(spark, feed, kept, build, SERVED, output, pace)
+    place = ("point_no", "period", "time_elapsed", "score_differential")
+    return table.select(*SHOT, *place, *(name for name in SERVED if name not in place))
 
 
 def track_win_probability(
@@ -97,8 +116,11 @@ def track_win_probability(
     model_name: str | None = None,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Keep a live board with each game's score, xG lead and home win probability."""
-    trees = TreeEnsemble.load(spark, model, model_name)
+    """Keep a live board with each game's score, xG lead and home win probability.
+
+    `model` is a released pipeline, a calibrated scorer or a bare model.
+    """
+    scorer = load_scorer(spark, model, model_name)
     shots = first_arrivals(read_stream(spark, feed, SHOT_FEED, pace).where(_HAS_CLOCK), SHOT)
     situation = F.struct(
         *PLAY_ORDER,
@@ -115,8 +137,7 @@ def track_win_probability(
     )
 
     def board(changed: DataFrame) -> DataFrame:
-        inputs = with_model_inputs(with_situation(changed.select("*", "latest.*")))
-        return trees.score(inputs, "home_win_prob").select(
+        return scorer.transform(changed.select("*", "latest.*")).select(
             *SHOT,
             "period",
             "time_elapsed",
@@ -162,14 +183,25 @@ def watch_feed_quality(
     return keep_current(hours, ["hour_start"], judged, output, pace)
 
 
-def _timeline_shots(messages: DataFrame) -> DataFrame:
+def _keep_games_built(
+    spark: SparkSession,
+    feed: str,
+    kept: Sequence[str],
+    build: Callable[[DataFrame], DataFrame],
+    built: Columns,
+    output: str,
+    pace: Pace,
+) -> DataFrame:
+    """Store each shot's `kept` columns and lead, with what `build` adds over its whole game."""
+    inputs = {name: SHOT_FEED[name] for name in kept} | {"score_differential": "int"}
+    table = PartedTable(f"{output}/table", inputs | built, GAME)
     lead = home_lead("{}_team_goals").alias("score_differential")
-    return messages.where(_HAS_CLOCK).select(*states.TIMELINE_COLUMNS, lead)
 
+    def rebuild_touched_games(messages: DataFrame, batch: int) -> None:
+        with cached(messages.where(_HAS_CLOCK).select(*kept, lead)) as arrived:
+            games = arrived.select(*GAME).distinct()
+            table.replace_games(batch, games, lambda old: build(old.select(*inputs).union(arrived)))
 
-def _rows_of_games(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The stored rows of the games in `arrived`; key bounds let the scan skip older files."""
-    bounds = arrived.agg(*(F.array(F.min(key), F.max(key)) for key in GAME)).first()
-    for key, (low, high) in zip(GAME, bounds):
-        stored = stored.where(F.col(key).between(F.lit(low), F.lit(high)))
-    return look_up(stored, arrived.select(*GAME).distinct(), GAME, "left_semi")
+    stream = read_stream(spark, feed, SHOT_FEED, pace)
+    run(spark, stream.writeStream.foreachBatch(rebuild_touched_games), output, pace)
+    return table.read(spark)

@@ -4,6 +4,7 @@ A job keeps its checkpoint beside its tables, in its output folder, so starting
 same folder continues where it stopped.
 """
 
+import logging
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -11,7 +12,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rinkcast.errors import InputError
 from rinkcast.frames import from_records
@@ -19,7 +20,9 @@ from rinkcast.schemas import Columns, ddl
 from rinkcast.sources import storage
 from rinkcast.sources.revisions import RevisedTable
 
-# A repeat or a late shot may come at any time, so no watermark may expire the keys seen so far.
+log = logging.getLogger(__name__)
+
+# Most jobs accept a repeat or a late shot at any time, so no watermark may expire their keys.
 # RocksDB keeps them on disk instead of the heap, and its changelog checkpoints only what is new.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,6 +35,8 @@ _STATE_SETTINGS = {
 # Streams of one session start one at a time, since each borrows its settings for that moment.
 _STARTING = threading.Lock()
 
+_WATCH_SECONDS = 5
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -60,10 +65,15 @@ def read_stream(spark: SparkSession, location: str, columns: Columns, pace: Pace
 
 
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each `key` of a stream once, however far apart its copies arrive.
+    """Each `key` of a stream once, however far apart its copies arrive."""
+    return thinned_out(stream).dropDuplicates(list(key))
+
 
-    Spark sends all copies of a key to one task before it drops them. So they are first thinned out
-    where they are read, and a flood of copies of one message never gets there.
+def thinned_out(stream: DataFrame) -> DataFrame:
+    """The stream without the copies that lie close together, dropped where they are read.
+
+    Spark sends all copies of a key to one task before it drops them. After this step, a flood of
+    copies of one message never gets there.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +81,7 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
             groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
             yield from groups.aggregate([]).to_batches()
 
-    return stream.mapInArrow(thin_out, ddl(dict(stream.dtypes))).dropDuplicates(list(key))
+    return stream.mapInArrow(thin_out, ddl(dict(stream.dtypes)))
 
 
 def run(spark: SparkSession, writer: DataStreamWriter, output: str, pace: Pace) -> None:
@@ -80,7 +90,7 @@ def run(spark: SparkSession, writer: DataStreamWriter, output: str, pace: Pace)
     with _STARTING, _state_on_disk(spark):
         query = writer.trigger(**trigger).start(checkpointLocation=f"{output}/checkpoint")
     try:
-        query.awaitTermination()
+        _watch(query)
     finally:
         query.stop()
 
@@ -106,6 +116,18 @@ def keep_current(
     return table.read() if table.exists() else present(from_records(spark, [], dict(totals.dtypes)))
 
 
+def _watch(query: StreamingQuery) -> None:
+    """Wait for the end of a query, and warn of the rows that its watermark drops."""
+    last_batch, has_ended = -1, False
+    while not has_ended:
+        has_ended = query.awaitTermination(_WATCH_SECONDS)
+        for batch in (batch for batch in query.recentProgress if batch.batchId > last_batch):
+            dropped = sum(step.numRowsDroppedByWatermark for step in batch.stateOperators)
+            if dropped:
+                log.warning("batch %d dropped %d rows behind the watermark", batch.batchId, dropped)
+                last_batch = batch.batchId
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open; a query copies them as it starts."""

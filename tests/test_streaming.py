@@ -1,5 +1,6 @@
 """Streams give the batch result, whatever the arrival order and however often they are stopped."""
 
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -11,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from rinkcast.queries import streams
 from rinkcast.schemas import MODEL_NODES, TABLES
+from rinkcast.sources import parted
 from rinkcast.sources.revisions import RevisedTable
 from rinkcast.sources.tables import table_path
 from rinkcast.streaming import deliveries, feed, monitoring
@@ -76,7 +78,7 @@ def test_late_rows_and_copies_across_restarts(spark, tmp_path, name):
     ("name", "owner", "writer"),
     [
         ("files", deliveries, "write_table"),
-        ("states", RevisedTable, "patch"),
+        ("states", parted, "replace_partitions"),
         ("quality", RevisedTable, "patch"),
     ],
 )
@@ -98,23 +100,44 @@ def test_a_stop_between_write_and_commit_doubles_nothing(
     stream.assert_caught_up()
 
 
-def test_a_batch_neither_reads_nor_rewrites_the_seasons_that_it_does_not_touch(
-    spark, tmp_path, monkeypatch
-):
-    stream, used = Stream(spark, "states", tmp_path), []
+def test_a_stop_while_parts_are_exchanged_loses_nothing(spark, tmp_path, monkeypatch):
+    stream = Stream(spark, "states", tmp_path)
     stream.deliver(0)
     stream.run()
-    later = [row | {"season": 2030} for row in made_up.shot_feed()[:40]]
-    write_rows(stream.source / "later.parquet", later, TABLES["shot_feed"])
-    patch = RevisedTable.patch
+    stream.deliver(1)
+
+    def remove_a_part_and_stop(*_):
+        staged = next((tmp_path / "output" / "table-staged").glob("part=*"))
+        shutil.rmtree(tmp_path / "output" / "table" / staged.name, ignore_errors=True)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped"):
+        patched.setattr(parted, "replace_partitions", remove_a_part_and_stop)
+        stream.run()
+    stream.assert_caught_up()
+
 
-    def noting_patch(table, rows, key):
-        used.extend([table.location, *(name for name in rows.inputFiles() if "games" in name)])
-        patch(table, rows, key)
+def test_a_batch_leaves_other_parts_alone_and_needs_no_more_jobs_for_more_parts(spark, tmp_path):
+    stream, scheduler = Stream(spark, "states", tmp_path), spark._jsc.sc().dagScheduler()
+    stream.deliver(0)
+    stream.run()
+    # Made unreadable for the test, so that a batch that opens or replaces one of them is noticed.
+    earlier = {file: file.read_bytes() for file in (tmp_path / "output").rglob("*.parquet")}
+    for file in earlier:
+        file.write_bytes(b"unreadable")
+
+    def jobs_for(seasons: range) -> int:
+        later = [row | {"season": season} for season in seasons for row in made_up.shot_feed()[:9]]
+        write_rows(stream.source / f"{seasons.start}.parquet", later, TABLES["shot_feed"])
+        before = scheduler.numTotalJobs()
+        stream.run()
+        return scheduler.numTotalJobs() - before
 
-    monkeypatch.setattr(RevisedTable, "patch", noting_patch)
+    assert jobs_for(range(2030, 2031)) + 3 >= jobs_for(range(2040, 2052))
+    for file, content in earlier.items():
+        assert file.read_bytes() == b"unreadable"
+        file.write_bytes(content)
     stream.assert_caught_up()
-    assert used and all("games-2030" in location for location in used)
 
 
 def test_a_later_file_revises_relabels_or_withdraws_only_its_games(spark, tmp_path, monkeypatch):
@@ -125,20 +148,22 @@ def test_a_later_file_revises_relabels_or_withdraws_only_its_games(spark, tmp_pa
         delivery = {"file_name": f"shots_{name}.csv", "content": content}
         write_rows(stream.source / f"{name}.parquet", [delivery], TABLES["shot_files"])
 
-    deliver("first", "2023,1,1,1,50,1", "2024,1,1,1,50,1", "2024,2,1,1,50,1", "2024,3,1,1,50,1")
-    assert stream.run().count() == 4
+    games = ("2023,1", "2024,1", "2024,2", "2024,3", "2025,1")
+    deliver("first", *(f"{game},1,1,50,1" for game in games))
+    assert stream.run().count() == 5
+    untouched = set(output.glob("*/part=games-20230/*"))
     resent, earlier_result = "2024,1,1,1,50,1", "2024,1,2,1,10,0"
     shootout, disputed = "2024,2,2,5,3900,1", "2024,3,1,1,51,1"
-    deliver("second", resent, earlier_result, shootout, disputed)
+    deliver("second", resent, earlier_result, shootout, disputed, "2025,1,2,5,3900,1")
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped"):
-        patched.setattr(deliveries, "map_concurrently", Mock(side_effect=RuntimeError("stopped")))
+        patched.setattr(deliveries, "_scored_states", Mock(side_effect=RuntimeError("stopped")))
         stream.run()
 
     published = stream.run().select("game_id_unique", "shot_id", "target_home_win").collect()
     assert sorted(published) == [(202300001, 1, True), (202400001, 1, False), (202400001, 2, False)]
     aside = RevisedTable(spark, str(output / "set_aside")).read().select("time_elapsed", "reason")
     assert sorted(aside.collect()) == [(50, "conflicting_rows"), (51, "conflicting_rows")]
-    assert len(list((output / "published" / "games-2023").iterdir())) == 1
+    assert untouched and untouched == set(output.glob("*/part=games-20230/*"))
 
 
 def test_with_an_interval_a_job_runs_until_it_is_stopped(spark, tmp_path):
