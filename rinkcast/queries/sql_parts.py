@@ -9,6 +9,10 @@ from rinkcast.schemas import MODEL_INPUTS
 MEASURABLE = "(SELECT DISTINCT * FROM predictions WHERE label IN (0, 1) AND p BETWEEN 0 AND 1)"
 DISTINCT_STATES = "(SELECT DISTINCT * FROM game_states)"
 DISTINCT_SHOTS = "(SELECT DISTINCT * FROM shots)"
+TIMED_FEED = """(
+    SELECT DISTINCT *, home_team_goals - away_team_goals AS score_differential
+    FROM shot_feed WHERE period IS NOT NULL AND time_elapsed IS NOT NULL
+)"""
 SEASON_FILES = """(
     SELECT file_name, delivered_at,
         string_split_regex(regexp_replace(content, '^' || chr(65279), ''), '\\r?\\n') AS lines

@@ -8,14 +8,10 @@ from rinkcast.queries import sql_parts as sql
 from rinkcast.queries.forecasts import CALIBRATION_ERRORS_SQL, MODEL_METRICS_SQL
 from rinkcast.queries.raw import RAW_SHOTS_TO_FEATURES_SQL
 from rinkcast.queries.stored_models import TUNED
+from rinkcast.schemas import SIDES
 from rinkcast.session import new_work_folder
 from rinkcast.sources.tables import table_path
-from rinkcast.streaming import deliveries, feed, monitoring
-
-_TIMED_SHOTS = """(
-    SELECT DISTINCT *, home_team_goals - away_team_goals AS score_differential
-    FROM shot_feed WHERE period IS NOT NULL AND time_elapsed IS NOT NULL
-)"""
+from rinkcast.streaming import deliveries, feed, game_log, monitoring
 
 
 def stream_load_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +73,45 @@ def stream_game_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_GAME_STATES_SQL = f"""
     SELECT season, game_id, shot_id, time_elapsed, score_differential, {", ".join(RUNNING_COLUMNS)}
-    FROM ({sql.timelines(_TIMED_SHOTS, past_only=True)})"""
+    FROM ({sql.timelines(sql.TIMED_FEED, past_only=True)})"""
+
+
+def stream_log_and_close_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the feed as it was sent, log what was known at each shot, and close idle games."""
+    work = new_work_folder(spark, "game-log")
+    game_log.order_feed(spark, table_path(data_dir, "shot_feed"), f"{work}/feed")
+    return game_log.log_and_close_games(spark, f"{work}/feed", work)
+
+
+_KNOWN_AT_ARRIVAL = {
+    "cumulative_{}_xg": "coalesce(sum(b.x_goal) FILTER (b.team = '{}'), 0)",
+    "cumulative_{}_shots": "(count(*) FILTER (b.team = '{}'))::int",
+    "shots_last_5min_{}": "(count(*) FILTER (b.team = '{}' AND b.time_elapsed >= a.since))::int",
+}
+_BY_SIDE = ", ".join(
+    f"{value.format(side.upper())} AS {name.format(side)}"
+    for name, value in _KNOWN_AT_ARRIVAL.items()
+    for side in SIDES
+)
+
+STREAM_LOG_AND_CLOSE_GAMES_SQL = f"""
+    WITH arrivals AS (
+        SELECT *, row_number() OVER so_far AS arrival, max(time_elapsed) OVER so_far AS game_clock,
+            game_clock::bigint - 300 AS since,
+            sent_at > lag(sent_at) OVER so_far + INTERVAL 7200 SECOND AS follows_pause,
+            max([time_elapsed, shot_id]) OVER so_far > [time_elapsed, shot_id] AS is_late
+        FROM {sql.TIMED_FEED}
+        WINDOW so_far AS (PARTITION BY season, game_id ORDER BY sent_at, shot_id)
+    ), known AS (
+        SELECT season, game_id, a.shot_id, a.game_clock, {_BY_SIDE}
+        FROM arrivals a JOIN arrivals b USING (season, game_id) WHERE b.arrival <= a.arrival
+        GROUP BY 1, 2, 3, 4 HAVING count(*) FILTER (b.follows_pause) = 0
+    )
+    SELECT season, game_id, shot_id, sent_at,
+        CASE WHEN k.game_clock IS NULL THEN 'closed' WHEN is_late THEN 'late' ELSE 'current' END
+            AS status,
+        k.* EXCLUDE (season, game_id, shot_id)
+    FROM arrivals LEFT JOIN known k USING (season, game_id, shot_id)"""
 
 
 def stream_live_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +124,7 @@ def stream_live_win_probability(spark: SparkSession, data_dir: str) -> DataFrame
 STREAM_LIVE_WIN_PROBABILITY_SQL = f"""
     WITH latest AS (
         SELECT *, count(*) OVER (PARTITION BY season, game_id) AS n_shots
-        FROM ({sql.timelines(_TIMED_SHOTS)})
+        FROM ({sql.timelines(sql.TIMED_FEED)})
         QUALIFY row_number() OVER (
             PARTITION BY season, game_id ORDER BY time_elapsed DESC, shot_id DESC) = 1
     ), situated AS ({sql.situations("latest")}), inputs AS ({sql.model_inputs("situated")})
