@@ -12,12 +12,15 @@ from pyspark.errors import AnalysisException
 
 from rinkcast.errors import InputError
 from rinkcast.plans import (
+    archiving,
     calibration,
+    cross_validation,
     evaluation,
     maintenance,
     phases,
     preparation,
     publishing,
+    quarantine,
     release,
     training,
     tuning,
@@ -26,18 +29,21 @@ from rinkcast.plans import (
 from rinkcast.queries.catalog import run_query
 from rinkcast.session import build_session
 from rinkcast.sources.tables import write_table
-from rinkcast.streaming import deliveries, feed, monitoring
+from rinkcast.streaming import deliveries, feed, game_log, monitoring
 
 log = logging.getLogger("rinkcast")
 
 JOBS: Sequence[Callable] = (
     preparation.ingest_season_files,
+    quarantine.load_quoted_exports,
     preparation.clean_shots,
     preparation.build_game_states,
     preparation.engineer_features,
     maintenance.repair_game_keys,
     maintenance.merge_shot_corrections,
     maintenance.refresh_game_states,
+    archiving.archive_seasons,
+    archiving.report_archived_forecasts,
     validation.validate_game_states,
     validation.count_lead_changes,
     validation.validate_feature_files,
@@ -47,8 +53,10 @@ JOBS: Sequence[Callable] = (
     training.train_logistic_model,
     training.train_boosted_trees,
     training.train_with_early_stop,
+    training.continue_boosted_model,
     training.train_baseline_models,
     training.season_backtest,
+    cross_validation.cross_validate_logistic_model,
     tuning.tune_boosted_trees,
     tuning.tune_leaf_limited_trees,
     tuning.tune_all_families,
@@ -64,6 +72,7 @@ JOBS: Sequence[Callable] = (
     publishing.publish_win_probabilities,
     publishing.publish_dashboard,
     release.release_best_model,
+    release.release_pipeline,
     phases.raw_shots_to_features,
     phases.run_all_phases,
     phases.run_phase,
@@ -72,7 +81,10 @@ JOBS: Sequence[Callable] = (
     feed.ingest_shots,
     feed.track_game_states,
     feed.track_win_probability,
+    feed.serve_win_probabilities,
     feed.watch_feed_quality,
+    game_log.order_feed,
+    game_log.log_and_close_games,
     monitoring.monitor_calibration,
     run_query,
 )
@@ -126,7 +138,9 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default:
         command.add_argument(flag, action="store_true")
     else:
         value_type, *_ = typing.get_args(kind) or (kind,)
-        command.add_argument(flag, type=value_type, default=default, help=f"default: {default}")
+        several = "+" if typing.get_origin(kind) is Sequence else None
+        shown = f"default: {default}"
+        command.add_argument(flag, type=value_type, nargs=several, default=default, help=shown)
 
 
 def _job_arguments(options: argparse.Namespace) -> dict[str, Any]:

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rinkcast.operators import clubs, comparison, forecasts, metrics
+from rinkcast.operators import clubs, comparison, forecasts, intervals, metrics
 from rinkcast.operators.forecasts import MODEL_AND_SPLIT
-from rinkcast.plans import calibration, evaluation
+from rinkcast.plans import archiving, calibration, evaluation
 from rinkcast.queries import sql_parts as sql
 from rinkcast.session import new_work_folder
 from rinkcast.sources.tables import load_table, table_path
@@ -77,6 +77,26 @@ PREDICTION_HISTOGRAM_SQL = f"""
     FROM (SELECT *, least(floor(30 * p), 29)::int AS bin_no FROM {sql.MEASURABLE}) GROUP BY ALL"""
 
 
+def model_gain_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether one model really beats another, with whole games as the independent cases."""
+    return intervals.gain_intervals(forecasts.labelled(load_table(spark, data_dir, "predictions")))
+
+
+def archived_forecast_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive states and forecasts in matching buckets, and measure models by season and period."""
+    inputs = (table_path(data_dir, name) for name in ("game_states", "predictions"))
+    archive, cores = new_work_folder(spark, "archive"), spark.sparkContext.defaultParallelism
+    archiving.archive_seasons(spark, *inputs, archive, n_buckets=cores)
+    return archiving.report_archived_forecasts(spark, archive)
+
+
+ARCHIVED_FORECAST_QUALITY_SQL = f"""
+    SELECT model, season, least(period, 4) AS period, count(*) AS n,
+        {sql.log_loss("p")} AS log_loss, avg((p - label) ** 2) AS brier,
+        avg(((p >= 0.5)::int = label)::int) AS accuracy, avg(p - label) AS home_bias
+    FROM {_WITH_STATES} GROUP BY 1, 2, 3"""
+
+
 def model_improvement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what each model gains over each other one on the shots that both scored."""
     predictions = load_table(spark, data_dir, "predictions")

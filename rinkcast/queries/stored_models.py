@@ -16,6 +16,7 @@ from rinkcast.queries.shots import BUILD_GAME_STATES_SQL
 from rinkcast.schemas import FEATURE_ROW, GAME_STATES
 from rinkcast.session import new_work_folder
 from rinkcast.sources.tables import load_table, table_path
+from rinkcast.streaming import feed
 
 BASELINE, TUNED = "baseline", "tuned"
 
@@ -182,30 +183,43 @@ CALIBRATE_AND_REPORT_SQL = f"""
 
 def release_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calibrate and compare the stored models alike, and publish every state from the best."""
-    features, nodes = _features_and_models(data_dir)
-    terms, states = (table_path(data_dir, name) for name in ("model_terms", "game_states"))
-    candidates = f"{BASELINE}={nodes},{TUNED}={nodes},linear={terms}"
-    output = new_work_folder(spark, "release")
-    return release.release_best_model(spark, candidates, features, states, output, fallback=TUNED)
+    inputs = (table_path(data_dir, name) for name in ("feature_rows", "game_states"))
+    candidates, output = _candidates(data_dir), new_work_folder(spark, "release")
+    return release.release_best_model(spark, candidates, *inputs, output, fallback=TUNED)
+
+
+def stream_serve_released_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release the best calibrated model as a pipeline, and serve it on the live feed."""
+    features, messages = (table_path(data_dir, name) for name in ("feature_rows", "shot_feed"))
+    output = new_work_folder(spark, "serving")
+    release.release_pipeline(spark, _candidates(data_dir), features, output, fallback=TUNED)
+    return feed.serve_win_probabilities(spark, messages, f"{output}/pipeline", f"{output}/live")
+
+
+def _candidates(data_dir: str) -> str:
+    nodes, terms = (table_path(data_dir, name) for name in ("model_nodes", "model_terms"))
+    return f"{BASELINE}={nodes},{TUNED}={nodes},linear={terms}"
 
 
 def _candidate_scores(rows: str, kept: str) -> str:
     term = f"coefficient * ({sql.input_named('feature')} - center) / spread"
-    return f"""
-        SELECT {kept}, model, round(p, 6) AS p FROM ({sql.tree_scores(rows)})
+    return f"""SELECT *, round(raw_p, 6) AS p FROM (
+        SELECT {kept}, model, p AS raw_p FROM ({sql.tree_scores(rows)})
         WHERE model IN ('baseline', 'tuned')
-        UNION ALL SELECT {kept}, 'linear', round(1 / (1 + exp(-sum({term}))), 6)
-        FROM {rows}, model_terms GROUP BY {kept}"""
+        UNION ALL SELECT {kept}, 'linear', 1 / (1 + exp(-sum({term})))
+        FROM {rows}, model_terms GROUP BY {kept})"""
 
 
-RELEASE_BEST_MODEL_SQL = f"""
+def _released(states: str, kept: str) -> str:
+    """Defines `calibrated`, the `kept` columns of `states` once per candidate, and the `choice`."""
+    return f"""
     WITH tested AS MATERIALIZED (
         SELECT f.*, holdout_set FROM {_FEATURE_ROWS} f
         JOIN ({CALIBRATION_HOLDOUT_SPLIT_SQL}) USING (game_id_unique)
         WHERE split = 'test' AND label IS NOT NULL
-    ), inputs AS MATERIALIZED ({sql.model_inputs(sql.DISTINCT_STATES)}), scored AS MATERIALIZED (
+    ), inputs AS MATERIALIZED ({sql.model_inputs(states)}), scored AS MATERIALIZED (
         ({_candidate_scores("tested", "game_id_unique, shot_id, holdout_set, label")})
-        UNION ALL BY NAME ({_candidate_scores("inputs", "game_id_unique, shot_id, season")})
+        UNION ALL BY NAME ({_candidate_scores("inputs", kept)})
     ), fitting AS (FROM scored WHERE holdout_set = 'calibration'), calibrated AS MATERIALIZED (
         FROM ({sql.isotonic("fitting", "scored")})
         WHERE (SELECT count(DISTINCT label) FROM fitting) = 2
@@ -216,7 +230,10 @@ RELEASE_BEST_MODEL_SQL = f"""
     ), choice AS (
         SELECT coalesce(min(model), 'tuned') AS released_model, min(loss) AS final_log_loss
         FROM best
-    )
+    )"""
+
+
+RELEASE_BEST_MODEL_SQL = f"""{_released(sql.DISTINCT_STATES, "game_id_unique, shot_id, season")}
     SELECT game_id_unique, shot_id, season,
         max(calibrated_p) FILTER (model = 'baseline') AS baseline_p,
         max(calibrated_p) FILTER (model = 'tuned') AS tuned_p,
@@ -224,6 +241,18 @@ RELEASE_BEST_MODEL_SQL = f"""
         max(calibrated_p) FILTER (model = released_model) AS home_win_prob
     FROM calibrated, choice WHERE holdout_set IS NULL GROUP BY ALL"""
 
+_LIVE_STATES = f"({sql.situations(f'({sql.timelines(sql.TIMED_FEED)})')})"
+_LIVE_LEADS = "period, time_elapsed, score_differential"
+_LIVE_KEPT = f"season, game_id, shot_id, {_LIVE_LEADS}, xg_differential, shot_differential"
+
+STREAM_SERVE_RELEASED_MODEL_SQL = f"""{_released(_LIVE_STATES, _LIVE_KEPT)}
+    SELECT season, game_id, shot_id,
+        row_number() OVER (PARTITION BY season, game_id ORDER BY time_elapsed, shot_id)::int
+            AS point_no,
+        {_LIVE_LEADS}, round(xg_differential, 6) AS xg_differential, shot_differential,
+        released_model, raw_p, calibrated_p AS home_win_prob
+    FROM calibrated, choice WHERE holdout_set IS NULL AND model = released_model"""
+
 
 def check_model_inversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test that each model's probability rises with the lead in an average situation."""
