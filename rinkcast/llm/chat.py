@@ -15,6 +15,9 @@ from rinkcast.operators.ordered import scan_in_order
 
 TURNS_PER_PART = 256
 
+# Spark samples the keys of a range partitioning, so a key holds only so much of a tied text.
+_COMPARED_CHARS = 64
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -60,12 +63,14 @@ def format_conversations(
     Adjacent turns of one role merge into one message. The spans (code points from 0, end exclusive)
     cover each whole text of the trained role and no marker. A conversation of up to
     `turns_per_part` rows, however they are numbered, is part 0 and is shuffled once. A longer one
-    is cut into self-contained parts of that many rows, so no task gathers an endless conversation.
-    The parts in ascending order, put end to end, are the whole conversation.
+    is cut into parts of that many rows, so no task gathers an endless conversation. A message may
+    go on in the next part: put end to end, the parts give the same text and mask however they
+    were cut. A text is never divided, however long.
 
     Null roles and texts count as empty. Rows with equal turn numbers, repeated rows too, all stay,
-    ordered by role, and within a part by text. Null turns come last, and the rows without `conv_id`
-    form one conversation. Other columns are ignored, and an empty table gives no rows.
+    ordered by role, by how their texts begin and then by their digest. Null turns come last, and
+    the rows without `conv_id` form one conversation. Other columns are ignored, and an empty table
+    gives no rows.
     """
     if turns_per_part < 1:
         raise InputError("a part needs room for at least one turn")
@@ -76,12 +81,13 @@ def format_conversations(
         text_or_empty().alias("text"),
     )
     parts = _gather_parts(turns.select("conv_id", turn.alias("turn")), turns_per_part)
-    pieces = _pieces(_messages(F.sort_array("turns")), template)
+    placed = F.transform("turns", lambda turn: F.struct(_place(turn), turn.alias("turn")))
+    pieces = let(_messages(F.sort_array(placed).turn), lambda said: _pieces(said, template))
     return parts.select("conv_id", "part", F.inline(F.array(let(pieces, _concatenated))))
 
 
 def read_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:
-    """The turns of a formatted text as they were before merging: an array of `role` and `text`."""
+    """The turns of a whole conversation as they were before merging, with `role` and `text`."""
 
     def turns_of(fields: Column) -> Column:
         return F.transform(
@@ -112,11 +118,8 @@ def audit_formatted(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -
     are shuffled again and put together.
     """
     formatted = F.col("formatted")
-    read = F.struct(
-        "part",
-        read_turns(formatted, template).alias("turns"),
-        read_trained_text(formatted, F.col("loss_spans"), template).alias("trained"),
-    )
+    masked = read_trained_text(formatted, F.col("loss_spans"), template)
+    read = F.struct("part", formatted, masked.alias("trained"))
     chars = F.length(formatted).cast("long")
     long_ones = broadcast_if_few(parts.where("part <> 0").select("conv_id").distinct())
     whole = look_up(parts, long_ones, ["conv_id"], "left_anti").select(
@@ -125,10 +128,11 @@ def audit_formatted(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -
     divided = look_up(parts, long_ones, ["conv_id"], "left_semi").groupBy("conv_id")
     conversations = whole.union(divided.agg(F.sort_array(F.collect_list(read)), F.sum(chars)))
 
-    turns, trained = F.flatten("parts.turns"), F.array_join("parts.trained", "")
+    read_back = read_turns(F.array_join("parts.formatted", ""), template)
+    turns, trained = F.col("turns"), F.array_join("parts.trained", "")
     newline = F.lit("\n")
     lines = F.transform(turns, lambda turn: F.concat(turn.role, newline, turn.text, newline))
-    return conversations.select(
+    return conversations.withColumn("turns", read_back).select(
         "conv_id",
         F.size(turns).cast("long").alias("n_turns"),
         F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
@@ -139,11 +143,12 @@ def audit_formatted(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -
 
 
 def _gather_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
-    """Per `conv_id` and `part`, its `turns` in any order."""
+    """Per `conv_id` and `part`, its `turns` in any order, its `role_before` and `role_after`."""
 
     def undivided(short: DataFrame) -> DataFrame:
         gathered = short.groupBy("conv_id").agg(F.collect_list("turn").alias("turns"))
-        return gathered.selectExpr("conv_id", "0L AS part", "turns")
+        alone = (f"string(NULL) AS role_{side}" for side in ("before", "after"))
+        return gathered.selectExpr("conv_id", "0L AS part", "turns", *alone)
 
     sizes = rows.groupBy("conv_id").count()
     long_ones = broadcast_if_few(sizes.where(F.col("count") > turns_per_part).select("conv_id"))
@@ -156,19 +161,30 @@ def _gather_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
 def _cut_into_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
     """Count off the rows of long conversations, by a running total that many tasks share.
 
-    The copies of a row travel as one, and are repeated only in the parts that they fall into. The
-    digest stands for the text in the order, since Spark samples the keys of a range partitioning.
+    The copies of a row travel as one, and are repeated only in the parts that they fall into. A
+    row at the edge of a part also goes, without a copy, to the neighbour that needs its role.
     """
     distinct = rows.groupBy("conv_id", "turn").agg(F.count("*").alias("copies"))
-    keyed = distinct.withColumn("place", F.col("turn").withField("text", F.md5("turn.text")))
+    keyed = distinct.withColumn("place", _place(F.col("turn")))
     counted = scan_in_order(keyed, ["conv_id"], ["place"], totals={"so_far": F.col("copies")})
     room = f"{turns_per_part:d}"
-    spanned = F.expr(f"sequence((so_far - copies) div {room}, (so_far - 1) div {room})")
+    spanned = F.expr(f"sequence((so_far - copies - 1) div {room}, so_far div {room})")
     in_part = f"least(so_far, (part + 1) * {room}) - greatest(so_far - copies, part * {room})"
     runs = F.collect_list(F.struct("turn", F.expr(in_part).cast("int").alias("copies")))
     turns = F.flatten(F.transform(runs, lambda run: F.array_repeat(run.turn, run.copies)))
-    placed = counted.withColumn("part", F.explode(spanned))
-    return placed.groupBy("conv_id", "part").agg(turns.alias("turns"))
+    neighbours = {"role_before": f"part * {room}", "role_after": f"(part + 1) * {room} + 1"}
+    roles = (
+        F.expr(f"max(if({row_no} BETWEEN so_far - copies + 1 AND so_far, turn.role, NULL)) {name}")
+        for name, row_no in neighbours.items()
+    )
+    parts = counted.withColumn("part", F.explode(spanned)).groupBy("conv_id", "part")
+    return parts.agg(turns.alias("turns"), *roles).where("size(turns) > 0")
+
+
+def _place(turn: Column) -> Column:
+    """What orders a turn within its conversation."""
+    text = F.struct(F.left(turn.text, F.lit(_COMPARED_CHARS)), F.md5(turn.text))
+    return turn.withField("text", text).alias("place")
 
 
 def _messages(turns: Column) -> Column:
@@ -192,17 +208,20 @@ def _pieces(messages: Column, template: ChatTemplate) -> Column:
     def piece(text: Column, is_trained: Column | bool = False) -> Column:
         return F.struct(text.alias("text"), F.lit(is_trained).alias("is_trained"))
 
-    def pieces_of(message: Column) -> Column:
+    def pieces_of(message: Column, number: Column) -> Column:
+        has_begun = (number == 0) & message.role.eqNullSafe(F.col("role_before"))
+        goes_on = (number == F.size(messages) - 1) & message.role.eqNullSafe(F.col("role_after"))
         role = template.escape(message.role)
         header = F.concat(F.lit(template.start), role, F.lit(template.after_role))
         said = F.transform(
             message.texts,
             lambda text, at: F.array(
-                piece(F.when(at == 0, header).otherwise(template.joiner)),
+                piece(F.when((at == 0) & ~has_begun, header).otherwise(template.joiner)),
                 piece(template.escape(text), message.role == template.trained_role),
             ),
         )
-        return F.concat(F.flatten(said), F.array(piece(F.lit(template.end))))
+        end = F.when(goes_on, "").otherwise(template.end)
+        return F.concat(F.flatten(said), F.array(piece(end)))
 
     return F.flatten(F.transform(messages, pieces_of))
 

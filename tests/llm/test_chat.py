@@ -74,10 +74,30 @@ def test_hostile_and_odd_turns_come_back_exactly(spark, template):
 
 
 def test_an_endless_conversation_comes_in_bounded_parts(spark):
-    rows = [(1, turn, "user", str(turn)) for turn in range(25)]
-    parts = chat.format_conversations(turns(spark, rows), turns_per_part=10).orderBy("part")
-    read = [row[0] for row in parts.select(chat.read_turns(F.col("formatted")).text).collect()]
-    assert read == [list(map(str, range(25)))[at : at + 10] for at in (0, 10, 20)]
+    rows = [(1, turn, "user", str(turn)) for turn in range(5)]
+    parts = chat.format_conversations(turns(spark, rows), turns_per_part=2).orderBy("part")
+    expected = ["<s>user[TEXT]0[MORE]1", "[MORE]2[MORE]3", "[MORE]4</s>"]
+    assert [part.formatted for part in parts.collect()] == expected
+
+
+def test_text_and_mask_do_not_depend_on_the_size_of_the_parts(spark):
+    draw = random.Random(5)
+    rows = [(1, turn, "user", "on and on") for turn in range(257)]
+    rows += [(2, 0, "assistant", "tied " * draw.choice([1, 20]) + str(n % 290)) for n in range(300)]
+    rows += [(3, n // 3, draw.choice(["user", "assistant", None]), str(n % 7)) for n in range(270)]
+
+    def joined(turns_per_part: int) -> dict[int, tuple[str, list]]:
+        parts = chat.format_conversations(turns(spark, rows), turns_per_part=turns_per_part)
+        whole = {}
+        for conv_id, _, formatted, spans in sorted(parts.collect()):
+            text, mask = whole.get(conv_id, ("", []))
+            shifted = [(len(text) + start, len(text) + end) for start, end in spans]
+            whole[conv_id] = (text + formatted, mask + shifted)
+        return whole
+
+    uncut = joined(len(rows))
+    assert uncut[1][0].count("<s>") == 1
+    assert joined(1) == joined(10) == joined(256) == uncut
 
 
 def test_turns_merge_however_far_apart_their_numbers_are(spark):
@@ -91,13 +111,13 @@ def test_floods_of_copies_ties_and_null_keys_come_in_bounded_parts_too(spark, ma
     rows = [(None, 0, "user", "again")] * 25 + [(None, None, "assistant", text) for text in ties]
     rows += [(2, turn, "user", "fits") for turn in range(10)]
     parts = chat.format_conversations(turns(spark, rows), turns_per_part=10)
-    read = parts.withColumn("texts", chat.read_turns(F.col("formatted")).text)
+    read = parts.withColumn("texts", F.regexp_extract_all("formatted", F.lit(r"\]([^<\[]+)")))
     texts = {key: part["texts"] for key, part in by_key(read, "conv_id", "part").items()}
 
     assert texts.pop((2, 0)) == ["fits"] * 10
     assert [len(texts[None, part]) for part in range(len(texts))] == [10, 10, 10, 10, 2]
     whole = [text for part in range(len(texts)) for text in texts[None, part]]
-    assert whole[:25] == ["again"] * 25 and sorted(whole[25:]) == sorted(ties)
+    assert whole[:25] == ["again"] * 25 and whole[25:] == sorted(ties)
 
 
 def test_an_empty_table_gives_no_rows(spark):
