@@ -6,6 +6,7 @@ punctuation and spacing do not matter.
 """
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -14,13 +15,22 @@ from pyspark.sql import functions as F
 
 from rinkcast.errors import InputError
 from rinkcast.frames import checkpointed
-from rinkcast.joins import broadcast_if_few
-from rinkcast.llm.documents import WORD, document_key, join_documents, text_or_empty
+from rinkcast.joins import broadcast_if_few, look_up
+from rinkcast.llm.documents import document_key, join_documents, text_or_empty
 from rinkcast.llm.lookups import possibly_among
 
 # A seed with the words around it takes about 250 bytes.
 MAX_BROADCAST_SEEDS = 200_000
 
+# The Unicode blocks of scripts that are written without spaces: Thai, Lao, Myanmar, Khmer, kana and
+# Chinese characters. Each of their characters counts as a word.
+_UNSPACED = (
+    r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u30FF\u3400-\u9FFF\uF900-\uFAFF"
+    r"\uFF66-\uFF9F\x{20000}-\x{3FFFF}"
+)
+_LETTER = r"\p{L}\p{M}\p{N}"
+_WORD = f"[a-z[{_LETTER}&&[^{_UNSPACED}]]]+|[{_UNSPACED}&&[{_LETTER}]]"
+
 
 def _selected(mask: str) -> list[int]:
     return [offset for offset, digit in enumerate(mask) if digit == "1"]
@@ -31,21 +41,19 @@ class OverlapRule:
     """An overlap is `window` aligned places of which at most `max_substitutions` differ.
 
     Places beyond the end of either text differ. An item too short for that overlaps if it occurs
-    whole and unchanged, unless it has under `min_item_words` words and so proves nothing. The masks
-    are refused unless one of them fits between any placement of the substitutions, so the search
-    misses no overlap.
+    whole and unchanged, however short it is. The masks are refused unless one of them fits between
+    any placement of the substitutions, so the search misses no overlap.
     """
 
     window: int = 16
     max_substitutions: int = 3
     masks: tuple[str, ...] = ("1110111", "111010000011")
-    min_item_words: int = 8
 
     def __post_init__(self) -> None:
         if not self.masks or not all(re.fullmatch("1([01]*1)?", mask) for mask in self.masks):
             raise InputError("a mask consists of 0 and 1, and begins and ends with 1")
-        if not self.shortest_span <= self.min_item_words <= self.min_agreeing <= self.window <= 32:
-            raise InputError("need shortest mask <= min_item_words <= agreeing <= window <= 32")
+        if not self.shortest_span <= self.min_agreeing <= self.window <= 32:
+            raise InputError("need shortest mask <= agreeing words <= window <= 32")
         placed = [
             {start + offset for offset in _selected(mask)}
             for mask in self.masks
@@ -75,60 +83,30 @@ def find_overlaps(
     """One row per `document` key and overlapping `item_id`.
 
     `first_word` and `end_word` (from 0, end exclusive) enclose the document's agreeing words, and
-    `agreeing_words` is the most in one window. A passage that several items share word for word is
-    searched once, under the smallest id. Null and empty texts overlap nothing.
+    `agreeing_words` is the most in one window, which tells a short item from a long one. Every item
+    that has a word is searched; null and empty texts overlap nothing. Texts of any length are read
+    whole, at eight bytes per word.
 
     Seeds that no item has are dropped where the document is read, by a filter of fixed size. If the
-    benchmark is too large to broadcast, only the remaining seeds are shuffled, and never a text.
+    benchmark is too large to broadcast, only the remaining seeds are shuffled, and never a text. A
+    passage that several items share is verified once, and then credited to each of them.
     """
-    items = benchmark.select("item_id", _word_hashes(rule))
-    needed = F.least(_n_words(rule), F.lit(rule.min_agreeing)).alias("needed")
-    known = checkpointed(
-        _seeds(items.where(_n_words(rule) >= rule.min_item_words), rule)
-        .groupBy("seed", _context(rule).alias("expected"), needed)
-        .agg(F.min("item_id").alias("item_id"))
-    )
-    seeds = _seeds(docs.select(document_key(), _word_hashes(rule)), rule)
-    likely = possibly_among(seeds, F.col("seed"), known, F.col("seed"))
-    hits = likely.select("document", "at", "seed", _context(rule).alias("found")).join(
-        F.broadcast(known) if known.count() <= MAX_BROADCAST_SEEDS else known, "seed"
-    )
-
-    # Bit n of `agreement` tells whether both texts have the same word at place n of the context.
-    agreement = F.aggregate(
-        F.reverse(F.zip_with("found", "expected", lambda found, expected: found == expected)),
-        F.lit(0).cast("long"),
-        lambda bits, agrees: 2 * bits + F.when(agrees, 1).otherwise(0),
-    )
-    frames = [(2**rule.window - 1) << start for start in range(rule.lead + 1)]
-    framed = F.array(*(F.col("agreement").bitwiseAND(frame) for frame in frames))
-    windows = hits.withColumn("agreement", agreement).withColumn("bits", F.explode(framed))
-    origin = F.col("at") - rule.lead
-    return (
-        windows.where(F.bit_count("bits") >= F.col("needed"))
-        .groupBy("document", "item_id")
-        .agg(
-            F.min(origin + F.expr("bit_count((bits & -bits) - 1)")).alias("first_word"),
-            F.max(origin + F.length(F.bin("bits"))).alias("end_word"),
-            F.max(F.bit_count("bits")).alias("agreeing_words"),
-        )
-    )
+    windows, owners = _overlapping_windows(docs, benchmark, rule)
+    per_group = windows.groupBy("document", "owners").agg(*_extents())
+    return look_up(per_group, owners, ["owners"]).groupBy("document", "item_id").agg(*_extents())
 
 
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
 ) -> DataFrame:
-    """Add `contaminated`, `n_items`, and the `first_word` and `end_word` of all overlaps, or null.
+    """Add `contaminated` and `n_items`, and the columns of `find_overlaps` over all items, or null.
 
     Every row stays and is judged by its own text, also if its id is null or repeated. An empty
     benchmark contaminates nothing, and no documents give no rows. Other columns stay unless they
     have a result's name.
     """
-    per_document = find_overlaps(docs, benchmark, rule).groupBy("document").agg(
-        F.count("*").alias("n_items"),
-        F.min("first_word").alias("first_word"),
-        F.max("end_word").alias("end_word"),
-    )
+    overlaps = find_overlaps(docs, benchmark, rule)
+    per_document = overlaps.groupBy("document").agg(F.count("*").alias("n_items"), *_extents())
     flagged = join_documents(docs, broadcast_if_few(per_document), "left")
     return flagged.withColumns(
         {"contaminated": F.isnotnull("n_items"), "n_items": F.coalesce("n_items", F.lit(0))}
@@ -139,13 +117,70 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
 ) -> DataFrame:
     """The unchanged rows that `flag_contaminated` would not flag."""
-    leaked = find_overlaps(docs, benchmark, rule).select("document").distinct()
+    windows, _ = _overlapping_windows(docs, benchmark, rule)
+    leaked = windows.select("document").distinct()
     return join_documents(docs, broadcast_if_few(leaked), "left_anti")
 
 
+def _overlapping_windows(
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
+) -> tuple[DataFrame, DataFrame]:
+    """Each overlapping window with a name for its passage's `owners`, and the items so named."""
+    passages, short_lengths = _passages(benchmark, rule)
+    place = ["seed", "expected", "needed"]
+    name = F.bit_xor(F.xxhash64("item_id", F.isnull("item_id"))).alias("owners")
+    known = checkpointed(passages.groupBy(*place).agg(name))
+    owners = look_up(passages, known, place).select("owners", "item_id").distinct()
+
+    seeds = _seeds(docs.select(document_key(), _word_hashes(rule)), rule, short_lengths)
+    likely = possibly_among(seeds, F.col("seed"), known, F.col("seed"))
+    hits = likely.select("document", "at", "seed", _context(rule).alias("found")).join(
+        F.broadcast(known) if known.count() <= MAX_BROADCAST_SEEDS else known, "seed"
+    )
+
+    # Bit n of `agreement` tells whether both texts have the same word at place n of the context.
+    agreement = F.aggregate(
+        F.reverse(F.zip_with("found", "expected", lambda found, expected: found == expected)),
+        F.lit(0).cast("long"),
+        lambda bits, agrees: 2 * bits + F.when(agrees, 1).otherwise(0),
+    )
+    frames = [(2**rule.window - 1) << start for start in range(rule.lead + 1)]
+    framed = F.array(*(F.col("agreement").bitwiseAND(frame) for frame in frames))
+    windows = hits.withColumn("agreement", agreement).withColumn("bits", F.explode(framed))
+    origin = F.col("at") - rule.lead
+    overlapping = windows.where(F.bit_count("bits") >= F.col("needed")).select(
+        "document",
+        "owners",
+        (origin + F.expr("bit_count((bits & -bits) - 1)")).alias("first_word"),
+        (origin + F.length(F.bin("bits"))).alias("end_word"),
+        F.bit_count("bits").alias("agreeing_words"),
+    )
+    return overlapping, owners
+
+
+def _passages(benchmark: DataFrame, rule: OverlapRule) -> tuple[DataFrame, list[int]]:
+    """Each item's seeds with their context, and the lengths of the items that no mask fits into."""
+    n_words = _n_words(rule)
+    items = checkpointed(benchmark.select("item_id", _word_hashes(rule)))
+    short = items.where(n_words.between(1, rule.shortest_span - 1))
+    lengths = sorted(length for (length,) in short.select(n_words).distinct().collect())
+    seeds = _seeds(items, rule)
+    for length in lengths:
+        whole = short.where(n_words == length).withColumn("at", F.lit(0))
+        seeds = seeds.union(whole.withColumn("seed", _seed("1" * length, rule)))
+    needed = F.least(n_words, F.lit(rule.min_agreeing)).alias("needed")
+    passages = seeds.select("seed", _context(rule).alias("expected"), needed, "item_id")
+    return checkpointed(passages.distinct()), lengths
+
+
+def _extents() -> list[Column]:
+    widest = {"first_word": F.min, "end_word": F.max, "agreeing_words": F.max}
+    return [extreme(name).alias(name) for name, extreme in widest.items()]
+
+
 def _word_hashes(rule: OverlapRule) -> Column:
     """The text's hashed `words`, after enough nulls to give the first seed its context."""
-    words = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(WORD), 0)
+    words = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(_WORD), 0)
     padding = F.array_repeat(F.lit(None).cast("long"), rule.lead)
     return F.concat(padding, F.transform(words, lambda word: F.xxhash64(word))).alias("words")
 
@@ -159,13 +194,19 @@ def _context(rule: OverlapRule) -> Column:
     return F.slice("words", F.col("at") + 1, rule.lead + rule.window)
 
 
-def _seeds(texts: DataFrame, rule: OverlapRule) -> DataFrame:
-    """One row for each mask and each position `at` which it fits into the text."""
+def _seeds(texts: DataFrame, rule: OverlapRule, short_lengths: Sequence[int] = ()) -> DataFrame:
+    """One row for each mask and each position `at` which it fits into the text.
+
+    Each of the `short_lengths` adds a mask without gaps.
+    """
+    masks = [*rule.masks, *("1" * length for length in short_lengths)]
     at, n_words = F.col("at"), _n_words(rule)
-    seeds = []
-    for number, mask in enumerate(rule.masks):
-        selected = (F.get("words", at + (rule.lead + offset)) for offset in _selected(mask))
-        seeds.append(F.when(at + len(mask) <= n_words, F.xxhash64(F.lit(number), *selected)))
-    positions = F.sequence(F.lit(0), F.greatest(n_words - rule.shortest_span, F.lit(0)))
+    seeds = F.array(*(F.when(at + len(mask) <= n_words, _seed(mask, rule)) for mask in masks))
+    positions = F.sequence(F.lit(0), F.greatest(n_words - min(map(len, masks)), F.lit(0)))
     placed = texts.withColumn("at", F.explode(positions))
-    return placed.withColumn("seed", F.explode(F.array(*seeds))).where("seed IS NOT NULL")
+    return placed.withColumn("seed", F.explode(seeds)).where("seed IS NOT NULL")
+
+
+def _seed(mask: str, rule: OverlapRule) -> Column:
+    selected = (F.get("words", F.col("at") + (rule.lead + offset)) for offset in _selected(mask))
+    return F.xxhash64(F.lit(int(mask, 2)), *selected)

@@ -93,10 +93,11 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, whether it overlaps benchmark items, how many, and where."""
+    """For every document, whether it overlaps benchmark items, how many, where and how closely."""
     benchmark = load_corpus_table(spark, data_dir, "benchmark")
     flagged = flag_contaminated(_documents(spark, data_dir), benchmark)
-    return flagged.select("doc_id", "contaminated", "n_items", "first_word", "end_word")
+    extent = ("first_word", "end_word", "agreeing_words")
+    return flagged.select("doc_id", "contaminated", "n_items", *extent)
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
