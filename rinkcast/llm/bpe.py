@@ -1,7 +1,11 @@
 """Byte-level BPE encoding and decoding of documents, by a given vocabulary."""
 
 import base64
+import re
+import sys
+import unicodedata
 from collections.abc import Mapping
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -19,9 +23,20 @@ from rinkcast.llm.pair_merges import PairMerger
 # The pieces that tokens never cross: contractions, words, numbers, punctuation and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that Unicode 15.1 and 16.0 added, which Python may not know.
+_RECENT_CHARACTERS = """
+    1C89-1C8A A7CB-A7CD A7DA-A7DC 105C0-105F3 10D40-10D65 10D6F-10D85 10EC2-10EC4 11380-11389 1138B
+    1138E 11390-113B5 113B7 113D1 113D3 116D0-116E3 11BC0-11BE0 11BF0-11BF9 13460-143FA 16100-1611D
+    16130-16139 16D40-16D6C 16D70-16D79 18CFF 1CCF0-1CCF9 1E5D0-1E5ED 1E5F0-1E5FA 2EBF0-2EE5D
+"""
+_NEVER_ASSIGNED = 0xFFFF
+
 
 class Tokenizer:
-    """A vocabulary of ranked byte strings with its split pattern. It has no special tokens."""
+    """A vocabulary of ranked byte strings with its split pattern. It has no special tokens.
+
+    Letters and numbers are those of Unicode 16.0, as in tiktoken, even if `regex` knows later ones.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
@@ -30,6 +45,9 @@ class Tokenizer:
         self._spellings = pa.array(map(spellings.get, range(max(spellings) + 1)), pa.binary())
         self._merger = PairMerger(ranks)
         self._pattern = regex.compile(pattern)
+        self._hidden = dict.fromkeys(_later_characters(), _NEVER_ASSIGNED)
+        in_first_plane = "".join(chr(code) for code in self._hidden if code < _NEVER_ASSIGNED)
+        self._may_be_hidden = re.compile(f"[{in_first_plane}\U00010000-\U0010ffff]")
         if self._pattern.match(""):
             raise InputError("the split pattern must not match an empty text")
 
@@ -41,7 +59,7 @@ class Tokenizer:
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The token ids of each text."""
-        split = [pa.array(self._pattern.findall(text), pa.string()) for text in texts]
+        split = [pa.array(self._pieces(text), pa.string()) for text in texts]
         pieces = pa.chunked_array(split, pa.string()).combine_chunks().dictionary_encode()
         distinct = pieces.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
         per_piece = self._merger.merge(distinct).take(pieces.indices)
@@ -57,13 +75,31 @@ class Tokenizer:
         lists = pa.ListArray.from_arrays(offsets.astype(np.int32), parts, mask=ids.is_null())
         return pc.binary_join(lists, b"")
 
+    def _pieces(self, text: str) -> list[str]:
+        if text.isascii() or not self._may_be_hidden.search(text):
+            return self._pattern.findall(text)
+        matches = self._pattern.finditer(text.translate(self._hidden))
+        return [text[match.start() : match.end()] for match in matches]
+
+
+@cache
+def _later_characters() -> set[int]:
+    """What `regex` takes for letters and numbers, although Unicode 16.0 leaves it unassigned."""
+    everything = "".join(map(chr, range(sys.maxunicode + 1)))
+    taken = regex.findall(r"[\p{L}\p{N}]", everything)
+    later = {ord(character) for character in taken if unicodedata.category(character) == "Cn"}
+    for bounds in (span.split("-") for span in _RECENT_CHARACTERS.split()):
+        later -= set(range(int(bounds[0], 16), int(bounds[-1], 16) + 1))
+    return later
+
 
 def encode_documents(docs: DataFrame, tokenizer: Tokenizer, decode: bool = False) -> DataFrame:
     """Add the `token_ids` of each whole text, without a shuffle; none if it is null or empty.
 
     With `decode`, the same task also adds `decoded`, the bytes that the ids spell. Of equally
-    ranked pairs the leftmost merges first. Repeated rows all stay, as do other columns unless they
-    have a result's name, and an empty table gives no rows.
+    ranked pairs the leftmost merges first. A task needs up to about 70 bytes per byte of its
+    longest text, even if that is one unbroken piece. Repeated rows all stay, as do other columns
+    unless they have a result's name, and an empty table gives no rows.
     """
 
     def encode(texts: pa.Array) -> pa.StructArray:

@@ -5,6 +5,7 @@ of equal ones the leftmost.
 """
 
 import heapq
+from array import array
 from collections.abc import Mapping
 
 import numpy as np
@@ -115,25 +116,36 @@ class PairMerger:
             ranks[rows, at] = self._pairs.look_up(merged, tokens[rows, at + 1])
         return finished
 
-    def _merge_by_heap(self, piece: bytes) -> list[int]:
-        """The same merges in the same order, in n log n steps."""
-        end_of = {start: start + 1 for start in range(len(piece))}
-        start_of = {end: start for start, end in end_of.items()}
-        offers: list[tuple[int, int, int, int]] = []
-
-        def offer(middle: int) -> None:
-            if middle in start_of and middle in end_of:
-                start, end = start_of[middle], end_of[middle]
-                if (rank := self._ranks.get(piece[start:end])) is not None:
-                    heapq.heappush(offers, (rank, start, middle, end))
-
-        for middle in range(1, len(piece)):
-            offer(middle)
+    def _merge_by_heap(self, piece: bytes) -> array:
+        """The same merges in the same order, in n log n steps.
+
+        A token is known by its start, and an offer is one number: a pair's rank, then its start.
+        """
+        size = len(piece)
+        end_of, start_before = array("i", range(1, size + 2)), array("i", range(-1, size))
+        pair_ranks = array("i", [_NO_TOKEN]) * size
+        offers: list[int] = []
+
+        def offer(start: int) -> None:
+            end = end_of[end_of[start]]
+            rank = self._ranks.get(piece[start:end], _NO_TOKEN) if end <= size else _NO_TOKEN
+            pair_ranks[start] = rank
+            if rank != _NO_TOKEN:
+                heapq.heappush(offers, rank * size + start)
+
+        for start in range(size):
+            offer(start)
         while offers:
-            _, start, middle, end = heapq.heappop(offers)
-            if start_of.get(middle) == start and end_of.get(middle) == end:
-                del start_of[middle], end_of[middle]
-                end_of[start], start_of[end] = end, start
+            rank, start = divmod(heapq.heappop(offers), size)
+            if pair_ranks[start] == rank:
+                pair_ranks[end_of[start]] = _NO_TOKEN
+                end_of[start] = end_of[end_of[start]]
+                start_before[end_of[start]] = start
                 offer(start)
-                offer(end)
-        return [self._ranks[piece[start:end]] for start, end in end_of.items()]
+                if start:
+                    offer(start_before[start])
+        tokens, start = array("i"), 0
+        while start < size:
+            tokens.append(self._ranks[piece[start : end_of[start]]])
+            start = end_of[start]
+        return tokens

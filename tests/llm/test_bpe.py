@@ -8,6 +8,7 @@ from collections import Counter
 from itertools import product
 from pathlib import Path
 
+import numpy as np
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -39,8 +40,7 @@ def library() -> tiktoken.Encoding:
     return library_encoding({base64.b64decode(token): int(rank) for token, rank in entries})
 
 
-# Unassigned code points are left out: the two libraries know different versions of Unicode.
-CHARACTERS = st.sampled_from(" \n\t'stedl1.é") | st.characters(exclude_categories=["Cs", "Cn"])
+CHARACTERS = st.sampled_from(" \n\t'stedl1.é") | st.characters(exclude_categories=["Cs"])
 
 
 @settings(deadline=None)
@@ -51,6 +51,17 @@ def test_any_texts_encode_as_in_the_library_and_come_back(tokenizer, library, te
     assert tokenizer.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_code_point_is_split_as_in_the_library():
+    # The merges show whether a character joins the letter, the digit or the sign before it.
+    pairs = (first + bytes([byte]) for first in (b"a", b"1", b"!") for byte in range(256))
+    ranks = SINGLE_BYTES | {pair: rank for rank, pair in enumerate(pairs, 256)}
+    tokenizer, library = bpe.Tokenizer(ranks), library_encoding(ranks)
+    for plane in range(17):
+        codes = (code for code in range(plane << 16, plane + 1 << 16) if code >> 11 != 0xD800 >> 11)
+        text = "".join(f"a{character}1{character}!{character}" for character in map(chr, codes))
+        assert np.array_equal(tokenizer.encode([text]).values, library.encode_ordinary(text)), plane
+
+
 def test_pieces_at_the_edges_of_the_buckets_and_far_beyond(tokenizer, library):
     draw = random.Random(8)
     lengths = [2, 3, 4, 5, 16, 17, 1023, 1024, 1025, 40_000]
