@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkcast.frames import checkpointed
+from rinkcast.frames import checkpointed, union_all
 from rinkcast.joins import broadcast_if_few, look_up
 from rinkcast.llm.arrays import let
 from rinkcast.llm.documents import WORD, text_digest, text_or_empty, with_fields
@@ -29,11 +29,14 @@ class DisclosureLimits:
     """A term may reveal at most `max_share` of an entity's information.
 
     In a single text every rare word seems to reveal everything, so a term must meet the entity in
-    `min_texts` different texts to count. A generalised term keeps `stem_length` characters.
+    `min_texts` texts to count. Those must differ, by more than numbers, in the `context_words` on
+    either side of its first use, so near copies are one witness. A generalised term keeps
+    `stem_length` characters.
     """
 
     max_share: float = 0.9
     min_texts: int = 3
+    context_words: int = 5
     stem_length: int = 3
 
     def generalised(self, word: Column) -> Column:
@@ -49,8 +52,8 @@ def sanitise(docs: DataFrame, limits: DisclosureLimits = DisclosureLimits()) ->
 
     Every row stays. Texts without an identifier, null and empty ones too, have no spans, are not
     changed and are never shuffled. Equal texts get equal results and ids play no part. Copies count
-    in the probabilities, but only once towards `min_texts`. Other columns stay unless they have a
-    result's name, and an empty table gives no rows.
+    in the probabilities, but only once towards `min_texts`. Texts of any length are read whole.
+    Other columns stay unless they have a result's name, and an empty table gives no rows.
     """
     found = _with_spans(docs, limits)
     row, spans = F.col("row"), F.col("spans")
@@ -100,11 +103,9 @@ def _with_spans(docs: DataFrame, limits: DisclosureLimits) -> DataFrame:
 def _revealing_spans(docs: DataFrame, exposed: DataFrame, limits: DisclosureLimits) -> DataFrame:
     """Per `text_digest`, the spans of the `terms` that reveal one of its entities."""
     subjects = broadcast_if_few(_subjects(exposed, limits.min_texts))
-    recurring = exposed.select("text_digest", "text").join(subjects, "text_digest", "left_semi")
+    recurring = exposed.drop("row").join(subjects, "text_digest", "left_semi")
     texts = checkpointed(recurring.distinct())
-    meetings = texts.join(subjects, "text_digest").select(*subjects.columns, _clues(limits))
-    revealing = broadcast_if_few(_revealing_clues(docs, meetings, limits))
-    risks = meetings.join(revealing, ["subject", "clue"], "left_semi")
+    risks = _revealing_clues(docs, _uses(texts, limits), subjects, limits)
     risks = broadcast_if_few(risks.select("text_digest", "clue", F.lit(True)).distinct())
 
     word = F.col("value")
@@ -125,7 +126,7 @@ def _subjects(exposed: DataFrame, min_texts: int) -> DataFrame:
     """Which text, in how many `copies`, mentions which `subject`, itself in `subject_docs` rows.
 
     Co-occurrence cannot tell entities apart that occur in exactly the same texts, so they are one
-    subject. A list of thousands of addresses is then paired with its words once.
+    subject. A subject is named by a hash of the set of its texts.
     """
     entities = F.transform("mentions", lambda at: F.xxhash64(at.kind, at.value))
     named = exposed.select("text_digest", F.explode(F.array_distinct(entities)).alias("entity"))
@@ -140,19 +141,77 @@ def _subjects(exposed: DataFrame, min_texts: int) -> DataFrame:
     return joined.select("text_digest", "copies", "subject", "subject_docs").distinct()
 
 
-def _revealing_clues(docs: DataFrame, meetings: DataFrame, limits: DisclosureLimits) -> DataFrame:
-    """The pairs of `subject` and `clue` that exceed the limits, by counts over all of `docs`."""
-    counted = meetings.groupBy("subject", "subject_docs", "clue").agg(
-        F.count("*").alias("n_texts"), F.sum("copies").alias("joint_docs")
+def _uses(texts: DataFrame, limits: DisclosureLimits) -> DataFrame:
+    """Per text and `clue`, the `context` of its first use, and if it `is_open` beside the masks."""
+
+    def in_context(words: Column) -> Column:
+        def use(word: Column, at: Column) -> Column:
+            first = F.greatest(at - limits.context_words, F.lit(0))
+            around = F.slice(words, first + 1, at + limits.context_words + 1 - first)
+            near = F.xxhash64(F.regexp_replace(F.array_join(around, " "), r"\b\d+\b", "0"))
+            return F.struct(word.alias("word"), at.alias("at"), near.alias("near"))
+
+        return F.transform(words, use)
+
+    blanks = F.transform("mentions", lambda at: at.withField("replacement", F.lit(" ")))
+    unmasked = F.array_distinct(_words(replace_spans(F.col("text"), blanks)))
+    used = texts.select("text_digest", F.inline(let(_words(F.col("text")), in_context)))
+    used = union_all([used, texts.select("text_digest", F.explode(unmasked).alias("word"))])
+    clues = F.array(_term_clue(F.col("word")), _stem_clue(F.col("word"), limits))
+    return used.withColumn("clue", F.explode(clues)).groupBy("text_digest", "clue").agg(
+        F.min_by("near", "at").alias("context"), F.bool_or(F.isnull("at")).alias("is_open")
     )
-    supported = checkpointed(counted.where(F.col("n_texts") >= limits.min_texts))
-    uses = possibly_among(docs.select(_clues(limits)), F.col("clue"), supported, F.col("clue"))
-    frequencies = uses.groupBy("clue").agg(F.count("*").alias("clue_docs"))
 
-    information = F.log(F.lit(docs.count()) / F.col("subject_docs"))
-    revealed = information + F.log(F.col("joint_docs") / F.col("clue_docs"))
-    estimated = look_up(supported, frequencies, ["clue"])
-    return estimated.where(revealed > limits.max_share * information).select("subject", "clue")
+
+def _revealing_clues(
+    docs: DataFrame, uses: DataFrame, subjects: DataFrame, limits: DisclosureLimits
+) -> DataFrame:
+    """The `text_digest` and `clue` of those `uses` that reveal a subject, by counts over `docs`.
+
+    A text's clues are not all paired with all of its subjects. Those that are too common to reveal
+    even its rarest subject are dropped by their own counts, and those that occur in just the texts
+    of one subject, like the names in a directory, find it by that set. Only the rest are paired.
+    """
+    per_text = subjects.groupBy("text_digest", "copies").agg(
+        F.min("subject_docs").alias("rarest"), F.max("subject_docs").alias("commonest")
+    )
+    uses = checkpointed(look_up(uses, broadcast_if_few(per_text), ["text_digest"]))
+    clues = uses.groupBy("clue").agg(
+        F.count_distinct("context").alias("n_witnesses"),
+        F.bool_or("is_open").alias("is_ever_open"),
+        F.sum("copies").alias("exposed_docs"),
+        F.bit_xor(F.xxhash64("text_digest")).alias("twin"),
+    )
+    is_witnessed = F.col("n_witnesses") >= limits.min_texts
+    clues = checkpointed(clues.where(is_witnessed & F.col("is_ever_open")))
+    anywhere = possibly_among(docs.select(_clues(limits)), F.col("clue"), clues, F.col("clue"))
+    counted = clues.join(anywhere.groupBy("clue").agg(F.count("*").alias("clue_docs")), "clue")
+    n_docs = F.lit(docs.count())
+
+    def reveals(joint_docs: Column, subject_docs: Column) -> Column:
+        information = F.log(n_docs / subject_docs)
+        return information + F.log(joint_docs / F.col("clue_docs")) > limits.max_share * information
+
+    exposed_docs = F.col("exposed_docs")
+    suspects = counted.where(reveals(exposed_docs, F.lit(max(limits.min_texts, 1))))
+    suspects = look_up(uses, broadcast_if_few(suspects.drop("n_witnesses")), ["clue"])
+    could_reveal = reveals(F.least(exposed_docs, "commonest"), F.col("rarest"))
+    twins = subjects.selectExpr("subject AS twin", "true AS has_twin").distinct()
+    suspects = checkpointed(look_up(suspects.where(could_reveal), twins, ["twin"], "left"))
+    is_settled = F.isnotnull("has_twin") & reveals(exposed_docs, exposed_docs)
+
+    meetings = suspects.where(~is_settled).join(subjects.drop("copies"), "text_digest")
+    pairs = meetings.groupBy("subject", "subject_docs", "clue", "clue_docs").agg(
+        F.count_distinct("context").alias("n_witnesses"), F.sum("copies").alias("joint_docs")
+    )
+    revealing = pairs.where(is_witnessed & reveals(F.col("joint_docs"), F.col("subject_docs")))
+    revealing = broadcast_if_few(revealing.select("subject", "clue"))
+    paired = meetings.join(revealing, ["subject", "clue"], "left_semi")
+    return union_all([suspects.where(is_settled), paired])
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
 def _term_clue(word: Column) -> Column:
@@ -170,5 +229,5 @@ def _clues(limits: DisclosureLimits) -> Column:
         stems = F.transform(terms, lambda term: F.xxhash64(limits.generalised(term)))
         return F.array_union(F.transform(terms, lambda term: F.xxhash64(term)), stems)
 
-    words = F.array_distinct(F.regexp_extract_all(text_or_empty(), F.lit(WORD), 0))
+    words = F.array_distinct(_words(text_or_empty()))
     return F.explode(let(F.transform(words, lambda word: F.lower(word)), hashed)).alias("clue")

@@ -8,6 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from rinkcast.joins import broadcast_if_few
 from rinkcast.llm import lookups, queries, sanitisation
 from rinkcast.llm.identifiers import find_identifiers
 from tests.llm import made_up
@@ -95,6 +96,30 @@ def test_revealing_words_are_generalised_or_removed_and_common_ones_stay(spark):
     assert all(row["sanitised_text"] == row["text"] and not row["pii_spans"] for row in untouched)
 
 
+def test_near_copies_keep_their_ordinary_words(spark):
+    page = "The quarterly newsletter, issue {}, covers orchards. Contact desk@mail.example"
+    docs = made_up.numbered(map(page.format, (11, 12, 13)), -3) + town_corpus()
+    found = by_key(sanitisation.redact(made_up.frame(spark, docs)), "doc_id")
+    assert found[-1]["text"] == page.format(13).replace("desk@mail.example", "[EMAIL]")
+
+
+def test_overlapping_directories_lose_their_names_without_pairing_all_entries(spark, monkeypatch):
+    draw, lookups_made = random.Random(3), []
+    entries = [f"N{n}x <u{n % 40}.v{n // 40}@mail.example> and" for n in range(400)]
+    lists = [" ".join(draw.sample(entries, 300)) for _ in range(12)]
+    docs = made_up.numbered([*lists, *(f"and {made_up.prose(n, 5)}" for n in range(100))])
+
+    def noting(rows):
+        lookups_made.append(rows)
+        return broadcast_if_few(rows)
+
+    monkeypatch.setattr(sanitisation, "broadcast_if_few", noting)
+    found = by_key(sanitisation.redact(made_up.frame(spark, docs)), "doc_id")
+    assert found[0]["text"] == " ".join(["[REDACTED] <[EMAIL]> and"] * 300)
+    (paired,) = (rows for rows in lookups_made if rows.columns == ["subject", "clue"])
+    assert paired.select("clue").distinct().count() < 40
+
+
 def test_disclosure_equals_its_definition(spark, many_slices, monkeypatch):
     monkeypatch.setattr(lookups, "HOT_KEYS", 1)
     draw, texts = random.Random(11), []
