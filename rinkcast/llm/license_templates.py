@@ -43,7 +43,7 @@ _BSD_THIRD_CLAUSE = """
 or promote products derived from this software without specific prior written permission.
 """
 
-_APACHE_NOTICES = ("Apache License, Version 2.0", "Apache License 2.0")
+_APACHE_NOTICES = ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License")
 
 _APACHE_HEADER = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
@@ -54,6 +54,8 @@ WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License
 language governing permissions and limitations under the License.
 """
 
+_MOZILLA_NOTICES = ("Mozilla Public License, Version 2.0", "Mozilla Public License 2.0", "MPL-2.0")
+
 _MOZILLA_HEADER = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
@@ -92,19 +94,26 @@ _CREATIVE_COMMONS = (
 
 # Name, category and wordings.
 _LICENSES = (
-    ("MIT", "permissive", ["under the MIT License", "terms of the MIT License", _MIT_TERMS]),
-    ("ISC", "permissive", ["under the ISC License", _ISC_TERMS]),
+    ("MIT", "permissive", ["MIT License", "MIT Licence", "MIT-licensed", _MIT_TERMS]),
+    ("ISC", "permissive", ["ISC License", _ISC_TERMS]),
     ("BSD-2-Clause", "permissive", ["BSD 2-Clause License", _BSD_TERMS]),
     ("BSD-3-Clause", "permissive", ["BSD 3-Clause License", _BSD_TERMS + _BSD_THIRD_CLAUSE]),
     ("Apache-2.0", "permissive", [*_APACHE_NOTICES, _APACHE_HEADER]),
-    ("MPL-2.0", "copyleft", ["Mozilla Public License, Version 2.0", _MOZILLA_HEADER]),
+    ("MPL-2.0", "copyleft", [*_MOZILLA_NOTICES, _MOZILLA_HEADER]),
     ("Unlicense", "public-domain", [_UNLICENSE_TERMS]),
     ("CC0-1.0", "public-domain", ["CC0 1.0"]),
     *(
         (
             f"{short}-{float(version)}",
             "copyleft",
-            [f"{name}, version {version}", _GNU_HEADER.format(name=name, version=version)],
+            [
+                f"{name}, version {version}",
+                f"{name} v{version}",
+                f"{short}-{float(version)}",
+                f"{short} v{version}",
+                f"{short}v{version}",
+                _GNU_HEADER.format(name=name, version=version),
+            ],
         )
         for short, name, version in _GNU_LICENSES
     ),

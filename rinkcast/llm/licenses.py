@@ -1,9 +1,8 @@
 """Finding the licences that documents state: MinHash retrieves templates, exact shingles verify."""
 
-import math
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,11 +13,17 @@ from rinkcast.errors import InputError
 from rinkcast.llm.batches import with_computed
 from rinkcast.llm.documents import text_or_empty
 from rinkcast.llm.license_templates import CATEGORIES, TEMPLATES, Template
-from rinkcast.llm.window_minhash import WindowIndex
+from rinkcast.llm.window_minhash import WindowIndex, longest_stretch
 
 _WORD = re.compile(r"[^\W_]+")
 _MATCH_TYPE = "struct<license:string,category:string,containment:double,start:int,end:int>"
 
+# What follows an id in an SPDX expression, up to the end of the next id or exception.
+_NEXT_OPERAND = re.compile(r"(?:-only|-or-later|\+)?\)* (?:AND|OR|WITH) \(*(\w+(?:[.-]\w+)*)")
+
+# How many words may lie between a grant and its copyright line.
+_NOTICE_WORDS = 20
+
 
 @dataclass(frozen=True)
 class ScanSettings:
@@ -47,8 +52,20 @@ class _Passage(NamedTuple):
     def containment(self) -> float:
         return self.n_shared / self.n_shingles
 
-    def overlaps(self, other: "_Passage") -> bool:
-        return self.first < other.end and other.first < self.end
+    @property
+    def standing(self) -> tuple[int, ...]:
+        """Sorts the most shingles found, less those missing, first; then the longer passage."""
+        return self.n_shingles - 2 * self.n_shared, self.first - self.end, self.template, self.first
+
+
+class Match(NamedTuple):
+    """A licence that a text states from the code point `start` to before `end`."""
+
+    license: str
+    category: str
+    containment: float
+    start: int
+    end: int
 
 
 class LicenseScanner:
@@ -61,6 +78,7 @@ class LicenseScanner:
         if not all(wordings) or any(template.category not in CATEGORIES for template in templates):
             raise InputError(f"a template needs words and one of the categories {CATEGORIES}")
         self._templates, self._settings = templates, settings
+        self._categories = {template.license: template.category for template in templates}
         self._lengths = [min(settings.shingle_words, len(words)) for words in wordings]
         self._shingles = list(map(_shingles, wordings, self._lengths))
         self.index = WindowIndex(
@@ -71,11 +89,12 @@ class LicenseScanner:
             settings.recall,
         )
 
-    def scan(self, text: str) -> list[tuple[str, str, float, int, int]]:
-        """Licence, category, containment, start and end of each template's best passage, by start.
+    def scan(self, text: str) -> list[Match]:
+        """Every passage that states a licence, by start.
 
-        Related licences share most of their wording. Of passages that overlap, only the one with
-        the most shingles found, less those missing, is kept; a tie goes to the earlier template.
+        Related licences share most of their wording, so of passages that overlap only the best is
+        kept; a tie goes to the earlier template. A reservation of all rights that stands right by a
+        grant is that grant's copyright line, and no statement of its own.
         """
         words = _words(text)
         retrieved: dict[int, set[int]] = {}
@@ -83,36 +102,41 @@ class LicenseScanner:
             margin = len(self._shingles[template])
             around = range(max(first - margin, 0), end + margin)
             retrieved.setdefault(template, set()).update(around)
-        passages = [self._best_passage(words, *entry) for entry in sorted(retrieved.items())]
-
-        kept: list[_Passage] = []
-        for passage in sorted(passages, key=lambda found: found.n_shingles - 2 * found.n_shared):
-            is_match = passage.containment >= self._settings.min_containment
-            if is_match and not any(map(passage.overlaps, kept)):
+        passages = [found for entry in retrieved.items() for found in self._passages(words, *entry)]
+        if not passages:
+            return []
+
+        kept, is_taken, is_granted = [], bytearray(len(words)), bytearray(len(words))
+        for passage in sorted(passages, key=lambda found: found.standing):
+            own = slice(passage.first, passage.end)
+            if 1 not in is_taken[own]:
                 kept.append(passage)
-
-        places = [word.span() for word in _WORD.finditer(text)] if kept else []
-        return [
-            (
-                self._templates[passage.template].license,
-                self._templates[passage.template].category,
-                passage.containment,
-                places[passage.first][0],
-                places[passage.end - 1][1],
-            )
-            for passage in sorted(kept, key=lambda found: found.first)
-        ]
-
-    def _best_passage(self, words: list[str], template: int, starts: set[int]) -> _Passage:
-        """Among the shingles at `starts`, the first stretch that holds the most of the template.
-
-        It may be longer than the template by the share that may be missing from it.
+                is_taken[own] = b"\1" * (passage.end - passage.first)
+                if self._templates[passage.template].category != "proprietary":
+                    is_granted[own] = is_taken[own]
+
+        places, matches = [word.span() for word in _WORD.finditer(text)], []
+        for passage in sorted(kept, key=lambda found: found.first):
+            template, first, end = self._templates[passage.template], passage.first, passage.end
+            nearby = is_granted[max(first - _NOTICE_WORDS, 0) : end + _NOTICE_WORDS]
+            is_own_statement = is_granted[first] or 1 not in nearby
+            if is_own_statement and (not matches or matches[-1].end <= places[first][0]):
+                found = (passage.containment, places[first][0], places[end - 1][1])
+                matches.append(Match(template.license, template.category, *found))
+                matches += self._further_operands(text, matches[-1].end)
+        return matches
+
+    def _passages(self, words: list[str], template: int, starts: set[int]) -> Iterator[_Passage]:
+        """Among the shingles at `starts`, every stretch that holds enough of the template.
+
+        It may be longer than the template by the share that may be missing from it, and neither
+        begins nor ends with a shingle that it holds twice.
         """
         length, wanted = self._lengths[template], set(self._shingles[template])
-        longest = math.ceil(len(self._shingles[template]) / self._settings.min_containment)
+        longest = longest_stretch(len(self._shingles[template]), self._settings.min_containment)
         shingles = ((at, tuple(words[at : at + length])) for at in sorted(starts))
         hits = [(at, shingle) for at, shingle in shingles if shingle in wanted]
-        best, held, oldest = _Passage(template, 0, len(wanted), 0, 0), Counter(), 0
+        held, oldest = Counter(), 0
         for at, shingle in hits:
             held[shingle] += 1
             while hits[oldest][0] <= at - longest or held[hits[oldest][1]] > 1:
@@ -120,9 +144,17 @@ class LicenseScanner:
                 if not held[hits[oldest][1]]:
                     del held[hits[oldest][1]]
                 oldest += 1
-            if len(held) > best.n_shared:
-                best = best._replace(n_shared=len(held), first=hits[oldest][0], end=at + length)
-        return best
+            passage = _Passage(template, len(held), len(wanted), hits[oldest][0], at + length)
+            if held[shingle] == 1 and passage.containment >= self._settings.min_containment:
+                yield passage
+
+    def _further_operands(self, text: str, end: int) -> Iterator[Match]:
+        """The known licences that an SPDX expression joins to the one that ends at `end`."""
+        while operand := _NEXT_OPERAND.match(text, end):
+            end = operand.end()
+            name = operand[1].removesuffix("-only").removesuffix("-or-later")
+            if name in self._categories:
+                yield Match(name, self._categories[name], 1.0, *operand.span(1))
 
 
 def scan_licenses(
@@ -132,10 +164,10 @@ def scan_licenses(
 ) -> DataFrame:
     """Add `license_matches`, the sorted names of their `licenses`, and `license_category`.
 
-    The category is the most restrictive one found. Null and empty texts have no matches and no
-    category. Whole texts are scanned in sections of bounded size, each row on its own and without
-    a shuffle; only the index of the templates travels to the executors. Repeated rows all stay, as
-    do other columns unless they have a result's name, and an empty table gives no rows.
+    The category is the most restrictive one found, also where a text offers a choice. Null and
+    empty texts have no matches and no category. Whole texts are scanned, each row on its own and
+    without a shuffle; a task needs about 40 bytes per byte of its longest text. Repeated rows all
+    stay, as do other columns unless they have a result's name, and an empty table gives no rows.
     """
     scanner = LicenseScanner(templates, settings)
     scanned = with_computed(

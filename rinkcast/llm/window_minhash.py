@@ -22,10 +22,15 @@ def bands_needed(similarity: float, rows_per_band: int, recall: float) -> int:
     return math.ceil(math.log(1 - recall) / math.log(miss)) if miss else 1
 
 
+def longest_stretch(n_shingles: int, containment: float) -> int:
+    """The most shingles over which a passage may be spread by insertions and still match."""
+    return math.ceil(n_shingles / containment) if n_shingles > 1 else 1
+
+
 class Tier:
     """Passages of similar length, with windows of `window` shingles that begin every `stride`.
 
-    The windows overlap so far that one of them holds any stretch of a passage's length. If that
+    The windows overlap so far that one of them holds any passage's `longest_stretch`. If that
     stretch has `containment` of the passage, the window has at least the Jaccard `similarity` with
     it, and one of the `n_bands` collides with probability `recall` or more.
     """
@@ -33,7 +38,7 @@ class Tier:
     def __init__(
         self, passages: Mapping[int, np.ndarray], containment: float, rows: int, recall: float
     ) -> None:
-        longest = max(map(len, passages.values()))
+        longest = longest_stretch(max(map(len, passages.values())), containment)
         self.stride = 1 << max(longest.bit_length() - 2, 0)
         self.window = self.stride * math.ceil((longest - 1) / self.stride + 1)
         self.similarity = min(

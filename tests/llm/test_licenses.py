@@ -59,6 +59,47 @@ def test_damaged_wordings_are_found_exactly_when_enough_of_them_is_left():
     assert min(outcomes[True], outcomes[False]) > 100
 
 
+def test_real_templates_with_repeats_and_insertions_equal_an_exhaustive_scan(scanner):
+    exhaustive, draw, n_matches = LicenseScanner(), random.Random(13), 0
+    exhaustive.index.candidates = lambda words: {(n, 0, len(words)) for n in range(len(TEMPLATES))}
+    weights = [len(template.text) for template in TEMPLATES]
+    for n in range(150):
+        words = []
+        for template in draw.choices(TEMPLATES, weights, k=3) * draw.randint(1, 2):
+            own = template.text.split()
+            at = draw.randrange(len(own))
+            own[at:at] = made_up.prose(n, draw.randint(0, len(own) // 4)).split()
+            words += [*made_up.prose(-n, draw.choice([0, 3, 70])).split(), *own]
+        found = scanner.scan(" ".join(words))
+        assert found == exhaustive.scan(" ".join(words))
+        n_matches += sum(match.containment < 1 for match in found)
+    assert n_matches > 200
+
+
+def terms_of(name: str) -> str:
+    return max((template.text for template in TEMPLATES if template.license == name), key=len)
+
+
+@pytest.mark.parametrize(
+    ("text", "names"),
+    [
+        (
+            f"{terms_of('BSD-3-Clause')} {made_up.prose(1, 300)} {terms_of('BSD-2-Clause')}",
+            ["BSD-3-Clause", "BSD-2-Clause"],
+        ),
+        (f"Copyright Ann. All rights reserved. {terms_of('BSD-2-Clause')}", ["BSD-2-Clause"]),
+        (f"MIT License {made_up.prose(2)} All rights reserved", ["MIT", TEMPLATES[0].license]),
+        ("SPDX-License-Identifier: MIT AND GPL-3.0-only", ["MIT", "GPL-3.0"]),
+        ("SPDX-License-Identifier: (GPL-2.0+ WITH Some-note) OR Other OR ISC", ["GPL-2.0", "ISC"]),
+        ("GNU General Public License v3.0, or LGPLv2.1", ["GPL-3.0", "LGPL-2.1"]),
+        ("Harvard AND MIT", []),
+    ],
+    ids=["related", "copyright line", "far apart", "both", "choice", "titles", "no licence"],
+)
+def test_what_usual_statements_amount_to(scanner, text, names):
+    assert [match.license for match in scanner.scan(text)] == names
+
+
 def test_scattered_fragments_are_no_match(scanner):
     wordings = [template.text for template in TEMPLATES if template.license == "MIT"]
     words = max(wordings, key=len).split()
