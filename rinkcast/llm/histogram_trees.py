@@ -41,7 +41,10 @@ class Forest:
 
 
 def fit_forest(inputs: np.ndarray, labels: np.ndarray, settings: TreeSettings) -> Forest:
-    """Boost on the logistic loss with Newton steps. Without rows, every probability is 0.5."""
+    """Boost on the logistic loss with Newton steps. Without rows, every probability is 0.5.
+
+    Of splits that gain equally, that of the first feature at its lowest threshold is made.
+    """
     n_trees, n_leaves = settings.n_trees if len(labels) else 0, 2**settings.depth
     rate = (labels.sum() + 0.5) / (len(labels) + 1)
     forest = Forest(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rinkcast.errors import InputError
 from rinkcast.llm.batches import CHUNK_BYTES, bound_batches, chunk_bounds, lengths_of, with_computed
 from rinkcast.llm.documents import text_or_empty
+from rinkcast.sources.tables import require_columns
 
 UNDETERMINED = "und"
 LANGUAGE_PROFILE_SIZE = 1000
@@ -74,7 +75,7 @@ def train_profiles(docs: DataFrame, size: int = LANGUAGE_PROFILE_SIZE) -> Langua
     frequent n-grams rank by length, then alphabetically. Over `MAX_LANGUAGES` are refused.
     """
     bound_batches(docs.sparkSession)
-    labelled = docs.select("lang", "text").dropna()
+    labelled = require_columns(docs, ["lang", "text"], "the corpus").select("lang", "text").dropna()
     counts = labelled.mapInArrow(_count_by_language, "lang string, ngram long, n long")
     totals = counts.groupBy("lang", "ngram").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "ngram"))

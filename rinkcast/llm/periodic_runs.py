@@ -84,4 +84,5 @@ def runs_of_texts(texts: pa.Array, min_repeats: int, min_words: int) -> pa.Struc
         return pa.ListArray.from_arrays(np.searchsorted(places, offsets).astype(np.int32), values)
 
     collapsed = pc.binary_join(per_text(words.take(kept), kept), pa.scalar(" ", words.type))
-    return pa.StructArray.from_arrays([per_text(runs, starts), collapsed], ["runs", "collapsed_text"])
+    results = {"runs": per_text(runs, starts), "collapsed_text": collapsed}
+    return pa.StructArray.from_arrays(results.values(), list(results))

@@ -18,6 +18,7 @@ from rinkcast.joins import broadcast_if_few, look_up
 from rinkcast.llm.batches import with_computed
 from rinkcast.llm.documents import text_or_empty
 from rinkcast.llm.lookups import join_with_hot_keys
+from rinkcast.sources.tables import require_columns
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -85,13 +86,15 @@ def count_text(text: bytes) -> tuple[int, ...]:
 
 
 def host_of(source: Column) -> Column:
-    """The lower-cased domain of a URL or a bare name, without `www.`; null if there is none."""
-    name = F.lower(F.trim(F.coalesce(F.try_parse_url(source, F.lit("HOST")), source)))
+    """The lower-cased domain of a URL, with or without its scheme, less `www.`; else null."""
+    without_scheme = F.regexp_replace(F.trim(source), r"^(\w+:)?//|(:\d+)?([/?#].*)?$", "")
+    name = F.lower(F.coalesce(F.try_parse_url(source, F.lit("HOST")), without_scheme))
     return F.nullif(F.regexp_replace(name, r"^www\.", ""), F.lit(""))
 
 
 def check_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Per row: `doc_id`, `host`, the `COUNTS`, a flag for each rule, and `failed` if any is set."""
+    require_columns(docs, ["doc_id", "source", "text"], "the corpus")
     return _checked(docs.select("doc_id", host_of(F.col("source")).alias("host"), "text"), rules)
 
 
@@ -134,7 +137,8 @@ def apply_host_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
     There is one row per input row, so repeated rows count each time, and none for an empty table.
     Null and empty texts have no words and fail. A host exactly at the limit is accepted. Only
-    `doc_id`, `source` and `text` are read, and no text is shuffled.
+    `doc_id`, `source` and `text` are read, and no text is shuffled. A task needs about 34 bytes per
+    byte of its longest text.
     """
     checked = checkpointed(check_documents(docs, rules))
     verdicts = judge_hosts(checked, rules).select(

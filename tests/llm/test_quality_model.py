@@ -117,3 +117,26 @@ def test_empty_tables(spark):
     model = train_quality_model(nothing, made_up.frame(spark, [], "labels"))
     assert score_quality(some, model).first().quality_score == 0.5
     assert score_quality(nothing, model).collect() == []
+
+
+def test_the_fit_equals_boosting_with_an_exhaustive_search_for_splits():
+    draw = np.random.default_rng(2)
+    inputs = draw.integers(0, 8, (600, 3)).astype(float)
+    labels = (draw.random(600) < (1 + inputs[:, 0] * (inputs[:, 1] > 2)) / 9).astype(float)
+
+    def steps(rows: np.ndarray, p: np.ndarray, depth: int) -> np.ndarray:
+        def step(own: np.ndarray) -> float:
+            return (labels - p)[own].sum() / ((p * (1 - p))[own].sum() + 1)
+
+        def worth(parts: tuple[np.ndarray, ...]) -> float:
+            return sum(step(own) * (labels - p)[own].sum() for own in parts)
+
+        cuts = [(rows & (x <= at), rows & (x > at)) for x in inputs.T for at in range(7) if depth]
+        best = max([(rows,), *cuts], key=worth)
+        return sum(steps(own, p, depth - 1) for own in best) if best[1:] else rows * step(rows)
+
+    forest = fit_forest(inputs, labels, TreeSettings(n_trees=4, depth=3, learning_rate=0.5))
+    margins = np.full(600, forest.base_margin)
+    for _ in range(4):
+        margins += 0.5 * steps(np.ones(600, bool), 1 / (1 + np.exp(-margins)), 3)
+    assert forest.probability(inputs) == pytest.approx(1 / (1 + np.exp(-margins)))

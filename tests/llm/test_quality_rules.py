@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from rinkcast.errors import InputError
 from rinkcast.frames import from_records
 from rinkcast.llm import lookups, quality_rules, queries
 from tests.llm import made_up
@@ -108,3 +109,23 @@ def test_filtering_keeps_the_passing_rows_of_accepted_hosts_unchanged(spark):
 def test_an_empty_table_gives_no_rows(spark):
     assert quality_rules.apply_host_rules(made_up.frame(spark, [])).collect() == []
     assert quality_rules.keep_passing(made_up.frame(spark, [])).collect() == []
+
+
+def test_prior_rates_and_verdicts_equal_plain_arithmetic_however_a_host_is_spelled(spark):
+    sizes, failures = np.array([30, 12, 3, 20, 8]), np.array([6, 9, 2, 5, 1])
+    spellings = ["h{}.example", "h{}.example/a/b", "H{}.example:8080", "http://www.h{}.example/a b"]
+    docs = [
+        {"source": spellings[n % 4].format(host), "text": "" if n < failed else made_up.prose(n)}
+        for host, (size, failed) in enumerate(zip(sizes, failures))
+        for n in range(size)
+    ]
+    mean, chance = (failures / sizes).mean(), (1 / sizes).mean()
+    strength = (1 - chance) / ((failures / sizes).var() / mean / (1 - mean) - chance) - 1
+    rates = (failures + mean * strength) / (sizes + strength)
+    assert 2 < strength and list(rates > 0.5) == [False, True, True, False, False]
+    for row in quality_rules.apply_host_rules(made_up.frame(spark, docs)).collect():
+        rate = rates[int(row.host.removeprefix("h").removesuffix(".example"))]
+        assert row.host_failure_rate == pytest.approx(rate)
+        assert row.kept == (row.n_words > 0 and rate <= 0.5)
+    with pytest.raises(InputError, match="source"):
+        quality_rules.apply_host_rules(made_up.frame(spark, docs).drop("source"))
