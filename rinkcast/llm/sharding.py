@@ -66,11 +66,23 @@ def assign_shards(
 def write_shards(docs: DataFrame, location: str, n_shards: int) -> DataFrame:
     """Write the documents to one folder `shard=N` each, and return a manifest of the shards.
 
-    Many tasks write each shard. Every file holds an unbroken, ascending run of slots.
+    Many tasks write each shard. Every file holds an unbroken, ascending run of slots. The texts are
+    shuffled once, into their order; the shards are then cut on their sizes alone.
     """
-    assigned = assign_shards(docs, n_shards, stored_size(), ["doc_id", F.crc32("text")])
-    in_order = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    stored = write_table(in_order, location, partition_by=["shard"])
+    row, unique = F.struct("*").dropFields("shard", "slot"), F.monotonically_increasing_id()
+    key = F.struct("doc_id", F.crc32("text"), unique)
+    keyed = checkpointed(docs.select(row, key, stored_size()).toDF("row", "key", "size"))
+    in_order = keyed.repartitionByRange("key").sortWithinPartitions("key")
+    ranged = checkpointed(in_order.withColumns({"part": F.spark_partition_id(), "place": unique}))
+
+    sizes = ranged.select("part", "place", "size")
+    # A run begins with a partition or with a shard, so there are no more runs than those.
+    runs = assign_shards(sizes, n_shards, F.col("size"), ["place"]).groupBy("part", "shard").agg(
+        F.min("place").alias("first"), F.max("place").alias("last"), F.min("slot").alias("slot")
+    )
+    placed = ranged.join(F.broadcast(runs), "part").where("place BETWEEN first AND last")
+    assigned = placed.selectExpr("row.*", "shard", "slot + place - first AS slot")
+    stored = write_table(assigned.sortWithinPartitions("shard", "slot"), location, ["shard"])
     return stored.groupBy("shard").agg(
         F.count("*").alias("n_docs"),
         F.sum(stored_size()).alias("n_bytes"),
