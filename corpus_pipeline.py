@@ -2,6 +2,10 @@
 
 Each stage is written as Parquet to the shared folder and read again by the next, so a lost executor
 costs only its tasks of the current stage.
+
+Every stage reads texts of any length whole, gives no rows for an empty table, and passes on the
+columns that it does not know, whatever their names. Only the last adds columns, which replace any
+of the same name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,30 +20,41 @@ from rinkcast.sources.tables import write_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that `lang` names, and drop the texts that resemble none of them.
 
-    Null, empty and letterless texts go. A null `lang` does not count against a document.
+    Null, empty and letterless texts go. A null `lang` does not count against a document. Each row
+    is judged on its whole text, repeated rows alike, and keeps all of its columns.
     """
     return language_id.keep_known_languages(docs, language_id.train_profiles(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of copies and near copies."""
+    """Keep one row, that with the smallest id, of each group of copies and near copies.
+
+    Whole texts are fingerprinted; null and empty ones form one group. All columns stay.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows whose text overlaps an item of `benchmark`; null and empty texts stay."""
+    """Drop the rows whose text overlaps an item of `benchmark`; null and empty texts stay.
+
+    Each row is judged on its whole text, whatever its id, and keeps all of its columns.
+    """
     return decontamination.drop_contaminated(docs, load_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask identifiers and the words that reveal them; all rows stay, the others unchanged."""
+    """Mask identifiers and the words that reveal them; all rows stay, the others unchanged.
+
+    Whole texts are searched, and null ones stay null. Only `text` and `n_chars` can change.
+    """
     return sanitisation.redact(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its `token_ids`, with digests of the ids and of what they decode to.
 
-    All rows stay; a null or empty text has no tokens.
+    All rows stay; a null or empty text has no tokens, and a very long one is encoded whole. Other
+    columns stay unless they have a result's name.
     """
     encoded = bpe.encode_documents(docs, multilingual_tokenizer(), decode=True)
     return bpe.with_token_digests(encoded).drop("text")
