@@ -1,13 +1,14 @@
 """Gradient-boosted trees under log loss, in a fit that can be stopped and continued.
 
 Every row's margin, the log-odds by the trees so far, is stored beside it. Spark ML grows candidate
-trees on the residuals, and one aggregation per round measures a candidate's splits and leaves.
+trees on the residuals, and an aggregation measures each candidate's splits and leaves.
 """
 
 import math
 from collections import deque
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 from typing import Self
 
@@ -29,6 +30,7 @@ from rinkcast.models.tree_choice import (
     Totals,
     candidates_of,
     choose_tree,
+    measure_rounds,
 )
 from rinkcast.models.tree_kernels import Node
 from rinkcast.models.trees import TreeEnsemble
@@ -37,11 +39,11 @@ from rinkcast.session import map_concurrently
 
 # A fit runs many short Spark jobs, so tasks must be neither tiny nor huge.
 _MIN_ROWS_PER_TASK = 20_000
-_MAX_ROWS_PER_TASK = 2_000_000
+_MAX_ROWS_PER_TASK = 1_000_000
 _USUAL_TASKS = 64
 
 # Candidates that are grown together travel to every task, and each widens the stored rows.
-_MAX_CANDIDATES = 25
+_MAX_CANDIDATES = 50
 _MAX_CANDIDATE_LEAVES = 1 << 15
 
 # The sum of learning rates after which a fit has settled, and its rounds move the margins less.
@@ -50,6 +52,8 @@ _SETTLED = 5
 # Spark ML divides a row's residual by its weight, which is 0 where the model is certain.
 _LEAST_WEIGHT = 1e-6
 
+_LEAF_TOTALS = "position long, leaf long, rows double, residual double, weight double"
+
 # The two families of boosted trees with their default settings.
 FAMILIES = {
     "boosted_depth": BoostingSettings(),
@@ -108,7 +112,8 @@ class Booster:
         start: Sequence[Node] = (),
         grown: Sequence[Node] = (),
     ) -> None:
-        settings.check()
+        if settings.out_of_range():
+            raise InputError(f"out of range: {', '.join(settings.out_of_range())}")
         if not matrix.counts.rows:
             raise InputError("there are no rows to fit trees on")
         self.matrix, self.settings, self.start = matrix, settings, list(start)
@@ -118,16 +123,21 @@ class Booster:
             kept += self._candidates_after(kept)
         self.trees = list(grown[:kept])
         self._rows = matrix.with_margin([*start, *self.trees])
-        self._candidates: deque[tuple[int, Candidate]] = deque()
-        # What the rounds since the margins were stored add, for each leaf of their candidates.
-        self._added: list[float] = []
+        self._unmeasured: list[Candidate] = []
+        self._measured: deque[tuple[Candidate, np.ndarray]] = deque()
+        # What each round since the margins were stored adds, for each leaf of its candidate.
+        self._added: list[list[float]] = []
 
     def grow_to(self, n_trees: int) -> Self:
         """Add rounds until there are `n_trees` of them."""
         while len(self.trees) < n_trees:
-            if not self._candidates:
+            if not self._measured and not self._unmeasured:
                 self._grow_candidates()
-            self._add_tree(*self._candidates.popleft())
+            if not self._measured:
+                self._measure_candidates()
+            tree, added = choose_tree(*self._measured.popleft(), self.settings)
+            self.trees.append(tree)
+            self._added.append(added)
         return self
 
     def ensemble(self, n_trees: int | None = None) -> TreeEnsemble:
@@ -148,8 +158,7 @@ class Booster:
     def _grow_candidates(self) -> None:
         """Store each row with its current margin and its leaf in each of the next candidates.
 
-        Weighted least squares on residual / weight ranks splits as Newton's method does. The
-        leaves of all candidates are numbered in one sequence.
+        Weighted least squares on residual / weight ranks splits as Newton's method does.
         """
         settings, rows, p = self.settings, self.margins(), sigmoid(F.col("margin"))
         weight = F.greatest(p * (1 - p), F.lit(_LEAST_WEIGHT))
@@ -169,31 +178,36 @@ class Booster:
             minWeightFractionPerNode=min(least_share, 0.25),
             seed=int(seeds.integers(2**31)),
         ).fit(rows.withColumns({"weight": weight, "step": (F.col("label") - p) / weight}))
-        candidates = candidates_of(forest, self.matrix.encoding.inputs)
-        firsts = F.expr(double_array_sql(accumulate((c.end for c in candidates[:-1]), initial=0)))
-        leaves = F.zip_with(vector_to_array("leaves"), firsts, lambda a, b: (a + b).cast("int"))
-        stored = checkpointed(forest.transform(rows).select(*rows.columns, leaves.alias("leaves")))
-        # This moves no row, but spares a matrix of one partition the shuffle of every round.
-        self._rows = stored.coalesce(_tasks_for(self.matrix.counts))
-        self._candidates, self._added = deque(enumerate(candidates)), []
-
-    def _add_tree(self, position: int, candidate: Candidate) -> None:
-        p = f"1 / (1 + exp(-{self._margin_sql()})) AS p"
-        scored = self._rows.selectExpr("label", f"leaves[{position}] AS leaf", p)
-        sums = F.expr("array(count(*), sum(label - p), sum(p * (1 - p))) AS totals")
-        totals = np.zeros((candidate.end, len(Totals._fields)))
-        for leaf, own in scored.groupBy("leaf").agg(sums).collect():
-            totals[leaf - len(self._added)] = own
-        tree, added = choose_tree(candidate, totals, self.settings)
-        self.trees.append(tree)
-        self._added += added
+        leaves = vector_to_array("leaves").cast("array<int>").alias("leaves")
+        stored = checkpointed(forest.transform(rows).select(*rows.columns, leaves))
+        # This moves no row, but spares a matrix of one partition the shuffle of its totals.
+        self._rows, self._added = stored.coalesce(_tasks_for(self.matrix.counts)), []
+        self._unmeasured = candidates_of(forest.toDebugString, self.matrix.encoding.inputs)
+
+    def _measure_candidates(self) -> None:
+        """Add up the totals of the next rounds' leaves, in one pass over the rows."""
+        due = self._unmeasured[: self.settings.rounds_per_pass]
+        del self._unmeasured[: len(due)]
+        leaves = f"slice(leaves, {len(self._added) + 1}, {len(due)}) AS leaves"
+        rows = self._rows.selectExpr("label", f"{self._margin_sql()} AS margin", leaves)
+        measure = partial(
+            measure_rounds, candidates=due, settings=self.settings, all_rows=self.matrix.counts.rows
+        )
+        per_task = rows.mapInArrow(measure, _LEAF_TOTALS)
+        summed = per_task.groupBy("position", "leaf").sum(*Totals._fields).toArrow()
+        in_order = summed.sort_by([("position", "ascending"), ("leaf", "ascending")])
+        ends = list(accumulate(candidate.end for candidate in due))
+        self._measured.extend(zip(due, np.split(np.column_stack(in_order.columns[2:]), ends)))
 
     def _margin_sql(self) -> str:
-        """The current margin. As a loop over a constant it needs no new code for each round."""
+        """The current margin. As a loop over constants it needs no new code for each round."""
         if not self._added:
             return "margin"
-        added = f"coalesce(get({double_array_sql(self._added)}, leaf), 0D)"
-        return f"aggregate(leaves, margin, (total, leaf) -> total + {added})"
+        values = double_array_sql(value for added in self._added for value in added)
+        firsts = double_array_sql(accumulate(map(len, self._added), initial=0))
+        reached = f"slice(leaves, 1, {len(self._added)})"
+        steps = f"transform({reached}, (leaf, n) -> {values}[int({firsts}[n]) + leaf])"
+        return f"aggregate({steps}, margin, (total, step) -> total + step)"
 
 
 def fit_ensemble(rows: DataFrame, settings: BoostingSettings) -> TreeEnsemble:

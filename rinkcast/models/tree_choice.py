@@ -1,22 +1,26 @@
 """Making one boosting round's tree from a candidate that Spark ML has grown.
 
 The candidate only offers splits. Which of them are made, and what the leaves add, follows from one
-line of totals per candidate leaf, so nothing here sees a row.
+line of totals per candidate leaf, to which every task adds its rows.
 """
 
 import heapq
 import math
 import re
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.regression import RandomForestRegressionModel
+import pyarrow as pa
+from pyspark import cloudpickle
 
-from rinkcast.errors import InputError
 from rinkcast.models.tree_kernels import Node
 
+# Shipped with each task, so that executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # How Spark ML lists a split or a leaf, each before its left side and that before its right side.
 _LISTED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict:")
 
@@ -28,7 +32,8 @@ class BoostingSettings:
     `row_share` and `feature_share` are drawn to find splits; gains and leaves are then measured on
     all rows. A row's weight is p * (1 - p). Splits are sought on fresh residuals whenever the
     learning rates of the rounds since add up to `refresh_after`, and less often once the fit has
-    settled. At 0 they are sought before every round.
+    settled. At 0 they are sought before every round. One pass over the rows measures up to
+    `rounds_per_pass` rounds; at 1, every gain and leaf is exact however many tasks share the rows.
     """
 
     n_trees: int = 500
@@ -43,11 +48,12 @@ class BoostingSettings:
     l1_penalty: float = 0.0
     l2_penalty: float = 1.0
     refresh_after: float = 0.5
+    rounds_per_pass: int = 50
     seed: int = 42
 
-    def check(self) -> None:
-        """Raise an `InputError` that names the settings with which no tree can be fitted."""
-        counts = ("n_trees", "max_depth", "min_leaf_rows")
+    def out_of_range(self) -> list[str]:
+        """The names of the settings with which no tree can be fitted."""
+        counts = ("n_trees", "max_depth", "min_leaf_rows", "rounds_per_pass")
         shares = ("learning_rate", "row_share", "feature_share")
         amounts = ("min_leaf_weight", "min_gain", "l1_penalty", "l2_penalty", "refresh_after")
         usable = {
@@ -56,8 +62,7 @@ class BoostingSettings:
             **{name: getattr(self, name) >= 0 for name in amounts},
             "max_leaves": self.max_leaves is None or self.max_leaves >= 2,
         }
-        if not all(usable.values()):
-            raise InputError(f"out of range: {', '.join(n for n in usable if not usable[n])}")
+        return [name for name in usable if not usable[name]]
 
 
 class Candidate(NamedTuple):
@@ -94,9 +99,9 @@ class Totals(NamedTuple):
         return math.copysign(max(abs(self.residual) - settings.l1_penalty, 0.0), self.residual)
 
 
-def candidates_of(forest: RandomForestRegressionModel, inputs: Sequence[str]) -> list[Candidate]:
-    """The trees of a forest, which Spark ML shows to Python only as text."""
-    listed = _LISTED_NODE.finditer(forest.toDebugString)
+def candidates_of(listing: str, inputs: Sequence[str]) -> list[Candidate]:
+    """The trees of a forest, which Spark ML shows to Python only as a `listing`."""
+    listed = _LISTED_NODE.finditer(listing)
 
     def linked(first: int) -> Candidate:
         feature, limit = next(listed).groups()
@@ -108,7 +113,7 @@ def candidates_of(forest: RandomForestRegressionModel, inputs: Sequence[str]) ->
         threshold = math.nextafter(float(limit), math.inf)
         return Candidate(first, no.end, inputs[int(feature)], threshold, yes, no)
 
-    return [linked(0) for _ in range(forest.getNumTrees)]
+    return [linked(0) for _ in range(listing.count("\n  Tree "))]
 
 
 def choose_tree(
@@ -150,3 +155,32 @@ def choose_tree(
         offer(node.yes)
         offer(node.no)
     return built(candidate), added.tolist()
+
+
+def measure_rounds(
+    batches: Iterator[pa.RecordBatch],
+    candidates: Sequence[Candidate],
+    settings: BoostingSettings,
+    all_rows: int,
+) -> Iterator[pa.RecordBatch]:
+    """A task's `Totals` per `leaf` of each of the next rounds' `candidates`.
+
+    Its rows have a `label`, a `margin` and their `leaves`. A round needs the margins after the one
+    before, whose tree is chosen only when all tasks have reported. So between rounds a task steps
+    by the tree that its own rows suggest, as in local SGD (Stich 2019). They are a random share of
+    all rows, so the tasks' departures from the common step cancel in the sum, to first order.
+    """
+    rows = list(batches)
+    if not rows:
+        return
+    labels, margins, leaves = pa.concat_batches(rows).columns
+    labels, margins = labels.to_numpy(), margins.to_numpy()
+    by_round = leaves.flatten().to_numpy().reshape(len(labels), -1).T
+    for position, (candidate, own) in enumerate(zip(candidates, by_round)):
+        p = 0.5 + 0.5 * np.tanh(margins / 2)
+        terms = (np.ones(len(own)), labels - p, p * (1 - p))
+        totals = [np.bincount(own, term, candidate.end) for term in terms]
+        place = {"position": np.full(candidate.end, position), "leaf": np.arange(candidate.end)}
+        yield pa.record_batch(place | dict(zip(Totals._fields, totals)))
+        as_if_all = np.column_stack(totals) * (all_rows / len(own))
+        margins = margins + np.take(choose_tree(candidate, as_if_all, settings)[1], own)

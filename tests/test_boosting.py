@@ -86,7 +86,21 @@ def test_candidates_are_grown_for_as_many_rounds_as_the_settings_allow(
 ):
     with patch.object(boosting, "candidates_of", wraps=boosting.candidates_of) as reading:
         Booster(matrix, replace(SMALL_TREES, refresh_after=refresh_after)).grow_to(3)
-    assert [call.args[0].getNumTrees for call in reading.mock_calls] == forests
+    assert [call.args[0].count("  Tree ") for call in reading.mock_calls] == forests
+
+
+def test_rounds_that_share_a_pass_come_close_to_rounds_with_a_pass_each(
+    spark, dirty_data, monkeypatch
+):
+    rows = labelled_rows(load_table(spark, dirty_data, "feature_rows"), "train")
+    monkeypatch.setattr(boosting, "_MIN_ROWS_PER_TASK", rows.count() // 3)
+    divided = Matrix.of(rows, Encoding.fit(rows))
+    shared, exact = (
+        Booster(divided, replace(SMALL_TREES, rounds_per_pass=n)).grow_to(3) for n in (3, 1)
+    )
+    shared, exact = (fit.margins().select("margin").toPandas().margin for fit in (shared, exact))
+    assert divided.vectors.rdd.getNumPartitions() == 3
+    assert (shared - exact).std() < 0.05 * exact.std()
 
 
 def test_a_stopping_fit_grows_no_tree_twice_and_none_in_vain(spark, dirty_data, matrix):
@@ -99,7 +113,8 @@ def test_a_stopping_fit_grows_no_tree_twice_and_none_in_vain(spark, dirty_data,
     assert choosing.call_count == len(fit.curve.values) == fit.best_round + 3
 
 
-def test_every_added_node_equals_a_numpy_recomputation(spark, dirty_data, tmp_path):
+def test_every_added_node_equals_a_numpy_recomputation(spark, dirty_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(boosting, "_MIN_ROWS_PER_TASK", 200)
     stored, features = (table_path(dirty_data, name) for name in ("model_nodes", "feature_rows"))
     settings = replace(training.CONTINUATION, n_trees=6, max_leaves=9, refresh_after=0.2)
     nodes = training.continue_boosted_model(
