@@ -58,14 +58,15 @@ class ToxicityModel:
         located = _per_text(spans, found.texts[flagged], len(texts))
         return pa.StructArray.from_arrays([scores, located], ["toxicity_score", "toxic_sentences"])
 
-    def save(self, spark: SparkSession, location: str) -> None:
-        terms = {"cues": self.cues.tolist(), "weights": self.weights.tolist(), "bias": self.bias}
-        storage.write_json(spark, location, terms)
-
-    @classmethod
-    def load(cls, spark: SparkSession, location: str) -> Self:
-        terms = storage.read_json(spark, location)
-        return cls(np.array(terms["cues"], np.int64), np.array(terms["weights"]), terms["bias"])
+
+def save_model(spark: SparkSession, model: ToxicityModel, location: str) -> None:
+    terms = {"cues": model.cues.tolist(), "weights": model.weights.tolist(), "bias": model.bias}
+    storage.write_json(spark, location, terms)
+
+
+def load_model(spark: SparkSession, location: str) -> ToxicityModel:
+    terms = storage.read_json(spark, location)
+    return ToxicityModel(np.array(terms["cues"], int), np.array(terms["weights"]), terms["bias"])
 
 
 def train_toxicity_model(

@@ -2,6 +2,8 @@
 
 import random
 import re
+import subprocess
+import sys
 import zlib
 
 import numpy as np
@@ -9,12 +11,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from rinkcast.errors import InputError
 from rinkcast.llm import queries
 from rinkcast.llm.noisy_or import Bags, loss_gradient
 from rinkcast.llm.sentence_cues import STEM_LENGTHS, SentenceCues
-from rinkcast.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
+from rinkcast.llm.toxicity import load_model, save_model, score_toxicity, train_toxicity_model
 from tests.llm import made_up
 from tests.support import by_key, physical_plan
 
@@ -135,12 +138,17 @@ def test_without_labels_nothing_is_toxic_and_an_empty_table_gives_no_rows(spark,
 
 
 def test_a_saved_model_scores_alike(spark, model, tmp_path):
-    model.save(spark, str(tmp_path / "model.json"))
+    save_model(spark, model, str(tmp_path / "model.json"))
     texts = pa.array(["sten zlorp. gar", ""])
-    loaded = ToxicityModel.load(spark, str(tmp_path / "model.json"))
+    loaded = load_model(spark, str(tmp_path / "model.json"))
     assert loaded.score(texts, 0) == model.score(texts, 0)
 
 
+def test_a_model_travels_to_a_python_that_lacks_the_package(model):
+    unpickle = "import pickle, sys; sys.modules['rinkcast'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", unpickle], input=cloudpickle.dumps(model), check=True)
+
+
 def test_the_named_query_learns_nothing_from_held_out_labels(spark, tmp_path):
     docs, labels, offences = corpus(0, 600)
     held_out = {n for n in range(600) if zlib.crc32(str(n).encode()) % 3 == 1}
