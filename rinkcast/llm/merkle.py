@@ -99,13 +99,14 @@ class _Trees:
     def descend(self, above: DataFrame, leaves: DataFrame) -> DataFrame:
         """`leaves`, the first tier with any further columns, each with the steps of its proof.
 
-        `above` has per tree the `upper_steps` from its top on; its other columns are passed down.
-        Steps are shuffled once per block, not per leaf. A leaf's `block_steps` lie within its own
-        block, and its `upper_steps` are those of the block's top.
+        `above` has per tree the `position` of its top and the `upper_steps` from there on; its
+        other columns are passed down. Steps are shuffled once per block, not per leaf. A leaf's
+        `block_steps` lie within its own block, and its `upper_steps` are those of the block's top.
         """
         steps = F.concat("block_steps", "upper_steps")
-        key, passed = [*self.by, "position"], [c for c in above.columns if c not in self.by]
-        rows = above.withColumns({"position": F.expr("0L"), "block_steps": F.expr(_NO_STEPS)})
+        key = [*self.by, "position"]
+        passed = [name for name in above.columns if name not in key]
+        rows = above.withColumn("block_steps", F.expr(_NO_STEPS))
         for tier in [*reversed(self.tiers[1:-1]), leaves]:
             tops = rows.withColumn("upper_steps", steps).select(*key, *passed)
             rows = self._opened(look_up(self._blocks(tier), tops, key), passed)
@@ -233,9 +234,15 @@ class Manifest:
         return cls(trees("rows", ["source"]), trees("sources", []))
 
     def _descend(self, leaves: DataFrame) -> DataFrame:
-        top = self.sources.tiers[-1].selectExpr("digest AS root", f"{_NO_STEPS} AS upper_steps")
+        top = self.sources.tiers[-1].selectExpr(
+            "position", "digest AS root", f"{_NO_STEPS} AS upper_steps"
+        )
         subroots = self.sources.descend(top, self.sources.tiers[0]).selectExpr(
-            "source", "root", "digest AS subroot", "concat(block_steps, upper_steps) AS upper_steps"
+            "source",
+            "0L AS position",
+            "root",
+            "digest AS subroot",
+            "concat(block_steps, upper_steps) AS upper_steps",
         )
         return self.rows.descend(subroots, leaves)
 

@@ -16,6 +16,7 @@ from rinkcast.llm.merkle import (
     proof_digest,
 )
 from tests.llm import made_up
+from tests.support import physical_plan
 
 # Sources of one leaf, of whole runs and blocks, and of one more than those.
 SOURCE_SIZES = {"hot": 4097, "é": 257, "Z": 256, "😀": 17, "\uffff": 16, "": 2}
@@ -99,6 +100,11 @@ def test_every_row_has_the_proof_of_the_plain_tree(manifest):
     assert checked_proofs(manifest) == expected_proofs(ROWS)
 
 
+def test_proofs_reach_their_blocks_by_joins_on_keys(manifest):
+    plan = physical_plan(manifest.proofs())
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
 def test_blocks_and_partitions_change_nothing_and_a_manifest_loads_back(
     spark, docs, many_slices, tmp_path
 ):
