@@ -10,7 +10,7 @@ from rinkcast.sources.revisions import RevisedTable
 from rinkcast.sources.season_files import parse_deliveries, read_season_folder
 from rinkcast.sources.tables import load_table, read_table, write_table
 from tests import made_up
-from tests.support import assert_same_rows, parse_with_csv_module
+from tests.support import assert_same_rows, parse_with_csv_module, physical_plan
 
 
 def test_deliveries_are_parsed_as_the_csv_module_parses_them(spark, dirty_data):
@@ -18,8 +18,14 @@ def test_deliveries_are_parsed_as_the_csv_module_parses_them(spark, dirty_data):
     assert_same_rows(parsed, parse_with_csv_module(made_up.shot_files()))
 
 
-@pytest.mark.parametrize("task_bytes", ["700", "1m"], ids=["split", "whole"])
-def test_a_folder_gives_the_same_rows_as_its_deliveries(spark, tmp_path, settings, task_bytes):
+@pytest.mark.parametrize(
+    ("task_bytes", "max_whole_bytes"),
+    [("700", 0), ("1m", 0), ("700", 1000), ("1m", 2**20)],
+    ids=["split", "one block each", "mixed", "whole"],
+)
+def test_a_folder_gives_the_same_rows_as_its_deliveries(
+    spark, tmp_path, settings, task_bytes, max_whole_bytes
+):
     settings({"spark.sql.files.maxPartitionBytes": task_bytes})
     awkward = 'time,shotID\r\n   \r\n\r\n"1,""5""",2\r\n' * 60
     files = [
@@ -27,19 +33,27 @@ def test_a_folder_gives_the_same_rows_as_its_deliveries(spark, tmp_path, setting
         {"file_name": "shots_marked.csv", "content": "\N{BYTE ORDER MARK}" + awkward},
         {"file_name": "shots_empty_first_line.csv", "content": "\n" + awkward},
         {"file_name": "shots_quoted.csv", "content": '"a,""b""","Time","shotID"\r\n1,2,3\n'},
+        {"file_name": "shots_cut_in_line_end.csv", "content": "time,shotID\r\n1,2\r"},
     ]
     files[0]["file_name"] = "shots_with space+[brackets]%20.csv"
     for file in files:
         (tmp_path / file["file_name"]).write_bytes(file["content"].encode())
-    loaded = read_season_folder(spark, str(tmp_path))
+    loaded = read_season_folder(spark, str(tmp_path), max_whole_bytes)
     assert_same_rows(loaded, parse_with_csv_module(files))
 
 
+def test_files_of_usual_size_are_scanned_once_without_a_join_or_python(spark, tmp_path):
+    (tmp_path / "shots_2024.csv").write_text("time,shotID\n1,2\n")
+    plan = physical_plan(read_season_folder(spark, str(tmp_path)))
+    assert plan.count("FileScan text") == 1
+    assert not any(step in plan for step in ("Exchange", "Join", "Python"))
+
+
 def test_a_large_file_is_split_among_tasks(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "2000"})
     lines = ["time,shotID", *(f"{2 * i},{i}" for i in range(2000))]
     (tmp_path / "shots_2024.csv").write_text("\n".join(lines))
-    loaded = read_season_folder(spark, str(tmp_path))
+    loaded = read_season_folder(spark, str(tmp_path), max_whole_bytes=2000)
     rows = loaded.select("shotid", "time", F.spark_partition_id().alias("task")).collect()
     assert sorted((int(r.shotid), int(r.time)) for r in rows) == [(i, 2 * i) for i in range(2000)]
     assert len({row.task for row in rows}) > 4
