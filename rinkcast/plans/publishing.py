@@ -18,8 +18,8 @@ from rinkcast.operators.features import INPUT_SOURCES, with_model_inputs
 from rinkcast.plans.preparation import build_game_states
 from rinkcast.plans.reports import TABLE_SUMMARY, raised, report
 from rinkcast.schemas import GAME_KEY, GAME_STATES, PLAY_ORDER, SHOTS, STATE
-from rinkcast.session import map_concurrently, new_work_folder
-from rinkcast.sources.tables import read_table, write_table
+from rinkcast.session import map_concurrently, new_work_folder, observing_session
+from rinkcast.sources.tables import read_back, read_table, write_table
 
 
 def publish_win_probabilities(
@@ -30,7 +30,7 @@ def publish_win_probabilities(
     `model` is any saved model or calibrated scorer. Without a model the job warns and publishes
     even chances, so that the dashboard's other charts still work.
     """
-    stored = read_table(spark, states, needs=GAME_STATES).selectExpr(*GAME_STATES)
+    stored = read_table(observing_session(spark), states, needs=GAME_STATES).selectExpr(*GAME_STATES)
     if stored.isEmpty():
         raise InputError(f"no states at {states}")
     scorer = _find_scorer(spark, model, model_name)
@@ -62,7 +62,7 @@ def publish_win_probabilities(
         "all probabilities are 0.5": totals["even_chances"] == totals["states"],
     }
     report(spark, f"{output}/{TABLE_SUMMARY}", {**totals, "warnings": raised(warnings)})
-    return table
+    return read_back(spark, output, table)
 
 
 def publish_dashboard(

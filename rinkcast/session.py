@@ -4,10 +4,12 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import Any
 from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from rinkcast.errors import InputError
@@ -37,6 +39,20 @@ def build_session(
     return spark
 
 
+def observing_session(spark: SparkSession) -> SparkSession:
+    """A further session with the settings of `spark`, for a job that uses an `Observation`.
+
+    Spark 4.1 cannot serialize a session that has observed. Its models that keep a training summary
+    would then fail to score in it, so a job must not observe in its caller's session.
+    """
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        # Settings of the whole application are refused, and hold for both sessions anyway.
+        with suppress(AnalysisException):
+            own.conf.set(name, value)
+    return own
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives each of them.
 

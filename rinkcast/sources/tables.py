@@ -51,7 +51,12 @@ def require_columns(rows: DataFrame, needs: Iterable[str], what: str) -> DataFra
 def write_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` as Parquet in place of an earlier run, and return them as stored."""
     _replacing(rows, location).parquet(location, partitionBy=list(partition_by) or None)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(location)
+    return read_back(rows.sparkSession, location, rows)
+
+
+def read_back(spark: SparkSession, location: str, rows: DataFrame) -> DataFrame:
+    """The `rows` that were written to `location`, with their columns in the same order."""
+    stored = spark.read.schema(rows.schema).parquet(location)
     return stored.selectExpr(*(f"`{name.replace('`', '``')}`" for name in rows.columns))
 
 

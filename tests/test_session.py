@@ -7,7 +7,7 @@ from py4j.protocol import Py4JJavaError
 
 from rinkcast.errors import InputError, surviving_failure_of
 from rinkcast.frames import checkpointed
-from rinkcast.session import concurrently, shared_folder
+from rinkcast.session import concurrently, observing_session, shared_folder
 
 
 def cluster_session(settings):
@@ -48,3 +48,9 @@ def test_a_cancellation_reaches_concurrent_fits_and_is_not_survived(spark):
 
     with pytest.raises(Py4JJavaError, match="cancelled"):
         concurrently(spark, cancelled_job)
+
+
+def test_an_observing_session_has_the_settings_of_its_caller(spark, settings):
+    changed = {"spark.sql.shuffle.partitions": "3", "spark.rinkcast.maxGameRows": "7"}
+    settings(changed)
+    assert changed.items() <= observing_session(spark).conf.getAll.items()

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from rinkcast import cli
@@ -17,6 +18,7 @@ from rinkcast.models.serving import load_scorer, model_name_of
 from rinkcast.operators.features import labelled_rows
 from rinkcast.operators.states import build_game_states
 from rinkcast.plans.cross_validation import cross_validate_logistic_model
+from rinkcast.queries.catalog import QUERIES
 from rinkcast.schemas import GAME_STATES, SHOT, SHOTS, STATE, TARGET
 from rinkcast.sources.tables import load_table, table_path
 from rinkcast.streaming import feed
@@ -65,6 +67,18 @@ def test_a_fitted_pipeline_loads_back_and_scores_a_table_and_a_stream_alike(
     assert expected.select("home_win_prob").distinct().count() > 1
 
 
+@pytest.mark.parametrize("job", ["build_game_states", "publish_win_probabilities"])
+def test_sparks_own_models_still_score_after_a_job_that_counts_its_rows(spark, dirty_data, job):
+    written = QUERIES[job](spark, dirty_data)
+    rows = written.select(
+        array_to_vector(F.array("time_elapsed")).alias("features"),
+        (F.col("period") > 1).cast("int").alias("label"),
+    )
+    scored = LogisticRegression(maxIter=3).fit(rows).transform(rows)
+    assert written.sparkSession is spark
+    assert scored.agg(F.count("prediction"), F.max("prediction")).first() == (rows.count(), 1)
+
+
 def test_the_live_series_is_what_the_scorer_gives_the_built_states(spark, dirty_data, tmp_path):
     train = labelled_rows(load_table(spark, dirty_data, "feature_rows"), "train")
     steps = [stages.ModelInputs(), stages.LogisticWinClassifier(), stages.Calibrator()]
