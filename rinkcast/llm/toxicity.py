@@ -12,7 +12,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkcast.frames import checkpointed
@@ -20,6 +20,7 @@ from rinkcast.llm.batches import CHUNK_BYTES, bound_batches, chunk_bounds, lengt
 from rinkcast.llm.documents import text_or_empty
 from rinkcast.llm.noisy_or import Bags, FitSettings, chance, fit_noisy_or, hazard
 from rinkcast.llm.sentence_cues import SentenceCues, sorted_distinct
+from rinkcast.operators.ordered import scan_in_order
 from rinkcast.sources import storage
 from rinkcast.sources.tables import require_columns
 
@@ -190,10 +191,10 @@ def _bags(sample: DataFrame, vocabulary: np.ndarray, max_cues: int) -> Bags:
 
     columns = "n_sentences long, cues array<long>, opens_sentence array<boolean>"
     described = checkpointed(with_computed(sample, F.col("text"), describe, columns).drop("text"))
-    # This window holds two numbers for each document of a sample that is already bounded.
-    so_far = F.sum("size").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
-    sizes = described.selectExpr("doc_id", "size(cues) AS size").where(F.col("size") <= max_cues)
-    fitting = sizes.withColumn("so_far", so_far).where(F.col("so_far") <= max_cues)
+    sizes = described.selectExpr("doc_id", "xxhash64(doc_id) AS lot", "size(cues) AS size")
+    sizes = sizes.where(F.col("size") <= max_cues)
+    summed = scan_in_order(sizes, [], ["lot", "doc_id"], totals={"so_far": F.col("size")})
+    fitting = summed.where(F.col("so_far") <= max_cues).select("doc_id")
     bags = described.join(F.broadcast(fitting), "doc_id", "left_semi").toArrow().sort_by("doc_id")
 
     cues, opens = (bags[name].combine_chunks() for name in ("cues", "opens_sentence"))
