@@ -7,15 +7,15 @@ trees on the residuals, and an aggregation measures each candidate's splits and
 import math
 from collections import deque
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import accumulate
 from typing import Self
 
 import numpy as np
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkcast.errors import InputError
@@ -38,7 +38,7 @@ from rinkcast.schemas import STATE
 from rinkcast.session import map_concurrently
 
 # A fit runs many short Spark jobs, so tasks must be neither tiny nor huge.
-_MIN_ROWS_PER_TASK = 20_000
+_MIN_ROWS_PER_TASK = 10_000
 _MAX_ROWS_PER_TASK = 1_000_000
 _USUAL_TASKS = 64
 
@@ -70,20 +70,32 @@ class Matrix:
     vectors: DataFrame
     encoding: Encoding
     counts: OutcomeCounts
+    n_tasks: int
 
     @classmethod
-    def of(cls, rows: DataFrame, encoding: Encoding) -> Self:
-        """The layout follows from the rows alone, so a seed picks the same ones on any cluster."""
+    def of(cls, rows: DataFrame, encoding: Encoding, keep: Sequence[str] = ()) -> Self:
+        """The matrix of `rows`, with the columns in `keep` for `where` to choose by.
+
+        The layout follows from the rows alone, so a seed picks the same ones on any cluster.
+        """
         counts = OutcomeCounts.of(rows)
-        laid_out = encoding.assemble(rows, *STATE).repartition(_tasks_for(counts), *STATE)
+        n_tasks = _tasks_for(counts)
+        laid_out = encoding.assemble(rows, *STATE, *keep).repartition(n_tasks, *STATE)
         vectors = laid_out.sortWithinPartitions(*STATE).drop(*STATE)
-        return cls(checkpointed(vectors), encoding, counts)
+        # Trees read one input at a time, for which a sparse vector has to be searched.
+        dense = vectors.withColumn("features", array_to_vector(vector_to_array("features")))
+        return cls(checkpointed(dense), encoding, counts, n_tasks)
 
     @classmethod
     def pair(cls, fit: DataFrame, validation: DataFrame, encoding: Encoding) -> list[Self]:
         """The matrices of the fitting and the validation rows, under one encoding."""
         return map_concurrently(fit.sparkSession, lambda r: cls.of(r, encoding), (fit, validation))
 
+    def where(self, condition: Column) -> Self:
+        """The matrix of some of the rows, which are neither moved nor stored again."""
+        vectors = self.vectors.where(condition)
+        return replace(self, vectors=vectors, counts=OutcomeCounts.of(vectors))
+
     def fingerprint(self) -> str:
         """A text that tells this matrix from one of other rows or inputs."""
         content = self.vectors.select("label", vector_to_array("features").alias("numbers"))
@@ -94,6 +106,10 @@ class Matrix:
         model = TreeEnsemble(trees, self.encoding)
         return self.vectors.withColumn("margin", model.margin_of_vector("features"))
 
+    def forecasts(self, trees: Sequence[Node]) -> DataFrame:
+        """The `label` of each row and the probability `p` that `trees` give it."""
+        return self.with_margin(trees).select("label", sigmoid(F.col("margin")).alias("p"))
+
 
 class Booster:
     """A fit that adds one tree per round to the trees of `start`, as many as it is asked for.
@@ -181,7 +197,7 @@ class Booster:
         leaves = vector_to_array("leaves").cast("array<int>").alias("leaves")
         stored = checkpointed(forest.transform(rows).select(*rows.columns, leaves))
         # This moves no row, but spares a matrix of one partition the shuffle of its totals.
-        self._rows, self._added = stored.coalesce(_tasks_for(self.matrix.counts)), []
+        self._rows, self._added = stored.coalesce(self.matrix.n_tasks), []
         self._unmeasured = candidates_of(forest.toDebugString, self.matrix.encoding.inputs)
 
     def _measure_candidates(self) -> None:
@@ -200,14 +216,9 @@ class Booster:
         self._measured.extend(zip(due, np.split(np.column_stack(in_order.columns[2:]), ends)))
 
     def _margin_sql(self) -> str:
-        """The current margin. As a loop over constants it needs no new code for each round."""
-        if not self._added:
-            return "margin"
-        values = double_array_sql(value for added in self._added for value in added)
-        firsts = double_array_sql(accumulate(map(len, self._added), initial=0))
-        reached = f"slice(leaves, 1, {len(self._added)})"
-        steps = f"transform({reached}, (leaf, n) -> {values}[int({firsts}[n]) + leaf])"
-        return f"aggregate({steps}, margin, (total, step) -> total + step)"
+        """The current margin. Generated code only refers to constant arrays, so it is reused."""
+        steps = (f"{double_array_sql(added)}[leaves[{n}]]" for n, added in enumerate(self._added))
+        return " + ".join(["margin", *steps])
 
 
 def fit_ensemble(rows: DataFrame, settings: BoostingSettings) -> TreeEnsemble:

@@ -6,6 +6,7 @@ from unittest.mock import patch
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from rinkcast.errors import InputError
 from rinkcast.models import boosting
@@ -20,7 +21,7 @@ from rinkcast.plans import training
 from rinkcast.schemas import FEATURE_ROW, TARGET
 from rinkcast.sources.tables import load_table, table_path
 from tests import made_up
-from tests.support import mean_log_loss, read_json
+from tests.support import mean_log_loss, physical_plan, read_json
 
 SMALL_TREES = BoostingSettings(n_trees=40, learning_rate=0.2, max_depth=3, refresh_after=0.6)
 
@@ -73,6 +74,22 @@ def test_a_leaf_limited_tree_can_be_deep(matrix):
     assert depth(tree) == 7 and 17 <= 1 + len(list(branchings(tree))) <= 31
 
 
+def test_a_part_of_a_matrix_fits_like_a_matrix_of_its_own_without_a_shuffle(spark, dirty_data):
+    rows = labelled_rows(load_table(spark, dirty_data, "feature_rows"), "train")
+    encoding, is_chosen = Encoding.fit(rows), F.col("game_id") % 3 > 0
+    part = Matrix.of(rows, encoding, keep=["game_id"]).where(is_chosen)
+    own = Matrix.of(rows.where(is_chosen), encoding)
+    assert part.counts == own.counts and "Exchange" not in physical_plan(part.vectors)
+    assert Booster(part, SMALL_TREES).grow_to(4).trees == Booster(own, SMALL_TREES).grow_to(4).trees
+
+
+def test_stored_margins_follow_the_trees_through_the_widest_set_of_candidates(matrix):
+    fit = Booster(matrix, replace(SMALL_TREES, learning_rate=0.01)).grow_to(53)
+    found = fit.margins().withColumn("walked", fit.ensemble().margin_of_vector("features"))
+    stored, walked = np.array(found.select("margin", "walked").collect()).T
+    assert stored.std() > 0.1 and stored == pytest.approx(walked)
+
+
 def test_a_fit_that_pauses_or_loses_its_process_grows_the_same_trees(matrix):
     paused = Booster(matrix, SMALL_TREES).grow_to(2).grow_to(4)
     resumed = Booster(matrix, replace(SMALL_TREES, n_trees=7), grown=paused.trees)
