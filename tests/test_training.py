@@ -1,6 +1,7 @@
 """Fitted models against exact solutions and held-out games."""
 
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,7 @@ from rinkcast.models.stopping import LearningCurve, StoppingFit, best_before_sta
 from rinkcast.models.tree_choice import BoostingSettings
 from rinkcast.models.trees import TreeEnsemble
 from rinkcast.operators.features import distinct_rows, labelled_rows
+from rinkcast.operators.splits import join_folds
 from rinkcast.plans import calibration, training
 from rinkcast.queries import training as queries
 from rinkcast.schemas import FEATURE_ROW, FEATURE_ROWS, MODEL_INPUTS, STATE, TARGET
@@ -271,6 +273,42 @@ def test_the_cross_fitted_ensemble_is_monotone_and_can_be_loaded(spark, features
     assert_same_rows(again.select(*result.columns), result)
 
 
+def isotonic_by_definition(points: pd.DataFrame) -> np.ndarray:
+    """At each point, the greatest over starts of the least over ends of the stretch's win rate."""
+    wins, rows = (np.append(0, points[name].cumsum()) for name in ("sum", "size"))
+
+    def least_rate(start: int, point: int) -> float:
+        return ((wins[point + 1 :] - wins[start]) / (rows[point + 1 :] - rows[start])).min()
+
+    return np.array([max(least_rate(s, n) for s in range(n + 1)) for n in range(len(points))])
+
+
+def test_members_share_one_matrix_and_are_calibrated_on_the_fold_they_never_saw(
+    spark, features, tmp_path
+):
+    settings = replace(FEW_TREES, n_trees=2)
+    with patch.object(Matrix, "of", wraps=Matrix.of) as storing:
+        calibration.cross_fit_calibration(
+            spark, features, str(tmp_path), n_folds=3, settings=settings
+        )
+    assert storing.call_count == 1
+
+    scorer = CalibratedScorer.load(spark, str(tmp_path / "scorer"))
+    dealt = join_folds(labelled_rows(read_features(spark, features), "train"), 3)
+    scored = scorer.score(dealt).toPandas()
+    for fold, (model, _) in enumerate(scorer.members):
+        own = scored[scored.fold == fold]
+        assert [tree.cover for tree in model.trees] == [len(scored) - len(own)] * 2
+        by_score = own.assign(found=own.calibrated_ps.str[fold]).groupby(own.raw_ps.str[fold])
+        expected = isotonic_by_definition(by_score.label.agg(["sum", "size"]))
+        assert by_score.found.first().to_numpy() == pytest.approx(expected, abs=1e-9)
+
+
+def test_cross_fitting_refuses_a_single_fold(spark, features, tmp_path):
+    with pytest.raises(InputError, match="two or more folds"):
+        calibration.cross_fit_calibration(spark, features, str(tmp_path), n_folds=1)
+
+
 @pytest.mark.parametrize(("n_games", "has_rows"), [(4, False), (5, True)])
 def test_cross_fitting_needs_a_game_for_each_fold(spark, tmp_path, n_games, has_rows):
     kept = (0, 1, 2, 3, 6)[:n_games]
