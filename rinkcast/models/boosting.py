@@ -46,6 +46,9 @@ _USUAL_TASKS = 64
 _MAX_CANDIDATES = 50
 _MAX_CANDIDATE_LEAVES = 1 << 15
 
+# Up to so many rounds a plain sum of their steps is faster than a loop, with the same result.
+_MAX_COMPILED_ROUNDS = 16
+
 # The sum of learning rates after which a fit has settled, and its rounds move the margins less.
 _SETTLED = 5
 
@@ -216,9 +219,15 @@ class Booster:
         self._measured.extend(zip(due, np.split(np.column_stack(in_order.columns[2:]), ends)))
 
     def _margin_sql(self) -> str:
-        """The current margin. Generated code only refers to constant arrays, so it is reused."""
-        steps = (f"{double_array_sql(added)}[leaves[{n}]]" for n, added in enumerate(self._added))
-        return " + ".join(["margin", *steps])
+        """The current margin. Its constants are arrays, for which generated code can be reused."""
+        if len(self._added) <= _MAX_COMPILED_ROUNDS:
+            arrays = enumerate(map(double_array_sql, self._added))
+            return " + ".join(["margin", *(f"{added}[leaves[{n}]]" for n, added in arrays)])
+        values = double_array_sql(value for added in self._added for value in added)
+        firsts = double_array_sql(accumulate(map(len, self._added), initial=0))
+        reached = f"slice(leaves, 1, {len(self._added)})"
+        steps = f"transform({reached}, (leaf, n) -> {values}[int({firsts}[n]) + leaf])"
+        return f"aggregate({steps}, margin, (total, step) -> total + step)"
 
 
 def fit_ensemble(rows: DataFrame, settings: BoostingSettings) -> TreeEnsemble:
