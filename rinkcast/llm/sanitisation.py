@@ -17,6 +17,7 @@ from rinkcast.llm.arrays import let
 from rinkcast.llm.documents import WORD, text_digest, text_or_empty, with_fields
 from rinkcast.llm.identifiers import find_identifiers
 from rinkcast.llm.lookups import join_with_hot_keys, possibly_among
+from rinkcast.llm.meetings import likely_meetings
 from rinkcast.llm.spans import locate_matches, outermost, replace_spans
 
 TERM = "term"
@@ -170,10 +171,13 @@ def _revealing_clues(
 
     A text's clues are not all paired with all of its subjects. Those that are too common to reveal
     even its rarest subject are dropped by their own counts, and those that occur in just the texts
-    of one subject, like the names in a directory, find it by that set. Only the rest are paired.
+    of one subject, like the names in a directory, find it by that set. The rest go through the
+    prefix filter of `likely_meetings`, and the pairs that it leaves are counted exactly.
     """
     per_text = subjects.groupBy("text_digest", "copies").agg(
-        F.min("subject_docs").alias("rarest"), F.max("subject_docs").alias("commonest")
+        F.count("*").alias("n_subjects"),
+        F.min("subject_docs").alias("rarest"),
+        F.max("subject_docs").alias("commonest"),
     )
     uses = checkpointed(look_up(uses, broadcast_if_few(per_text), ["text_digest"]))
     clues = uses.groupBy("clue").agg(
@@ -200,7 +204,8 @@ def _revealing_clues(
     suspects = checkpointed(look_up(suspects.where(could_reveal), twins, ["twin"], "left"))
     is_settled = F.isnotnull("has_twin") & reveals(exposed_docs, exposed_docs)
 
-    meetings = suspects.where(~is_settled).join(subjects.drop("copies"), "text_digest")
+    unsettled = suspects.where(~is_settled)
+    meetings = likely_meetings(unsettled, subjects.drop("copies"), limits.min_texts, reveals)
     pairs = meetings.groupBy("subject", "subject_docs", "clue", "clue_docs").agg(
         F.count_distinct("context").alias("n_witnesses"), F.sum("copies").alias("joint_docs")
     )

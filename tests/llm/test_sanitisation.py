@@ -120,6 +120,19 @@ def test_overlapping_directories_lose_their_names_without_pairing_all_entries(sp
     assert paired.select("clue").distinct().count() < 40
 
 
+def test_a_name_is_revealing_if_only_directories_complete_its_evidence(spark):
+    people = [(f"N{n}x", f"u{n}@mail.example") for n in range(30)]
+    lists = [joiner.join(map(" ".join, people)) for joiner in (" and ", " or ")]
+    own_pages = [f"{name} has {address}" for name, address in people]
+    asides = [f"{name} asked desk@mail.example" for name, _ in people]
+    others = [f"and or has asked {made_up.prose(n, 5)}" for n in range(400)]
+    docs = made_up.frame(spark, made_up.numbered([*lists, *own_pages, *asides, *others]))
+    found = by_key(sanitisation.redact(docs), "doc_id")
+    assert found[0]["text"] == " and ".join(["[REDACTED] [EMAIL]"] * 30)
+    assert found[2]["text"] == "[REDACTED] has [EMAIL]"
+    assert found[32]["text"] == "N0x asked [EMAIL]"
+
+
 def test_disclosure_equals_its_definition(spark, many_slices, monkeypatch):
     monkeypatch.setattr(lookups, "HOT_KEYS", 1)
     draw, texts = random.Random(11), []
