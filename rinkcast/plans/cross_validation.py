@@ -2,6 +2,7 @@
 
 import statistics
 from collections.abc import Sequence
+from contextlib import ExitStack
 from functools import cache, partial
 from typing import Any
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from rinkcast.errors import InputError
 from rinkcast.frames import cached, fingerprint
 from rinkcast.models.encoding import Encoding
-from rinkcast.models.linear import LinearModel
+from rinkcast.models.linear import LinearModel, prepared_rows
 from rinkcast.models.outcome_counts import OutcomeCounts
 from rinkcast.operators.features import labelled_rows
 from rinkcast.operators.metrics import binary_metrics
@@ -79,18 +80,22 @@ def _validate(
 ) -> list[dict[str, Any]]:
     """Each penalty's result on one fold."""
     fitting, held_out = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
-    counts = OutcomeCounts.of(fitting)
-    encoding = cache(lambda: Encoding.fit(fitting, standardize=True))
+    counts, in_use = OutcomeCounts.of(fitting), ExitStack()
+    prepared = cache(lambda: in_use.enter_context(prepared_rows(fitting, counts)))
 
     def measure(penalty: float) -> dict[str, float | None]:
         if not counts.has_both:
             return {"log_loss": None, "roc_auc": None}
-        forecasts = LinearModel.fit(fitting, counts, penalty, encoding()).score(held_out)
+        forecasts = LinearModel.fit(fitting, counts, penalty, prepared=prepared()).score(held_out)
         return binary_metrics(forecasts, []).select("log_loss", "roc_auc").first().asDict()
 
     sizes = {"n_fit": counts.rows, "n_validation": held_out.count()}
     steps = {penalty: {"penalty": penalty, "fold": fold + 1} for penalty in penalties}
-    return [step | sizes | journal.result(step, partial(measure, p)) for p, step in steps.items()]
+    with in_use:
+        return [
+            step | sizes | journal.result(step, partial(measure, penalty))
+            for penalty, step in steps.items()
+        ]
 
 
 def _ranked(by_penalty: Sequence[Sequence[dict[str, Any]]]) -> list[dict[str, Any]]:
