@@ -32,16 +32,26 @@ def with_state(forecasts: DataFrame, states: DataFrame, columns: Sequence[str])
     return forecasts.join(_once(states.select(*STATE, *columns)), list(STATE))
 
 
-def with_forecast(states: DataFrame, predictions: DataFrame, model: str) -> DataFrame:
+def own_forecast(predictions: DataFrame | None) -> tuple[str, ...]:
+    """The columns that stand in for `predictions`: states that occur once may carry their `p`."""
+    return ("p",) if predictions is None else ()
+
+
+def with_forecast(states: DataFrame, predictions: DataFrame | None, model: str) -> DataFrame:
     """The distinct states for which `model` logged a probability, with it as `p`."""
+    if predictions is None:
+        return valid(states)
     return _once(states).join(_probabilities(predictions, model), list(STATE))
 
 
-def with_win_probability(states: DataFrame, predictions: DataFrame, model: str) -> DataFrame:
+def with_win_probability(states: DataFrame, predictions: DataFrame | None, model: str) -> DataFrame:
     """All `states` with both sides' chances by `model`; a coin flip where it logged none."""
     home = F.coalesce("p", F.lit(COIN_FLIP))
     chances = {"home_win_prob": home, "away_win_prob": 1 - home, "is_default": F.isnull("p")}
-    matched = states.join(_probabilities(predictions, model), list(STATE), "left")
+    if predictions is None:
+        matched = states.withColumn("p", F.when(is_probability(F.col("p")), F.col("p")))
+    else:
+        matched = states.join(_probabilities(predictions, model), list(STATE), "left")
     return matched.withColumns(chances).drop("p")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rinkcast.functions.clock import minutes_elapsed
 from rinkcast.functions.games import home_lead
 from rinkcast.functions.probability import settled
-from rinkcast.operators.forecasts import with_forecast, with_win_probability
+from rinkcast.operators.forecasts import own_forecast, with_forecast, with_win_probability
 from rinkcast.operators.ordered import scan_in_order
 from rinkcast.operators.states import TIMELINE_COLUMNS, with_running_state
 from rinkcast.operators.timeline import Previous, Running, along_games
@@ -32,7 +32,7 @@ def win_probability_series(states: DataFrame, predictions: DataFrame, model: str
     )
 
 
-def state_table(states: DataFrame, predictions: DataFrame, model: str) -> DataFrame:
+def state_table(states: DataFrame, predictions: DataFrame | None, model: str) -> DataFrame:
     """Every distinct state as the detail table under the charts shows it."""
     shown = states.selectExpr(
         *STATE,
@@ -45,14 +45,16 @@ def state_table(states: DataFrame, predictions: DataFrame, model: str) -> DataFr
         "strength_state",
         "strength_state = '6v5_HOME' AS home_goalie_pulled",
         "strength_state = '5v6_AWAY' AS away_goalie_pulled",
+        *own_forecast(predictions),
     )
-    rows = with_win_probability(shown.dropDuplicates(list(STATE)), predictions, model)
-    return rows.select(*shown.columns, "home_win_prob")
+    once = shown if predictions is None else shown.dropDuplicates(list(STATE))
+    rows = with_win_probability(once, predictions, model)
+    return rows.select(*shown.drop("p").columns, "home_win_prob")
 
 
-def turning_points(states: DataFrame, predictions: DataFrame, model: str) -> DataFrame:
+def turning_points(states: DataFrame, predictions: DataFrame | None, model: str) -> DataFrame:
     """Per game the largest step between two forecasts of `model`, and the sum of all steps."""
-    shown = states.select(*STATE, "time_elapsed", "score_differential")
+    shown = states.select(*STATE, "time_elapsed", "score_differential", *own_forecast(predictions))
     steps = along_games(
         with_forecast(shown, predictions, model),
         [GAME_KEY],

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rinkcast.functions.clock import REGULATION_SECONDS
 from rinkcast.joins import look_up
-from rinkcast.operators.forecasts import with_win_probability
+from rinkcast.operators.forecasts import own_forecast, with_win_probability
 from rinkcast.schemas import GAME_KEY, PLAY_ORDER, TARGET
 
 MOMENT = (GAME_KEY, "game_minute")
@@ -58,12 +58,13 @@ def answer_requests(
     return look_up(requests.select("request_id", *MOMENT).distinct(), snapshots, MOMENT, "left")
 
 
-def minute_grid(states: DataFrame, predictions: DataFrame, model: str) -> DataFrame:
+def minute_grid(states: DataFrame, predictions: DataFrame | None, model: str) -> DataFrame:
     """The snapshot of every whole minute of every game, from minute 1."""
     final_minute = F.greatest(F.floor(F.col("final_second") / 60), F.lit(1))
     first, last = F.greatest("first_minute", F.lit(1)), F.least("last_minute", final_minute)
     minutes = F.explode(F.sequence(first.cast("int"), last.cast("int")))
-    grid = _minute_spans(states, _SHOWN).where(first <= last).withColumn("game_minute", minutes)
+    spans = _minute_spans(states, (*_SHOWN, *own_forecast(predictions)))
+    grid = spans.where(first <= last).withColumn("game_minute", minutes)
     return _snapshots(grid, predictions, model)
 
 
@@ -93,7 +94,7 @@ def empirical_win_rates(states: DataFrame) -> DataFrame:
     )
 
 
-def _snapshots(moments: DataFrame, predictions: DataFrame, model: str) -> DataFrame:
+def _snapshots(moments: DataFrame, predictions: DataFrame | None, model: str) -> DataFrame:
     scored = with_win_probability(moments, predictions, model)
     return scored.select(*MOMENT, "shot_id", "time_elapsed", *_SHOWN, "home_win_prob")
 

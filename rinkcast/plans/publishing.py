@@ -23,18 +23,25 @@ from rinkcast.sources.tables import read_back, read_table, write_table
 
 
 def publish_win_probabilities(
-    spark: SparkSession, states: str, model: str, output: str, *, model_name: str | None = None
+    spark: SparkSession,
+    states: str,
+    model: str,
+    output: str,
+    *,
+    model_name: str | None = None,
+    known_distinct: bool = False,
 ) -> DataFrame:
     """Score every stored state and publish the result, partitioned by season.
 
     `model` is any saved model or calibrated scorer. Without a model the job warns and publishes
-    even chances, so that the dashboard's other charts still work.
+    even chances, so that the dashboard's other charts still work. States that are `known_distinct`,
+    such as freshly built ones, are not shuffled in search of copies.
     """
     stored = read_table(observing_session(spark), states, needs=GAME_STATES).selectExpr(*GAME_STATES)
     if stored.isEmpty():
         raise InputError(f"no states at {states}")
     scorer = _find_scorer(spark, model, model_name)
-    inputs = with_model_inputs(stored.distinct())
+    inputs = with_model_inputs(stored if known_distinct else stored.distinct())
     scored = (scorer or TreeEnsemble.coin_flip()).score(inputs, "home_win_prob")
     home = F.col("home_win_prob")
     published = scored.select(
@@ -73,31 +80,39 @@ def publish_dashboard(
     All tables derive from `shots`, are partitioned by season and name games by `game_id_unique`.
     Showing a game is then a filter on each table, and no model runs while a viewer waits.
     """
-    scorer, work = _find_scorer(spark, model, model_name), new_work_folder(spark, "dashboard")
+    scorer = _find_scorer(spark, model, model_name) or TreeEnsemble.coin_flip()
+    work = new_work_folder(spark, "dashboard")
     states = build_game_states(spark, shots, f"{work}/states", set_aside=f"{work}/set_aside")
     published = publish_win_probabilities(
-        spark, f"{work}/states", model, f"{output}/win_probabilities", model_name=model_name
+        spark,
+        f"{work}/states",
+        model,
+        f"{output}/win_probabilities",
+        model_name=model_name,
+        known_distinct=True,
     )
     logged = published.selectExpr(*STATE, "'published' AS model", "home_win_prob AS p")
-    shown = (states, logged, "published")
+    # States that carry their probability spare a view the shuffle of both sides of a join.
+    narrow = published.withColumnRenamed("home_win_prob", "p")
+    wide = scorer.score(with_model_inputs(states))
     seasons = broadcast_if_few(states.groupBy(GAME_KEY).agg(F.min("season").alias("season")))
 
     def publish(name: str, view: DataFrame) -> DataFrame:
         dated = view if "season" in view.columns else look_up(view, seasons, [GAME_KEY])
         return write_table(dated, f"{output}/{name}", partition_by=["season"])
 
-    minutes = publish("minutes", moments.minute_grid(*shown))
+    minutes = publish("minutes", moments.minute_grid(narrow, None, "published"))
     goals = game_views.goal_markers(read_table(spark, shots, needs=SHOTS))
     views = {
         "seasons": game_views.season_directory(states),
         "clubs": clubs.club_games(states),
         "games": game_views.game_directory(states),
-        "states": game_views.state_table(*shown),
-        "scorecards": game_views.scorecards(*shown),
-        "turning_points": game_views.turning_points(*shown),
+        "states": game_views.state_table(wide, None, "published"),
+        "scorecards": game_views.scorecards(states, logged, "published"),
+        "turning_points": game_views.turning_points(narrow, None, "published"),
         "charts": game_views.chart_points(states),
         "goals": goals.withColumn(GAME_KEY, game_key()).join(states, list(STATE), "left_semi"),
-        "explanations": _explanations(states, minutes, scorer or TreeEnsemble.coin_flip()),
+        "explanations": _explanations(states, minutes, scorer),
     }
     written = map_concurrently(spark, lambda name: publish(name, views[name]), views)
     tables = {"win_probabilities": published, "minutes": minutes, **dict(zip(views, written))}
@@ -114,11 +129,14 @@ def _explanations(
     """The top features of each state that a minute leads to, for each `member` of the scorer."""
     is_ensemble = isinstance(scorer, CalibratedScorer)
     models = [model for model, _ in scorer.members] if is_ensemble else [scorer]
-    shown = states.select(*STATE, *INPUT_SOURCES).join(minutes, list(STATE), "left_semi")
+    # The season is brought along here, before each state becomes ten rows.
+    kept = (*STATE, "season")
+    chosen = minutes.select(*kept).dropDuplicates(list(STATE))
+    shown = states.select(*STATE, *INPUT_SOURCES).join(chosen, list(STATE))
 
     def explained(member: int, model: WinModel) -> DataFrame:
         explain = explain_trees if isinstance(model, TreeEnsemble) else explain_linear
-        return explain(with_model_inputs(shown), model, STATE).withColumn("member", F.lit(member))
+        return explain(with_model_inputs(shown), model, kept).withColumn("member", F.lit(member))
 
     return union_all(explained(*numbered) for numbered in enumerate(models))
 
